@@ -14,6 +14,9 @@ EXPORT_KINDS = ("decisions", "decisions-rerun", "events")
 MARKER_NAME = "_SUCCESS"
 UNKNOWN = "unknown"
 
+# The columns of a decision that name the export folder which it came in.
+EXPORT_DAY = ("account_id", "export_kind", "export_date")
+
 # A flat file name keeps this many characters of the event's name.
 FLAT_EVENT_LENGTH = 50
 

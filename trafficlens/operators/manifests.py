@@ -16,6 +16,7 @@ from trafficlens.functions.columns import computed_once, small_table
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import EXPORT_KINDS, MARKER_NAME, Export
 from trafficlens.operators.ranking import first_per_group
+from trafficlens.operators.skew import lookup_join
 
 KEY = "object_key"
 SIZE = "size_bytes"
@@ -97,6 +98,12 @@ def _marked_folders(markers: DataFrame) -> DataFrame:
     return markers.where(is_day_marker).select(folder.alias("folder"))
 
 
+def complete_days_only(decisions: DataFrame, markers: DataFrame) -> DataFrame:
+    """The decisions that came in an export folder which ``markers`` shows to be finished."""
+    placed = decisions.withColumn("folder", keys.export_folder())
+    return lookup_join(placed, _marked_folders(markers), "folder", "left_semi").drop("folder")
+
+
 def export_files(
     manifest: DataFrame, export: Export, window: DateWindow, markers: DataFrame | None = None
 ) -> DataFrame:

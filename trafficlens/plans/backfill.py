@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import Export
@@ -93,24 +94,27 @@ class Backfill:
 
     def validate(self, control: DataFrame) -> BackfillReports:
         """Store the daily counts, the rows per experiment and the days that have no rows."""
-        canonical = self.canonical.read()
-        ours = {batch.name for batch in self.staging.batches()}
-        inserted = self.canonical.rows_of([b for b in self.canonical.batches() if b.name in ours])
+        staged_names = {batch.name for batch in self.staging.batches()}
+        merges = [batch for batch in self.canonical.batches() if batch.name in staged_names]
+        canonical = self._reported(self.canonical.read() if self.canonical.batches() else None)
         counts = quality.rows_per_day_of(
             self.window,
-            staged_rows=self.staging.read() if ours else inserted,
-            inserted_rows=inserted,
+            staged_rows=self._reported(self.staging.read() if staged_names else None),
+            inserted_rows=self._reported(self.canonical.rows_of(merges) if merges else None),
             canonical_rows=canonical,
         )
         days = self._publish("daily_counts", quality.reconcile_days(counts, control, "canonical_rows"))
-        if "experiment_key" not in canonical.columns:
-            canonical = canonical.withColumn("experiment_key", F.lit(None).cast("string"))
+        coverage = quality.rows_per_experiment(in_window(canonical, self.window))
+        uncovered = days.where(F.col("canonical_rows") == 0).select("event_date")
         return BackfillReports(
-            days,
-            self._publish("experiment_coverage", quality.rows_per_experiment(in_window(canonical, self.window))),
-            self._publish("uncovered_days", days.where(F.col("canonical_rows") == 0).select("event_date")),
+            days, self._publish("experiment_coverage", coverage), self._publish("uncovered_days", uncovered)
         )
 
+    def _reported(self, rows: DataFrame | None) -> DataFrame:
+        """Rows with the columns that reports need, though a table be absent or have no experiments."""
+        needed = no_rows(self.spark, StructType.fromDDL("ts timestamp, experiment_key string"))
+        return needed if rows is None else rows.unionByName(needed, allowMissingColumns=True)
+
     @property
     def _landing(self) -> str:
         return f"{self.work_dir}/landing"

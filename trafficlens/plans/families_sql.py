@@ -75,10 +75,17 @@ EXTENDED_LABELS = f"""
 
 # Each traffic row with ``matching``: the rules of the site's list that match it, in their order.
 TRAFFIC_WITH_MATCHING_RULES = f"""(
-    SELECT * EXCLUDE (rules), list_filter(rules, lambda r: regexp_matches(
-        if(r.rule_field = 'referer', ref, ua), r.rule_pattern)) AS matching
-    FROM (SELECT *, (SELECT list(bot_rules ORDER BY rule_id) FROM bot_rules) AS rules
-          FROM {TRAFFIC}))"""
+    WITH hits AS (FROM {TRAFFIC}),
+    headers AS (
+        SELECT 'user_agent' AS field, ua AS text FROM hits UNION SELECT 'referer', ref FROM hits),
+    matched AS (
+        SELECT field, text, list(struct_pack(rule_id, bot_family, added_on)) AS rules
+        FROM headers JOIN bot_rules ON field = rule_field AND regexp_matches(text, rule_pattern)
+        GROUP BY 1, 2)
+    SELECT hits.*, list_sort(list_concat(by_agent.rules, by_referer.rules)) AS matching
+    FROM hits
+    LEFT JOIN matched AS by_agent ON by_agent.field = 'user_agent' AND by_agent.text = ua
+    LEFT JOIN matched AS by_referer ON by_referer.field = 'referer' AND by_referer.text = ref)"""
 
 CUSTOM_LABELS = f"""
     SELECT source, event_uuid, ts, matching[1].rule_id AS rule_id,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
+from trafficlens.functions.keys import EXPORT_DAY
 from trafficlens.operators import merge, quality
+from trafficlens.operators.manifests import complete_days_only
 from trafficlens.operators.traffic import in_bounds, in_window
 from trafficlens.sinks.tables import store
 from trafficlens.sources.site import read_logs, read_table
@@ -40,6 +42,12 @@ def validate_completeness(
     return report
 
 
+def finished_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows and ids of each finished export folder: totals that will no longer change."""
+    staged, markers = read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "day_markers")
+    return quality.row_and_id_counts(complete_days_only(staged, markers), *EXPORT_DAY)
+
+
 def unmerged_decisions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the support file's period, the staged ids that a merge has yet to bring in.
 

@@ -8,6 +8,7 @@ from trafficlens.plans.shared_sql import (
     EVENTS,
     EXPECTED_BY_DAY,
     IN_YEAR,
+    IS_MARKED,
     START,
     TRAFFIC,
 )
@@ -28,6 +29,11 @@ DAILY_VERDICTS = f"""
           FROM {CALENDAR} LEFT JOIN {CANON} ON ts::DATE = event_date GROUP BY 1)
     LEFT JOIN {EXPECTED_BY_DAY} USING (event_date)"""
 
+FINISHED_FOLDER_TOTALS = f"""
+    SELECT account_id, export_kind, export_date, count(*) AS row_count,
+           count(DISTINCT event_uuid) AS uuid_count
+    FROM decision_log WHERE {IS_MARKED} GROUP BY ALL"""
+
 MERGE_BACKLOG = f"""
     SELECT ts::DATE AS event_date, count(*) AS staged_rows,
            count(DISTINCT event_uuid) AS unmerged_ids

@@ -70,3 +70,6 @@ ASSET = "((url_path LIKE '%/abtest%' OR url_query LIKE '%abtest%') IS TRUE)"
 EXPECTED_BY_DAY = (
     "(SELECT event_date, sum(expected_rows)::BIGINT AS expected_rows FROM control_counts GROUP BY 1)"
 )
+
+IS_MARKED = """format('v1/account_id={}/type={}/date={}/_SUCCESS', account_id, export_kind, export_date)
+    IN (SELECT marker_key FROM day_markers)"""

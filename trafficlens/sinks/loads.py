@@ -10,9 +10,9 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from trafficlens.functions.dates import day_of_micros
+from trafficlens.functions.dates import day_of_micros, utc_day
 from trafficlens.operators.batching import STAGED_BATCH_FILES
 from trafficlens.operators.manifests import KEY
 from trafficlens.sinks.tables import is_folder, load_table, read_stored
@@ -53,6 +53,7 @@ def load_parquet_files(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     ingest_date: date | None = None,
+    event_time: str | None = None,
     batch_files: int = STAGED_BATCH_FILES,
     schema: Schema = None,
     files: DataFrame | None = None,
@@ -62,7 +63,8 @@ def load_parquet_files(
     Spark plans a scan in one process, so batches bound the file names held there at once. In
     ``overwrite`` mode the first batch replaces the old contents and the others join it. If there
     are no files, the table is left alone. Without a ``schema``, the table gets the columns of all
-    files, matched by name. For a load that must survive a stop, see ``ResumableLoad``.
+    files, matched by name. ``event_time`` names a column to derive ``event_date`` from.
+    For a load that must survive a stop, see ``ResumableLoad``.
     """
     if batch_files < 1:
         raise ValueError("A batch must have room for at least one file")
@@ -74,6 +76,8 @@ def load_parquet_files(
     loaded = batches = 0
     for keys in _key_batches(files, batch_files):
         rows = read_parquet_tree(spark, source, schema, keys)
+        if event_time is not None:
+            rows = with_event_date(rows, event_time)
         load_table(rows, table, "append" if batches else mode, partition_by, cluster_by, ingest_date)
         loaded, batches = loaded + len(keys), batches + 1
     report = LoadReport(loaded, batches, read_stored(spark, table, schema).count() if batches else None)
@@ -121,12 +125,13 @@ def stage_and_load(
     )
 
 
-def with_event_date(rows: DataFrame, micros_column: str = "event_timestamp") -> DataFrame:
-    """Add ``event_date``, the UTC day of a column of epoch microseconds, right after that column."""
-    columns = rows.columns
-    place = columns.index(micros_column) + 1
-    day = day_of_micros(F.col(micros_column)).alias("event_date")
-    return rows.select(*columns[:place], day, *columns[place:])
+def with_event_date(rows: DataFrame, time_column: str = "event_timestamp") -> DataFrame:
+    """Add ``event_date``, the UTC day of a timestamp or of epoch microseconds, after that column."""
+    columns, time = rows.columns, F.col(time_column)
+    is_micros = isinstance(rows.schema[time_column].dataType, LongType)
+    day = day_of_micros(time) if is_micros else utc_day(time.cast("timestamp"))
+    place = columns.index(time_column) + 1
+    return rows.select(*columns[:place], day.alias("event_date"), *columns[place:])
 
 
 def load_json_files(

@@ -73,7 +73,8 @@ class Gate:
         key = self._key
         # Stored files outside the batch's range of keys are skipped by their statistics.
         in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
-        rows, offered = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("row", "signal"))
+        rows = batch.where(F.col("row").isNotNull()).select("row.*")
+        offered = batch.where(F.col("signal").isNotNull()).select("signal.*")
 
         earlier = self._signals.read().where(in_range)
         self._signals.append(offered.dropDuplicates([key]).join(earlier, key, "left_anti"), name)

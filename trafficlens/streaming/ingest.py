@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.functions.keys import MARKER_NAME, export_folder
+from trafficlens.functions.keys import EXPORT_DAY, MARKER_NAME, export_folder
 from trafficlens.operators.merge import EVENT_ID, new_rows
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import stored_ids
@@ -16,8 +16,6 @@ from trafficlens.streaming.runner import StreamRun
 # Up to this many ids, a batch's 8-byte id hashes are broadcast.
 MAX_BROADCAST_IDS = 2_000_000
 
-EXPORT_DAY = ("account_id", "export_kind", "export_date")
-
 
 def ingest_canonical(
     decisions: DataFrame, canonical: BatchTable, quarantine: BatchTable, run: StreamRun
