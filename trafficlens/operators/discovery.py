@@ -65,18 +65,19 @@ def cluster_agents(traffic: DataFrame) -> DataFrame:
 
 
 def _weighted_words(shapes: DataFrame) -> DataFrame:
-    """Each shape's words. A word weighs little if it is common in hits, or among the shapes."""
+    """Each shape's words, weighted by the geometric mean of their rarity in hits and in shapes.
+
+    The first keeps browser boilerplate light, the second a suffix that all kinds of software carry.
+    """
     words = shapes.where(F.col("shape") != "").select(
         "shape", "hits", F.posexplode(F.split("shape", " ")).alias("place", "word")
     )
-    commonness = F.greatest(
-        F.col("shapes") / shapes.agg(F.count("*")).scalar(),
-        F.col("word_hits") / shapes.agg(F.sum("hits")).scalar(),
-    )
+    among_shapes = F.log2(shapes.agg(F.count("*")).scalar() / F.col("word_shapes"))
+    among_hits = F.log2(shapes.agg(F.sum("hits")).scalar() / F.col("word_hits"))
     weights = (
         words.groupBy("word")
-        .agg(F.count("*").alias("shapes"), F.sum("hits").alias("word_hits"))
-        .select("word", F.floor(-100 * F.log2(commonness)).alias("weight"))
+        .agg(F.count("*").alias("word_shapes"), F.sum("hits").alias("word_hits"))
+        .select("word", F.floor(100 * F.sqrt(among_shapes * among_hits)).alias("weight"))
     )
     return lookup_join(words, weights, "word")
 

@@ -96,16 +96,14 @@ def heavy_agents(traffic: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("row_count"),
         )
     )
-    merged = lanes.agg(
+    # Merging no sketches at all fails, so they form one group, which is absent without traffic.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_AGENTS})").alias("sketch"),
         F.sum("row_count").alias("total_rows"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / cut)})")
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(leaders).alias("user_agent", "hits_estimate"), "total_rows")
-        .where(F.col("hits_estimate") >= F.col("total_rows") * cut)
-    )
+    agents = merged.select(F.inline(leaders).alias("user_agent", "hits_estimate"), "total_rows")
+    return agents.where(F.col("hits_estimate") >= F.col("total_rows") * cut)
 
 
 def delivery_lag_quantiles(decisions: DataFrame, events: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     between two fences that hold its hash and that it therefore cannot imitate.
     """
     fields = StructType.fromDDL(schema)
-    item = StructType(list(fields)).add(_FENCE, "long")
+    item = StructType(list(fields)).add(_FENCE, StringType())
     document = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
-    seal = F.xxhash64("line_text")
+    seal = F.xxhash64("line_text").cast("string")
     fence = F.concat(F.lit(f'{{"{_FENCE}":'), seal, F.lit("}"))
     fenced = F.concat(F.lit('{"items":['), F.concat_ws(",", fence, "line_text", fence), F.lit("]}"))
     before, record, after = (F.get("_parsed.items", place) for place in range(3))
