@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
-from trafficlens.session import build_session
+from trafficlens.session import build_session, scoped_settings
 from trafficlens.workspace import CHECKPOINT_SETTING
 
 
@@ -31,6 +31,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """No table counts as small, so operators take the paths that they take on a cluster."""
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def site_dir():
     """A year of a small site's tables."""

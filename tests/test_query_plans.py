@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.plans import canonical, families, impact, quality, rule_reviews, screening
-from trafficlens.sinks.tables import read_stored
+from trafficlens.sinks.loads import with_event_date
+from trafficlens.sinks.tables import load_table, read_stored
+from trafficlens.sources.site import read_table
 
 
 @pytest.fixture
@@ -53,7 +55,7 @@ def test_the_window_and_the_choice_of_columns_reach_the_scans(spark, site_dir, p
 
 def test_rules_run_once_per_row_and_families_are_cut_before_their_shuffle(spark, site_dir, plan_of):
     plan = plan_of(families.family_exemplars(spark, site_dir))
-    assert plan.count("THEN tts-reader") == 1
+    assert plan.count("yandex(bot)?") == 1
     assert plan.count("lower(coalesce(referer") == 2
     assert re.search(r"row_number\(\), 50, Partial", plan)
 
@@ -63,3 +65,12 @@ def test_reading_some_event_days_touches_only_their_partitions(spark, awkward_di
     canonical.load_by_event_day(spark, awkward_dir, table)
     one_day = read_stored(spark, table).where(F.col("event_date") == "2025-03-09")
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2025-03-09", plan_of(one_day))
+
+
+def test_a_report_on_logs_stored_by_day_opens_only_the_days_of_its_window(spark, awkward_dir, tmp_path, plan_of):
+    for name in ("decision_log", "event_log"):
+        dated = with_event_date(read_table(spark, awkward_dir, name), "ts")
+        load_table(dated, f"{tmp_path}/{name}.parquet", partition_by=["event_date"])
+    report = families.flat_bot_user_agents(spark, str(tmp_path))
+    assert len(re.findall(r"PartitionFilters: .*>= 2024-10-30.*<= 2025-10-29", plan_of(report))) == 2
+    assert report.collect() == families.flat_bot_user_agents(spark, awkward_dir).collect()

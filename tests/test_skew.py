@@ -9,6 +9,8 @@ from trafficlens.operators import skew
 from trafficlens.plans import canonical, impact, quality
 from trafficlens.session import scoped_settings
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 ROWS = 180_000
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,6 +47,13 @@ def test_even_keys_are_not_hot(spark):
     assert skew.hot_key_test(spark.range(ROWS), "id") is None
 
 
+def test_a_lookup_that_spark_broadcasts_needs_no_search_for_hot_keys(spark, skewed, lookup, monkeypatch, capsys):
+    monkeypatch.delattr(skew, "hot_key_test")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        skew.lookup_join(skewed, lookup, "key").explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_keys_of_different_types_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="different types"):
         skew.lookup_join(skewed, lookup.select(F.col("id").alias("key")), "key")

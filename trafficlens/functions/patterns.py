@@ -37,6 +37,8 @@ _TOKEN = re.compile(
     r"(\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?:|.)((?:[?*+]|\{\d*,?\d*\})[?+]?|)", re.DOTALL
 )
 _LITERAL = re.compile(r"\\(\W)|([^\\.^$|()\[\]{}?*+])")
+# A choice between plain words is settled by its substring tests.
+_PLAIN_CHOICES = re.compile(r"(?:[\w |/-]|\\\W)+")
 # Flags, look-arounds and coded characters change what the text after them means.
 _OPAQUE_SYNTAX = re.compile(r"\(\?(?!:)|\\(?![bBdDsSwWtnfr])\w")
 
@@ -98,8 +100,9 @@ def _required_in_group(tokens: Iterator[tuple[str, str]]) -> set[str]:
 def found_sql(column: str, pattern: str) -> str:
     """A SQL condition that is true where ``pattern`` is found in the named column."""
     substrings = required_substrings(pattern)
-    guard = " OR ".join(f"contains(`{column}`, {sql_text(text)})" for text in substrings)
-    if substrings == [pattern]:
+    # Spark searches bytes nearly twice as fast as text, and in UTF-8 the answer is the same.
+    guard = " OR ".join(f"contains(binary(`{column}`), binary({sql_text(text)}))" for text in substrings)
+    if substrings and _PLAIN_CHOICES.fullmatch(pattern):
         return guard
     search = f"regexp_like(`{column}`, {sql_text(java_pattern(pattern))})"
     return f"(({guard}) AND {search})" if guard else search

@@ -1,7 +1,7 @@
 """Ordered bot rules and the two built-in lists.
 
-A rule list becomes one ``CASE`` expression over the lowercased headers ``ua`` and ``ref``, so
-labelling needs no join, no shuffle and no Python.
+A rule list becomes a ``CASE`` expression over the lowercased headers ``ua`` and ``ref``, so
+labelling needs no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -49,7 +49,10 @@ class Rule:
 
 
 class RuleSet:
-    """Rules in the order of their ids. The first that matches a row wins it."""
+    """Rules in the order of their ids. The first that matches a row wins it.
+
+    A rule's *rank* is its position in the list, counted from 0.
+    """
 
     def __init__(self, rules: Iterable[Rule]) -> None:
         self.rules = tuple(sorted(rules, key=lambda rule: rule.rule_id))
@@ -88,23 +91,32 @@ class RuleSet:
         """The same rules with their word boundaries read in another way."""
         return RuleSet(replace(rule, pattern=with_boundary(rule.pattern, mode)) for rule in self)
 
-    def family(self) -> Column:
-        """The family of the winning rule, or null."""
-        return self._first_of(sql_text(rule.family) for rule in self).cast("string")
+    def first_rank(self, field: str | None = None) -> Column:
+        """The rank of the first rule that matches, or null. ``field`` tries only its own rules."""
+        branches = " ".join(f"WHEN {condition} THEN {rank}" for rank, condition in self._tests(field))
+        return F.expr(f"CASE {branches} END" if branches else "int(NULL)")
 
-    def winner(self) -> Column:
-        """The ``rule_id`` and ``bot_family`` of the winning rule as a struct, or null."""
-        winners = (f"struct({rule.rule_id}L, {sql_text(rule.family)})" for rule in self)
-        return self._first_of(winners).cast("struct<rule_id: bigint, bot_family: string>")
-
-    def matching_ranks(self) -> Column:
-        """The ascending positions in the list, from 0, of all rules that match."""
-        ranks = ", ".join(f"if({rule.condition}, {rank}, -1)" for rank, rule in enumerate(self))
+    def matching_ranks(self, field: str | None = None) -> Column:
+        """The ascending ranks of all rules that match. ``field`` tries only its own rules."""
+        ranks = ", ".join(f"if({condition}, {rank}, -1)" for rank, condition in self._tests(field))
         return F.expr(f"array_remove(array({ranks or -1}), -1)")
 
-    def _first_of(self, values: Iterable[str]) -> Column:
-        branches = [f"WHEN {rule.condition} THEN {value}" for rule, value in zip(self, values)]
-        return F.expr(f"CASE {' '.join(branches)} END" if branches else "NULL")
+    def family_at(self, rank: Column | str) -> Column:
+        """The family of the rule of a rank; null for a null rank."""
+        families = ", ".join(sql_text(rule.family) for rule in self)
+        return F.get(F.expr(f"array({families})").cast("array<string>"), rank)
+
+    def id_at(self, rank: Column | str) -> Column:
+        """The id of the rule of a rank; null for a null rank."""
+        ids = ", ".join(str(rule.rule_id) for rule in self)
+        return F.get(F.expr(f"array({ids})").cast("array<bigint>"), rank)
+
+    def family(self) -> Column:
+        """The family of the winning rule, or null."""
+        return self.family_at(self.first_rank())
+
+    def _tests(self, field: str | None) -> list[tuple[int, str]]:
+        return [(rank, rule.condition) for rank, rule in enumerate(self) if field in (None, rule.field)]
 
 
 # Referers of services that fetch a page in order to translate or cache it.

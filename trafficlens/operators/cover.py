@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import small_table
 from trafficlens.functions.rules import RuleSet
-from trafficlens.operators.traffic import require_visitor
+from trafficlens.operators.traffic import require_visitor, with_matching_ranks
 from trafficlens.workspace import materialize
 
 PICK_SCHEMA = "pick_no int, rule_id bigint, newly_covered bigint, covered_share double"
@@ -24,8 +24,8 @@ def greedy_cover(traffic: DataFrame, rules: RuleSet, share: float) -> DataFrame:
     if not 0 <= share <= 1:
         raise ValueError("The share to cover must lie between 0 and 1")
     combinations = materialize(
-        require_visitor(traffic)
-        .select("visitor_id", "month_start", F.explode(rules.matching_ranks()).alias("rank"))
+        with_matching_ranks(require_visitor(traffic), rules)
+        .select("visitor_id", "month_start", F.explode("ranks").alias("rank"))
         .groupBy("visitor_id", "month_start")
         .agg(F.sort_array(F.collect_set("rank")).alias("ranks"))
         .groupBy("ranks")

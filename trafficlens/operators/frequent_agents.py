@@ -1,0 +1,60 @@
+"""Judging each frequent user agent once, however many rows carry it.
+
+Testing a user agent against a rule list costs several times as much as looking it up, and most
+traffic comes from comparatively few agents. Those are found in a sample, judged and broadcast.
+Any other agent is tested where it is read, so the result is exact and the traffic is not shuffled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trafficlens.functions.columns import lowercased
+from trafficlens.sizes import estimated_bytes, is_small
+
+# The sample stands for about this many stored bytes of user agents: a few million rows.
+SAMPLED_BYTES = 16 << 20
+
+# The lookup holds at most this many agents of at most this length, which bounds it to 40 MB.
+MAX_AGENTS = 100_000
+MAX_AGENT_BYTES = 400
+
+
+def with_agent_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that depend on nothing but ``ua``, the lowercased ``user_agent``.
+
+    Each is computed at most once per row, also if it is filtered on. Streams, small tables and
+    tables without the original header get no lookup.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    if rows.isStreaming or "user_agent" not in rows.columns or is_small(rows):
+        return rows.select("*", F.inline(F.array(values)))
+
+    ua = lowercased("user_agent")
+    return (
+        rows.join(F.broadcast(_judged_agents(rows, values)), "user_agent", "left")
+        # Lowercasing is costly as well, so an agent that was found is spared it until it is needed.
+        .withColumn("ua", F.when(F.col("_judged").isNull(), ua).otherwise(""))
+        .select("*", F.inline(F.array(F.coalesce("_judged", values))))
+        .withColumn("ua", ua)
+        .select(*rows.columns, *columns)
+    )
+
+
+def _judged_agents(rows: DataFrame, values: Column) -> DataFrame:
+    """The most frequent ``user_agent`` values of a sample, with their ``values`` as ``_judged``."""
+    agents = rows.select("user_agent")
+    share = SAMPLED_BYTES / max(estimated_bytes(agents), SAMPLED_BYTES)
+    return (
+        agents.sample(share, seed=0)
+        .where(F.octet_length("user_agent") <= MAX_AGENT_BYTES)
+        .groupBy("user_agent")
+        .count()
+        .where(F.col("count") > 1)
+        .withColumn("ua", lowercased("user_agent"))
+        .withColumn("_judged", values)
+        .orderBy(F.desc("count"), "user_agent")
+        .limit(MAX_AGENTS)
+        .select("user_agent", "_judged")
+    )

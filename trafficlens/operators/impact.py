@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.columns import computed_once, is_filled
+from trafficlens.functions.columns import is_filled
 from trafficlens.functions.verdicts import likely_bot, names_proxy
 from trafficlens.operators.ranking import first_per_group
 from trafficlens.operators.skew import lookup_join
 from trafficlens.operators.traffic import (
     both_logs,
+    flag_likely_bots,
     keep_matching,
     likely_bots,
     visitor_months,
@@ -22,12 +23,11 @@ from trafficlens.operators.traffic import (
 ARM = ("experiment_key", "variation_key")
 
 
-def bot_share(rows: DataFrame, keys: Sequence[str], is_bot: Column) -> DataFrame:
-    """Per group: its rows and visitors, and how many of them are bots' in part or wholly."""
+def bot_share(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its rows and visitors, and how many ``is_bot`` marks in part or wholly."""
     known = F.col("visitor_id").isNotNull()
     return (
-        rows.withColumn("is_bot", is_bot)
-        .groupBy(*keys, "visitor_id")
+        rows.groupBy(*keys, "visitor_id")
         .agg(F.count("*").alias("hits"), F.count_if("is_bot").alias("bot_hits"))
         .groupBy(*keys)
         .agg(
@@ -61,8 +61,7 @@ def conversion_rates(decisions: DataFrame, events: DataFrame, goal: str = "purch
         "goal_at",
     )
     conduct = (
-        with_headers(signals)
-        .withColumn("is_bot", computed_once(likely_bot()))
+        flag_likely_bots(with_headers(signals))
         .where(F.col("is_bot") | F.col("goal_at").isNotNull())
         .groupBy("visitor_id")
         .agg(F.bool_or("is_bot").alias("is_bot"), F.max("goal_at").alias("last_goal_at"))

@@ -13,7 +13,7 @@ from trafficlens.functions.patterns import BOUNDARY_MODES
 from trafficlens.functions.rules import RuleSet
 from trafficlens.functions.verdicts import header_bot
 from trafficlens.operators.ranking import first_per_group
-from trafficlens.operators.traffic import classify, keep_matching, only_bots, visitor_months
+from trafficlens.operators.traffic import classify_by_each, visitor_months, with_matching_ranks
 
 
 def _rule_rows(spark: SparkSession, rules: RuleSet) -> DataFrame:
@@ -22,16 +22,11 @@ def _rule_rows(spark: SparkSession, rules: RuleSet) -> DataFrame:
 
 
 def boundary_findings(traffic: DataFrame, rules: RuleSet) -> DataFrame:
-    """Rows and visitor-months per family under each reading of the rules' word boundaries.
-
-    Boundaries must stand at the ends of a pattern's alternatives. Dropping them then only widens a
-    rule, so the stricter readings need to look at just the rows that the widest one labels.
-    """
-    labelled = only_bots(traffic, rules.with_boundary("none"), "none")
-    for mode in ("word", "literal"):
-        labelled = classify(labelled, rules.with_boundary(mode), mode)
+    """Rows and visitor-months per family under each reading of the rules' word boundaries."""
+    readings = {mode: rules.with_boundary(mode) for mode in BOUNDARY_MODES}
     return (
-        labelled.unpivot(["visitor_id", "month_start"], list(BOUNDARY_MODES), "boundary", "bot_family")
+        classify_by_each(traffic, **readings)
+        .unpivot(["visitor_id", "month_start"], list(readings), "boundary", "bot_family")
         .where(F.col("bot_family").isNotNull())
         .groupBy("boundary", "bot_family")
         .agg(F.count("*").alias("rows_flagged"), visitor_months())
@@ -43,21 +38,22 @@ def cross_tabulate(traffic: DataFrame, **rule_sets: RuleSet) -> DataFrame:
 
     The keyword of each list names its column.
     """
-    for column, rules in rule_sets.items():
-        traffic = classify(traffic, rules, column)
-    return traffic.groupBy(*rule_sets).agg(
-        F.count("*").alias("row_count"), F.count_distinct("ua").alias("agents")
+    return (
+        classify_by_each(traffic, **rule_sets)
+        .groupBy(*rule_sets)
+        .agg(F.count("*").alias("row_count"), F.count_distinct("ua").alias("agents"))
     )
 
 
 def rule_hits(traffic: DataFrame, rules: RuleSet, stale_before: date) -> DataFrame:
     """How often each rule matches and wins, and whether it is dead, shadowed, stale or active."""
     hits = (
-        traffic.select("ts", F.posexplode(rules.matching_ranks()).alias("place", "rank"))
+        with_matching_ranks(traffic, rules)
+        .select("ts", F.array_min("ranks").alias("winner"), F.explode("ranks").alias("rank"))
         .groupBy("rank")
         .agg(
             F.count("*").alias("matched_rows"),
-            F.count_if(F.col("place") == 0).alias("won_rows"),
+            F.count_if(F.col("rank") == F.col("winner")).alias("won_rows"),
             F.max("ts").alias("last_match"),
         )
     )
@@ -77,14 +73,9 @@ def rule_hits(traffic: DataFrame, rules: RuleSet, stale_before: date) -> DataFra
 
 
 def family_changes(traffic: DataFrame, old: RuleSet, new: RuleSet) -> DataFrame:
-    """The traffic that moves from one family, or none, to another when ``new`` replaces ``old``.
-
-    Only a row that an added or a removed rule matches can move, so only those are labelled twice.
-    """
-    added, removed = RuleSet(set(new) - set(old)), RuleSet(set(old) - set(new))
-    touched = keep_matching(traffic, added.family().isNotNull() | removed.family().isNotNull())
+    """The traffic that moves from one family, or none, to another when ``new`` replaces ``old``."""
     return (
-        classify(classify(touched, old, "old_family"), new, "new_family")
+        classify_by_each(traffic, old_family=old, new_family=new)
         .where(~F.col("old_family").eqNullSafe(F.col("new_family")))
         .groupBy("old_family", "new_family")
         .agg(F.count("*").alias("row_count"), visitor_months())

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.dates import MICROS_PER_SECOND, DateWindow
-from trafficlens.functions.verdicts import likely_bot
 from trafficlens.operators.quality import event_date
-from trafficlens.operators.traffic import both_logs
+from trafficlens.operators.traffic import both_logs, flag_likely_bots
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -61,8 +60,8 @@ def family_estimates(bots: DataFrame) -> DataFrame:
 def daily_visitor_sketches(traffic: DataFrame) -> DataFrame:
     """One summary per day: its row count, and sketches of its visitors and bot visitors."""
     return (
-        traffic.select(event_date(), "visitor_id", likely_bot().alias("is_bot"))
-        .groupBy("event_date")
+        flag_likely_bots(traffic)
+        .groupBy(event_date())
         .agg(
             F.count("*").alias("row_count"),
             _visitor_sketch().alias("visitors"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.session import shuffle_partitions
+from trafficlens.sizes import is_small
 
 # A key is hot from about this many rows on, as estimated from this share of the rows.
 HOT_KEY_ROWS = 20_000
@@ -23,6 +24,8 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 
     The estimate only routes rows. Results are the same whichever keys it names.
     """
+    if is_small(rows):
+        return None
     key_hash = F.xxhash64(key)
     counts = rows.select(key_hash.alias("hash")).sample(PROBED_SHARE, 0).groupBy("hash").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBED_SHARE).orderBy(F.desc("count"))
@@ -41,7 +44,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     if rows.schema[key].dataType != lookup.schema[key].dataType:
         raise ValueError(f"Column {key!r} has different types on the two sides")
-    is_hot = hot_key_test(rows, key)
+    # Spark broadcasts a small lookup, and then the rows are not shuffled at all.
+    is_hot = None if is_small(lookup) else hot_key_test(rows, key)
     if is_hot is None:
         joined = rows.join(lookup, key, how)
     else:

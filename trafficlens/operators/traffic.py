@@ -1,7 +1,8 @@
 """Bringing the two logs into one shape and labelling their bots.
 
-*Traffic* has the columns ``source``, ``visitor_id``, ``ts``, ``month_start`` and the lowercased
-headers ``ua`` and ``ref``. Nothing here shuffles, and all of it works on streams.
+*Traffic* has the columns ``source``, ``visitor_id``, ``ts``, ``month_start``, the ``user_agent`` as
+it was sent, and the lowercased headers ``ua`` and ``ref``. Nothing here shuffles the traffic, and
+all of it works on streams.
 """
 
 from __future__ import annotations
@@ -11,17 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.columns import computed_once, lowercased
+from trafficlens.functions.columns import computed_once, is_filled, lowercased
 from trafficlens.functions.dates import DateWindow, utc_day, utc_month
 from trafficlens.functions.rules import HEADER_COLUMNS, RuleSet
 from trafficlens.functions.verdicts import likely_bot
+from trafficlens.operators.frequent_agents import with_agent_columns
 
 SOURCES = ("decisions", "events")
 
 
 def in_window(log: DataFrame, window: DateWindow, ts_column: str = "ts") -> DataFrame:
-    """The rows whose UTC day lies in the window."""
-    return log.where(window.holds_time(F.col(ts_column)))
+    """The rows whose UTC day lies in the window.
+
+    A log that is stored by ``event_date`` is also filtered on that, so other days are not opened.
+    """
+    if "event_date" in log.columns:
+        log = log.where(window.holds_day(F.col("event_date")))
+    return log.where(window.holds_time(F.col(ts_column).cast("timestamp")))
 
 
 def in_bounds(log: DataFrame, bounds: DataFrame, ts_column: str = "ts") -> DataFrame:
@@ -55,10 +62,10 @@ def normalize(
     ts_column: str = "ts",
 ) -> DataFrame:
     """The traffic of both logs in the window, with any further columns named in ``keep``."""
+    decisions, events = (in_window(log, window, ts_column) for log in (decisions, events))
     ts = F.col(ts_column).cast("timestamp").alias("ts")
     rows = both_logs(decisions, events, *keep, "visitor_id", ts, *HEADER_COLUMNS)
-    dated = in_window(rows, window).withColumn("month_start", utc_month("ts"))
-    return with_headers(dated).drop(*HEADER_COLUMNS)
+    return with_headers(rows.withColumn("month_start", utc_month("ts"))).drop("referer")
 
 
 def visitor_month_key() -> Column:
@@ -83,24 +90,52 @@ def require_visitor(traffic: DataFrame) -> DataFrame:
 
 def require_user_agent(traffic: DataFrame) -> DataFrame:
     """Drop rows whose user agent is missing or empty."""
-    return traffic.where(F.col("ua") != "")
+    return traffic.where(is_filled("user_agent"))
+
+
+def with_winning_ranks(traffic: DataFrame, **rule_sets: RuleSet) -> DataFrame:
+    """Add the rank of each list's first matching rule, or null, under the list's keyword."""
+    by_referer = {f"_{name}_by_referer": rules.first_rank("referer") for name, rules in rule_sets.items()}
+    by_agent = {name: rules.first_rank("user_agent") for name, rules in rule_sets.items()}
+    winners = {name: F.least(name, rival) for name, rival in zip(by_agent, by_referer)}
+    ranked = with_agent_columns(traffic.withColumns(by_referer), **by_agent)
+    return ranked.withColumns(winners).drop(*by_referer)
+
+
+def classify_by_each(traffic: DataFrame, **rule_sets: RuleSet) -> DataFrame:
+    """Add the family of each list's first matching rule, or null, under the list's keyword."""
+    families = {name: rules.family_at(name) for name, rules in rule_sets.items()}
+    return with_winning_ranks(traffic, **rule_sets).withColumns(families)
 
 
-def classify(traffic: DataFrame, rules: RuleSet, column: str = "bot_family") -> DataFrame:
-    """Add the family of the first matching rule, or null."""
-    return traffic.withColumn(column, computed_once(rules.family()))
+def classify(traffic: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``bot_family``: the family of the first matching rule, or null."""
+    return classify_by_each(traffic, bot_family=rules)
 
 
 def with_winning_rule(traffic: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``rule_id`` and ``bot_family`` of the first matching rule, or nulls."""
-    return traffic.select("*", F.inline_outer(F.array(rules.winner())))
+    winner = {"rule_id": rules.id_at("_rank"), "bot_family": rules.family_at("_rank")}
+    return with_winning_ranks(traffic, _rank=rules).withColumns(winner).drop("_rank")
+
+
+def with_matching_ranks(traffic: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``ranks``: the ranks of all rules that match, whether they win or not, in any order."""
+    by_referer = traffic.withColumn("_by_referer", rules.matching_ranks("referer"))
+    ranked = with_agent_columns(by_referer, ranks=rules.matching_ranks("user_agent"))
+    return ranked.withColumn("ranks", F.concat("ranks", "_by_referer")).drop("_by_referer")
+
+
+def only_bots(traffic: DataFrame, rules: RuleSet) -> DataFrame:
+    """The rows that a rule matches, with their ``bot_family``."""
+    return classify(traffic, rules).where(F.col("bot_family").isNotNull())
 
 
-def only_bots(traffic: DataFrame, rules: RuleSet, column: str = "bot_family") -> DataFrame:
-    """The rows that a rule matches, with their family."""
-    return classify(traffic, rules, column).where(F.col(column).isNotNull())
+def flag_likely_bots(traffic: DataFrame) -> DataFrame:
+    """Add ``is_bot``: whether the user agent looks automated at all."""
+    return with_agent_columns(traffic, is_bot=likely_bot())
 
 
 def likely_bots(traffic: DataFrame) -> DataFrame:
     """The rows whose user agent looks automated at all."""
-    return keep_matching(traffic, likely_bot())
+    return with_agent_columns(traffic, _keep=likely_bot()).where("_keep").drop("_keep")

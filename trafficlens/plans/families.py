@@ -94,7 +94,7 @@ def normalize_traffic(
 ) -> DataFrame:
     """Both logs in one shape, as they stood on a given day; None stands for the current day."""
     rows = read_traffic(spark, data_dir, window.capped(cap_at_today, today))
-    return rows.withColumn("visitor_month", traffic.visitor_month_key())
+    return rows.drop("user_agent").withColumn("visitor_month", traffic.visitor_month_key())
 
 
 def label_traffic_extended(

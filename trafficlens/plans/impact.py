@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.columns import is_filled
 from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.functions.rules import EXTENDED_RULES
-from trafficlens.functions.verdicts import likely_bot
 from trafficlens.operators import impact
 from trafficlens.operators.sessions import session_profiles
-from trafficlens.operators.traffic import in_window, with_headers
+from trafficlens.operators.traffic import classify, flag_likely_bots, in_window, with_headers
 from trafficlens.sinks.tables import store
 from trafficlens.sources.site import read_logs, read_table, read_traffic
 
@@ -23,8 +23,9 @@ def monthly_bot_share(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """How many of each month's rows and visitors are bots' by the extended rules."""
-    is_bot = (F.col("ua") != "") & EXTENDED_RULES.family().isNotNull()
-    return impact.bot_share(read_traffic(spark, data_dir, window), ["month_start"], is_bot)
+    labelled = classify(read_traffic(spark, data_dir, window), EXTENDED_RULES)
+    is_bot = is_filled("user_agent") & F.col("bot_family").isNotNull()
+    return impact.bot_share(labelled.withColumn("is_bot", is_bot), ["month_start"])
 
 
 def experiment_bot_contamination(
@@ -32,7 +33,7 @@ def experiment_bot_contamination(
 ) -> DataFrame:
     """How many of each variation's decisions and visitors are likely bots'."""
     decisions = with_headers(in_window(read_table(spark, data_dir, "decision_log"), window))
-    return impact.bot_share(decisions, impact.ARM, likely_bot()).drop("bot_only_visitors")
+    return impact.bot_share(flag_likely_bots(decisions), impact.ARM).drop("bot_only_visitors")
 
 
 def conversion_without_bots(
