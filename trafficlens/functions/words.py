@@ -23,18 +23,16 @@ def name_words(ua: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(stable, F.lit(r"\p{L}(?:[0-9]*+\p{L})++"), 0))
 
 
-def text_features(text: Column | str) -> Column:
-    """Lowercased text as a set of model features.
+def agent_features(ua: Column | str) -> Column:
+    """A lowercased user agent as model features.
 
     These are its words, their last three letters (which carry ``bot`` over to names never seen
-    before), and each product with its version's first digit and length (which tell old from new).
+    before), and each product with the tens of its version (which tell old from new).
     """
-    stable = F.regexp_replace(text, _HEX_ID, " ")
-    coarse = F.regexp_replace(stable, r"(?<=[0-9])[0-9]", "0")
-    return F.array_distinct(
-        F.concat(
-            F.regexp_extract_all(stable, F.lit(r"\p{L}++"), 0),
-            F.regexp_extract_all(stable, F.lit(r"\p{L}{3}(?!\p{L})"), 0),
-            F.regexp_extract_all(coarse, F.lit(r"(?<!\p{L})\p{L}++/[0-9]++"), 0),
-        )
-    )
+    patterns = (r"\p{L}{3,}+", r"\p{L}{3}(?!\p{L})", r"\p{L}{3}/[0-9]*(?=[0-9])")
+    return F.concat(*(F.regexp_extract_all(ua, F.lit(pattern), 0) for pattern in patterns))
+
+
+def tagged_words(text: Column, tag: str) -> Column:
+    """The words of a text, each as ``<tag>:<word>`` to keep it apart from those of other fields."""
+    return F.split(F.concat(F.lit(f"{tag}:"), F.regexp_replace(text, r"\P{L}++", f" {tag}:")), " ")

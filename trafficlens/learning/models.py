@@ -8,24 +8,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.words import case_folded, text_features
+from trafficlens.functions.columns import lowercased
+from trafficlens.functions.words import agent_features, case_folded, tagged_words
 from trafficlens.workspace import materialize
 
 HASHED_FEATURES = 1 << 16
 MAX_ITERATIONS = 20
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 99.0
 
-AGENT_FIELDS = ("user_agent",)
-REQUEST_FIELDS = ("user_agent", "referer", "url_path", "url_query")
+URL_FIELDS = ("referer", "url_path", "url_query")
+REQUEST_FIELDS = ("user_agent", *URL_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def train_agent_classifier(reviews: DataFrame, model_path: str) -> None:
     """Learn ``is_bot`` from ``user_agent`` on every decided review, and save the model."""
     examples = (
         reviews.where(F.col("is_bot").isNotNull())
-        .groupBy(_words(AGENT_FIELDS), F.col("is_bot").cast("double").alias("label"))
+        .groupBy(_words(), F.col("is_bot").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
     _fit(examples, LogisticRegression(family="binomial"), (0.0, 1.0), model_path)
@@ -58,7 +59,8 @@ def train_agent_classifier(reviews: DataFrame, model_path: str) -> None:
 
 def with_bot_probability(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``bot_probability``, as the saved classifier judges each row's ``user_agent``."""
-    scored = PipelineModel.load(model_path).transform(rows.select("*", _words(AGENT_FIELDS)))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_hashed(rows.select("*", _words()), model.numFeatures))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("bot_probability"))
 
 
@@ -80,17 +82,16 @@ def train_score_model(requests: DataFrame, model_path: str) -> None:
     """Learn ``bot_score`` from the headers and URL of every scored request, and save the model."""
     examples = (
         requests.where(F.col("bot_score").isNotNull())
-        .groupBy(*REQUEST_FIELDS)
-        .agg(F.sum("bot_score").alias("total"), F.count("*").alias("weight"))
-        .groupBy(_words(REQUEST_FIELDS))
-        .agg((F.sum("total") / F.sum("weight")).alias("label"), F.sum("weight").alias("weight"))
+        .groupBy(_words(*URL_FIELDS))
+        .agg(F.avg("bot_score").alias("label"), F.count("*").alias("weight"))
     )
     _fit(examples, LinearRegression(solver="l-bfgs"), (LOWEST_SCORE, HIGHEST_SCORE), model_path)
 
 
 def with_predicted_score(requests: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_score``, the saved model's guess at each request's bot score."""
-    scored = PipelineModel.load(model_path).transform(requests.select("*", _words(REQUEST_FIELDS)))
+    model = LinearRegressionModel.load(model_path)
+    scored = model.transform(_hashed(requests.select("*", _words(*URL_FIELDS)), model.numFeatures))
     in_range = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
     return scored.select(*requests.columns, in_range.alias("predicted_score"))
 
@@ -106,12 +107,16 @@ def score_error(scored: DataFrame, training: DataFrame) -> ScoreError:
     return ScoreError(*misses.agg(F.count("model"), F.avg("model"), F.avg("constant")).first())
 
 
-def _words(fields: tuple[str, ...]) -> Column:
-    return F.concat(*map(_field_words, fields)).alias("words")
+def _words(*url_fields: str) -> Column:
+    """The features of the user agent, and of any further fields."""
+    url_words = (tagged_words(lowercased(field), field) for field in url_fields)
+    return F.concat(agent_features(case_folded("user_agent")), *url_words).alias("words")
 
 
-def _field_words(field: str) -> Column:
-    return F.transform(text_features(case_folded(field)), lambda word: F.concat(F.lit(f"{field}:"), word))
+def _hashed(rows: DataFrame, size: int) -> DataFrame:
+    """Turn ``words`` into the vector ``features``."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(rows).drop("words")
 
 
 def _fit(examples: DataFrame, learner: Estimator, extremes: tuple[float, float], model_path: str) -> None:
@@ -121,6 +126,5 @@ def _fit(examples: DataFrame, learner: Estimator, extremes: tuple[float, float],
         F.explode(F.lit(list(extremes))).alias("label"),
         F.lit(1).alias("weight"),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     learner.setParams(weightCol="weight", maxIter=MAX_ITERATIONS, regParam=1e-3, standardization=False)
-    Pipeline(stages=[hashing, learner]).fit(materialize(examples.union(anchors))).save(model_path)
+    learner.fit(materialize(_hashed(examples.union(anchors), HASHED_FEATURES))).save(model_path)
