@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import arrow_table, at, touch, values, write_file
+from tests.support import arrow_table, at, bag, touch, values, write_file
 from trafficlens.cli import build_parser, jobs, main
+from trafficlens.plans.families import family_report_extended
 
 DAY = "v1/account_id=1/type=decisions/date=2025-01-01"
 
@@ -47,6 +48,20 @@ def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path
     assert set(values(spark.read.parquet(f"{tmp_path}/sample"), "bot_family").values()) == {1}
 
 
+def test_the_columns_of_a_folder_are_shown(run, capsys):
+    assert run("schemas @export") == 0
+    assert "visitor_attrs" in capsys.readouterr().out
+
+
+def test_sql_on_the_labelled_traffic_agrees_with_the_report(spark, awkward_dir, tmp_path):
+    statement = """
+        SELECT bot_family, count(*) AS rows_flagged FROM extended_traffic
+        WHERE bot_family IS NOT NULL AND ua <> '' GROUP BY bot_family"""
+    assert main(["sql", awkward_dir, statement, "--output", f"{tmp_path}/counts"]) == 0
+    report = family_report_extended(spark, awkward_dir).select("bot_family", "rows_flagged")
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == bag(report)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["run", "--help"])

@@ -1,0 +1,58 @@
+"""Looking up frequent user agents changes no result, and the lookup stays within its bounds."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_equals_sql, bag, frame
+from tests.test_jobs_against_sql import STATEMENTS
+from trafficlens.operators import frequent_agents
+from trafficlens.operators.traffic import with_headers
+from trafficlens.plans import families, impact, rule_reviews, screening
+
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+
+@pytest.mark.parametrize("max_agents", [0, 1, 100])
+def test_listed_rare_long_and_missing_agents_get_the_same_values(spark, monkeypatch, max_agents):
+    monkeypatch.setattr(frequent_agents, "MAX_AGENTS", max_agents)
+    agents = ["Abc"] * 4 + ["ab"] * 3 + ["ABC", "", "", None, None] + ["X" * 5_000] * 2
+    rows = with_headers(frame(spark, "agent_reviews", [{"user_agent": agent} for agent in agents]))
+    odd_length = F.when(F.length("ua") % 2 == 1, F.col("ua"))
+
+    judged = frequent_agents.with_agent_columns(rows, odd=odd_length, letters=F.length("ua"))
+
+    assert judged.columns == [*rows.columns, "odd", "letters"]
+    assert bag(judged) == bag(rows.select("*", odd_length, F.length("ua")))
+
+
+def test_only_a_bounded_list_is_broadcast_and_the_traffic_is_not_shuffled(spark, site_dir, capsys):
+    families.classify_custom_rules(spark, site_dir).explain()
+    traffic_side, lookup_side = capsys.readouterr().out.split("BroadcastExchange")
+    assert "Exchange" not in traffic_side
+    assert f"TakeOrderedAndProject(limit={frequent_agents.MAX_AGENTS}" in lookup_side
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        families.family_report_extended,
+        families.family_report_compact,
+        families.flat_bot_user_agents,
+        families.label_traffic_extended,
+        families.classify_custom_rules,
+        impact.conversion_without_bots,
+        impact.monthly_bot_share,
+        rule_reviews.boundary_mode_audit,
+        rule_reviews.edge_rule_gap_report,
+        rule_reviews.rule_change_impact,
+        rule_reviews.rule_hit_audit,
+        rule_reviews.rule_set_disagreement,
+        screening.family_verification_report,
+        screening.flag_requests,
+        screening.unlisted_bot_candidates,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_jobs_are_right_when_only_some_agents_are_listed(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(frequent_agents, "MAX_AGENTS", 10)
+    assert_equals_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])

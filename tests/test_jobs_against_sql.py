@@ -71,6 +71,8 @@ STATEMENTS = {
     screening.flag_requests: screening_sql.REQUEST_VERDICTS,
     screening.firewall_assets_scored: screening_sql.ASSETS_STOPPED_BY_SCORE,
     screening.firewall_assets_headers: screening_sql.ASSETS_STOPPED_BY_HEADERS,
+    screening.firewall_collateral_report: screening_sql.STOPPED_BUYERS,
+    screening.family_verification_report: screening_sql.VERIFICATION_PER_FAMILY,
     screening.unlisted_bot_candidates: screening_sql.UNLISTED_BOTS,
     screening.score_threshold_sweep: screening_sql.FLAGS_PER_THRESHOLD,
 }

@@ -24,14 +24,14 @@ from trafficlens.sources.site import read_table
 
 GOOD_LINES = {
     r'{"event_uuid": " é\t\"", "event_timestamp": 86400000000}': (' é\t"', date(1970, 1, 2)),
-    '{"event_timestamp": -1, "sdk": {"event_uuid": "inner"}, "_fence": "x"}': (None, date(1969, 12, 31)),
+    '{"event_timestamp": -1, "sdk": {"event_uuid": "inner"}, "_corrupt": 1}': (None, date(1969, 12, 31)),
     '  {"Event_UUID": "other case", "event_timestamp": null} ': (None, None),
     '{"event_uuid": "far", "event_timestamp": 9223372036854775807}': ("far", None),
 }
 BAD_LINES = [
     *(f'{{"event_uuid": "x", "event_timestamp": {bad}}}' for bad in ('"1"', '""', "1.5", "1e3", "true", "[1]")),
     *('{"event_uuid": "cut', "{'event_uuid': 'x'}", '{"event_uuid": "x",}', '{"other": NaN}', '{"a": 01}'),
-    *("{} trailing", "{}{}", "{},{}", "{}]}", "[{}]", "[]", "null", "42", '"text"', '""', "words"),
+    *("{} trailing", "{}{}", "{},{}", "{}]}", "{},0]", "[{}]", "[]", "null", "42", '"text"', '""', "words"),
 ]
 
 

@@ -25,6 +25,7 @@ from trafficlens.plans import (
     screening,
 )
 from trafficlens.plans.backfill import Backfill
+from trafficlens.plans.views import create_views
 from trafficlens.session import build_session
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import canonical_table, merge_into
@@ -33,6 +34,8 @@ from trafficlens.sinks.loads import load_json_files, load_parquet_files, stage_a
 from trafficlens.sinks.resumable import ResumableLoad
 from trafficlens.sinks.tables import LOAD_MODES, read_stored, store
 from trafficlens.sources.extract import extract_dated, extract_export
+from trafficlens.sources.listing import list_data_files
+from trafficlens.sources.schemas import column_presence, schema_versions
 from trafficlens.sources.transfer import TransferError
 
 log = logging.getLogger(__name__)
@@ -84,7 +87,7 @@ def _stage(spark: SparkSession, args: Namespace) -> object:
 
 def _load(spark: SparkSession, args: Namespace) -> object:
     """Load a folder's Parquet files into a table."""
-    names = ("partition_by", "cluster_by", "event_time", "batch_files")
+    names = ("partition_by", "cluster_by", "event_time", "batch_files", "schema")
     options = {name: getattr(args, name) for name in names}
     return load_parquet_files(spark, args.source, args.table, args.mode, **options)
 
@@ -100,6 +103,11 @@ def _load_json(spark: SparkSession, args: Namespace) -> object:
     return load_json_files(spark, args.source, args.table, args.quarantine)
 
 
+def _schemas(spark: SparkSession, args: Namespace) -> object:
+    """Show which columns a folder's Parquet files have, lack or disagree on, without loading them."""
+    return column_presence(schema_versions(list_data_files(spark, args.source), args.source))
+
+
 def _merge(spark: SparkSession, args: Namespace) -> object:
     """Insert the staged rows with new ids into the canonical table."""
     staged = read_stored(spark, args.staged).drop("batch", "ingest_date")
@@ -121,6 +129,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> object:
     return backfill.run(read_stored(spark, args.control)).daily_counts.orderBy("event_date")
 
 
+def _sql(spark: SparkSession, args: Namespace) -> object:
+    """Run a Spark SQL query on the site's tables and on its labelled traffic."""
+    create_views(spark, args.data_dir, args.window)
+    result = spark.sql(args.statement)
+    return store(result, "query", args.output) if args.output else result
+
+
 def _run_job(spark: SparkSession, args: Namespace) -> object:
     names = list(inspect.signature(args.job).parameters)[1:]
     result = args.job(spark, **{name: getattr(args, name) for name in names})
@@ -157,13 +172,16 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--partition-by", nargs="+", default=())
     load.add_argument("--cluster-by", nargs="+", default=())
     load.add_argument("--event-time", help="the column to derive event_date from")
+    load.add_argument("--schema", help="the columns as DDL, in place of those of the files")
     command(_load_new, "source table ledger", batched)
     command(_load_json, "source table quarantine")
+    command(_schemas, "source")
     merge = command(_merge, "staged canonical")
     merge.add_argument("--dedupe", action="store_true", help="insert each new id only once")
     merge.add_argument("--name", help="a name under which the merge is applied at most once")
     command(_compact, "source target").add_argument("--day-column", default="export_date")
     command(_backfill, "root work canonical control", window, export, batched)
+    command(_sql, "data_dir statement", window).add_argument("--output", help="where to store the result")
 
     run = commands.add_parser("run", help="Run a job on the site's tables.")
     job_parsers = run.add_subparsers(required=True, metavar="job")

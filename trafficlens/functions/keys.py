@@ -23,9 +23,9 @@ FLAT_EVENT_LENGTH = 50
 # A year, month and day with optional separators and no digit on either side.
 DATE_IN_KEY = r"(?<![0-9])(20[0-9]{2})[-/_]?([01][0-9])[-/_]?([0-3][0-9])(?![0-9])"
 
-# The day folder of the export layout, and the event folder that may follow it.
-EXPORT_KEY = r"\Av1/account_id=([^/]*)/type=([^/]*)/date=([^/]*)/(?:event=([^/]*)/)?"
-_EXPORT_KEY_GROUPS = {"account_id": 1, "export_kind": 2, "date_text": 3, "event_text": 4}
+# The day folder of the export layout.
+EXPORT_KEY = r"\Av1/account_id=([^/]*)/type=([^/]*)/date=([^/]*)/"
+_EXPORT_KEY_GROUPS = {"account_id": 1, "export_kind": 2, "date_text": 3}
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def export_folder_of(key: Column) -> Column:
 
 
 def export_part(key: Column, part: str) -> Column:
-    """The ``account_id``, ``export_kind``, ``date_text`` or ``event_text`` in an export key."""
+    """The ``account_id``, ``export_kind`` or ``date_text`` in an export key."""
     return F.regexp_extract(key, EXPORT_KEY, _EXPORT_KEY_GROUPS[part]).alias(part)
 
 
@@ -89,7 +89,8 @@ def is_hidden(key: Column) -> Column:
 
 def percent_decoded(text: Column) -> Column:
     """``text`` with ``%XX`` escapes resolved. A ``+`` stays, and so does text that is malformed."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def dates_in_window(key: Column, window: DateWindow) -> Column:

@@ -46,6 +46,13 @@ def row_and_id_counts(log: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def event_totals(events: DataFrame) -> DataFrame:
+    """The rows and revenue of each export day and event name: control totals of an event extract."""
+    return events.groupBy("export_date", "event_name").agg(
+        F.count("*").alias("row_count"), F.sum("revenue").alias("revenue")
+    )
+
+
 def merge_backlog(canonical: DataFrame, staged: DataFrame) -> DataFrame:
     """Per event day, the staged rows and ids whose id is not in the canonical table yet."""
     ids = staged.dropna(subset=[EVENT_ID]).groupBy(EVENT_ID, event_date()).count()

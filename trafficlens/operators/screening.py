@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions import html, verdicts
-from trafficlens.functions.columns import small_table
+from trafficlens.functions.columns import computed_once, is_filled, lowercased, small_table
+from trafficlens.functions.dates import utc_month
+from trafficlens.functions.rules import RuleSet
 from trafficlens.functions.verdicts import DEFAULT_MARKER
+from trafficlens.operators.frequent_agents import with_agent_columns
 from trafficlens.operators.skew import lookup_join
-from trafficlens.operators.traffic import keep_matching, with_headers
+from trafficlens.operators.traffic import keep_matching, only_bots, with_headers
 
 MAX_THRESHOLD = 100
 
@@ -23,14 +26,14 @@ def flag_requests(requests: DataFrame, use_score: bool = True, boundary: str = "
 
     Being a verified bot waives only the score. Without ``use_score`` no score column is read.
     """
-    reasons = with_headers(requests).select(
-        *requests.columns,
-        verdicts.edge_agent_bot(boundary).alias("by_agent"),
-        verdicts.names_proxy().alias("by_referer"),
-        (verdicts.score_bot() if use_score else F.lit(False)).alias("by_score"),
-    )
     by_header = F.col("by_agent") | F.col("by_referer")
-    return reasons.withColumns({"header_bot": by_header, "is_bot": by_header | F.col("by_score")})
+    return (
+        with_agent_columns(with_headers(requests), by_agent=verdicts.edge_agent_bot(boundary))
+        .withColumn("by_referer", computed_once(verdicts.names_proxy()))
+        .select(*requests.columns, "by_agent", "by_referer")
+        .withColumn("by_score", verdicts.score_bot() if use_score else F.lit(False))
+        .withColumns({"header_bot": by_header, "is_bot": by_header | F.col("by_score")})
+    )
 
 
 def firewall_matches(
@@ -43,6 +46,49 @@ def firewall_matches(
     return keep_matching(with_headers(assets), verdicts.firewall_listed()).select(*requests.columns)
 
 
+def firewall_collateral(
+    requests: DataFrame, events: DataFrame, marker: str = DEFAULT_MARKER, goal: str = "purchase"
+) -> DataFrame:
+    """Per firewall ``rule`` and month: whom it stops, and how many of them ever reach the goal."""
+    by_score, by_headers = (
+        firewall_matches(requests, marker, use_score).select(
+            F.lit(rule).alias("rule"), utc_month("ts").alias("month_start"), "visitor_id", "request_id"
+        )
+        for rule, use_score in (("score", True), ("headers", False))
+    )
+    stopped = by_score.union(by_headers).distinct().groupBy("rule", "month_start", "visitor_id").count()
+    goals = events.where((F.col("event_name") == goal) & is_filled("visitor_id"))
+    buyers = goals.select("visitor_id", F.lit(True).alias("is_buyer")).distinct()
+    return (
+        stopped.join(buyers, "visitor_id", "left")
+        .groupBy("rule", "month_start")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.count_if(is_filled("visitor_id")).alias("visitors"),
+            F.sum(F.when(F.col("is_buyer"), F.col("count")).otherwise(0)).alias("buyer_requests"),
+            F.count("is_buyer").alias("buyers"),
+        )
+    )
+
+
+def family_verification(requests: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per family: its requests, and how many the edge verified, scored as bots' or let pass."""
+    is_verified, by_score = F.col("verified_bot").eqNullSafe(True), verdicts.score_bot()
+    return (
+        only_bots(with_headers(requests), rules)
+        .select("request_id", "bot_family", "client_addr", "bot_score", "verified_bot")
+        .distinct()
+        .groupBy("bot_family")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_verified).alias("verified"),
+            F.count_if(by_score).alias("score_bots"),
+            F.count_if(~is_verified & ~by_score).alias("unnoticed"),
+            F.count_distinct(F.when(~is_verified, F.col("client_addr"))).alias("unverified_addresses"),
+        )
+    )
+
+
 def strip_scripts(pages: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Remove marked scripts from ``html`` where ``is_bot`` and the content type is HTML.
 
@@ -66,8 +112,7 @@ def screen_pages(
 
     A response whose request is not in the log counts as served to a person.
     """
-    flagged = flag_requests(requests, use_score).select("request_id", "is_bot")
-    bots = keep_matching(flagged, F.col("is_bot")).distinct()
+    bots = flag_requests(requests, use_score).where("is_bot").select("request_id", "is_bot").distinct()
     pages = lookup_join(responses, bots, "request_id", "left").fillna(False, ["is_bot"])
     return strip_scripts(pages, marker)
 
@@ -95,16 +140,16 @@ def script_sources(responses: DataFrame, marker: str = DEFAULT_MARKER) -> DataFr
 
 def unlisted_bots(requests: DataFrame) -> DataFrame:
     """User agents that pass the header rules although at least half their scores are bots'."""
-    passing = keep_matching(with_headers(requests), (F.col("ua") != "") & ~verdicts.header_bot())
+    passing = flag_requests(requests.where(is_filled("user_agent"))).where(~F.col("header_bot"))
     score_bots = F.col("score_bots")
     return (
-        passing.select("request_id", "ua", "client_addr", "bot_score", "verified_bot")
+        passing.select("request_id", "user_agent", "client_addr", "bot_score", "by_score")
         .distinct()
-        .groupBy(F.col("ua").alias("user_agent"))
+        .groupBy(lowercased("user_agent").alias("user_agent"))
         .agg(
             F.count("*").alias("requests"),
             F.count("bot_score").alias("scored_requests"),
-            F.count_if(verdicts.score_bot()).alias("score_bots"),
+            F.count_if("by_score").alias("score_bots"),
             F.count_distinct("client_addr").alias("addresses"),
         )
         .where((score_bots > 0) & (score_bots * 2 >= F.col("scored_requests")))
@@ -117,22 +162,18 @@ def threshold_sweep(requests: DataFrame) -> DataFrame:
     The cut-offs are applied to a histogram of the scores, not to the requests.
     """
     histogram = (
-        with_headers(requests)
-        .select(
-            "request_id",
-            verdicts.unverified_score().alias("score"),
-            verdicts.header_bot().alias("by_header"),
-        )
+        flag_requests(requests)
+        .select("request_id", verdicts.unverified_score().alias("score"), "header_bot")
         .distinct()
-        .groupBy("score", "by_header")
+        .groupBy("score", "header_bot")
         .count()
     )
     # An empty bar gives every cut-off its row even when there are no requests.
     empty_bar = small_table(
-        requests.sparkSession, [(None, False, 0)], "score int, by_header boolean, count bigint"
+        requests.sparkSession, [(None, False, 0)], "score int, header_bot boolean, count bigint"
     )
     by_score = F.coalesce(F.col("score") < F.col("threshold"), F.lit(False))
-    by_header = F.col("by_header")
+    by_header = F.col("header_bot")
     cases = {
         "flagged": by_score,
         "also_header": by_score & by_header,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.functions.rules import EXTENDED_RULES
 from trafficlens.functions.verdicts import DEFAULT_MARKER
 from trafficlens.operators import screening
 from trafficlens.sinks.tables import store
@@ -36,6 +37,30 @@ def firewall_assets_headers(
     return stopped.select(*columns).distinct()
 
 
+def firewall_collateral_report(
+    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, goal: str = "purchase"
+) -> DataFrame:
+    """How many customers each firewall rule would stop, to judge whether it may block outright.
+
+    One row per ``rule`` (``score`` or ``headers``) and month in which it stops anything. ``buyers``
+    are the stopped ``visitors`` with a ``goal`` event at any time, and ``buyer_requests`` their part
+    of the ``requests``. A request without a cookie belongs to no visitor. As long as a rule hits
+    buyers, it should only challenge.
+    """
+    requests = read_table(spark, data_dir, "edge_requests")
+    return screening.firewall_collateral(requests, read_table(spark, data_dir, "event_log"), marker, goal)
+
+
+def family_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the edge's own signals back up each extended family's name, to expose impostors.
+
+    One row per family in the request log. Its ``requests`` divide into ``verified`` ones,
+    ``score_bots``, and ``unnoticed`` ones that only a header rule can catch. A search engine's name
+    that comes from many ``unverified_addresses`` is being borrowed.
+    """
+    return screening.family_verification(read_table(spark, data_dir, "edge_requests"), EXTENDED_RULES)
+
+
 def screen_pages_scored(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, output: str | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from trafficlens.functions.verdicts import FIREWALL_AGENTS, FIREWALL_REFERERS
 from trafficlens.plans.shared_sql import (
     AGENT_BOT,
     ASSET,
+    EXTENDED_FAMILY,
     HEADER_BOT,
     PROXY_REFERER,
     REQUESTS,
@@ -28,6 +29,26 @@ ASSETS_STOPPED_BY_HEADERS = f"""
     SELECT request_id, ts, user_agent, referer, url_path, url_query
     FROM {REQUESTS} WHERE {ASSET} AND ({_LISTED})"""
 
+STOPPED_BUYERS = f"""
+    WITH stopped AS (
+        SELECT 'score' AS rule, * FROM {REQUESTS} WHERE {ASSET} AND {SCORE_BOT}
+        UNION ALL
+        SELECT 'headers', * FROM {REQUESTS} WHERE {ASSET} AND ({_LISTED}))
+    SELECT rule, date_trunc('month', ts)::DATE AS month_start, count(*) AS requests,
+           count(DISTINCT nullif(visitor_id, '')) AS visitors, count(buyer) AS buyer_requests,
+           count(DISTINCT buyer) AS buyers
+    FROM stopped
+    LEFT JOIN (SELECT DISTINCT visitor_id AS buyer FROM event_log WHERE event_name = 'purchase')
+        ON buyer = visitor_id AND buyer <> ''
+    GROUP BY 1, 2"""
+
+VERIFICATION_PER_FAMILY = f"""
+    SELECT bot_family, count(*) AS requests, count(*) FILTER (verified_bot) AS verified,
+           count(*) FILTER ({SCORE_BOT}) AS score_bots, requests - verified - score_bots AS unnoticed,
+           count(DISTINCT client_addr) FILTER (verified_bot IS NOT TRUE) AS unverified_addresses
+    FROM (SELECT *, {EXTENDED_FAMILY} AS bot_family FROM {REQUESTS})
+    WHERE bot_family IS NOT NULL GROUP BY 1"""
+
 UNLISTED_BOTS = f"""
     SELECT ua AS user_agent, count(*) AS requests, count(bot_score) AS scored_requests,
            count(*) FILTER ({SCORE_BOT}) AS score_bots, count(DISTINCT client_addr) AS addresses

@@ -10,7 +10,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from trafficlens.functions.dates import day_of_micros, utc_day
 from trafficlens.operators.batching import STAGED_BATCH_FILES
@@ -19,7 +19,8 @@ from trafficlens.sinks.tables import is_folder, load_table, read_stored
 from trafficlens.sources import storage
 from trafficlens.sources.jsonl import read_jsonl
 from trafficlens.sources.listing import list_data_files
-from trafficlens.sources.parquet import Schema, read_parquet, read_parquet_tree
+from trafficlens.sources.parquet import Schema, read_parquet_tree
+from trafficlens.sources.schemas import merged_schema
 from trafficlens.sources.site import FEED_RECORD_SCHEMA
 from trafficlens.sources.transfer import mirror_files
 from trafficlens.workspace import materialize
@@ -72,35 +73,31 @@ def load_parquet_files(
         storage.require_apart(spark, source, table)
     if files is None:
         files = materialize(list_data_files(spark, source))
-    schema = schema or _merged_schema(source, files, batch_files)
-    loaded = batches = 0
-    for keys in _key_batches(files, batch_files):
+    file_count = files.count()
+    if schema is None and file_count > batch_files:
+        schema = merged_schema(files, source)
+    batches = 0
+    for keys in _key_batches(files, file_count, batch_files):
         rows = read_parquet_tree(spark, source, schema, keys)
+        schema = rows.schema
         if event_time is not None:
             rows = with_event_date(rows, event_time)
         load_table(rows, table, "append" if batches else mode, partition_by, cluster_by, ingest_date)
-        loaded, batches = loaded + len(keys), batches + 1
-    report = LoadReport(loaded, batches, read_stored(spark, table, schema).count() if batches else None)
+        batches += 1
+        log.info("Loaded batch %d, of %d files, into %s", batches, len(keys), table)
+    report = LoadReport(file_count, batches, read_stored(spark, table, schema).count() if batches else None)
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
 
 
-def _key_batches(files: DataFrame, batch_files: int) -> Iterator[list[str]]:
-    keys = (row[KEY] for row in files.select(KEY).orderBy(KEY).toLocalIterator())
+def _key_batches(files: DataFrame, file_count: int, batch_files: int) -> Iterator[list[str]]:
+    """The keys in order. They are fetched in ranges of about a batch each, one range at a time."""
+    ranges = files.select(KEY).repartitionByRange(file_count // batch_files + 1, KEY)
+    keys = (row[KEY] for row in ranges.sortWithinPartitions(KEY).toLocalIterator())
     while batch := list(islice(keys, batch_files)):
         yield batch
 
 
-def _merged_schema(source: str, files: DataFrame, batch_files: int) -> StructType | None:
-    spark, merged = files.sparkSession, None
-    for keys in _key_batches(files, batch_files):
-        rows = read_parquet_tree(spark, source, None, keys)
-        if merged is not None:
-            rows = read_parquet(spark, [], merged).unionByName(rows, allowMissingColumns=True)
-        merged = rows.schema
-    return merged
-
-
 def stage_and_load(
     spark: SparkSession,
     source: str,

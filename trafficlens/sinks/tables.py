@@ -24,6 +24,10 @@ LOAD_MODES = {"create": "errorifexists", "append": "append", "overwrite": "overw
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Writing a file's rows costs far more than opening it. At Spark's default of 4 MB per opened file,
+# the few large files among many small ones would all be packed into one task.
+EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 
 def is_folder(table: str) -> bool:
     """Whether ``table`` is a path, as against a catalog name such as ``raw.decisions``."""
@@ -60,7 +64,7 @@ def write_table(
     writer = rows.write.format("parquet").mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with scoped_settings(spark, PARQUET_SETTINGS):
+    with scoped_settings(spark, PARQUET_SETTINGS | EVEN_READ_SETTINGS):
         if is_folder(table):
             writer.save(table)
             return

@@ -6,7 +6,7 @@ to spare Spark the look at every file's footer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions import keys
@@ -15,6 +15,8 @@ from trafficlens.functions.keys import MARKER_NAME, UNKNOWN, Export, ymd_folder
 from trafficlens.sources import storage
 from trafficlens.sources.parquet import Schema, object_key, read_parquet_tree
 
+EVENT_FOLDER = "event="
+
 
 def with_export_columns(rows: DataFrame, root: str, export: Export) -> DataFrame:
     """Add what only the paths of an export's files say.
@@ -22,20 +24,26 @@ def with_export_columns(rows: DataFrame, root: str, export: Export) -> DataFrame
     That is ``account_id`` and ``export_date``, and then ``export_kind`` for decisions or
     ``event_name`` for events, which is ``unknown`` outside an event folder.
     """
-    key = F.col("_key")
-    if export.kind == "events":
-        event = keys.percent_decoded(keys.export_part(key, "event_text"))
-        own = {"event_name": F.when(event == "", UNKNOWN).otherwise(event)}
-    else:
-        own = {"export_kind": F.lit(export.kind)}
-    day = keys.export_part(key, "date_text").try_cast("date")
+    # What follows "date=" in a key: the day, perhaps an event folder, and the file's name.
+    rest = F.col("_rest")
+    own = {"event_name": _event_name(rest)} if export.kind == "events" else {"export_kind": F.lit(export.kind)}
+    day = F.substring_index(rest, "/", 1).try_cast("date")
+    key, day_start = object_key(rows.sparkSession, root), len(f"{export.prefix}date=") + 1
     return (
-        rows.withColumn("_key", object_key(rows.sparkSession, root))
+        rows.withColumn("_rest", F.substr(key, F.lit(day_start)))
         .withColumns({"account_id": F.lit(export.account_id), **own, "export_date": day})
-        .drop("_key")
+        .drop("_rest")
     )
 
 
+def _event_name(rest: Column) -> Column:
+    day_and_next = F.substring_index(rest, "/", 2)
+    folder = F.substring_index(day_and_next, "/", -1)
+    names_event = folder.startswith(EVENT_FOLDER) & (folder != EVENT_FOLDER) & (day_and_next != rest)
+    name = keys.percent_decoded(F.substr(folder, F.lit(len(EVENT_FOLDER) + 1)))
+    return F.when(names_event, name).otherwise(UNKNOWN)
+
+
 def read_export(
     spark: SparkSession,
     root: str,

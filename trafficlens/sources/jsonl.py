@@ -2,49 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from trafficlens.functions.columns import computed_once
 from trafficlens.sources import storage
 from trafficlens.sources.parquet import object_key
 
+_CORRUPT = "_corrupt"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
-_FENCE = "_fence"
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add ``record``: each ``line_text`` as a struct of the schema, or null if the line is bad.
 
-    A good line is exactly one JSON object whose fields have the declared types. Spark's parser
-    ignores whatever follows a first object, so the line is parsed as the middle of an array,
-    between two fences that hold its hash and that it therefore cannot imitate.
+    A good line is exactly one JSON object whose fields have the declared types.
     """
-    fields = StructType.fromDDL(schema)
-    item = StructType(list(fields)).add(_FENCE, StringType())
-    document = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
-    seal = F.xxhash64("line_text").cast("string")
-    fence = F.concat(F.lit(f'{{"{_FENCE}":'), seal, F.lit("}"))
-    fenced = F.concat(F.lit('{"items":['), F.concat_ws(",", fence, "line_text", fence), F.lit("]}"))
-    before, record, after = (F.get("_parsed.items", place) for place in range(3))
-    is_good = (
-        F.col("_parsed.corrupt").isNull()
-        & (before[_FENCE] == seal)
-        & (after[_FENCE] == seal)
-        & record.isNotNull()
-    )
-    return (
-        lines.withColumn("_parsed", computed_once(F.from_json(fenced, document, _STRICT_JSON)))
-        .withColumn("record", F.when(is_good, record.dropFields(_FENCE)))
-        .drop("_parsed")
+    line, parsed = F.col("line_text"), F.col("record")
+    attempt = F.from_json(line, f"{schema}, {_CORRUPT} string", _STRICT_JSON)
+    is_good = parsed[_CORRUPT].isNull() & _is_one_value(line)
+    return lines.withColumn("record", computed_once(attempt)).withColumn(
+        "record", F.when(is_good, parsed.dropFields(_CORRUPT))
     )
 
 
+def _is_one_value(line: Column) -> Column:
+    """True if nothing follows a line's first JSON value, which is all that ``from_json`` reads.
+
+    The line opens an array whose second item must then be the line's hash: a value that the line
+    cannot supply itself.
+    """
+    seal = F.xxhash64(line).cast("string")
+    return F.get_json_object(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")), "$[1]") == seal
+
+
 def read_jsonl(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The lines of all ``.jsonl`` and ``.jsonl.gz`` files of a tree, leaving out blank ones.
 

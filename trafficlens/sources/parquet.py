@@ -48,6 +48,5 @@ def read_parquet_tree(
 
 def object_key(spark: SparkSession, root: str) -> Column:
     """For rows read from files under ``root``: the root-relative key of each row's file."""
-    depth = sum(map(bool, storage.qualified(spark, root).split("/")))
-    below_root = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
-    return percent_decoded(below_root)
+    url, folder = F.col("_metadata.file_path"), storage.url_form(spark, root)
+    return percent_decoded(F.substr(url, F.instr(url, folder) + len(folder)))

@@ -28,6 +28,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def url_form(spark: SparkSession, folder: str) -> str:
+    """A folder as the URLs of its files spell it after their scheme: escaped, and ending in ``/``."""
+    file_system, location = _locate(spark, folder)
+    url = file_system.makeQualified(location).toUri()
+    return f"{url.getRawAuthority() or ''}{url.getRawPath().rstrip('/')}/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. Any trouble other than its absence is raised."""
     file_system, location = _locate(spark, path)

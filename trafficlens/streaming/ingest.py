@@ -51,6 +51,20 @@ def _possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(hashes), F.xxhash64(EVENT_ID) == F.col("id_hash"), "left_semi")
 
 
+def copies_per_id(earlier: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Each stored id with its number of ``copies``, and whether only the stream ``inserted`` it.
+
+    This audits an ingest: every inserted id must have exactly one copy.
+    """
+    return (
+        earlier.select(EVENT_ID, F.lit(False).alias("inserted"))
+        .unionByName(inserted.select(EVENT_ID, F.lit(True).alias("inserted")))
+        .where(F.col(EVENT_ID).isNotNull())
+        .groupBy(EVENT_ID)
+        .agg(F.count("*").alias("copies"), F.bool_and("inserted").alias("inserted"))
+    )
+
+
 def marker_gate(decisions: DataFrame, markers: DataFrame, path: str, work_dir: str) -> Gate:
     """A raw table that gets each decision once its export day is marked as finished."""
     key = "marker_key"
