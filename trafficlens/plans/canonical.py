@@ -26,14 +26,23 @@ def _canonical(spark: SparkSession, data_dir: str, output: str | None) -> BatchT
 
 
 def merge_new_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert every staged row whose id is new, repeats and null ids too, and change no old row."""
+    """Insert every staged row whose id is new, repeats and null ids too, and change no old row.
+
+    Staged rows are compared with the canonical table as it was before, not with each other. Merging
+    again therefore adds only the rows without an id. The result is the merged table, read back.
+    """
     table = _canonical(spark, data_dir, output)
     merge_into(table, read_table(spark, data_dir, "decision_log"))
     return table.read().select(*_SHOWN, "export_kind")
 
 
 def merge_deduplicated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert only the first received row of each new id, and all rows without an id."""
+    """Insert only the first received row of each new id, and all rows without an id.
+
+    This keeps retries and files that were loaded twice out of the canonical table. Among rows that
+    were received together, the one that sorts first by time, visitor, experiment and variation goes
+    in. Repeats that the table already has stay. The result is the merged table, read back.
+    """
     table = _canonical(spark, data_dir, output)
     merge_into(table, read_table(spark, data_dir, "decision_log"), dedupe_source=True)
     return table.read().select(*_SHOWN)
@@ -42,14 +51,23 @@ def merge_deduplicated(spark: SparkSession, data_dir: str, output: str | None =
 def upsert_rerun_corrections(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Correct known decisions, and add missing ones, with the latest row of the rerun export."""
+    """Correct known decisions, and add missing ones, with the latest row of the rerun export.
+
+    A correction takes the place of all rows of its id. The change takes effect all at once or not
+    at all, and applying it again changes nothing. The result is the corrected table, read back.
+    """
     table = _canonical(spark, data_dir, output)
     apply_rerun(table, read_table(spark, data_dir, "decision_log"))
     return table.read().select(*_SHOWN, "export_kind")
 
 
 def replace_rerun_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the regular export by account and day, then overwrite just the days that were rerun."""
+    """Load the regular export by account and day, then overwrite just the days that were rerun.
+
+    A rerun is the vendor's complete new version of a day. Other days' files are not touched. The
+    result has one row per stored partition, with the ``export_kind`` that it now holds, its rows
+    and its distinct ids.
+    """
     staged = read_table(spark, data_dir, "decision_log")
     table, partitions = output or new_folder(spark, "raw-by-day"), ["account_id", "export_date"]
     load_table(staged.where(F.col("export_kind") == "decisions"), table, "create", partitions)
@@ -58,7 +76,11 @@ def replace_rerun_days(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_by_event_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the decisions partitioned by event day and clustered by experiment; sum up each day."""
+    """Store the decisions partitioned by event day and clustered by experiment; sum up each day.
+
+    Reports on such a table open only the days of their window. A late row goes to the day on which
+    it happened, and a row without a time to a null partition. The result has one row per partition.
+    """
     dated = read_table(spark, data_dir, "decision_log").select("*", event_date())
     table = output or new_folder(spark, "decisions-by-event-day")
     load_table(dated, table, "create", partition_by=["event_date"], cluster_by=["experiment_key"])

@@ -23,14 +23,25 @@ HELD_OUT_FROM = date(2025, 8, 1)
 
 
 def bot_farm_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bot-scored visitor ids grouped into farms by the addresses that they hand on to each other."""
+    """Bot-scored visitor ids grouped into farms by the addresses that they hand on to each other.
+
+    Two visitors are in one farm if any chain of shared addresses connects them. Only requests that
+    score as bots make links, so a proxy that many people share joins none of them. One row per
+    visitor, with the farm's least visitor id as ``farm_id`` and its counts of visitors and
+    addresses.
+    """
     return bot_farms(read_table(spark, data_dir, "edge_requests"))
 
 
 def cluster_unlabelled_agents(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """The generic-bot and unlabelled user agents in clusters of similar text, with a keyword each."""
+    """The generic-bot and unlabelled user agents in clusters of similar text, with a keyword each.
+
+    One row per lowercased ``user_agent``, with its own traffic, its ``cluster_id`` and the size of
+    that cluster. Versions and ids do not part agents. A cluster with many ``cluster_hits`` whose
+    ``keyword`` is no browser's deserves a rule of its own.
+    """
     rows = traffic.require_user_agent(read_traffic(spark, data_dir, window))
     family = F.col("bot_family")
     unnamed = traffic.classify(rows, EXTENDED_RULES).where(family.isNull() | (family == GENERIC_FAMILY))
@@ -40,7 +51,12 @@ def cluster_unlabelled_agents(
 def propose_bot_patterns(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, count: int = 25
 ) -> DataFrame:
-    """A short list of new rules for confirmed bots that the site's rules miss, with the evidence."""
+    """A short list of new rules for confirmed bots that the site's rules miss, with the evidence.
+
+    One row per rule, in the columns of the rule table and with the most traffic first. Analysts'
+    verdicts give its ``rule_precision``. ``new_agents`` and ``new_hits`` are the unlabelled traffic
+    that it would add, and ``example`` is the most frequent of those agents.
+    """
     verdicts = latest_verdicts(read_table(spark, data_dir, "agent_reviews"))
     rows = read_traffic(spark, data_dir, window)
     return discovery.propose_patterns(rows, verdicts, read_rules(spark, data_dir), count)
@@ -49,7 +65,13 @@ def propose_bot_patterns(
 def learn_agent_classifier(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM, output: str | None = None
 ) -> DataFrame:
-    """Train and save a user-agent classifier on earlier reviews, and score the later ones with it."""
+    """Train and save a user-agent classifier on earlier reviews, and score the later ones with it.
+
+    The model is a logistic regression on the agent's words, and sees no review from
+    ``held_out_from`` on. There is one row for each of those, with the analyst's ``is_bot`` beside
+    the saved model's ``bot_probability``. Its accuracy and area under the ROC curve on them are
+    logged.
+    """
     reviews = read_table(spark, data_dir, "agent_reviews")
     is_earlier = F.col("reviewed_at") < start_of(held_out_from)
     model_path = output or new_folder(spark, "agent-classifier")
@@ -63,7 +85,13 @@ def learn_agent_classifier(
 def learn_missing_bot_scores(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM, output: str | None = None
 ) -> DataFrame:
-    """Train and save a bot-score model on earlier scores, and predict those of all other requests."""
+    """Train and save a bot-score model on earlier scores, and predict those of all other requests.
+
+    The model is a linear regression on the words of the headers and URL, and sees no score from
+    ``held_out_from`` on. There is one row per request that is unscored or that late, with a
+    ``predicted_score`` from 1 to 99. The error on the held-out scores is logged beside that of
+    guessing the median.
+    """
     requests = read_table(spark, data_dir, "edge_requests")
     is_example = F.col("bot_score").isNotNull() & (F.col("ts") < start_of(held_out_from))
     columns = ("request_id", "bot_score", *models.REQUEST_FIELDS)

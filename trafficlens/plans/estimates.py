@@ -14,7 +14,11 @@ from trafficlens.sources.site import read_logs, read_traffic
 def approx_family_report(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Each extended family's rows, with its visitors and visitor-months to within about 1%."""
+    """Each extended family's rows, with its visitors and visitor-months to within about 1%.
+
+    It covers the same traffic as the exact extended report, but shuffles only sketches of fixed
+    size. ``rows_flagged`` is exact.
+    """
     return sketches.family_estimates(extended_bots(spark, data_dir, window))
 
 
@@ -25,7 +29,13 @@ def approx_rolling_bot_visitors(
     days: int = 30,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate each trailing period's visitors and bots from it."""
+    """Store a small sketch per day, and estimate each trailing period's visitors and bots from it.
+
+    One row per day of the window, for the ``days`` days that end with it, as far as they lie in the
+    window. ``row_count`` is exact, and the estimates have a standard error of under 1%. A bot
+    visitor has a likely-bot row in that period. Other periods can be answered from ``output``
+    without the logs.
+    """
     daily = sketches.daily_visitor_sketches(read_traffic(spark, data_dir, window))
     return sketches.rolling_visitors(store(daily, "daily-visitor-sketches", output), window, days)
 
@@ -33,10 +43,20 @@ def approx_rolling_bot_visitors(
 def approx_heavy_user_agents(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, share: float = 0.005
 ) -> DataFrame:
-    """The user agents that dominate traffic, found without keeping a count for every agent."""
+    """The user agents that dominate traffic, found without keeping a count for every agent.
+
+    Every lowercased agent with at least ``share`` of the ``total_rows`` is listed, and none with
+    under four fifths of that. A missing agent counts as the empty one. ``hits_estimate`` is off by
+    well under a thousandth of all rows.
+    """
     return sketches.heavy_agents(read_traffic(spark, data_dir, window), share)
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst delivery delays per log and month, to judge when a day can be trusted."""
+    """Typical and worst delivery delays per log and month, to judge when a day can be trusted.
+
+    One row per log and export month. ``p50``, ``p90`` and ``p99`` are seconds from an event to its
+    arrival at the vendor. They are negative where clocks run ahead. Rows without a time are left
+    out.
+    """
     return sketches.delivery_lag_quantiles(*read_logs(spark, data_dir))

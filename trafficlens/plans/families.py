@@ -48,7 +48,16 @@ def family_report_extended(
     cap_at_today: bool = True,
     boundary: str = "word",
 ) -> DataFrame:
-    """Each of the 26 extended families' rows, visitors and visitor-months, worst first."""
+    """Each of the 26 extended families' rows, visitors and visitor-months, worst first.
+
+    The site pays by visitor-months, so this says which bots are worth screening first. There is one
+    row per family that occurs, with its totals over both logs and for each, the time span in which
+    it was seen, and three ``sample_uas``. Rows without a user agent are left out. Rows without a
+    visitor count as rows only. A visitor who is in both logs counts in each, so the parts can
+    exceed the total.
+
+    :func:`extended_reports` gives the exemplars too, without reading the logs again.
+    """
     return extended_reports(spark, data_dir, window, cap_at_today, boundary).families
 
 
@@ -59,7 +68,12 @@ def family_exemplars(
     cap_at_today: bool = True,
     boundary: str = "word",
 ) -> DataFrame:
-    """Each extended family's 50 user agents with the most visitor-months, to write rules from."""
+    """Each extended family's 50 user agents with the most visitor-months, to write rules from.
+
+    One row per ``bot_family`` and lowercased ``user_agent``. Ties go to the agent with more
+    ``hits``, then to the one that sorts first. An agent that also came through a proxy is listed
+    under both families.
+    """
     bots = extended_bots(spark, data_dir, window.capped(cap_at_today), boundary)
     return families.top_exemplars(families.bot_activity(bots, "ua"))
 
@@ -67,21 +81,35 @@ def family_exemplars(
 def family_report_compact(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, cap_at_today: bool = True
 ) -> DataFrame:
-    """Each of the 18 compact families' impact on identified visitors, worst first."""
+    """Each of the 18 compact families' impact on identified visitors, worst first.
+
+    The columns are those of :func:`family_report_extended`, but the rows behind them differ: those
+    without a visitor are dropped, and those without a user agent stay if their referer is a proxy.
+    """
     return families.bot_reports(compact_bots(spark, data_dir, window.capped(cap_at_today))).families
 
 
 def flat_bot_user_agents(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """The 2,000 likely bot user agents that touch the most visitor-months."""
+    """The 2,000 likely bot user agents that touch the most visitor-months.
+
+    This casts the widest net, for finding bots that have no family yet: any bot-like text in the
+    user agent counts, even inside a word, and the referer plays no part. One row per lowercased
+    ``user_agent``, with its ``hits`` and when it was first and last seen.
+    """
     return families.top_user_agents(traffic.likely_bots(read_traffic(spark, data_dir, window)))
 
 
 def family_monthly_trend(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Each compact family month by month: rows, visitors, first-time visitors and growth."""
+    """Each compact family month by month: rows, visitors, first-time visitors and growth.
+
+    Every family that occurs has a row for every month of the window, with zeros where it was
+    absent. ``new_visitors`` were not seen with that family earlier in the window, so a high share
+    marks a bot that drops its cookies. ``visitor_change`` is null in the first month.
+    """
     return families.monthly_trend(compact_bots(spark, data_dir, window), window)
 
 
@@ -92,7 +120,12 @@ def normalize_traffic(
     cap_at_today: bool = True,
     today: date | None = date(2025, 6, 15),
 ) -> DataFrame:
-    """Both logs in one shape, as they stood on a given day; None stands for the current day."""
+    """Both logs in one shape, as they stood on a given day; None stands for the current day.
+
+    This is what every bot report starts from. There is one row per log row of the window, repeats
+    included, with its ``source``, its ``month_start`` and the lowercased headers ``ua`` and
+    ``ref``, which are empty where they were missing. ``visitor_month`` is null without a visitor.
+    """
     rows = read_traffic(spark, data_dir, window.capped(cap_at_today, today))
     return rows.drop("user_agent").withColumn("visitor_month", traffic.visitor_month_key())
 
@@ -104,7 +137,12 @@ def label_traffic_extended(
     boundary: str = "word",
     output: str | None = None,
 ) -> DataFrame:
-    """Store every traffic row with its extended family, so that reports need not label again."""
+    """Store every traffic row with its extended family, so that reports need not label again.
+
+    The stored table has all columns of traffic, and can be passed to the operators in
+    :mod:`trafficlens.operators.families`. People's rows are kept, with a null ``bot_family``. The
+    result is that table without its headers and month.
+    """
     rows = read_traffic(spark, data_dir, window, keep=["event_uuid"])
     labelled = traffic.classify(rows, EXTENDED_RULES.with_boundary(boundary))
     stored = store(labelled, "labelled-traffic", output)
@@ -114,7 +152,11 @@ def label_traffic_extended(
 def classify_custom_rules(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Every traffic row with the rule of the site's own list that wins it, if any does."""
+    """Every traffic row with the rule of the site's own list that wins it, if any does.
+
+    The list is the table ``bot_rules``, in which the lowest matching ``rule_id`` wins. An unknown
+    field or an invalid pattern is raised before any traffic is read.
+    """
     rules = read_rules(spark, data_dir)
     rows = traffic.with_winning_rule(read_traffic(spark, data_dir, window, keep=["event_uuid"]), rules)
     return rows.select("source", "event_uuid", "ts", "rule_id", "bot_family")
@@ -125,6 +167,10 @@ def rebuild_agent_list(
 ) -> DataFrame:
     """Bring the stored list of likely bot user agents through each month, pruning idle ones.
 
+    A month adds its new agents, updates the known ones, and drops those that have been absent for
+    three months. An agent that comes back later is counted from zero. The result is the list after
+    the last month: one row per lowercased ``user_agent``.
+
     The logs are read once. Months that the list in ``output`` has already been through are skipped.
     """
     bots = traffic.likely_bots(read_traffic(spark, data_dir, window))

@@ -22,7 +22,12 @@ log = logging.getLogger(__name__)
 def monthly_bot_share(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """How many of each month's rows and visitors are bots' by the extended rules."""
+    """How many of each month's rows and visitors are bots' by the extended rules.
+
+    One row per month with traffic. ``bot_visitors`` had at least one bot row in the month, and
+    ``bot_only_visitors`` nothing else: screening would take only the latter off the bill. A row
+    without a user agent never counts as a bot's.
+    """
     labelled = classify(read_traffic(spark, data_dir, window), EXTENDED_RULES)
     is_bot = is_filled("user_agent") & F.col("bot_family").isNotNull()
     return impact.bot_share(labelled.withColumn("is_bot", is_bot), ["month_start"])
@@ -31,7 +36,11 @@ def monthly_bot_share(
 def experiment_bot_contamination(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """How many of each variation's decisions and visitors are likely bots'."""
+    """How many of each variation's decisions and visitors are likely bots'.
+
+    One row per experiment and variation, null keys included. A ``bot_share`` that differs between
+    the variations of one experiment means that bots bias its result, and do not merely dilute it.
+    """
     decisions = with_headers(in_window(read_table(spark, data_dir, "decision_log"), window))
     return impact.bot_share(flag_likely_bots(decisions), impact.ARM).drop("bot_only_visitors")
 
@@ -39,7 +48,13 @@ def experiment_bot_contamination(
 def conversion_without_bots(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, goal: str = "purchase"
 ) -> DataFrame:
-    """Each variation's conversion rate with and without the visitors that act as bots."""
+    """Each variation's conversion rate with and without the visitors that act as bots.
+
+    A visitor counts for the variation that they were put into first, and converts with a ``goal``
+    event from then on. The ``human_`` columns leave out every visitor with a likely-bot row in
+    either log. Rows without a visitor, and decisions without an experiment or variation, make no
+    members.
+    """
     decisions, events = (in_window(rows, window) for rows in read_logs(spark, data_dir))
     return impact.conversion_rates(decisions, events, goal)
 
@@ -47,19 +62,33 @@ def conversion_without_bots(
 def proxy_referer_hosts(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """The hosts behind proxy referers, exposing those that match only in their path or query."""
+    """The hosts behind proxy referers, exposing those that match only in their path or query.
+
+    One row per ``referer_host``, which is null where the referer is no URL. Where ``host_matches``
+    is false, a proxy was only mentioned somewhere in the URL, and the visitors may well be people.
+    """
     return impact.proxy_hosts(read_traffic(spark, data_dir, window))
 
 
 def visitor_session_profile(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Every session with its span, hits and user agents, to compare bots' pace with people's."""
+    """Every session with its span, hits and user agents, to compare bots' pace with people's.
+
+    A session is a visitor's rows in both logs up to a pause of over 30 minutes. ``agents`` counts
+    its different user agents, and ``bot_hits`` its likely-bot rows. Rows without a visitor are in
+    no session.
+    """
     return session_profiles(read_traffic(spark, data_dir, window))
 
 
 def write_human_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the decision log without likely bots and without the visitors that ever were one."""
+    """Publish the decision log without likely bots and without the visitors that ever were one.
+
+    One likely-bot row in either log, at any time, removes all of a visitor's decisions. A decision
+    without a visitor stands or falls by its own user agent. The stored table has every column; the
+    numbers of kept and removed rows are logged.
+    """
     decisions, events = read_logs(spark, data_dir)
     published = store(impact.human_decisions(decisions, events), "human-decisions", output)
     kept = published.count()

@@ -32,7 +32,12 @@ def extract_plan(
     account_id: str = SITE_ACCOUNT,
     kind: str = "decisions",
 ) -> DataFrame:
-    """A dry run: whether each file of the finished days would be fetched, refetched or skipped."""
+    """A dry run: whether each file of the finished days would be fetched, refetched or skipped.
+
+    One row per Parquet file in the marked day folders of one account and export kind. ``planned``
+    compares its size with that of its last successful load in the ledger: ``skip`` if they are
+    equal, ``refetch`` if not, and ``fetch`` if there was none. The totals are logged.
+    """
     markers = read_table(spark, data_dir, "day_markers")
     wanted = manifests.export_files(_listing(spark, data_dir), Export(account_id, kind), window, markers)
     held = manifests.held_files(read_table(spark, data_dir, "load_ledger"))
@@ -47,7 +52,11 @@ def export_day_status(
     window: DateWindow = REPORTING_YEAR,
     account_id: str = SITE_ACCOUNT,
 ) -> DataFrame:
-    """For every export kind and day, whether it is unfinished, finished but empty, or ready."""
+    """For every export kind and day, whether it is unfinished, finished but empty, or ready.
+
+    This tells a day that the vendor still owes (``no_marker``) from one that really had no traffic
+    (``no_files``). The Parquet files and bytes of a day are counted whether it is finished or not.
+    """
     markers = read_table(spark, data_dir, "day_markers")
     return manifests.day_status(_listing(spark, data_dir), markers, account_id, window)
 
@@ -59,7 +68,12 @@ def dated_listing_plan(
     prefixes: Sequence[str] = DATED_PREFIXES,
     force_scan: bool = False,
 ) -> DataFrame:
-    """The objects of the window under prefixes of unknown layout, and the layout that was found."""
+    """The objects of the window under prefixes of unknown layout, and the layout that was found.
+
+    Each prefix is judged alone. If the start day has a ``YYYY/MM/DD/`` folder under it, its
+    ``layout`` is ``folders`` and the window's day folders are taken. Otherwise it is ``scan``, and
+    any key with a date of the window is. Objects of every type are listed.
+    """
     chosen = manifests.dated_selection(_listing(spark, data_dir), prefixes, window, force_scan)
     return chosen.select(KEY, "key_prefix", "layout", SIZE)
 
@@ -67,32 +81,58 @@ def dated_listing_plan(
 def keys_in_date_range(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """All objects whose key holds a date of the window in any common spelling, in key order."""
+    """All objects whose key holds a date of the window in any common spelling, in key order.
+
+    A date is a year, month and day with ``-``, ``/``, ``_`` or nothing between them. Dates that do
+    not exist are passed over. ``matched_date`` is the leftmost of a key's ``dates_in_range``.
+    """
     return manifests.keys_in_window(_listing(spark, data_dir), window).orderBy(KEY)
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each data file's date, event, name and flat label, as its path gives them."""
+    """Each data file's date, event, name and flat label, as its path gives them.
+
+    One row per Parquet file of any layout. ``date_text`` and ``event_text`` are taken as they are
+    written in the path's ``date=`` and ``event=`` segments, and are ``unknown`` without one.
+    """
     return manifests.with_lineage(manifests.parquet_only(_listing(spark, data_dir))).drop(SIZE)
 
 
 def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that would overwrite or hide each other if they were landed under flat names."""
+    """The files that would overwrite or hide each other if they were landed under flat names.
+
+    A flat name leaves out the account and export kind and shortens the event. There is one row per
+    name that several files share. Files of equal size would be skipped as already there, and files
+    of ``distinct_sizes`` would replace each other. The extracts of this library keep whole keys
+    instead.
+    """
     return manifests.name_collisions(_listing(spark, data_dir))
 
 
 def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's data files and bytes per day, per account and kind, and in total."""
+    """The export's data files and bytes per day, per account and kind, and in total.
+
+    ``grain`` is ``day``, ``kind`` or ``total``, and the columns that a grain sums over are null.
+    Only Parquet files of the ``v1/`` layout count. The total is there even if there are none.
+    """
     return manifests.export_totals(_listing(spark, data_dir))
 
 
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past run's loaded, skipped and failed files, and the failures that are still open."""
+    """Each past run's loaded, skipped and failed files, and the failures that are still open.
+
+    One row per ``run_id``, counting every attempt. ``open_failures`` are the files that failed in
+    the run and have not been loaded since, by it or by any other: what is left to retry.
+    """
     return manifests.run_summaries(read_table(spark, data_dir, "load_ledger"))
 
 
 def load_batches_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted data files cut into load jobs of 9,000 staged, or 500 direct, files."""
+    """The sorted data files cut into load jobs of 9,000 staged, or 500 direct, files.
+
+    One row per ``load_path`` and ``batch_no``, with the batch's files, bytes and range of keys, so
+    that a load can be started or repeated for that range alone.
+    """
     return batching.count_batch_summaries(
         manifests.parquet_only(_listing(spark, data_dir)),
         staged=batching.STAGED_BATCH_FILES,
@@ -101,5 +141,9 @@ def load_batches_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_batches_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data file with its place in a load job of 100 to 500 MB."""
+    """Every data file with its place in a load job of 100 to 500 MB.
+
+    No batch has over 9,000 files, and only a single file can exceed 500 MB. At most one batch is
+    under both 100 MB and 9,000 files. The same listing always gives the same ``batch_no``.
+    """
     return batching.number_by_size(manifests.parquet_only(_listing(spark, data_dir)))

@@ -19,19 +19,32 @@ log = logging.getLogger(__name__)
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical table's rows per event day, in order, including days from wrong clocks."""
+    """The canonical table's rows per event day, in order, including days from wrong clocks.
+
+    No window applies, and rows without a time come first under a null ``event_date``, so the counts
+    add up to the size of the table.
+    """
     return quality.rows_per_day(read_table(spark, data_dir, "decision_canon")).orderBy("event_date")
 
 
 def experiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical table's rows per experiment, to see that every experiment arrived."""
+    """The canonical table's rows per experiment, to see that every experiment arrived.
+
+    One row per ``experiment_key``, largest first. Keys are compared exactly, so a misspelt, an
+    empty and a null key each show as a row of their own.
+    """
     return quality.rows_per_experiment(read_table(spark, data_dir, "decision_canon"))
 
 
 def validate_completeness(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Store each day's canonical rows against the support file, and log whether any day is empty."""
+    """Store each day's canonical rows against the support file, and log whether any day is empty.
+
+    One row per day of the window. Its ``verdict`` is ``empty`` without rows and ``uncontrolled`` if
+    the support file has no count for it. Otherwise it is ``short``, ``over`` or ``match``, by the
+    ``difference`` between ``actual_rows`` and ``expected_rows``.
+    """
     canonical = read_table(spark, data_dir, "decision_canon")
     days = quality.daily_validation(canonical, read_table(spark, data_dir, "control_counts"), window)
     report = store(days, "daily-validation", output)
@@ -43,7 +56,10 @@ def validate_completeness(
 
 
 def finished_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows and ids of each finished export folder: totals that will no longer change."""
+    """The staged rows and ids of each finished export folder: totals that will no longer change.
+
+    One row per account, export kind and export day that has both rows and a marker.
+    """
     staged, markers = read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "day_markers")
     return quality.row_and_id_counts(complete_days_only(staged, markers), *EXPORT_DAY)
 
@@ -64,7 +80,11 @@ def unmerged_decisions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_day_ranges(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """The stretches of days without staged, or without canonical, decisions."""
+    """The stretches of days without staged, or without canonical, decisions.
+
+    One row per table and run of days, with both ends included. A gap in ``decision_log`` is a range
+    to extract again. One that is only in ``decision_canon`` needs no more than a merge.
+    """
     staged, canonical = (
         quality.missing_days(read_table(spark, data_dir, name), window).withColumn("table_name", F.lit(name))
         for name in ("decision_log", "decision_canon")
@@ -73,37 +93,65 @@ def missing_day_ranges(
 
 
 def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sender's batches that were lost, are short or over, or are not in the support file."""
+    """The sender's batches that were lost, are short or over, or are not in the support file.
+
+    A batch's ``delivered_rows`` count each id once, and every row that has none. Batches that agree
+    with the support file are left out. The ``verdict`` of the others is ``uncontrolled``, ``lost``,
+    ``short`` or ``over``.
+    """
     staged = read_table(spark, data_dir, "decision_log")
     return quality.batch_differences(staged, read_table(spark, data_dir, "control_counts"))
 
 
 def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision ids that were staged more than once, and whether their copies agree."""
+    """The decision ids that were staged more than once, and whether their copies agree.
+
+    One row per repeated id. Several ``copies`` of one delivery point to a file that was loaded
+    twice, several ``deliveries`` to a sender's retry, and several ``variants`` to a correction of
+    the time, visitor, experiment or variation.
+    """
     return merge.duplicate_ids(read_table(spark, data_dir, "decision_log"))
 
 
 def merge_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged corrections that an insert-only merge would silently discard."""
+    """The staged corrections that an insert-only merge would silently discard.
+
+    One row per version of a known id that differs from all its canonical rows in time, visitor,
+    experiment or variation, with the number of its staged ``copies``.
+    """
     canonical = read_table(spark, data_dir, "decision_canon")
     return merge.merge_conflicts(canonical, read_table(spark, data_dir, "decision_log"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late rows reach the export, to choose how far back to extract again."""
+    """How many days late rows reach the export, to choose how far back to extract again.
+
+    One row per log and ``days_late``, which is negative for clocks that run ahead and null for rows
+    without a time. ``cumulative_share`` is the part of the log's timed rows that are in by then.
+    """
     return quality.lateness_profile(*read_logs(spark, data_dir))
 
 
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Each day's volume against the two weeks before: drops hint at lost files, spikes at bots."""
+    """Each day's volume against the two weeks before: drops hint at lost files, spikes at bots.
+
+    One row per log and day, from the window's fifteenth day on. The ``baseline`` is the median of
+    the 14 days before, with empty days as zero. Over twice the baseline is a ``spike``, under half
+    of it a ``drop``, and the rest is ``normal``.
+    """
     return quality.volume_anomalies(*read_logs(spark, data_dir), window)
 
 
 def events_without_decision(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Per day, the events whose visitor has no earlier decision, as a check of the two exports."""
+    """Per day, the events whose visitor has no earlier decision, as a check of the two exports.
+
+    A day's ``event_rows`` divide into those without a visitor (``anonymous_rows``), of a visitor
+    who has no decision (``unknown_rows``), before the visitor's first decision (``early_rows``),
+    and the rest (``matched_rows``). Decisions from outside the window count as well.
+    """
     decisions, events = read_logs(spark, data_dir)
     return quality.event_attribution(decisions, in_window(events, window))

@@ -17,7 +17,12 @@ from trafficlens.sources.site import read_rules, read_table, read_traffic
 def boundary_mode_audit(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """What the extended rules find with boundaries as whole words, as backspaces, or left out."""
+    """What the extended rules find with boundaries as whole words, as backspaces, or left out.
+
+    One row per ``boundary`` mode and family, over the traffic that has a user agent. ``literal``
+    shows what is lost when the patterns pass through a string that turns their boundaries into
+    backspaces, and ``none`` what matching inside words would add.
+    """
     rows = traffic.require_user_agent(read_traffic(spark, data_dir, window))
     return rule_audits.boundary_findings(rows, EXTENDED_RULES)
 
@@ -25,7 +30,11 @@ def boundary_mode_audit(
 def rule_set_disagreement(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Extended against compact family for all traffic, to explain why the two reports differ."""
+    """Extended against compact family for all traffic, to explain why the two reports differ.
+
+    One row per pair of families that occurs, where null means that a list has no rule for the row.
+    Nothing is filtered out, so ``row_count`` adds up to all traffic of the window.
+    """
     return rule_audits.cross_tabulate(
         read_traffic(spark, data_dir, window),
         extended_family=EXTENDED_RULES,
@@ -39,13 +48,22 @@ def rule_hit_audit(
     window: DateWindow = REPORTING_YEAR,
     stale_before: date = date(2025, 8, 1),
 ) -> DataFrame:
-    """Which of the site's rules never match, never win, or have not matched for a long time."""
+    """Which of the site's rules never match, never win, or have not matched for a long time.
+
+    One row per rule, with its ``matched_rows``, ``won_rows`` and ``last_match``. Its ``rule_state``
+    is ``dead`` without a match, ``shadowed`` if an earlier rule always wins, ``stale`` if it last
+    matched before ``stale_before``, and otherwise ``active``. Only active rules earn their place.
+    """
     rules = read_rules(spark, data_dir)
     return rule_audits.rule_hits(read_traffic(spark, data_dir, window), rules, stale_before)
 
 
 def rule_precision_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of each of the site's user-agent rules against analysts' verdicts."""
+    """Precision and recall of each of the site's user-agent rules against analysts' verdicts.
+
+    One row per rule, tried on its own. Each lowercased agent counts once, with the last verdict
+    that was reached on it, and undecided agents do not count. A ratio without a divisor is null.
+    """
     verdicts = rule_audits.latest_verdicts(read_table(spark, data_dir, "agent_reviews"))
     return rule_audits.rule_precision(verdicts, read_rules(spark, data_dir))
 
@@ -56,7 +74,13 @@ def rule_change_impact(
     window: DateWindow = REPORTING_YEAR,
     added_from: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """The traffic whose family is changed by the site's rules that were added from a day on."""
+    """The traffic whose family is changed by the site's rules that were added from a day on.
+
+    All traffic of the window is labelled by the list as it stood before ``added_from`` and by the
+    whole list. There is one row per move from an ``old_family`` to a different ``new_family``,
+    where null stands for no family. A move between two names means that a new rule takes from an
+    old one.
+    """
     rules = read_rules(spark, data_dir)
     rows = read_traffic(spark, data_dir, window)
     return rule_audits.family_changes(rows, rules.added_before(added_from), rules)
@@ -65,7 +89,11 @@ def rule_change_impact(
 def edge_rule_gap_report(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
-    """Per extended family, what the edge's header rules would screen and what they would miss."""
+    """Per extended family, what the edge's header rules would screen and what they would miss.
+
+    The edge has fewer patterns than the reports. ``rows_screened`` are the family's rows that it
+    would have caught, and ``visitor_months_left`` those that the site would still have paid for.
+    """
     return rule_audits.edge_gaps(extended_bots(spark, data_dir, window))
 
 
@@ -76,7 +104,12 @@ def family_review_sample(
     per_family: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """A fair, repeatable draw of each of the site's families' user agents for analysts to check."""
+    """A fair, repeatable draw of each of the site's families' user agents for analysts to check.
+
+    Each family gives ``per_family`` of its distinct lowercased agents, or all that it has, with
+    their ``hits``. A rare agent is as likely as a frequent one, since false positives hide among
+    the rare. The same ``seed`` gives the same draw.
+    """
     bots = traffic.only_bots(read_traffic(spark, data_dir, window), read_rules(spark, data_dir))
     return rule_audits.review_sample(bots, per_family, seed)
 
@@ -84,5 +117,11 @@ def family_review_sample(
 def tight_rule_cover(
     spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, share: float = 0.95
 ) -> DataFrame:
-    """A short list of the site's rules that still reaches most of the full list's visitor-months."""
+    """A short list of the site's rules that still reaches most of the full list's visitor-months.
+
+    Every rule costs time on every request at the edge. Rules are picked one by one for the most
+    visitor-months not reached so far, the lower id on a tie, until ``share`` of them all is
+    reached. One row per pick, with what it has ``newly_covered`` and the ``covered_share`` up to
+    there.
+    """
     return greedy_cover(read_traffic(spark, data_dir, window), read_rules(spark, data_dir), share)

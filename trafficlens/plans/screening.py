@@ -12,7 +12,12 @@ from trafficlens.sources.site import read_table
 
 
 def flag_requests(spark: SparkSession, data_dir: str, boundary: str = "word") -> DataFrame:
-    """Each request's bot verdict, with and without its score, and the reasons for it."""
+    """Each request's bot verdict, with and without its score, and the reasons for it.
+
+    One row per request, however often it was logged. ``header_bot`` is the verdict of an edge
+    without bot scores: ``by_agent`` or ``by_referer``. ``is_bot`` also takes ``by_score``, from
+    which verified bots are exempt. No flag is ever null.
+    """
     flagged = screening.flag_requests(read_table(spark, data_dir, "edge_requests"), boundary=boundary)
     reasons = ("by_agent", "by_referer", "by_score")
     return flagged.select("request_id", *reasons, "header_bot", "is_bot").distinct()
@@ -21,7 +26,11 @@ def flag_requests(spark: SparkSession, data_dir: str, boundary: str = "word") ->
 def firewall_assets_scored(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
 ) -> DataFrame:
-    """The requests for experiment assets that the firewall would stop for their bot score."""
+    """The requests for experiment assets that the firewall would stop for their bot score.
+
+    An asset has ``marker`` at the start of a path segment or anywhere in its query. The rule stops
+    unverified requests that score below 30, and lets unscored ones pass. One row per request.
+    """
     stopped = screening.firewall_matches(read_table(spark, data_dir, "edge_requests"), marker)
     columns = ("request_id", "ts", "client_addr", "bot_score", "url_path", "url_query")
     return stopped.select(*columns).distinct()
@@ -30,7 +39,11 @@ def firewall_assets_scored(
 def firewall_assets_headers(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
 ) -> DataFrame:
-    """The requests for experiment assets that the firewall would stop for their headers."""
+    """The requests for experiment assets that the firewall would stop for their headers.
+
+    This is the rule for a site without bot scores. It tests a few plain substrings of the user
+    agent and the referer, and so catches less than page screening does. One row per request.
+    """
     requests = read_table(spark, data_dir, "edge_requests")
     stopped = screening.firewall_matches(requests, marker, use_score=False)
     columns = ("request_id", "ts", "user_agent", "referer", "url_path", "url_query")
@@ -64,14 +77,23 @@ def family_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_pages_scored(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, output: str | None = None
 ) -> DataFrame:
-    """Store every response, without experiment scripts where score or headers show a bot."""
+    """Store every response, without experiment scripts where score or headers show a bot.
+
+    A bot that never gets the script makes no decisions, and so is not counted as a visitor. One row
+    per response, with ``is_bot`` and the ``html`` as it would be served. Pages for people, other
+    content types, and responses whose request is not in the log stay exactly as they are.
+    """
     return _screened_pages(spark, data_dir, marker, output, use_score=True).drop("scripts_removed")
 
 
 def screen_pages_headers_only(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, output: str | None = None
 ) -> DataFrame:
-    """Store every response, without experiment scripts where the headers alone show a bot."""
+    """Store every response, without experiment scripts where the headers alone show a bot.
+
+    This is :func:`screen_pages_scored` for a site without bot scores. ``scripts_removed`` also
+    counts the elements taken out of each page.
+    """
     return _screened_pages(spark, data_dir, marker, output, use_score=False)
 
 
@@ -88,15 +110,30 @@ def _screened_pages(
 def script_source_inventory(
     spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
 ) -> DataFrame:
-    """The script sources in served pages and which would be removed, to spot missed copies."""
+    """The script sources in served pages and which would be removed, to spot missed copies.
+
+    One row per ``script_src`` as it is written, with inline scripts under the empty one. Of its
+    ``scripts``, which are spread over so many ``responses``, screening takes out the ``removable``
+    ones. A renamed copy of the experiment script shows as a common source with none removable.
+    """
     return screening.script_sources(read_table(spark, data_dir, "edge_responses"), marker)
 
 
 def unlisted_bot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User agents that mostly score as bots but pass the header rules: material for new rules."""
+    """User agents that mostly score as bots but pass the header rules: material for new rules.
+
+    One row per lowercased ``user_agent`` of which at least half of the ``scored_requests``, and at
+    least one, are ``score_bots``. Few ``addresses`` for many ``requests`` make the case stronger.
+    Copies of a request count once.
+    """
     return screening.unlisted_bots(read_table(spark, data_dir, "edge_requests"))
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each bot-score cut-off from 1 to 100 would flag, beside what the header rules flag."""
+    """What each bot-score cut-off from 1 to 100 would flag, beside what the header rules flag.
+
+    One row per ``threshold``. The unverified requests that score below it are ``flagged``, and
+    divide into ``also_header`` and ``score_only``. ``header_only`` counts the bots that it leaves
+    to the header rules. Copies of a request count once.
+    """
     return screening.threshold_sweep(read_table(spark, data_dir, "edge_requests"))
