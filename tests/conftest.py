@@ -11,6 +11,9 @@ from tests.support import write_tables
 from trafficlens.session import build_session, scoped_settings
 from trafficlens.workspace import CHECKPOINT_SETTING
 
+# The queries of a test are over long before the JVM's optimizing compiler would pay.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

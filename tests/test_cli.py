@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import arrow_table, at, bag, touch, values, write_file
 from trafficlens.cli import build_parser, jobs, main
-from trafficlens.plans.families import family_report_extended
+from trafficlens.plans.families import family_exemplars, family_report_extended
 
 DAY = "v1/account_id=1/type=decisions/date=2025-01-01"
 
@@ -48,6 +48,12 @@ def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path
     assert set(values(spark.read.parquet(f"{tmp_path}/sample"), "bot_family").values()) == {1}
 
 
+def test_one_run_delivers_the_family_report_and_its_exemplars(spark, run, awkward_dir, tmp_path):
+    assert run(f"run family_report_extended {awkward_dir} --output @report --exemplars-output @agents") == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag(family_report_extended(spark, awkward_dir))
+    assert bag(spark.read.parquet(f"{tmp_path}/agents")) == bag(family_exemplars(spark, awkward_dir))
+
+
 def test_the_columns_of_a_folder_are_shown(run, capsys):
     assert run("schemas @export") == 0
     assert "visitor_attrs" in capsys.readouterr().out

@@ -2,12 +2,14 @@
 
 import os
 from datetime import date
+from hashlib import sha256
 
 import pytest
 
 from tests.support import bag, files_under, rows_of, touch, write_file
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import Export
+from trafficlens.sizes import estimated_bytes
 from trafficlens.sources.exports import read_dated, read_export
 from trafficlens.sources.extract import extract_dated, extract_export
 from trafficlens.sources.listing import FAN_OUT, list_data_files, list_files
@@ -16,7 +18,10 @@ from trafficlens.sources.transfer import TransferError
 WINDOW = DateWindow(date(2025, 1, 1), date(2025, 1, 5))
 DECISIONS, EVENTS = Export("1", "decisions"), Export("1", "events")
 
-FINISHED = [f"{DECISIONS.prefix}date=2025-01-01/a.parquet", f"{DECISIONS.prefix}date=2025-01-05/more/b.parquet"]
+FINISHED = [
+    f"{DECISIONS.prefix}date=2025-01-01/a.parquet",
+    f"{DECISIONS.prefix}date=2025-01-05/more/b.parquet",
+]
 UNFINISHED = f"{DECISIONS.prefix}date=2025-01-02/a.parquet"
 OTHERS = [
     f"{DECISIONS.prefix}date=2025-01-06/a.parquet",
@@ -68,6 +73,15 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, root):
     assert list_data_files(spark, str(root)).count() == FAN_OUT + 2
 
 
+def test_a_listing_is_a_snapshot_whose_size_the_optimizer_knows(spark, root):
+    for number in range(1_000):
+        touch(root / sha256(bytes(number)).hexdigest())
+    listing = list_files(spark, str(root))
+    touch(root / "too late")
+    assert listing.count() == 1_000
+    assert estimated_bytes(listing) >= 1_000 * sha256().digest_size
+
+
 def test_only_finished_days_of_the_export_are_landed(spark, export, root, landing):
     report = extract_export(spark, export, str(landing), DECISIONS, WINDOW)
     assert counts(report) == (2, 0, 0)

@@ -20,6 +20,7 @@ from trafficlens.sinks.loads import (
 )
 from trafficlens.sinks.resumable import ResumableLoad
 from trafficlens.sinks.tables import load_table, read_stored, replace_partitions
+from trafficlens.sources import jsonl
 from trafficlens.sources.site import read_table
 
 GOOD_LINES = {
@@ -117,7 +118,9 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, table, tmp_pa
     assert files_under(tmp_path / "table/day=1") == untouched
 
 
-def test_json_lines_load_whole_or_go_to_quarantine(spark, table, tmp_path):
+@pytest.mark.parametrize("large_gzip_bytes", [jsonl.LARGE_GZIP_BYTES, 0])
+def test_json_lines_load_whole_or_go_to_quarantine(spark, table, tmp_path, monkeypatch, large_gzip_bytes):
+    monkeypatch.setattr(jsonl, "LARGE_GZIP_BYTES", large_gzip_bytes)
     text = "\n".join([*BAD_LINES, "", " \t", *GOOD_LINES])
     touch(tmp_path / "feed/day 1/a.jsonl", text)
     touch(tmp_path / "feed/notes.txt", text)

@@ -175,6 +175,18 @@ def test_copies_raise_no_burst_but_a_late_request_does(feed):
     assert bag(alerts.read()) == bag([("a", begin.replace(tzinfo=None), 20, 5)])
 
 
+def test_burst_state_can_expire_while_its_alerts_stay(feed):
+    alerts = edge.burst_alerts(feed.stream("edge_requests"), feed.path("alerts"), 2, forget_after="1 day")
+    for day, numbers in [("2025-01-01", [1, 1, 2]), ("2025-02-01", [3])]:
+        requests = [{"request_id": number, "ts": at(day), "client_addr": "a"} for number in numbers]
+        write_file(feed.folder / f"edge_requests/{day}.parquet", arrow_table("edge_requests", requests))
+        query = alerts.start(feed.run)
+        query.awaitTermination()
+    assert values(alerts.read(), "requests") == {2: 2}
+    # All that is left is the last request and its two windows.
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 2]
+
+
 def test_only_agents_without_a_verdict_are_queued(spark, feed):
     verdicts = [{"user_agent": "JUDGED bot", "is_bot": False}, {"user_agent": "undecided bot"}]
     reviews = frame(spark, "agent_reviews", verdicts)

@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trafficlens.functions.columns import no_rows
 from trafficlens.functions.dates import DateWindow
@@ -113,7 +112,7 @@ class Backfill:
 
     def _reported(self, rows: DataFrame | None) -> DataFrame:
         """Rows with the columns that reports need, though a table be absent or have no experiments."""
-        needed = no_rows(self.spark, StructType.fromDDL("ts timestamp, experiment_key string"))
+        needed = no_rows(self.spark, "ts timestamp, experiment_key string")
         return needed if rows is None else rows.unionByName(needed, allowMissingColumns=True)
 
     @property

@@ -47,6 +47,7 @@ def family_report_extended(
     window: DateWindow = REPORTING_YEAR,
     cap_at_today: bool = True,
     boundary: str = "word",
+    exemplars_output: str | None = None,
 ) -> DataFrame:
     """Each of the 26 extended families' rows, visitors and visitor-months, worst first.
 
@@ -56,9 +57,12 @@ def family_report_extended(
     visitor count as rows only. A visitor who is in both logs counts in each, so the parts can
     exceed the total.
 
-    :func:`extended_reports` gives the exemplars too, without reading the logs again.
+    Given ``exemplars_output``, each family's top 50 user agents are stored there from the same pass.
     """
-    return extended_reports(spark, data_dir, window, cap_at_today, boundary).families
+    reports = extended_reports(spark, data_dir, window, cap_at_today, boundary)
+    if exemplars_output is not None:
+        store(reports.exemplars, "family-exemplars", exemplars_output)
+    return reports.families
 
 
 def family_exemplars(
@@ -139,13 +143,13 @@ def label_traffic_extended(
 ) -> DataFrame:
     """Store every traffic row with its extended family, so that reports need not label again.
 
-    The stored table has all columns of traffic, and can be passed to the operators in
-    :mod:`trafficlens.operators.families`. People's rows are kept, with a null ``bot_family``. The
-    result is that table without its headers and month.
+    People's rows are kept, with a null ``bot_family``. Beyond the columns of the result, the stored
+    table has ``month_start``, ``ua`` and ``ref``, so any part of it can be passed to the reports in
+    :mod:`trafficlens.operators.families`.
     """
     rows = read_traffic(spark, data_dir, window, keep=["event_uuid"])
     labelled = traffic.classify(rows, EXTENDED_RULES.with_boundary(boundary))
-    stored = store(labelled, "labelled-traffic", output)
+    stored = store(labelled.drop("user_agent"), "labelled-traffic", output)
     return stored.select("source", "event_uuid", "visitor_id", "ts", "bot_family")
 
 

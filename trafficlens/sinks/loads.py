@@ -23,7 +23,6 @@ from trafficlens.sources.parquet import Schema, read_parquet_tree
 from trafficlens.sources.schemas import merged_schema
 from trafficlens.sources.site import FEED_RECORD_SCHEMA
 from trafficlens.sources.transfer import mirror_files
-from trafficlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +71,7 @@ def load_parquet_files(
     if is_folder(table):
         storage.require_apart(spark, source, table)
     if files is None:
-        files = materialize(list_data_files(spark, source))
+        files = list_data_files(spark, source)
     file_count = files.count()
     if schema is None and file_count > batch_files:
         schema = merged_schema(files, source)

@@ -26,7 +26,10 @@ def with_export_columns(rows: DataFrame, root: str, export: Export) -> DataFrame
     """
     # What follows "date=" in a key: the day, perhaps an event folder, and the file's name.
     rest = F.col("_rest")
-    own = {"event_name": _event_name(rest)} if export.kind == "events" else {"export_kind": F.lit(export.kind)}
+    if export.kind == "events":
+        own = {"event_name": _event_name(rest)}
+    else:
+        own = {"export_kind": F.lit(export.kind)}
     day = F.substring_index(rest, "/", 1).try_cast("date")
     key, day_start = object_key(rows.sparkSession, root), len(f"{export.prefix}date=") + 1
     return (

@@ -18,7 +18,6 @@ from trafficlens.sources import storage
 from trafficlens.sources.exports import has_day_folders
 from trafficlens.sources.listing import list_files
 from trafficlens.sources.transfer import TransferReport, mirror_files
-from trafficlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +38,8 @@ def extract_export(
     """
     storage.require_folder(spark, root)
     folders = export.day_folders(window)
-    listing, markers = list_files(spark, root, folders), None
-    if require_marker:
-        listing = materialize(listing)
-        markers = listing.select(F.col(KEY).alias("marker_key"))
+    listing = list_files(spark, root, folders)
+    markers = listing.select(F.col(KEY).alias("marker_key")) if require_marker else None
     return mirror_files(export_files(listing, export, window, markers), root, landing, folders, dry_run)
 
 

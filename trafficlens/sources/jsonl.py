@@ -9,6 +9,9 @@ from trafficlens.functions.columns import computed_once
 from trafficlens.sources import storage
 from trafficlens.sources.parquet import object_key
 
+# One task must unpack a whole gzip file. Beyond this size its lines are dealt out to be parsed.
+LARGE_GZIP_BYTES = 8 << 20
+
 _CORRUPT = "_corrupt"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -49,5 +52,9 @@ def read_jsonl(spark: SparkSession, root: str, schema: str) -> DataFrame:
     text = spark.read.text(
         storage.literal_path(root), recursiveFileLookup=True, pathGlobFilter="*.{jsonl,jsonl.gz}"
     )
-    lines = text.select(object_key(spark, root).alias("file_name"), F.col("value").alias("line_text"))
+    columns = object_key(spark, root).alias("file_name"), F.col("value").alias("line_text")
+    file = F.col("_metadata")
+    is_large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > LARGE_GZIP_BYTES)
+    dealt_out = text.where(is_large_gzip).select(*columns).hint("rebalance")
+    lines = text.where(~is_large_gzip).select(*columns).union(dealt_out)
     return parse_lines(lines.where(F.col("line_text").rlike(r"(?U)\S")), schema)

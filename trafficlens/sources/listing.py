@@ -13,10 +13,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.functions.columns import small_table
+from trafficlens.functions.columns import no_rows, small_table
 from trafficlens.functions.keys import is_hidden
 from trafficlens.operators.manifests import KEY, SIZE, parquet_only
 from trafficlens.sources import storage
+from trafficlens.workspace import materialize_as_table
 
 MANIFEST_SCHEMA = f"{KEY} string, {SIZE} bigint"
 
@@ -48,14 +49,22 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
 
     ``folders`` narrows the listing to some relative folders, each ending in ``/``. Those that are
     missing count as empty. Hadoop's checksum side files are left out, as in its own listings.
+
+    The tree is listed at once and the result kept in the shared folder, so that later changes to
+    the tree cannot show in it, not even when a task is run again.
     """
-    uri = storage.qualified(spark, root)
-    entries = small_table(spark, ((folder, None) for folder in folders), MANIFEST_SCHEMA)
-    if len(folders) == 1:
-        entries = entries.mapInArrow(partial(_descend, uri, FAN_OUT), MANIFEST_SCHEMA)
-    for fan_out in (FAN_OUT, None):
-        entries = spread(entries).mapInArrow(partial(_descend, uri, fan_out), MANIFEST_SCHEMA)
-    return entries.where(~F.col(KEY).rlike(_CHECKSUM_FILE))
+    files = no_rows(spark, MANIFEST_SCHEMA)
+    if not storage.exists(spark, root):
+        return files
+    descend = partial(_descend, storage.qualified(spark, root))
+    pending = small_table(spark, ((folder, None) for folder in folders), MANIFEST_SCHEMA)
+    is_folder = F.col(SIZE).isNull()
+    while True:
+        entries = materialize_as_table(pending.mapInArrow(descend, MANIFEST_SCHEMA), "listing")
+        files = files.union(entries.where(~is_folder))
+        if entries.where(is_folder).isEmpty():
+            return files.where(~F.col(KEY).rlike(_CHECKSUM_FILE))
+        pending = spread(entries.where(is_folder))
 
 
 def list_data_files(spark: SparkSession, root: str) -> DataFrame:
@@ -64,22 +73,19 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
     return parquet_only(list_files(spark, root)).where(~is_hidden(F.col(KEY)))
 
 
-def _descend(uri: str, fan_out: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass files on, and replace each folder (a row without a size) by what lies below it."""
+def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by the files below it, and by the folders (without a size) left to list."""
     store, base = open_store(uri)
     for batch in batches:
-        yield batch.drop_null()
-        for folder in batch.filter(batch[SIZE].is_null())[KEY].to_pylist():
-            for entries in _walk(store, base, folder, fan_out):
-                yield pa.record_batch([list(entries), list(entries.values())], batch.schema)
+        for folder in batch[KEY].to_pylist():
+            for sizes in _walk(store, base, folder):
+                yield pa.record_batch([list(sizes), list(sizes.values())], batch.schema)
 
 
-def _walk(
-    store: fs.FileSystem, base: str, top: str, fan_out: int | None
-) -> Iterator[dict[str, int | None]]:
+def _walk(store: fs.FileSystem, base: str, top: str) -> Iterator[dict[str, int | None]]:
     """Sizes by key, level by level, until a level is wide enough to be handed out."""
     level = [top]
-    while level and (fan_out is None or len(level) < fan_out):
+    while 0 < len(level) < FAN_OUT:
         deeper = []
         for folder in level:
             found = store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True))

@@ -42,16 +42,20 @@ def burst_alerts(
     min_requests: int = 20,
     length: str = "60 seconds",
     slide: str = "30 seconds",
+    forget_after: str | None = None,
 ) -> LiveTable:
-    """A table of the sliding windows in which one address sent requests at a machine's pace."""
-    once = first_arrivals(
-        requests.where(F.col("client_addr").isNotNull()).select(
-            "request_id", "client_addr", "ts", score_bot().alias("by_score")
-        )
-    )
+    """A table of the sliding windows in which one address sent requests at a machine's pace.
+
+    By default a request counts however late it is, so the state grows with the log. With a
+    ``forget_after`` such as ``"7 days"``, older state is dropped, and so are requests that late.
+    """
+    addressed = requests.where(F.col("client_addr").isNotNull())
+    copies = addressed.select("request_id", "client_addr", "ts", score_bot().alias("by_score"))
     bursts = (
-        once.groupBy("client_addr", F.window("ts", length, slide)["start"].alias("window_start"))
+        first_arrivals(copies, forget_after)
+        .groupBy("client_addr", F.window("ts", length, slide))
         .agg(F.count("*").alias("requests"), F.count_if("by_score").alias("score_bots"))
         .where(F.col("requests") >= min_requests)
+        .select("client_addr", F.col("window.start").alias("window_start"), "requests", "score_bots")
     )
     return LiveTable(bursts, ["client_addr", "window_start"], path)

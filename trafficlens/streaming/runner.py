@@ -1,7 +1,7 @@
 """What the streams share: file sources, checkpointed runs and exact de-duplication.
 
-No row of these logs is ever too late, so no stream has a watermark. State is kept in RocksDB, on
-disk and outside the heap, and holds only keys and counts.
+No row of these logs is ever too late, so no stream has a watermark unless it is asked for. State
+is kept in RocksDB, on disk and outside the heap, and holds only keys and counts.
 """
 
 from __future__ import annotations
@@ -74,13 +74,14 @@ def file_stream(
     return reader.parquet(storage.literal_path(folder))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
+def first_arrivals(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Each distinct row of a stream, once. ``forget_after`` sets a watermark on ``ts``.
 
     Spark's streaming de-duplication shuffles every copy to one task. Copies are therefore thinned
     out where they are read, which leaves one in each Arrow batch.
     """
-    return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
+    return (thinned.withWatermark("ts", forget_after) if forget_after else thinned).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, which tell the optimizer the true size.
+
+    A checkpoint inherits the estimated size of its inputs. Rows that are far larger than those
+    would pass for small and be broadcast.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
