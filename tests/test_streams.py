@@ -183,8 +183,8 @@ def test_burst_state_can_expire_while_its_alerts_stay(feed):
         query = alerts.start(feed.run)
         query.awaitTermination()
     assert values(alerts.read(), "requests") == {2: 2}
-    # All that is left is the last request and its two windows.
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 2]
+    # The first day's two requests are forgotten, and so are its two windows.
+    assert [state.numRowsRemoved for state in query.lastProgress.stateOperators] == [2, 2]
 
 
 def test_only_agents_without_a_verdict_are_queued(spark, feed):

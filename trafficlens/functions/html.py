@@ -4,7 +4,8 @@ A page is cut into pieces, each either one script element or all that lies betwe
 The cuts follow HTML tokenizing, so markup that only looks like a script (in a comment, an attribute
 value or a text-only element) is no piece of its own. Joining the pieces gives the page back.
 
-Every repeat is possessive: matching takes linear time and constant stack on pages of any size.
+Every repeated group is possessive: matching takes linear time and constant stack on pages of any
+size. Runs of plain text within such a group are left greedy, which Java matches faster.
 """
 
 from __future__ import annotations
@@ -36,22 +37,22 @@ _SCRIPT_END = rf"</script{_NAME_END}"
 # Between "<!--" and "-->" a script may write another script, whose end tag does not close it.
 _WRITTEN_SCRIPT = rf"<script{_NAME_END}(?:(?!-->|{_SCRIPT_END}).)*+(?:{_SCRIPT_END})?+"
 _ESCAPED_CODE = rf"<!(?=--)(?:{_WRITTEN_SCRIPT}|(?!-->|{_SCRIPT_END}).)*+"
-_CODE = rf"(?:[^<]++|{_ESCAPED_CODE}|(?!{_SCRIPT_END})<)*+"
+_CODE = rf"(?:[^<]+|{_ESCAPED_CODE}|(?!{_SCRIPT_END})<)*+"
 _SCRIPT = rf"{_SCRIPT_START}{_CODE}(?:{_SCRIPT_END}{_ATTRIBUTES}>?+)?+"
 
-_OTHER_TOKENS = (
-    r"[^<]++",
-    r"<!--(?:-?>|(?:[^-]++|(?!--!?>)-)*+(?:--!?>)?+)",
-    r"<(?:[!?]|/(?![a-z]))[^>]*+>?+",
-    *(
-        rf"<{name}{_NAME_END}{_ATTRIBUTES}(?:[^<]++|(?!</{name}{_NAME_END})<)*+"
-        for name in TEXT_ONLY_ELEMENTS
-    ),
-    rf"<plaintext{_NAME_END}.*+",
-    rf"</?[a-z][^{_SPACE}/>]*+{_ATTRIBUTES}>?+",
-    r"<",
+# What may follow a "<" that opens no script, in the order of precedence. If none does, it is text.
+_TAG = rf"[a-z][^{_SPACE}/>]*+(?:>|{_ATTRIBUTES}>?+)"
+_END_TAG = rf"/{_TAG}"
+_COMMENT = r"!--(?:-?>|(?:[^-]+|(?!--!?>)-)*+(?:--!?>)?+)"
+_DECLARATION = r"[!?/][^>]*+>?+"
+_TEXT_ONLY = (
+    rf"(?<name>{'|'.join(TEXT_ONLY_ELEMENTS)}){_NAME_END}{_ATTRIBUTES}"
+    rf"(?:[^<]+|(?!</\k<name>{_NAME_END})<)*+"
 )
-_PIECE = rf"(?is){_SCRIPT}|(?:(?!{_SCRIPT_START})(?:{'|'.join(_OTHER_TOKENS)}))++"
+_PLAINTEXT = rf"plaintext{_NAME_END}.*+"
+_MARKUP = "|".join((_END_TAG, _COMMENT, _DECLARATION, _TEXT_ONLY, _PLAINTEXT, _TAG))
+
+_PIECE = rf"(?is){_SCRIPT}|(?:[^<]+|(?!{_SCRIPT_START})<(?:{_MARKUP}|))++"
 
 _BEFORE_SRC = rf"(?:[{_SPACE}/]++|(?!src[{_SPACE}/>=]){_ATTRIBUTE})*+"
 _UNQUOTED_VALUE = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
@@ -70,7 +71,7 @@ def page_pieces(html: Column | str) -> Column:
 
 def is_script(piece: Column) -> Column:
     """True for a piece that is a script element."""
-    return piece.rlike(rf"\A(?is){_SCRIPT_START}")
+    return _starts_like_script(piece) & piece.rlike(rf"\A(?is){_SCRIPT_START}")
 
 
 def script_src(piece: Column) -> Column:
@@ -89,4 +90,10 @@ def is_marked_script(piece: Column, marker: str) -> Column:
         raise ValueError("The script marker must not be empty")
     src = script_src(piece)
     inline = F.lower(script_code(piece)).contains(marker.lower())
-    return F.when(src == "", inline).otherwise(src.contains(marker))
+    is_marked = F.when(src == "", inline).otherwise(src.contains(marker))
+    return _starts_like_script(piece) & is_marked
+
+
+def _starts_like_script(piece: Column) -> Column:
+    """A test that spares the long stretches between scripts from being decoded for a regex."""
+    return F.lower(F.substring(piece, 1, len("<script"))) == "<script"

@@ -21,9 +21,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Logging only the changes makes a running stream's batches quick. A stream that stops after each
+# run never gets to take a snapshot, though, and would replay its whole history at every start.
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -42,8 +47,12 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer with this run's checkpoint, trigger and state store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        partitions = str(self.state_partitions or shuffle_partitions(spark))
-        settings = {**STATE_SETTINGS, **PARQUET_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+        settings = {
+            **STATE_SETTINGS,
+            **PARQUET_SETTINGS,
+            CHANGELOG_SETTING: "true" if self.interval else "false",
+            "spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark)),
+        }
         with scoped_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
