@@ -69,7 +69,13 @@ TIMES = [
     at("2031-01-01 00:00:00"),
 ]
 ARRIVALS = [at("2025-01-01 00:00:00"), at("2025-01-01 09:00:00"), at("2025-09-01 18:00:00")]
-EXPORT_DAYS = [date(2024, 10, 29), date(2024, 10, 30), date(2025, 5, 1), date(2025, 10, 29), date(2025, 10, 30)]
+EXPORT_DAYS = [
+    date(2024, 10, 29),
+    date(2024, 10, 30),
+    date(2025, 5, 1),
+    date(2025, 10, 29),
+    date(2025, 10, 30),
+]
 ACCOUNTS = ["7001", "7001", "7001", "70011", "07001"]
 EVENT_NAMES = [
     *(None, "", "purchase", "purchase", "Purchase", "unknown"),
@@ -203,21 +209,24 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     feed = [{"file_name": name, "line_text": line} for name in FEED_FILES for line in FEED_LINES]
     rule_columns = ("rule_id", "rule_field", "rule_pattern", "bot_family", "added_on")
     days = [time and time.date() for time in TIMES]
+    marker = "v1/account_id={}/type={}/date={}/_SUCCESS"
     return {
         "decision_log": decisions,
         "decision_canon": with_copies(random.sample(decisions, 40) + draw(20, **decision)),
         "event_log": with_copies(events),
         "decision_feed": numbered("line_id", feed),
-        "control_counts": draw(60, batch_id=[None, *range(70)], event_date=days, expected_rows=[None, 0, 3, 6]),
+        "control_counts": draw(
+            60, batch_id=[None, *range(70)], event_date=days, expected_rows=[None, 0, 3, 6]
+        ),
         "export_objects": [
-            {"object_key": key, "size_bytes": random.choice(sizes), "modified_at": ARRIVALS[0]} for key in keys
-        ],
-        "day_markers": [
-            {"marker_key": "v1/account_id={}/type={}/date={}/_SUCCESS".format(*day), "written_at": ARRIVALS[0]}
-            for day in marked
+            {"object_key": key, "size_bytes": random.choice(sizes), "modified_at": ARRIVALS[0]}
+            for key in keys
         ],
+        "day_markers": [{"marker_key": marker.format(*day), "written_at": ARRIVALS[0]} for day in marked],
         "load_ledger": numbered("attempt_id", attempts),
-        "edge_requests": with_copies(numbered("request_id", draw(300, **request) + draw(90, **request | scattered))),
+        "edge_requests": with_copies(
+            numbered("request_id", draw(300, **request) + draw(90, **request | scattered))
+        ),
         "edge_responses": numbered("response_id", responses),
         "agent_reviews": numbered("review_id", reviews),
         "bot_rules": [dict(zip(rule_columns, rule)) for rule in RULES],

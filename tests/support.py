@@ -15,6 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.sources.site import SCHEMAS
 
+_DUCKDB_SPELLINGS = {
+    "timestamp": "timestamptz",
+    ":": "",
+    "array<struct<": "struct(",
+    ">>": ")[]",
+    "<": "(",
+    ">": ")",
+}
+
 
 def at(text: str) -> datetime:
     """A UTC instant."""
@@ -23,8 +32,9 @@ def at(text: str) -> datetime:
 
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
-    columns = SCHEMAS[table].replace("timestamp", "timestamptz").replace(":", "")
-    columns = columns.replace("array<struct<", "struct(").replace(">>", ")[]").replace("<", "(").replace(">", ")")
+    columns = SCHEMAS[table]
+    for spark_spelling, duckdb_spelling in _DUCKDB_SPELLINGS.items():
+        columns = columns.replace(spark_spelling, duckdb_spelling)
     connection = duckdb.connect()
     connection.execute(f"CREATE TABLE shaped ({columns})")
     return pa.table(connection.sql("FROM shaped")).schema

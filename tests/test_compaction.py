@@ -28,7 +28,8 @@ def test_large_small_and_shrinking_days_end_up_within_the_limits(spark, tmp_path
         sizes = [size for size, _ in files_under(folder, "*.parquet").values()]
         assert 1 <= len(sizes) == after <= before
         assert max(sizes) <= MAX_BYTES and sum(size < MIN_BYTES for size in sizes) <= 1
-    old, new = (spark.read.parquet(str(folder)).select(F.to_json(F.struct("*"))) for folder in (source, target))
+    whole_row = F.to_json(F.struct("*"))
+    old, new = (spark.read.parquet(str(folder)).select(whole_row) for folder in (source, target))
     assert bag(new) == bag(old)
     with pytest.raises(FileExistsError):
         compact_days(spark, str(source), str(target))

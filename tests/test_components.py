@@ -41,7 +41,8 @@ def test_a_graph_that_no_task_sees_whole_takes_few_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "_contract", lambda *args: passes.append(1) or contract(*args))
 
     with scoped_settings(spark, SMALL_TASKS):
-        labels = components.connected_components(small_table(spark, edges, "a string, b string"), 100).collect()
+        graph = small_table(spark, edges, "a string, b string")
+        labels = components.connected_components(graph, chunk_edges=100).collect()
 
     members = defaultdict(set)
     for node, component in labels:
@@ -54,7 +55,8 @@ def test_a_graph_that_no_task_sees_whole_takes_few_passes(spark, monkeypatch):
 def test_farms(spark, data_dir):
     statement = f"""SELECT visitor_id, client_addr FROM edge_requests
                     WHERE {SCORE_BOT} AND visitor_id <> '' AND client_addr <> ''"""
-    links = [(("visitor", visitor), ("address", address)) for visitor, address in sql_rows(data_dir, statement)]
+    pairs = sql_rows(data_dir, statement)
+    links = [(("visitor", visitor), ("address", address)) for visitor, address in pairs]
     expected = []
     for farm in components_by_search(links):
         visitors = [name for kind, name in farm if kind == "visitor"]

@@ -39,7 +39,8 @@ def planted(tmp_path_factory):
         for n, (agent, family) in enumerate(families.items())
     ]
     rule = {"rule_id": 7, "rule_field": "user_agent", "rule_pattern": "known", "bot_family": "known"}
-    tables = {"event_log": hits, "agent_reviews": reviews, "bot_rules": [rule | {"added_on": date(2025, 1, 1)}]}
+    rule["added_on"] = date(2025, 1, 1)
+    tables = {"event_log": hits, "agent_reviews": reviews, "bot_rules": [rule]}
     return write_tables(tmp_path_factory.mktemp("planted"), **tables), families
 
 
@@ -63,7 +64,8 @@ def test_every_unlabelled_agent_is_in_one_cluster(spark, data_dir):
     for row in rows:
         hits[row.cluster_id].append(row.hits)
     for row in rows:
-        assert (row.cluster_agents, row.cluster_hits) == (len(hits[row.cluster_id]), sum(hits[row.cluster_id]))
+        members = hits[row.cluster_id]
+        assert (row.cluster_agents, row.cluster_hits) == (len(members), sum(members))
 
 
 def test_one_pattern_is_proposed_for_each_missed_bot(spark, planted):

@@ -48,7 +48,8 @@ def test_rolling_visitors(spark, data_dir, tmp_path):
 
 def assert_heavy(reported, counts):
     total = sum(counts.values())
-    assert {agent for agent, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in reported}
+    heavy = {agent for agent, count in counts.items() if count >= 0.005 * total}
+    assert heavy <= {row[0] for row in reported}
     for agent, estimate, total_rows in reported:
         assert counts[agent] >= 0.004 * total
         assert abs(estimate - counts[agent]) <= 0.001 * total

@@ -24,7 +24,8 @@ def test_the_saved_classifier_ranks_later_reviews_well(spark, site_dir, tmp_path
     assert area >= 0.9
     assert classifier_quality(scored).area_under_roc == pytest.approx(area, abs=0.005)
 
-    spellings = frame(spark, "agent_reviews", [{"user_agent": "Straßenbot/1"}, {"user_agent": "STRASSENBOT/1"}])
+    agents = [{"user_agent": "Straßenbot/1"}, {"user_agent": "STRASSENBOT/1"}]
+    spellings = frame(spark, "agent_reviews", agents)
     lower, upper = (row.bot_probability for row in with_bot_probability(spellings, model).collect())
     assert lower == upper > 0.5
 

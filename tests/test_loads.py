@@ -29,8 +29,9 @@ GOOD_LINES = {
     '  {"Event_UUID": "other case", "event_timestamp": null} ': (None, None),
     '{"event_uuid": "far", "event_timestamp": 9223372036854775807}': ("far", None),
 }
+BAD_TIMES = ['"1"', '""', "1.5", "1e3", "true", "[1]"]
 BAD_LINES = [
-    *(f'{{"event_uuid": "x", "event_timestamp": {bad}}}' for bad in ('"1"', '""', "1.5", "1e3", "true", "[1]")),
+    *(f'{{"event_uuid": "x", "event_timestamp": {time}}}' for time in BAD_TIMES),
     *('{"event_uuid": "cut', "{'event_uuid': 'x'}", '{"event_uuid": "x",}', '{"other": NaN}', '{"a": 01}'),
     *("{} trailing", "{}{}", "{},{}", "{}]}", "{},0]", "[{}]", "[]", "null", "42", '"text"', '""', "words"),
 ]
@@ -93,7 +94,7 @@ def test_staged_files_are_copied_once_and_appended_under_each_day_of_loading(spa
 
 def test_a_load_can_be_partitioned_by_a_derived_event_date(spark, table, tmp_path):
     write_file(tmp_path / "source/1.parquet", {"micros": [0, None]})
-    load_parquet_files(spark, str(tmp_path / "source"), table, partition_by=["event_date"], event_time="micros")
+    load_parquet_files(spark, f"{tmp_path}/source", table, partition_by=["event_date"], event_time="micros")
     assert bag(read_stored(spark, table)) == bag([(0, date(1970, 1, 1)), (None, None)])
 
 
@@ -131,7 +132,8 @@ def test_json_lines_load_whole_or_go_to_quarantine(spark, table, tmp_path, monke
 
     rejected = ((name, line) for name in ("day 1/a.jsonl", "b.jsonl.gz") for line in BAD_LINES)
     assert bag(read_stored(spark, quarantine)) == bag(rejected)
-    assert bag(read_stored(spark, table).select("event_uuid", "event_date")) == bag([*GOOD_LINES.values()] * 2)
+    loaded = read_stored(spark, table).select("event_uuid", "event_date")
+    assert bag(loaded) == bag([*GOOD_LINES.values()] * 2)
     assert report == FeedReport(loaded=2 * len(GOOD_LINES), quarantined=2 * len(BAD_LINES))
 
 

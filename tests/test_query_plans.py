@@ -67,7 +67,7 @@ def test_reading_some_event_days_touches_only_their_partitions(spark, awkward_di
     assert re.search(r"PartitionFilters: .*event_date#\d+ = 2025-03-09", plan_of(one_day))
 
 
-def test_a_report_on_logs_stored_by_day_opens_only_the_days_of_its_window(spark, awkward_dir, tmp_path, plan_of):
+def test_a_report_opens_only_the_stored_days_of_its_window(spark, awkward_dir, tmp_path, plan_of):
     for name in ("decision_log", "event_log"):
         dated = with_event_date(read_table(spark, awkward_dir, name), "ts")
         load_table(dated, f"{tmp_path}/{name}.parquet", partition_by=["event_date"])

@@ -46,7 +46,8 @@ def test_the_sample_has_exact_sizes_and_hits(spark, data_dir):
 
 def test_the_sample_is_repeatable_and_blind_to_traffic(spark):
     hits_per_agent = F.explode(F.lit([0] * 50 + list(range(1, 10))).cast("array<string>"))
-    bots = spark.range(1_000).select(F.col("id").cast("string").alias("bot_family"), hits_per_agent.alias("ua"))
+    family = F.col("id").cast("string")
+    bots = spark.range(1_000).select(family.alias("bot_family"), hits_per_agent.alias("ua"))
     drawn = bag(review_sample(bots, 2, seed=1))
     assert bag(review_sample(bots.repartition(3), 2, seed=1)) == drawn
     assert bag(review_sample(bots, 2, seed=2)) != drawn

@@ -47,7 +47,7 @@ def test_even_keys_are_not_hot(spark):
     assert skew.hot_key_test(spark.range(ROWS), "id") is None
 
 
-def test_a_lookup_that_spark_broadcasts_needs_no_search_for_hot_keys(spark, skewed, lookup, monkeypatch, capsys):
+def test_a_broadcast_lookup_needs_no_search_for_hot_keys(spark, skewed, lookup, monkeypatch, capsys):
     monkeypatch.delattr(skew, "hot_key_test")
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         skew.lookup_join(skewed, lookup, "key").explain()

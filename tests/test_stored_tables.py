@@ -10,6 +10,7 @@ from trafficlens.functions.columns import small_table
 from trafficlens.functions.dates import REPORTING_YEAR
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import apply_rerun, canonical_table, merge_into
+from trafficlens.sinks.loads import with_event_date
 from trafficlens.sinks.summaries import add_delivery, apply_month, summarized_report
 
 SCHEMA = "key string, value int"
@@ -69,6 +70,18 @@ def test_a_merge_inserts_only_and_repeats_only_null_ids(spark, tmp_path, dedupe_
     assert table.read().dtypes == staged.dtypes
 
 
+def test_a_canonical_table_with_event_dates_is_stored_by_day(spark, tmp_path):
+    def dated(day, *ids):
+        return with_event_date(decisions(spark, *ids, ts=day and at(day)), "ts")
+
+    canonical_table(spark, str(tmp_path), dated("2025-01-01", "a"))
+    for staged in (dated("2025-01-02", "a", "b"), dated(None, "c"), dated("2025-01-03", "c")):
+        merge_into(canonical_table(spark, str(tmp_path)), staged)
+    stored = canonical_table(spark, str(tmp_path)).read().select("event_uuid", "event_date")
+    assert bag(stored) == bag([("a", date(2025, 1, 1)), ("b", date(2025, 1, 2)), ("c", None)])
+    assert len(list(tmp_path.glob("batch=*/event_date=*"))) == 3
+
+
 def test_corrections_survive_a_stop_and_can_be_applied_again(spark, tmp_path):
     table = canonical_table(spark, str(tmp_path), decisions(spark, "a", "a", "b", variation_key="old"))
     rerun = decisions(spark, "a", "c", None, variation_key="new", export_kind="decisions-rerun")
@@ -84,8 +97,9 @@ def test_corrections_survive_a_stop_and_can_be_applied_again(spark, tmp_path):
 
 def test_a_visitor_in_two_deliveries_and_a_repeated_delivery_count_once(spark, tmp_path):
     summary = BatchTable(spark, str(tmp_path))
-    for name, day in [("one", "2025-01-20"), ("two", "2025-02-01"), ("two", "2025-02-01"), ("late", "2025-01-05")]:
-        hits = decisions(spark, "id", ts=at(day), visitor_id="v", user_agent="curl/8")
+    days = {"one": "2025-01-20", "two": "2025-02-01", "late": "2025-01-05"}
+    for name in ("one", "two", "two", "late"):
+        hits = decisions(spark, "id", ts=at(days[name]), visitor_id="v", user_agent="curl/8")
         add_delivery(summary, name, hits, hits.limit(0), REPORTING_YEAR)
     (report,) = summarized_report(summary).collect()
     assert (report.rows_flagged, report.visitor_months_impacted, report.distinct_visitors_bw) == (3, 2, 1)
@@ -102,6 +116,7 @@ def test_the_agent_list_prunes_after_three_idle_months(spark, tmp_path):
         return apply_month(agent_list, sightings, date(2025, month, 1))
 
     assert [apply(month) for month in (1, 3, 4, 4, 5, 1)] == [True, True, True, False, True, False]
-    assert bag(agent_list.read().select("user_agent", "hits")) == bag([("back in time", 2), ("back too late", 1)])
+    listed = agent_list.read().select("user_agent", "hits")
+    assert bag(listed) == bag([("back in time", 2), ("back too late", 1)])
     with pytest.raises(ValueError, match="cannot go back"):
         apply(2)

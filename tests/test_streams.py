@@ -4,6 +4,7 @@ All requests and pages are made up.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -50,7 +51,8 @@ def ids(*event_ids, **columns):
 
 
 def test_no_id_is_inserted_twice(spark, feed):
-    canonical = canonical_table(spark, feed.path("canonical"), frame(spark, "decision_log", ids("old", "old")))
+    initial = frame(spark, "decision_log", ids("old", "old"))
+    canonical = canonical_table(spark, feed.path("canonical"), initial)
     quarantine, stream = BatchTable(spark, feed.path("quarantine")), feed.stream("decision_log")
 
     def start(run):
@@ -65,7 +67,8 @@ def test_no_id_is_inserted_twice(spark, feed):
 
 
 def day_rows(*days):
-    return [{"account_id": "1", "export_kind": "decisions", "export_date": date(2025, 1, day)} for day in days]
+    export = {"account_id": "1", "export_kind": "decisions"}
+    return [{**export, "export_date": date(2025, 1, day)} for day in days]
 
 
 def markers(*days):
@@ -112,7 +115,7 @@ def test_each_arriving_request_gets_one_verdict(spark, feed):
     scored = {"request_id": 1, "bot_score": 5, "url_path": "/abtest.js"}
     named = {"request_id": 2, "user_agent": "PhantomJS", "url_path": "/abtest.js"}
     for requests in ([scored, named], [scored, {"request_id": 3}]):
-        feed.deliver(lambda run: edge.write_verdicts(stream, feed.path("verdicts"), run), edge_requests=requests)
+        feed.deliver(partial(edge.write_verdicts, stream, feed.path("verdicts")), edge_requests=requests)
     expected = [(1, True, True), (1, True, True), (2, True, False), (3, False, False)]
     assert bag(spark.read.parquet(feed.path("verdicts")).drop("ts")) == bag(expected)
 
@@ -124,8 +127,9 @@ def test_a_page_is_screened_once_whichever_side_comes_first(feed):
     bot, person = {"request_id": 1, "bot_score": 5}, {"request_id": 2}
 
     def responses(**request_ids):
+        body = {"content_type": "text/html", "html": page}
         return [
-            {"response_id": int(name[1:]), "request_id": request_id, "content_type": "text/html", "html": page}
+            {"response_id": int(name[1:]), "request_id": request_id, **body}
             for name, request_id in request_ids.items()
         ]
 
@@ -139,7 +143,8 @@ def test_a_page_is_screened_once_whichever_side_comes_first(feed):
 def test_late_rows_correct_their_own_day(spark, feed):
     early, late = at("2024-11-01 23:59:59"), at("2025-10-01")
     control = frame(spark, "control_counts", [{"event_date": early.date(), "expected_rows": 5}])
-    daily = reports.daily_reconciliation(feed.stream("decision_log"), control, REPORTING_YEAR, feed.path("daily"))
+    decisions = feed.stream("decision_log")
+    daily = reports.daily_reconciliation(decisions, control, REPORTING_YEAR, feed.path("daily"))
     feed.deliver(daily.start, decision_log=ids("a", "a", None, ts=early) + ids("a", ts=late) + ids("x"))
     assert bag(daily.read()) == bag([(early.date(), 3, 2, 5, -3), (late.date(), 1, 1, None, None)])
     feed.deliver(daily.start, decision_log=ids("a", "b", None, ts=early))
@@ -191,7 +196,8 @@ def test_only_agents_without_a_verdict_are_queued(spark, feed):
     verdicts = [{"user_agent": "JUDGED bot", "is_bot": False}, {"user_agent": "undecided bot"}]
     reviews = frame(spark, "agent_reviews", verdicts)
     queue = reports.unreviewed_agents(feed.stream("event_log"), reviews, feed.path("queue"))
-    for day, agents in [("2025-03-01", ["Judged Bot", "Undecided Bot", "person"]), ("1999-01-01", ["undecided bot"])]:
+    deliveries = {"2025-03-01": ["Judged Bot", "Undecided Bot", "person"], "1999-01-01": ["undecided bot"]}
+    for day, agents in deliveries.items():
         feed.deliver(queue.start, event_log=[{"ts": at(day), "user_agent": agent} for agent in agents])
     ((agent, hits, first_seen, last_seen),) = bag(queue.read())
     assert (agent, hits, first_seen.year, last_seen.year) == ("undecided bot", 2, 1999, 2025)

@@ -30,7 +30,7 @@ from trafficlens.session import build_session
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import canonical_table, merge_into
 from trafficlens.sinks.compaction import compact_days
-from trafficlens.sinks.loads import load_json_files, load_parquet_files, stage_and_load
+from trafficlens.sinks.loads import load_json_files, load_parquet_files, stage_and_load, with_event_date
 from trafficlens.sinks.resumable import ResumableLoad
 from trafficlens.sinks.tables import LOAD_MODES, read_stored, store
 from trafficlens.sources.extract import extract_dated, extract_export
@@ -111,6 +111,8 @@ def _schemas(spark: SparkSession, args: Namespace) -> object:
 def _merge(spark: SparkSession, args: Namespace) -> object:
     """Insert the staged rows with new ids into the canonical table."""
     staged = read_stored(spark, args.staged).drop("batch", "ingest_date")
+    if args.event_time is not None:
+        staged = with_event_date(staged, args.event_time)
     merged = merge_into(canonical_table(spark, args.canonical), staged, args.dedupe, args.name)
     return "Merged" if merged else f"The merge {args.name} was done before"
 
@@ -178,6 +180,7 @@ def build_parser() -> ArgumentParser:
     command(_schemas, "source")
     merge = command(_merge, "staged canonical")
     merge.add_argument("--dedupe", action="store_true", help="insert each new id only once")
+    merge.add_argument("--event-time", help="the column to derive event_date from and partition by")
     merge.add_argument("--name", help="a name under which the merge is applied at most once")
     command(_compact, "source target").add_argument("--day-column", default="export_date")
     command(_backfill, "root work canonical control", window, export, batched)

@@ -33,12 +33,10 @@ _JAVA_ATOMS = {
 _JAVA_CLASS_MEMBERS = {r"\s": _ASCII_SPACE, r"\b": r"\x08", "[": r"\[", "&": r"\&"}
 
 # One atom (an escape, a class, a group opening or a character) and the repeat that follows it.
-_TOKEN = re.compile(
-    r"(\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?:|.)((?:[?*+]|\{\d*,?\d*\})[?+]?|)", re.DOTALL
-)
+_TOKEN = re.compile(r"(\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?:|.)((?:[?*+]|\{\d*,?\d*\})[?+]?|)", re.DOTALL)
 _LITERAL = re.compile(r"\\(\W)|([^\\.^$|()\[\]{}?*+])")
 # A choice between plain words is settled by its substring tests.
-_PLAIN_CHOICES = re.compile(r"(?:[\w |/-]|\\\W)+")
+_PLAIN_CHOICES = re.compile(rf"(?:{_LITERAL.pattern}|\|)+")
 # Flags, look-arounds and coded characters change what the text after them means.
 _OPAQUE_SYNTAX = re.compile(r"\(\?(?!:)|\\(?![bBdDsSwWtnfr])\w")
 

@@ -51,9 +51,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """Each node with its root in every chunk that holds one of its edges."""
-    ranked = edges.select(
-        "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
-    )
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
     return (
         ranked.withColumn("home", F.greatest("a_rank", "b_rank"))
         .hint("rebalance", "home")

@@ -163,9 +163,7 @@ def propose_patterns(
 
 
 def _elected_words(missed: DataFrame, min_precision: float, min_agents: int) -> DataFrame:
-    words = materialize(
-        missed.select("ua", "is_bot", F.posexplode(name_words("ua")).alias("place", "word"))
-    )
+    words = materialize(missed.select("ua", "is_bot", F.posexplode(name_words("ua")).alias("place", "word")))
     telling = (
         words.groupBy("word")
         .agg(F.count_if("is_bot").alias("bots"), F.count("*").alias("agents"))

@@ -97,9 +97,7 @@ def top_exemplars(activity: DataFrame, count: int = EXEMPLARS_PER_FAMILY) -> Dat
     agents = activity.groupBy("bot_family", F.col("ua").alias("user_agent")).agg(
         F.sum("rows_flagged").alias("hits"), F.count("visitor_id").alias("visitor_months")
     )
-    return first_per_group(agents, ["bot_family"], _by_harm(), count).orderBy(
-        "bot_family", *_by_harm()
-    )
+    return first_per_group(agents, ["bot_family"], _by_harm(), count).orderBy("bot_family", *_by_harm())
 
 
 def bot_reports(bots: DataFrame, exemplars: int = EXEMPLARS_PER_FAMILY) -> BotReports:
@@ -161,9 +159,7 @@ def agent_sightings(traffic: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def advance_agent_list(
-    listed: DataFrame, sightings: DataFrame, month: date, idle_months: int
-) -> DataFrame:
+def advance_agent_list(listed: DataFrame, sightings: DataFrame, month: date, idle_months: int) -> DataFrame:
     """The agent list after one month's sightings, less those unseen for ``idle_months`` months."""
     return (
         listed.unionByName(sightings)

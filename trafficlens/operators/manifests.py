@@ -6,7 +6,9 @@ inventory or come from :func:`trafficlens.sources.listing.list_files`.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +80,9 @@ def dated_selection(
     """
     key, prefix = F.col(KEY), F.col("key_prefix")
     candidates = F.explode(F.lit(sorted(set(prefixes))))
-    listed = manifest.withColumn("key_prefix", candidates).where(key.startswith(prefix))
+    # The first filter reaches the scan. The second pairs each key with the prefixes that it has.
+    under_any = manifest.where(reduce(operator.or_, map(key.startswith, prefixes)))
+    listed = under_any.withColumn("key_prefix", candidates).where(key.startswith(prefix))
     below_prefix = F.substr(key, F.length(prefix) + 1)
     has_folders = F.bool_or(below_prefix.startswith(keys.ymd_folder(window.start))) & (not force_scan)
     layouts = listed.groupBy("key_prefix").agg(
@@ -116,14 +120,10 @@ def export_files(
         folders = folders.join(_marked_folders(markers), "folder", "left_semi")
     files = parquet_only(manifest).where(F.col(KEY).startswith(export.prefix))
     # There is at most one folder per day of the window.
-    return files.join(
-        F.broadcast(folders), keys.export_folder_of(F.col(KEY)) == F.col("folder"), "left_semi"
-    )
+    return files.join(F.broadcast(folders), keys.export_folder_of(F.col(KEY)) == F.col("folder"), "left_semi")
 
 
-def day_status(
-    manifest: DataFrame, markers: DataFrame, account_id: str, window: DateWindow
-) -> DataFrame:
+def day_status(manifest: DataFrame, markers: DataFrame, account_id: str, window: DateWindow) -> DataFrame:
     """Every export kind and day of an account: ``no_marker``, ``no_files`` or ``ready``."""
     files = parquet_only(manifest).where(F.col(KEY).startswith(f"v1/account_id={account_id}/"))
     totals = files.groupBy(keys.export_folder_of(F.col(KEY)).alias("folder")).agg(*file_totals())

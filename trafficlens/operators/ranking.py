@@ -31,9 +31,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], amount: str) -> D
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     offsets, rows_so_far, amount_so_far = [], 0, 0
-    for number, count, total in sorted(
-        ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()
-    ):
+    for number, count, total in sorted(ranged.groupBy("_range").agg(F.count("*"), F.sum(amount)).collect()):
         offsets.append((number, rows_so_far, amount_so_far))
         rows_so_far += count
         amount_so_far += total

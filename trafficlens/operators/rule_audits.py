@@ -134,8 +134,6 @@ def review_sample(bots: DataFrame, per_family: int, seed: int) -> DataFrame:
 
     Agents are ordered by a seeded hash, so the draw does not depend on the order of the rows.
     """
-    agents = bots.groupBy("bot_family", F.col("ua").alias("user_agent")).agg(
-        F.count("*").alias("hits")
-    )
+    agents = bots.groupBy("bot_family", F.col("ua").alias("user_agent")).agg(F.count("*").alias("hits"))
     lot = F.xxhash64(F.lit(seed), "bot_family", "user_agent")
     return first_per_group(agents, ["bot_family"], [lot, "user_agent"], per_family)

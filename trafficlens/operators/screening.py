@@ -36,9 +36,7 @@ def flag_requests(requests: DataFrame, use_score: bool = True, boundary: str = "
     )
 
 
-def firewall_matches(
-    requests: DataFrame, marker: str = DEFAULT_MARKER, use_score: bool = True
-) -> DataFrame:
+def firewall_matches(requests: DataFrame, marker: str = DEFAULT_MARKER, use_score: bool = True) -> DataFrame:
     """The requests for experiment assets that the firewall stops, by score or else by headers."""
     assets = requests.where(verdicts.asset_request(marker))
     if use_score:

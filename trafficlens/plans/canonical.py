@@ -48,9 +48,7 @@ def merge_deduplicated(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().select(*_SHOWN)
 
 
-def upsert_rerun_corrections(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def upsert_rerun_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct known decisions, and add missing ones, with the latest row of the rerun export.
 
     A correction takes the place of all rows of its id. The change takes effect all at once or not

@@ -19,9 +19,7 @@ from trafficlens.sources.site import read_logs, read_table, read_traffic
 log = logging.getLogger(__name__)
 
 
-def monthly_bot_share(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
-) -> DataFrame:
+def monthly_bot_share(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """How many of each month's rows and visitors are bots' by the extended rules.
 
     One row per month with traffic. ``bot_visitors`` had at least one bot row in the month, and
@@ -59,9 +57,7 @@ def conversion_without_bots(
     return impact.conversion_rates(decisions, events, goal)
 
 
-def proxy_referer_hosts(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
-) -> DataFrame:
+def proxy_referer_hosts(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The hosts behind proxy referers, exposing those that match only in their path or query.
 
     One row per ``referer_host``, which is null where the referer is no URL. Where ``host_matches``

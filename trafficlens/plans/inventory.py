@@ -78,9 +78,7 @@ def dated_listing_plan(
     return chosen.select(KEY, "key_prefix", "layout", SIZE)
 
 
-def keys_in_date_range(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
-) -> DataFrame:
+def keys_in_date_range(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """All objects whose key holds a date of the window in any common spelling, in key order.
 
     A date is a year, month and day with ``-``, ``/``, ``_`` or nothing between them. Dates that do

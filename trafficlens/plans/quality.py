@@ -77,9 +77,7 @@ def unmerged_decisions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.merge_backlog(read_table(spark, data_dir, "decision_canon"), staged)
 
 
-def missing_day_ranges(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
-) -> DataFrame:
+def missing_day_ranges(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The stretches of days without staged, or without canonical, decisions.
 
     One row per table and run of days, with both ends included. A gap in ``decision_log`` is a range

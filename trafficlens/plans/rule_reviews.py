@@ -14,9 +14,7 @@ from trafficlens.plans.families import extended_bots
 from trafficlens.sources.site import read_rules, read_table, read_traffic
 
 
-def boundary_mode_audit(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
-) -> DataFrame:
+def boundary_mode_audit(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """What the extended rules find with boundaries as whole words, as backspaces, or left out.
 
     One row per ``boundary`` mode and family, over the traffic that has a user agent. ``literal``

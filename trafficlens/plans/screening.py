@@ -23,9 +23,7 @@ def flag_requests(spark: SparkSession, data_dir: str, boundary: str = "word") ->
     return flagged.select("request_id", *reasons, "header_bot", "is_bot").distinct()
 
 
-def firewall_assets_scored(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
-) -> DataFrame:
+def firewall_assets_scored(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The requests for experiment assets that the firewall would stop for their bot score.
 
     An asset has ``marker`` at the start of a path segment or anywhere in its query. The rule stops
@@ -36,9 +34,7 @@ def firewall_assets_scored(
     return stopped.select(*columns).distinct()
 
 
-def firewall_assets_headers(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
-) -> DataFrame:
+def firewall_assets_headers(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The requests for experiment assets that the firewall would stop for their headers.
 
     This is the rule for a site without bot scores. It tests a few plain substrings of the user
@@ -107,9 +103,7 @@ def _screened_pages(
     return store(pages.select(*columns), "screened-pages", output)
 
 
-def script_source_inventory(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER
-) -> DataFrame:
+def script_source_inventory(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The script sources in served pages and which would be removed, to spot missed copies.
 
     One row per ``script_src`` as it is written, with inline scripts under the empty one. Of its

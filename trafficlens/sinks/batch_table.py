@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trafficlens.operators.skew import lookup_join
-from trafficlens.sinks.tables import arranged, drafting, write_table
+from trafficlens.sinks.tables import drafting, load_table
 from trafficlens.sources import storage
 from trafficlens.sources.parquet import Schema, read_parquet
 
@@ -128,11 +128,10 @@ class BatchTable:
 
     def _stored_schema(self) -> StructType | None:
         if self._schema is None:
-            for batch in reversed(self.batches()):
-                folder = f"{self.path}/{batch.folder}"
-                if storage.holds_file(self.spark, folder, ".parquet"):
-                    self._schema = read_parquet(self.spark, [folder]).schema
-                    break
+            # All batches are looked at, since the folders of one may not show a partition's type.
+            folders = [f"{self.path}/{batch.folder}" for batch in self.live_batches()]
+            if any(storage.holds_file(self.spark, folder, ".parquet") for folder in folders):
+                self._schema = read_parquet(self.spark, folders, basePath=self.path).drop("batch").schema
         return self._schema
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
@@ -154,11 +153,14 @@ class BatchTable:
         self._check_columns(rows)
         batch = Batch(earlier[-1].number + 1 if earlier else 1, kind, name)
         with drafting(self.spark, f"{self.path}/{batch.folder}") as draft:
-            laid_out = arranged(rows, self.partition_by, self.cluster_by)
-            write_table(laid_out, draft, partition_by=self.partition_by)
+            load_table(rows, draft, "create", *self._layout(rows))
         self._schema = self._schema or rows.schema
         return True
 
+    def _layout(self, rows: DataFrame) -> tuple[Sequence[str], Sequence[str]]:
+        """The columns to partition a batch by, and those to cluster it by."""
+        return self.partition_by, self.cluster_by
+
     def _check_columns(self, rows: DataFrame) -> None:
         if "batch" in map(str.lower, rows.columns):
             raise ValueError("The column name 'batch' is taken by the table's folders")

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators.merge import EVENT_ID, new_rows, rerun_corrections
 from trafficlens.sinks.batch_table import BatchTable
 
 
+class _CanonicalTable(BatchTable):
+    def _layout(self, rows: DataFrame) -> tuple[Sequence[str], Sequence[str]]:
+        columns = rows.columns
+        if "event_date" not in columns:
+            return (), ()
+        return ["event_date"], ["experiment_key"] if "experiment_key" in columns else ()
+
+
 def canonical_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> BatchTable:
-    """Open the canonical table, first filling it with ``initial`` if it does not exist yet."""
-    table = BatchTable(spark, path, key=[EVENT_ID])
+    """Open the canonical table, first filling it with ``initial`` if it does not exist yet.
+
+    If its rows have an ``event_date``, they are partitioned by it and clustered by experiment.
+    """
+    table = _CanonicalTable(spark, path, key=[EVENT_ID])
     if initial is not None and not table.batches():
         table.append(initial, "initial")
     return table

@@ -86,6 +86,4 @@ def unreviewed_agents(events: DataFrame, reviews: DataFrame, path: str) -> LiveT
     :func:`without_verdict`.
     """
     bots = traffic.likely_bots(traffic.with_headers(events.where(F.col("ts").isNotNull())))
-    return LiveTable(
-        agent_sightings(bots), ["user_agent"], path, lambda seen: without_verdict(seen, reviews)
-    )
+    return LiveTable(agent_sightings(bots), ["user_agent"], path, lambda seen: without_verdict(seen, reviews))
