@@ -90,6 +90,12 @@ def test_only_finished_days_of_the_export_are_landed(spark, export, root, landin
     assert report.total_bytes == sum((root / key).stat().st_size for key in FINISHED)
 
 
+def test_the_days_that_were_left_out_are_logged(spark, export, landing, caplog):
+    with caplog.at_level("INFO", "trafficlens"):
+        extract_export(spark, export, str(landing), DECISIONS, WINDOW, dry_run=True)
+    assert "not marked as finished: 2025-01-02, 2025-01-04" in caplog.text
+
+
 def test_a_second_run_copies_only_what_is_new_or_has_changed_size(spark, export, landing):
     extract_export(spark, export, str(landing), DECISIONS, WINDOW)
     before = files_under(landing)

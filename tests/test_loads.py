@@ -81,6 +81,12 @@ def test_columns_of_all_generations_are_matched_by_name_across_batches(spark, ta
     assert bag(read_stored(spark, table).select("a", "b", "s.p", "s.q")) == bag(expected)
 
 
+def test_a_column_that_only_a_later_load_brings_is_read_back(spark, table):
+    load_table(small_table(spark, [(1,)], "a int"), table, ingest_date=date(2025, 1, 1))
+    load_table(small_table(spark, [(2, "new")], "a int, b string"), table, ingest_date=date(2025, 1, 2))
+    assert bag(read_stored(spark, table).select("a", "b")) == bag([(1, None), (2, "new")])
+
+
 def test_staged_files_are_copied_once_and_appended_under_each_day_of_loading(spark, source, table, tmp_path):
     staging, days = tmp_path / "staging", (date(2025, 1, 1), date(2025, 1, 2))
     assert stage_and_load(spark, source, str(staging), table, days[0]).table_rows == 5

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import bag, frame, rows_of
 from trafficlens.functions.rules import COMPACT_RULES, EXTENDED_RULES, Rule, RuleSet
 from trafficlens.functions.verdicts import edge_agent_bot, likely_bot
 from trafficlens.operators.screening import firewall_matches, flag_requests
-from trafficlens.operators.traffic import with_headers
+from trafficlens.operators.traffic import classify, with_headers
 
 GENERIC = "other-bot-generic"
 GOOGLE, MICROSOFT = "google-translation/proxy", "microsoft-translation/proxy"
@@ -128,3 +128,11 @@ def test_a_long_rule_list_still_labels(spark):
     rules = RuleSet.of(*((f"family-{n}", "user_agent", rf"\btool{n}\b") for n in range(1_500)))
     headers = with_headers(requests(spark, "user_agent", [["tool1499 tool700"]])).repartition(1)
     assert rows_of(headers.select(rules.family(), rules.matching_ranks())) == [("family-700", [700, 1499])]
+
+
+def test_a_long_rule_list_labels_large_tables_too(spark, as_if_large):
+    fields = ("user_agent", "referer")
+    rules = RuleSet.of(*((f"family-{n}", fields[n % 2], rf"\btool{n}\b") for n in range(300)))
+    cases = [("tool200", "tool201", "family-200"), ("tool200", "tool7", "family-7"), ("tool7", None, None)]
+    labelled = classify(with_headers(requests(spark, "user_agent referer", cases)).repartition(1), rules)
+    assert bag(labelled.select(*fields, "bot_family")) == bag(cases)

@@ -23,6 +23,9 @@ HEADER_COLUMNS = {"user_agent": "ua", "referer": "ref"}
 # A rule list is written by hand. A table beyond this size is refused as the wrong input.
 MAX_RULES = 5_000
 
+# Spark compiles a list into a single method, which takes minutes once there are hundreds of rules.
+MAX_COMPILED_RULES = 64
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -94,12 +97,12 @@ class RuleSet:
     def first_rank(self, field: str | None = None) -> Column:
         """The rank of the first rule that matches, or null. ``field`` tries only its own rules."""
         branches = " ".join(f"WHEN {condition} THEN {rank}" for rank, condition in self._tests(field))
-        return F.expr(f"CASE {branches} END" if branches else "int(NULL)")
+        return self._expression(f"CASE {branches} END" if branches else "int(NULL)")
 
     def matching_ranks(self, field: str | None = None) -> Column:
         """The ascending ranks of all rules that match. ``field`` tries only its own rules."""
         ranks = ", ".join(f"if({condition}, {rank}, -1)" for rank, condition in self._tests(field))
-        return F.expr(f"array_remove(array({ranks or -1}), -1)")
+        return self._expression(f"array_remove(array({ranks or -1}), -1)")
 
     def family_at(self, rank: Column | str) -> Column:
         """The family of the rule of a rank; null for a null rank."""
@@ -115,6 +118,10 @@ class RuleSet:
         """The family of the winning rule, or null."""
         return self.family_at(self.first_rank())
 
+    def _expression(self, sql: str) -> Column:
+        """SQL over all rules as a column. A long list goes into a lambda, which Spark interprets."""
+        return F.expr(sql if len(self) <= MAX_COMPILED_RULES else f"transform(array(0), _ -> {sql})[0]")
+
     def _tests(self, field: str | None) -> list[tuple[int, str]]:
         return [(rank, rule.condition) for rank, rule in enumerate(self) if field in (None, rule.field)]
 

@@ -108,19 +108,13 @@ def complete_days_only(decisions: DataFrame, markers: DataFrame) -> DataFrame:
     return lookup_join(placed, _marked_folders(markers), "folder", "left_semi").drop("folder")
 
 
-def export_files(
-    manifest: DataFrame, export: Export, window: DateWindow, markers: DataFrame | None = None
-) -> DataFrame:
-    """The data files at any depth of an export's day folders in the window.
-
-    Given a table of ``marker_key`` values, only the days that it marks as finished count.
-    """
-    folders = small_table(manifest.sparkSession, zip(export.day_folders(window)), "folder string")
-    if markers is not None:
-        folders = folders.join(_marked_folders(markers), "folder", "left_semi")
-    files = parquet_only(manifest).where(F.col(KEY).startswith(export.prefix))
+def export_files(manifest: DataFrame, export: Export, window: DateWindow, markers: DataFrame) -> DataFrame:
+    """The data files at any depth of those day folders in the window that ``markers`` shows finished."""
+    days = small_table(manifest.sparkSession, zip(export.day_folders(window)), "folder string")
     # There is at most one folder per day of the window.
-    return files.join(F.broadcast(folders), keys.export_folder_of(F.col(KEY)) == F.col("folder"), "left_semi")
+    finished = F.broadcast(days.join(_marked_folders(markers), "folder", "left_semi"))
+    files = parquet_only(manifest).where(F.col(KEY).startswith(export.prefix))
+    return files.join(finished, keys.export_folder_of(F.col(KEY)) == F.col("folder"), "left_semi")
 
 
 def day_status(manifest: DataFrame, markers: DataFrame, account_id: str, window: DateWindow) -> DataFrame:

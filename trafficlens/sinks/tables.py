@@ -35,8 +35,12 @@ def is_folder(table: str) -> bool:
 
 
 def read_stored(spark: SparkSession, table: str, schema: Schema = None) -> DataFrame:
-    """Read a folder or catalog table. A ``schema`` keeps a folder's partition values exact."""
-    return read_parquet(spark, [table], schema) if is_folder(table) else spark.table(table)
+    """Read a folder or catalog table.
+
+    A ``schema`` keeps a folder's partition values exact. Without one, the columns of all its files
+    are merged, since a later load may have brought new ones.
+    """
+    return read_parquet(spark, [table], schema, mergeSchema=True) if is_folder(table) else spark.table(table)
 
 
 def arranged(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:

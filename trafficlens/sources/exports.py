@@ -6,6 +6,8 @@ to spare Spark the look at every file's footer.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from trafficlens.functions.keys import MARKER_NAME, UNKNOWN, Export, ymd_folder
 from trafficlens.sources import storage
 from trafficlens.sources.parquet import Schema, object_key, read_parquet_tree
 
+log = logging.getLogger(__name__)
+
 EVENT_FOLDER = "event="
 
 
@@ -47,6 +51,24 @@ def _event_name(rest: Column) -> Column:
     return F.when(names_event, name).otherwise(UNKNOWN)
 
 
+def ready_folders(
+    spark: SparkSession, root: str, export: Export, window: DateWindow, require_marker: bool = True
+) -> list[str]:
+    """The window's day folders that exist and, by default, have their ``_SUCCESS`` marker.
+
+    The other days are logged, since they are what a later run has to come back for.
+    """
+    storage.require_folder(spark, root)
+    ending = f"/{MARKER_NAME}" if require_marker else ""
+    matches = storage.matching_paths(spark, root, f"{export.prefix}date=*{ending}")
+    found = {path.removesuffix(ending) + "/" for path in matches}
+    days = dict(zip(export.day_folders(window), window.days()))
+    if left_out := [str(day) for folder, day in days.items() if folder not in found]:
+        reason = "not marked as finished" if require_marker else "absent"
+        log.info("%d days of %s are %s: %s", len(left_out), export.prefix, reason, ", ".join(left_out))
+    return [folder for folder in days if folder in found]
+
+
 def read_export(
     spark: SparkSession,
     root: str,
@@ -56,11 +78,8 @@ def read_export(
     require_marker: bool = True,
 ) -> DataFrame:
     """The rows of an export's days in the window; by default only of days with ``_SUCCESS``."""
-    storage.require_folder(spark, root)
-    ending = f"/{MARKER_NAME}" if require_marker else ""
-    found = storage.matching_paths(spark, root, f"{export.prefix}date=*{ending}")
-    folders = {path.removesuffix(ending) + "/" for path in found} & set(export.day_folders(window))
-    return with_export_columns(read_parquet_tree(spark, root, schema, sorted(folders)), root, export)
+    folders = ready_folders(spark, root, export, window, require_marker)
+    return with_export_columns(read_parquet_tree(spark, root, schema, folders), root, export)
 
 
 def has_day_folders(spark: SparkSession, root: str, window: DateWindow) -> bool:

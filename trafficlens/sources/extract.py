@@ -9,13 +9,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import Export, ymd_folder
-from trafficlens.operators.manifests import KEY, export_files, keys_in_window
+from trafficlens.operators.manifests import keys_in_window, parquet_only
 from trafficlens.sources import storage
-from trafficlens.sources.exports import has_day_folders
+from trafficlens.sources.exports import has_day_folders, ready_folders
 from trafficlens.sources.listing import list_files
 from trafficlens.sources.transfer import TransferReport, mirror_files
 
@@ -36,11 +35,9 @@ def extract_export(
     A day without a ``_SUCCESS`` marker is still being written and is left for a later run, unless
     ``require_marker`` is off. Days that are empty or absent are no error.
     """
-    storage.require_folder(spark, root)
-    folders = export.day_folders(window)
-    listing = list_files(spark, root, folders)
-    markers = listing.select(F.col(KEY).alias("marker_key")) if require_marker else None
-    return mirror_files(export_files(listing, export, window, markers), root, landing, folders, dry_run)
+    # Markers are looked for first, so a day that is finished meanwhile is not landed in part.
+    folders = ready_folders(spark, root, export, window, require_marker)
+    return mirror_files(parquet_only(list_files(spark, root, folders)), root, landing, folders, dry_run)
 
 
 def extract_dated(
