@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import arrow_table, at, bag, touch, values, write_file
+from tests.support import arrow_table, at, bag, touch, values, write_file, write_tables
 from trafficlens.cli import build_parser, jobs, main
 from trafficlens.plans.families import family_exemplars, family_report_extended
 
@@ -48,6 +48,14 @@ def test_a_job_takes_its_parameters_as_options(spark, run, awkward_dir, tmp_path
     assert set(values(spark.read.parquet(f"{tmp_path}/sample"), "bot_family").values()) == {1}
 
 
+def test_an_uncovered_day_can_fail_the_validation(spark, run, tmp_path):
+    tables = write_tables(tmp_path / "tables", decision_canon=[{"ts": at("2025-01-01")}])
+    validate = f"run validate_completeness {tables} --require-coverage --start 2025-01-01"
+    assert run(f"{validate} --end 2025-01-01") == 0
+    assert run(f"{validate} --end 2025-01-02 --output @report") == 1
+    assert values(spark.read.parquet(f"{tmp_path}/report"), "verdict") == {"uncontrolled": 1, "empty": 1}
+
+
 def test_one_run_delivers_the_family_report_and_its_exemplars(spark, run, awkward_dir, tmp_path):
     assert run(f"run family_report_extended {awkward_dir} --output @report --exemplars-output @agents") == 0
     assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag(family_report_extended(spark, awkward_dir))

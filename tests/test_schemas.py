@@ -1,8 +1,9 @@
 """Telling the schemas of many files apart by their footers."""
 
 import pytest
+from pyspark.errors import PythonException
 
-from tests.support import bag, write_file
+from tests.support import bag, touch, write_file
 from trafficlens.sources import schemas
 from trafficlens.sources.listing import list_data_files
 
@@ -34,6 +35,12 @@ def test_no_files_have_no_schema(spark, tmp_path):
     assert schemas.merged_schema(list_data_files(spark, str(tmp_path)), str(tmp_path)) is None
 
 
+def test_an_unreadable_file_is_named(spark, root, tmp_path):
+    touch(tmp_path / "empty.parquet")
+    with pytest.raises(PythonException, match="empty.parquet is not a readable"):
+        schemas.merged_schema(list_data_files(spark, root), root)
+
+
 def test_a_mixture_of_too_many_schemas_is_refused(spark, root, monkeypatch):
     monkeypatch.setattr(schemas, "MAX_SCHEMAS", 1)
     with pytest.raises(ValueError, match="different schemas"):

@@ -204,7 +204,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 for unusable arguments and 2 if any file failed to copy."""
+    """Run a command. The exit status is 1 for unusable input and 2 if any file failed to copy."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("trafficlens").setLevel(logging.INFO)

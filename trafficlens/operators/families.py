@@ -58,32 +58,29 @@ def bot_activity(bots: DataFrame, *extra_keys: str) -> DataFrame:
 
 def family_totals(activity: DataFrame) -> DataFrame:
     """Each family's rows, visitor-months and visitors, in all and per source."""
-    rows = ["rows_flagged", *(f"rows_{source}" for source in SOURCES)]
-    months = ["visitor_months_impacted", *(f"vm_{source}" for source in SOURCES)]
-    visitors = ["distinct_visitors_bw", *(f"visitors_{source}" for source in SOURCES)]
-    known = F.col("visitor_id").isNotNull()
-    active = [F.count_if(known & (F.col(name) > 0)) for name in rows]
-    carried = [*_sums(*rows), *seen_span()]
-    return (
-        activity.groupBy("bot_family", "visitor_id", "month_start")
-        .agg(*carried)
-        .groupBy("bot_family", "visitor_id")
-        .agg(*carried, *(count.alias(name) for count, name in zip(active, months)))
-        .groupBy("bot_family")
-        .agg(*carried, *_sums(*months), *(count.alias(name) for count, name in zip(active, visitors)))
-        .select(
-            "bot_family",
-            months[0],
-            visitors[0],
-            *rows,
-            *months[1:],
-            *visitors[1:],
-            "first_seen",
-            "last_seen",
-        )
+    totals = [*_sums("rows_flagged", "rows_decisions", "rows_events"), *seen_span()]
+    months = activity.groupBy("bot_family", "visitor_id", "month_start").agg(*totals)
+    visitors = months.groupBy("bot_family", "visitor_id").agg(
+        *totals,
+        _identified_with("rows_flagged").alias("visitor_months_impacted"),
+        _identified_with("rows_decisions").alias("vm_decisions"),
+        _identified_with("rows_events").alias("vm_events"),
+    )
+    return visitors.groupBy("bot_family").agg(
+        *_sums("visitor_months_impacted"),
+        _identified_with("rows_flagged").alias("distinct_visitors_bw"),
+        *_sums("rows_flagged", "rows_decisions", "rows_events", "vm_decisions", "vm_events"),
+        _identified_with("rows_decisions").alias("visitors_decisions"),
+        _identified_with("rows_events").alias("visitors_events"),
+        *seen_span(),
     )
 
 
+def _identified_with(rows: str) -> Column:
+    """The aggregate that counts the summaries which have a visitor and any of the named rows."""
+    return F.count_if(F.col("visitor_id").isNotNull() & (F.col(rows) > 0))
+
+
 def family_samples(activity: DataFrame, count: int = SAMPLES_PER_FAMILY) -> DataFrame:
     """Each family's smallest distinct user agents, joined into ``sample_uas``."""
     agents = activity.select("bot_family", "ua").distinct()

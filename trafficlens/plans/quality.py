@@ -37,19 +37,28 @@ def experiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_completeness(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    window: DateWindow = REPORTING_YEAR,
+    output: str | None = None,
+    require_coverage: bool = False,
 ) -> DataFrame:
     """Store each day's canonical rows against the support file, and log whether any day is empty.
 
     One row per day of the window. Its ``verdict`` is ``empty`` without rows and ``uncontrolled`` if
     the support file has no count for it. Otherwise it is ``short``, ``over`` or ``match``, by the
     ``difference`` between ``actual_rows`` and ``expected_rows``.
+
+    With ``require_coverage``, an empty day fails the job once the report is stored.
     """
     canonical = read_table(spark, data_dir, "decision_canon")
     days = quality.daily_validation(canonical, read_table(spark, data_dir, "control_counts"), window)
     report = store(days, "daily-validation", output)
     if empty_days := report.where(F.col("verdict") == "empty").count():
-        log.warning("%d days from %s through %s have no rows", empty_days, window.start, window.last)
+        finding = f"{empty_days} days from {window.start} through {window.last} have no rows"
+        if require_coverage:
+            raise ValueError(finding)
+        log.warning(finding)
     else:
         log.info("Every day from %s through %s is covered", window.start, window.last)
     return report

@@ -28,6 +28,10 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # the few large files among many small ones would all be packed into one task.
 EVEN_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
+# Each partition costs a folder and a file however few rows it has, so even a small shuffle is left
+# to several tasks.
+MANY_FOLDERS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def is_folder(table: str) -> bool:
     """Whether ``table`` is a path, as against a catalog name such as ``raw.decisions``."""
@@ -66,9 +70,11 @@ def write_table(
     """Write rows as they are partitioned. A catalog table's database is created if it is absent."""
     spark = rows.sparkSession
     writer = rows.write.format("parquet").mode(mode).options(**options)
+    settings = PARQUET_SETTINGS | EVEN_READ_SETTINGS
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with scoped_settings(spark, PARQUET_SETTINGS | EVEN_READ_SETTINGS):
+        settings |= MANY_FOLDERS_SETTINGS
+    with scoped_settings(spark, settings):
         if is_folder(table):
             writer.save(table)
             return

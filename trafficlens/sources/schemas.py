@@ -73,8 +73,11 @@ def _read_footers(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     store, base = open_store(uri)
 
     def footer(key: str) -> dict:
-        with store.open_input_file(base + key) as stream:
-            file = pq.ParquetFile(stream)
+        try:
+            with store.open_input_file(base + key) as stream:
+                file = pq.ParquetFile(stream)
+        except pa.ArrowInvalid as error:
+            raise ValueError(f"{key} is not a readable Parquet file") from error
         schema = file.schema_arrow
         types = [str(column_type) for column_type in schema.types]
         return {KEY: key, "row_count": file.metadata.num_rows, "names": schema.names, "types": types}
