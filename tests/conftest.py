@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
+from trafficlens.operators import frequent_agents
 from trafficlens.session import build_session, scoped_settings
 from trafficlens.workspace import CHECKPOINT_SETTING
 
@@ -36,8 +37,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """No table counts as small, so operators take the paths that they take on a cluster."""
+    monkeypatch.setattr(frequent_agents, "BREAK_EVEN_BYTES", 0)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import lowercased
-from trafficlens.sizes import estimated_bytes, is_small
+from trafficlens.sizes import estimated_bytes
 
-# The sample stands for about this many stored bytes of user agents: a few million rows.
+# A lookup pays once so many stored bytes of user agents would have to be tested: some 150,000 rows.
+BREAK_EVEN_BYTES = 1 << 20
+
+# The sample stands for about this many stored bytes: a few million rows.
 SAMPLED_BYTES = 16 << 20
 
 # The lookup holds at most this many agents of at most this length, which bounds it to 40 MB.
@@ -28,12 +31,16 @@ def with_agent_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     tables without the original header get no lookup.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    if rows.isStreaming or "user_agent" not in rows.columns or is_small(rows):
+    can_sample = not rows.isStreaming and "user_agent" in rows.columns
+    size = estimated_bytes(rows.select("user_agent")) if can_sample else 0
+    if size * len(columns) <= BREAK_EVEN_BYTES:
         return rows.select("*", F.inline(F.array(values)))
 
+    share = min(SAMPLED_BYTES / size, 1.0)
+    judged = _judged_agents(rows.select("user_agent").sample(fraction=share, seed=0), values)
     ua = lowercased("user_agent")
     return (
-        rows.join(F.broadcast(_judged_agents(rows, values)), "user_agent", "left")
+        rows.join(F.broadcast(judged), "user_agent", "left")
         # Lowercasing is costly as well, so an agent that was found is spared it until it is needed.
         .withColumn("ua", F.when(F.col("_judged").isNull(), ua).otherwise(""))
         .select("*", F.inline(F.array(F.coalesce("_judged", values))))
@@ -42,13 +49,10 @@ def with_agent_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
-def _judged_agents(rows: DataFrame, values: Column) -> DataFrame:
+def _judged_agents(sample: DataFrame, values: Column) -> DataFrame:
     """The most frequent ``user_agent`` values of a sample, with their ``values`` as ``_judged``."""
-    agents = rows.select("user_agent")
-    share = SAMPLED_BYTES / max(estimated_bytes(agents), SAMPLED_BYTES)
     return (
-        agents.sample(share, seed=0)
-        .where(F.octet_length("user_agent") <= MAX_AGENT_BYTES)
+        sample.where(F.octet_length("user_agent") <= MAX_AGENT_BYTES)
         .groupBy("user_agent")
         .count()
         .where(F.col("count") > 1)
