@@ -37,10 +37,10 @@ def test_only_a_bounded_list_is_broadcast_and_the_traffic_is_not_shuffled(spark,
     [
         families.family_report_extended,
         families.family_report_compact,
-        families.flat_bot_user_agents,
+        families.family_exemplars,
+        families.family_monthly_trend,
         families.label_traffic_extended,
         families.classify_custom_rules,
-        impact.conversion_without_bots,
         impact.monthly_bot_share,
         rule_reviews.boundary_mode_audit,
         rule_reviews.edge_rule_gap_report,
@@ -48,8 +48,6 @@ def test_only_a_bounded_list_is_broadcast_and_the_traffic_is_not_shuffled(spark,
         rule_reviews.rule_hit_audit,
         rule_reviews.rule_set_disagreement,
         screening.family_verification_report,
-        screening.flag_requests,
-        screening.unlisted_bot_candidates,
     ],
     ids=lambda job: job.__name__,
 )

@@ -3,6 +3,7 @@
 Testing a user agent against a rule list costs several times as much as looking it up, and most
 traffic comes from comparatively few agents. Those are found in a sample, judged and broadcast.
 Any other agent is tested where it is read, so the result is exact and the traffic is not shuffled.
+A test of only a few patterns is cheaper without the lookup.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ BREAK_EVEN_BYTES = 1 << 20
 # The sample stands for about this many stored bytes: a few million rows.
 SAMPLED_BYTES = 16 << 20
 
-# The lookup holds at most this many agents of at most this length, which bounds it to 40 MB.
+# The lookup holds at most this many agents of at most this length, which is 40 MB of text.
 MAX_AGENTS = 100_000
 MAX_AGENT_BYTES = 400
 

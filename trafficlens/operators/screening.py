@@ -14,7 +14,6 @@ from trafficlens.functions.columns import computed_once, is_filled, lowercased,
 from trafficlens.functions.dates import utc_month
 from trafficlens.functions.rules import RuleSet
 from trafficlens.functions.verdicts import DEFAULT_MARKER
-from trafficlens.operators.frequent_agents import with_agent_columns
 from trafficlens.operators.skew import lookup_join
 from trafficlens.operators.traffic import keep_matching, only_bots, with_headers
 
@@ -28,7 +27,8 @@ def flag_requests(requests: DataFrame, use_score: bool = True, boundary: str = "
     """
     by_header = F.col("by_agent") | F.col("by_referer")
     return (
-        with_agent_columns(with_headers(requests), by_agent=verdicts.edge_agent_bot(boundary))
+        with_headers(requests)
+        .withColumn("by_agent", computed_once(verdicts.edge_agent_bot(boundary)))
         .withColumn("by_referer", computed_once(verdicts.names_proxy()))
         .select(*requests.columns, "by_agent", "by_referer")
         .withColumn("by_score", verdicts.score_bot() if use_score else F.lit(False))

@@ -133,9 +133,9 @@ def only_bots(traffic: DataFrame, rules: RuleSet) -> DataFrame:
 
 def flag_likely_bots(traffic: DataFrame) -> DataFrame:
     """Add ``is_bot``: whether the user agent looks automated at all."""
-    return with_agent_columns(traffic, is_bot=likely_bot())
+    return traffic.withColumn("is_bot", computed_once(likely_bot()))
 
 
 def likely_bots(traffic: DataFrame) -> DataFrame:
     """The rows whose user agent looks automated at all."""
-    return with_agent_columns(traffic, _keep=likely_bot()).where("_keep").drop("_keep")
+    return keep_matching(traffic, likely_bot())
