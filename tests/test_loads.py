@@ -60,9 +60,25 @@ def test_overwrite_replaces_the_contents_once_for_all_files(spark, source, table
     assert values(read_stored(spark, table), "n") == dict.fromkeys(range(5), 1)
 
 
+def test_an_overwrite_that_fails_halfway_leaves_the_old_contents(spark, source, table, tmp_path):
+    load_table(spark.range(100, 103).toDF("n"), table)
+    touch(tmp_path / "source/z.parquet", "made up, and no Parquet")
+    with pytest.raises(Exception, match="z.parquet"):
+        load_parquet_files(spark, source, table, "overwrite", batch_files=5, schema="n bigint")
+    assert set(values(read_stored(spark, table), "n")) == {100, 101, 102}
+
+
+def test_overwritten_contents_are_kept_aside(spark, table, tmp_path):
+    for number in (1, 2):
+        load_table(spark.range(number, number + 1), table, "overwrite")
+    (kept,) = tmp_path.glob("_replaced/table-*")
+    assert [bag(read_stored(spark, str(folder))) for folder in (kept, table)] == [{(1,): 1}, {(2,): 1}]
+
+
 def test_a_catalog_table_and_its_database_are_created_and_appended_to(spark, source):
     assert load_parquet_files(spark, source, "raw_test.numbers").table_rows == 5
     assert load_parquet_files(spark, source, "raw_test.numbers").table_rows == 10
+    assert load_parquet_files(spark, source, "raw_test.numbers", "overwrite", batch_files=3).table_rows == 5
 
 
 def test_a_load_never_overwrites_its_own_source_or_loads_from_nowhere(spark, source, table, tmp_path):

@@ -3,6 +3,7 @@
 All requests and pages are made up.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -152,6 +153,23 @@ def test_late_rows_correct_their_own_day(spark, feed):
     assert bag(daily.read()) == bag([(early.date(), 8, 5, 5, 0), (late.date(), 1, 1, None, None)])
 
 
+def test_a_stream_can_change_between_running_on_and_stopping(spark, feed):
+    day, control = at("2025-01-01"), frame(spark, "control_counts", [])
+    for name in ("a", "b"):
+        rows = arrow_table("decision_log", ids("a", name, ts=day))
+        write_file(feed.folder / f"decision_log/{name}.parquet", rows)
+    one_by_one = file_stream(spark, feed.path("decision_log"), SCHEMAS["decision_log"], files_per_batch=1)
+    daily = reports.daily_reconciliation(one_by_one, control, REPORTING_YEAR, feed.path("daily"))
+
+    running = daily.start(replace(feed.run, interval="1 second"))
+    running.processAllAvailable()
+    running.stop()
+    feed.batches = 2
+    feed.deliver(daily.start, decision_log=ids("b", "c", ts=day))
+
+    assert bag(daily.read()) == bag([(day.date(), 6, 3, None, None)])
+
+
 def test_a_visitor_counts_once_per_month_across_logs_and_batches(feed):
     streams = feed.stream("decision_log"), feed.stream("event_log")
     report = reports.family_months(*streams, REPORTING_YEAR, feed.path("report"))

@@ -147,12 +147,12 @@ def _run_job(spark: SparkSession, args: Namespace) -> object:
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     window, export, dry_run, batched = (ArgumentParser(add_help=False) for _ in range(4))
-    window.add_argument("--start", type=date.fromisoformat, default=REPORTING_YEAR.start)
-    window.add_argument("--end", type=date.fromisoformat, default=REPORTING_YEAR.end)
-    export.add_argument("--account", required=True)
-    export.add_argument("--type", choices=EXPORT_KINDS, default=EXPORT_KINDS[0])
+    window.add_argument("--start", type=date.fromisoformat, default=REPORTING_YEAR.start, help="first day")
+    window.add_argument("--end", type=date.fromisoformat, default=REPORTING_YEAR.end, help="last day")
+    export.add_argument("--account", required=True, help="the account id at the vendor")
+    export.add_argument("--type", choices=EXPORT_KINDS, default=EXPORT_KINDS[0], help="the kind of export")
     dry_run.add_argument("--dry-run", action="store_true", help="only count what would be copied")
-    batched.add_argument("--batch-files", type=int, default=STAGED_BATCH_FILES)
+    batched.add_argument("--batch-files", type=int, default=STAGED_BATCH_FILES, help="files per load job")
 
     parser = ArgumentParser(prog="trafficlens")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -171,8 +171,8 @@ def build_parser() -> ArgumentParser:
     command(_stage, "source staging table", batched).add_argument("--ingest-date", type=date.fromisoformat)
     load = command(_load, "source table", batched)
     load.add_argument("--mode", choices=LOAD_MODES, default="append")
-    load.add_argument("--partition-by", nargs="+", default=())
-    load.add_argument("--cluster-by", nargs="+", default=())
+    load.add_argument("--partition-by", nargs="+", default=(), help="the columns to make folders of")
+    load.add_argument("--cluster-by", nargs="+", default=(), help="the columns to order the rows by")
     load.add_argument("--event-time", help="the column to derive event_date from")
     load.add_argument("--schema", help="the columns as DDL, in place of those of the files")
     command(_load_new, "source table ledger", batched)
@@ -192,7 +192,8 @@ def build_parser() -> ArgumentParser:
         options = dict(list(inspect.signature(job).parameters.items())[2:])
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         parents = [window] if options.pop("window", None) else []
-        job_parser = job_parsers.add_parser(name, parents=parents, help=summary, description=job.__doc__)
+        description = job.__doc__.replace("``", "")
+        job_parser = job_parsers.add_parser(name, parents=parents, help=summary, description=description)
         job_parser.add_argument("data_dir")
         job_parser.add_argument("--output", help="where to store the result")
         options.pop("output", None)

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType
 from trafficlens.functions.dates import day_of_micros, utc_day
 from trafficlens.operators.batching import STAGED_BATCH_FILES
 from trafficlens.operators.manifests import KEY
-from trafficlens.sinks.tables import is_folder, load_table, read_stored
+from trafficlens.sinks.tables import is_folder, load_table, loading, read_stored
 from trafficlens.sources import storage
 from trafficlens.sources.jsonl import read_jsonl
 from trafficlens.sources.listing import list_data_files
@@ -61,7 +61,7 @@ def load_parquet_files(
     """Load a tree's Parquet files, or those in the manifest ``files``, ``batch_files`` at a time.
 
     Spark plans a scan in one process, so batches bound the file names held there at once. In
-    ``overwrite`` mode the first batch replaces the old contents and the others join it. If there
+    ``overwrite`` mode all batches together replace the old contents, not each the one before. If there
     are no files, the table is left alone. Without a ``schema``, the table gets the columns of all
     files, matched by name. ``event_time`` names a column to derive ``event_date`` from.
     For a load that must survive a stop, see ``ResumableLoad``.
@@ -73,18 +73,23 @@ def load_parquet_files(
     if files is None:
         files = list_data_files(spark, source)
     file_count = files.count()
+    if not file_count:
+        log.warning("There are no Parquet files under %s", source)
+        return LoadReport(files=0, batches=0, table_rows=None)
     if schema is None and file_count > batch_files:
         schema = merged_schema(files, source)
     batches = 0
-    for keys in _key_batches(files, file_count, batch_files):
-        rows = read_parquet_tree(spark, source, schema, keys)
-        schema = rows.schema
-        if event_time is not None:
-            rows = with_event_date(rows, event_time)
-        load_table(rows, table, "append" if batches else mode, partition_by, cluster_by, ingest_date)
-        batches += 1
-        log.info("Loaded batch %d, of %d files, into %s", batches, len(keys), table)
-    report = LoadReport(file_count, batches, read_stored(spark, table, schema).count() if batches else None)
+    with loading(spark, table, mode) as (target, first_mode):
+        for keys in _key_batches(files, file_count, batch_files):
+            rows = read_parquet_tree(spark, source, schema, keys)
+            schema = rows.schema
+            if event_time is not None:
+                rows = with_event_date(rows, event_time)
+            batch_mode = "append" if batches else first_mode
+            load_table(rows, target, batch_mode, partition_by, cluster_by, ingest_date)
+            batches += 1
+            log.info("Loaded batch %d, of %d files, for %s", batches, len(keys), table)
+    report = LoadReport(file_count, batches, read_stored(spark, table, schema).count())
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
 

@@ -96,13 +96,12 @@ def load_table(
     ``cluster_by`` orders the rows in and across each partition's files, so that a filter on it can
     skip most of them. ``ingest_date`` adds the day of loading as the outermost partition.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"Unknown load mode {mode!r}; use one of {list(LOAD_MODES)}")
     rows = arranged(rows, partition_by, cluster_by)
     if ingest_date is not None:
         rows = rows.withColumn("ingest_date", F.lit(ingest_date))
         partition_by = ["ingest_date", *partition_by]
-    write_table(rows, table, LOAD_MODES[mode], partition_by, partitionOverwriteMode="static")
+    with loading(rows.sparkSession, table, mode) as (target, first_mode):
+        write_table(rows, target, LOAD_MODES[first_mode], partition_by)
 
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -128,14 +127,33 @@ def store(
 
 
 @contextmanager
-def drafting(spark: SparkSession, folder: str) -> Iterator[str]:
+def drafting(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``folder`` once the block has succeeded.
 
-    Readers therefore see all of the new folder or none of it.
+    Readers therefore see all of the new folder or none of it. With ``replace``, a folder that is
+    already there stays until then, and is afterwards kept in ``_replaced`` beside it.
     """
-    if storage.exists(spark, folder):
+    if not replace and storage.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    parent = storage.qualified(spark, folder).rpartition("/")[0]
-    draft = f"{parent}/_drafts/{uuid.uuid4().hex}"
+    parent, _, name = storage.qualified(spark, folder).rpartition("/")
+    version = uuid.uuid4().hex
+    draft = f"{parent}/_drafts/{version}"
     yield draft
+    if replace and storage.exists(spark, folder):
+        storage.rename(spark, folder, f"{parent}/_replaced/{name}-{version}")
     storage.rename(spark, draft, folder)
+
+
+@contextmanager
+def loading(spark: SparkSession, table: str, mode: str) -> Iterator[tuple[str, str]]:
+    """Yield where to write a load, and in which mode to begin it.
+
+    A folder is overwritten by way of a draft, so a load that fails leaves the old contents in place.
+    """
+    if mode not in LOAD_MODES:
+        raise ValueError(f"Unknown load mode {mode!r}; use one of {list(LOAD_MODES)}")
+    if mode == "overwrite" and is_folder(table):
+        with drafting(spark, table, replace=True) as draft:
+            yield draft, "create"
+    else:
+        yield table, mode
