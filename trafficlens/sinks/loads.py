@@ -61,10 +61,12 @@ def load_parquet_files(
     """Load a tree's Parquet files, or those in the manifest ``files``, ``batch_files`` at a time.
 
     Spark plans a scan in one process, so batches bound the file names held there at once. In
-    ``overwrite`` mode all batches together replace the old contents, not each the one before. If there
-    are no files, the table is left alone. Without a ``schema``, the table gets the columns of all
-    files, matched by name. ``event_time`` names a column to derive ``event_date`` from.
-    For a load that must survive a stop, see ``ResumableLoad``.
+    ``overwrite`` mode the old contents are replaced once, by all batches together. If there are no
+    files, the table is left alone.
+
+    Without a ``schema``, the table gets the columns of all files, matched by name. ``event_time``
+    names a column to derive ``event_date`` from. For an append that must survive a stop, see
+    ``ResumableLoad``.
     """
     if batch_files < 1:
         raise ValueError("A batch must have room for at least one file")
