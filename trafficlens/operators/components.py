@@ -4,7 +4,8 @@ Each pass shuffles the edges, lets every task shrink the pieces of the graph tha
 root each, and links the roots that a node was given in different tasks. Those links are the next,
 smaller graph. Roots are chosen in an order that is drawn anew for each pass, so the number of nodes
 falls by a constant factor in expectation and even a long chain takes logarithmically many passes
-(Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+(Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The last pass
+is the one whose graph fits a single chunk.
 
 The result does not depend on which edges meet in a task. The edges of a hot node may therefore be
 split over any number of tasks.
@@ -21,42 +22,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.skew import lookup_join
-from trafficlens.workspace import materialize
+from trafficlens.workspace import materialize_as_table, scratch_tables
 
 # A task holds about this many edges in memory at a time.
 CHUNK_EDGES = 2_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Give every ``node`` of the edges ``(a, b)`` a ``component``: the name of one of its nodes."""
-    levels = []
-    while True:
-        members = materialize(_contract(edges, len(levels), chunk_edges))
-        levels.append(members.groupBy("node").agg(F.min("root").alias("component")))
-        # A node has one row per chunk that it appeared in, however many edges it has.
-        parent = F.min("root").over(Window.partitionBy("node"))
-        links = members.select(F.col("root").alias("a"), parent.alias("b"))
-        edges = materialize(links.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
-            break
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = materialize(labels).toDF("component", "merged_into")
-        labels = lookup_join(level, merged, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
-
-
-def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
-    """Each node with its root in every chunk that holds one of its edges."""
+    """Give every ``node`` of the edges ``(a, b)`` a ``component``: the name of one of its nodes.
+
+    Names are strings or numbers, and not null. The result is a table in the shared folder.
+    """
+    with scratch_tables(edges.sparkSession, "contraction") as store:
+        levels, edges = [], store(edges.select("a", "b"))
+        while edges.count() > chunk_edges:
+            spread = _ranked(edges, len(levels)).hint("rebalance", "home")
+            members = store(_contract(spread, chunk_edges))
+            levels.append(members.groupBy("node").agg(F.min("root").alias("component")))
+            # A node has one row per chunk that it appeared in, however many edges it has.
+            parent = F.min("root").over(Window.partitionBy("node"))
+            links = members.select(F.col("root").alias("a"), parent.alias("b"))
+            edges = store(links.where(F.col("a") != F.col("b")).distinct())
+
+        last_chunk = _ranked(edges, len(levels)).coalesce(1)
+        labels = _contract(last_chunk, chunk_edges).toDF("node", "component")
+        for level in reversed(levels):
+            merged = store(labels).toDF("component", "merged_into")
+            labels = lookup_join(level, merged, "component", "left").select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
+        return materialize_as_table(labels, "components")
+
+
+def _ranked(edges: DataFrame, seed: int) -> DataFrame:
+    """The edges with the ranks of their ends in one pass's order. Edges of one ``home`` should meet."""
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
-    return (
-        ranked.withColumn("home", F.greatest("a_rank", "b_rank"))
-        .hint("rebalance", "home")
-        .mapInArrow(partial(_contract_chunks, chunk_edges), "node string, root string")
-    )
+    return ranked.withColumn("home", F.greatest("a_rank", "b_rank"))
+
+
+def _contract(ranked: DataFrame, chunk_edges: int) -> DataFrame:
+    """Each node with its root in every chunk that holds one of its edges."""
+    name = ranked.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(partial(_contract_chunks, chunk_edges), f"node {name}, root {name}")
 
 
 def _contract_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

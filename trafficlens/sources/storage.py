@@ -12,7 +12,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -24,20 +25,20 @@ def literal_path(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location with its scheme, and without a closing slash."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
 def url_form(spark: SparkSession, folder: str) -> str:
     """A folder as the URLs of its files spell it after their scheme: escaped, and ending in ``/``."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     url = file_system.makeQualified(location).toUri()
     return f"{url.getRawAuthority() or ''}{url.getRawPath().rstrip('/')}/"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. Any trouble other than its absence is raised."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -56,7 +57,7 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 def holds_file(spark: SparkSession, folder: str, ending: str = "") -> bool:
     """Whether a folder exists and has, at any depth, a file whose name has this ending."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if file_system.exists(location):
         files = file_system.listFiles(location, True)
         while files.hasNext():
@@ -68,21 +69,21 @@ def holds_file(spark: SparkSession, folder: str, ending: str = "") -> bool:
 def matching_paths(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted paths, relative to a folder, that match a wildcard pattern."""
     base = qualified(spark, folder) + "/"
-    file_system, location = _locate(spark, literal_path(base) + pattern)
+    file_system, location = locate(spark, literal_path(base) + pattern)
     statuses = file_system.globStatus(location) or ()
     return sorted(status.getPath().toString().removeprefix(base) for status in statuses)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, where they are missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that is still free."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(f"{target} already exists")
     file_system.mkdirs(new.getParent())

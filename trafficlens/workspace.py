@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.session import scoped_settings
+from trafficlens.sources.storage import literal_path, locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A written table ends a lineage, so the shuffle files that led to it can go at once.
+TABLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -43,6 +56,24 @@ def materialize_as_table(rows: DataFrame, label: str) -> DataFrame:
     A checkpoint inherits the estimated size of its inputs. Rows that are far larger than those
     would pass for small and be broadcast.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like :func:`materialize_as_table` whose tables last until the ``with`` block ends.
+
+    They lie in a folder that is made for this block, and that alone is removed.
+    """
+    folder = new_folder(spark, label)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    with scoped_settings(rows.sparkSession, TABLE_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
