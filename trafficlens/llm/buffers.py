@@ -45,6 +45,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, at a fraction of its cost on short arrays."""
+    values = np.sort(values)
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return values[is_new]
+
+
 def runs_within(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true that do not cross any of ``offsets``."""
     continues = np.zeros(len(member) + 1, bool)

@@ -15,7 +15,7 @@ LEARNING_RATE = 0.15
 # Adam's decay rates for the gradient and its square.
 DECAYS = (0.9, 0.99)
 # Each unit of weight costs as much as this many positive examples' loss.
-WEIGHT_COST = 0.5
+WEIGHT_COST = 0.25
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

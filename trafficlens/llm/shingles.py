@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trafficlens.llm.buffers import GOLDEN_GAMMA, SPACE, fingerprints, flatten, mix, ranges, runs_within
+from trafficlens.llm.buffers import (
+    GOLDEN_GAMMA,
+    SPACE,
+    fingerprints,
+    flatten,
+    mix,
+    ranges,
+    runs_within,
+    sorted_distinct,
+)
 
 
 def shingle_sets(texts: pa.BinaryArray, width: int) -> list[np.ndarray]:
@@ -31,16 +40,9 @@ def shingle_sets(texts: pa.BinaryArray, width: int) -> list[np.ndarray]:
     shingles = mix(shingles)
 
     lasts = firsts + np.maximum(n_words - width + 1, n_words > 0)
-    return [_distinct(shingles[first:last]) for first, last in zip(firsts.tolist(), lasts.tolist())]
+    return [sorted_distinct(shingles[first:last]) for first, last in zip(firsts.tolist(), lasts.tolist())]
 
 
 def count_common(left: np.ndarray, right: np.ndarray) -> int:
     """How many values of ``left`` are in ``right``, which is sorted and not empty."""
     return int(np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left))
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
-    return values[is_new]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +19,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.blocks import map_blocks, named, text_blocks, text_or_empty
-from trafficlens.llm.buffers import FIRST_BYTES, fingerprints, flatten, machine_words, mix, offsets_of, runs_within
+from trafficlens.llm.buffers import (
+    FIRST_BYTES,
+    fingerprints,
+    flatten,
+    machine_words,
+    mix,
+    offsets_of,
+    runs_within,
+    sorted_distinct,
+)
 from trafficlens.llm.pu_learning import fit_non_negative_pu, sigmoid
 from trafficlens.llm.shingles import shingle_sets
-from trafficlens.workspace import scratch_tables
+from trafficlens.operators.ranking import first_per_group
+from trafficlens.workspace import Store, scratch_tables
 
 # Training uses at most this many labelled and this many unlabelled documents, and this many features.
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1_024
-# A feature is kept from this G statistic on, if this share of the documents that have it seem toxic.
-MIN_G_STATISTIC = 7.0
-MIN_TOXIC_SHARE = 0.5
-# Besides each word, its first bytes are features, so that the forms of a word share their evidence.
-STEM_BYTES = (4, 5, 6)
+# A feature is kept if its counts are this much likelier, as a logarithm, for a mark of toxic documents
+# than for a neutral one.
+MIN_LOG_LIKELIHOOD_RATIO = 4.5
+# Features are the words, and the stems of these lengths for having one, two or three different endings.
+STEM_BYTES = (4, 5, 6, 7, 8)
+MAX_ENDINGS = 3
+# A text is judged by the worst of its passages, so that weak signs cannot pile up over a long one.
+PASSAGE_WORDS = 1_000
+# Examples count as near copies if they agree in any of this many min-hashes of their 5-word shingles.
+MIN_HASHES = 4
 THRESHOLD = 0.5
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Log-odds of ``bias`` plus the ``weights`` of those sorted ``features`` that a text has."""
+    """A passage's log-odds are ``bias`` plus the ``weights`` of those ``features`` that it has."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text_column: str = "text") -> Column:
-        """The probability that the whole text is toxic. Null and empty texts get the lowest there is."""
+        """The highest probability of any passage of the text. Null and empty texts get the lowest there is."""
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -52,14 +69,13 @@ class ToxicityModel:
         return toxicity(_valid_text(text_column))
 
     def _score_block(self, texts: pa.BinaryArray) -> np.ndarray:
-        margins = np.full(len(texts), self.bias)
-        features, bounds = _word_features(texts)
-        known = pc.index_in(features.ravel(), pa.array(self.features)).fill_null(-1).to_numpy()
-        if len(hits := np.flatnonzero(known >= 0)):
-            rows = np.searchsorted(bounds, hits // features.shape[1], "right") - 1
-            rows, found = np.divmod(np.unique(rows * len(self.features) + known[hits]), len(self.features))
-            margins += np.bincount(rows, self.weights[found], len(texts))
-        return sigmoid(margins)
+        passages = _passage_features(texts)
+        features = [passage for text in passages for passage in text]
+        known = pc.index_in(np.concatenate(features), pa.array(self.features)).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(known >= 0)
+        hit_passages = np.searchsorted(offsets_of(list(map(len, features))), hits, "right") - 1
+        margins = self.bias + np.bincount(hit_passages, self.weights[known[hits]], len(features))
+        return sigmoid(np.maximum.reduceat(margins, offsets_of(list(map(len, passages)))[:-1]))
 
 
 def train(
@@ -84,7 +100,7 @@ def train(
         texts = docs.select(named(id_column).alias("id"), _valid_text(text_column).alias("text"))
         verdicts = labels.select(named(id_column).alias("id"), named(label_column).cast("int").alias("label"))
         verdicts = verdicts.where("label = 1" if prior else "label IN (0, 1)")
-        examples = store(_examples(texts, verdicts, max_examples))
+        examples = _without_near_copies(store(_examples(texts, verdicts, max_examples)), store)
         sizes = dict(examples.groupBy("label").count().collect())
         n_toxic, n_clean, n_unlabelled = (sizes.get(label, 0) for label in (1, 0, None))
         if n_toxic == 0:
@@ -94,9 +110,9 @@ def train(
         examples = examples.where("label IS DISTINCT FROM 0").withColumn("positive", F.col("label").isNotNull())
         features = _telling_features(examples, n_toxic, n_unlabelled, prior)
         present = F.array_intersect("features", F.lit(features)) if len(features) else F.slice("features", 1, 0)
-        sample = examples.select("positive", "sketch", present.alias("features")).toArrow()
+        sample = examples.select("positive", "id", present.alias("features")).toArrow()
 
-    sample = sample.sort_by([("positive", "ascending"), ("sketch", "ascending")])
+    sample = sample.sort_by([("positive", "ascending"), ("id", "ascending")])
     listed = sample["features"].combine_chunks()
     weights, bias = fit_non_negative_pu(
         pc.list_parent_indices(listed).to_numpy(),
@@ -120,11 +136,7 @@ def _valid_text(text_column: str) -> Column:
 
 
 def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
-    """The ``features`` of both samples, with the ``label`` null in the unlabelled one.
-
-    Of the texts with one ``sketch``, which are mostly near copies, a sample keeps one. A much-copied
-    toxic text would else pass all of its words off as toxic.
-    """
+    """One row for each id of each sample, with the ``label`` null in the unlabelled one."""
 
     def sample(ids: DataFrame) -> DataFrame:
         return ids.orderBy(F.xxhash64("id"), "id").limit(max_examples)
@@ -132,34 +144,51 @@ def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataF
     ids = texts.select("id").dropna()
     labelled = sample(verdicts.groupBy("id").agg(F.max("label").alias("label")).join(ids, "id", "left_semi"))
     chosen = labelled.unionByName(sample(ids).distinct(), allowMissingColumns=True)
-    described = map_blocks(
-        texts.join(F.broadcast(chosen), "id"),
-        F.col("text"),
-        ["id", "label"],
-        _describe,
-        "sketch long, features array<long>",
-    )
-    per_id = described.groupBy("label", "id").agg(F.min(F.struct("id", "sketch", "features")).alias("row"))
-    return per_id.groupBy("label", "row.sketch").agg(F.min("row")["features"].alias("features"))
+    schema = "min_hashes array<long>, features array<long>"
+    described = map_blocks(texts.join(F.broadcast(chosen), "id"), F.col("text"), ["id", "label"], _describe, schema)
+    return first_per_group(described, ["label", "id"], [F.xxhash64("features")])
+
+
+def _without_near_copies(examples: DataFrame, store: Store) -> DataFrame:
+    """The examples that share no min-hash with an earlier one of their label.
+
+    A much-copied toxic text would else pass all of its words off as toxic.
+    """
+    hashed = examples.select("label", "id", F.posexplode("min_hashes").alias("number", "hash"))
+    firsts = hashed.groupBy("label", "number", "hash").agg(F.min(F.struct("label", "id")).alias("example"))
+    originals = store(firsts.groupBy("example").count().where(F.col("count") == MIN_HASHES))
+    return examples.join(F.broadcast(originals), F.struct("label", "id") == F.col("example"), "left_semi")
 
 
-def _describe(texts: pa.BinaryArray) -> list[pa.Array | np.ndarray]:
-    """Each text's least hash of three words, and its distinct features."""
-    sketches = np.array([shingles[:1].sum() for shingles in shingle_sets(texts, 3)], np.uint64)
-    features, bounds = _word_features(texts)
-    sets = [np.unique_counts(features[first:last]).values for first, last in zip(bounds, bounds[1:])]
-    listed = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets))
-    return [sketches.view(np.int64), listed]
+def _describe(texts: pa.BinaryArray) -> list[pa.Array]:
+    """Each text's min-hashes, and its distinct features."""
+    seeds = np.arange(MIN_HASHES, dtype=np.uint64)[:, None]
+    hashed = (mix(shingles + seeds).view(np.int64) for shingles in shingle_sets(texts, 5))
+    min_hashes = [hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in hashed]
+    features = [sorted_distinct(np.concatenate(passages)) for passages in _passage_features(texts)]
+    return [pa.array(min_hashes), pa.array(features)]
 
 
-def _word_features(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashes for each lower-cased word, and for each text and the end the words before it."""
+def _passage_features(texts: pa.BinaryArray) -> list[list[np.ndarray]]:
+    """For each text, the distinct hashed features of each of its equal passages. It has at least one."""
     data, offsets = flatten(pc.utf8_lower(texts.view(pa.string())))
     starts, ends = runs_within(_is_part_of_word(data), offsets)
-    heads = machine_words(data)[starts]
-    stems = (mix(heads & FIRST_BYTES[np.minimum(ends - starts, length)]) for length in STEM_BYTES)
-    features = np.stack([fingerprints(data, starts, ends), *stems], axis=1)
-    return features.view(np.int64), np.searchsorted(starts, offsets)
+    words, heads, lengths = fingerprints(data, starts, ends), machine_words(data)[starts], ends - starts
+    stem_bytes = np.array(STEM_BYTES)[:, None]
+
+    def features(first: int, last: int) -> np.ndarray:
+        distinct, places = np.unique(words[first:last], return_index=True)
+        stems = heads[first + places] & FIRST_BYTES[stem_bytes]
+        stems = mix(np.sort(stems[lengths[first + places] > stem_bytes]))
+        number = np.arange(len(stems))
+        ending = number - np.maximum.accumulate(number * (stems != np.roll(stems, 1)))
+        return np.concatenate([distinct.view(np.int64), (stems.view(np.int64) + ending)[ending < MAX_ENDINGS]])
+
+    def passages(first: int, last: int) -> list[np.ndarray]:
+        count = (last - first) // PASSAGE_WORDS + 1
+        return [features(*span) for span in pairwise(first + (last - first) * n // count for n in range(count + 1))]
+
+    return [passages(*span) for span in pairwise(np.searchsorted(starts, offsets).tolist())]
 
 
 def _is_part_of_word(data: np.ndarray) -> np.ndarray:
@@ -177,10 +206,9 @@ def _telling_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, prio
     counts = occurrences.groupBy("feature").agg(
         F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("unlabelled")
     )
-    toxic, unlabelled = F.col("toxic"), F.greatest("unlabelled", F.lit(1))
-    rate = (toxic + unlabelled) / (n_toxic + n_unlabelled)
-    g = 2 * (toxic * F.log(toxic / n_toxic / rate) + unlabelled * F.log(unlabelled / n_unlabelled / rate))
-    lift = (toxic / n_toxic) / (unlabelled / n_unlabelled)
-    telling = counts.where((g >= MIN_G_STATISTIC) & (lift > 1) & (prior * lift >= MIN_TOXIC_SHARE))
-    best = telling.orderBy(g.desc(), "feature").limit(MAX_FEATURES).collect()
+    # A mark of toxic documents is 1 / prior times as common among them as among all.
+    cost = log((n_toxic / prior + n_unlabelled) / (n_toxic + n_unlabelled))
+    evidence = -log(prior) * F.col("toxic") - cost * (F.col("toxic") + F.col("unlabelled"))
+    telling = counts.where(evidence >= MIN_LOG_LIKELIHOOD_RATIO)
+    best = telling.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES).collect()
     return np.sort(np.array([row.feature for row in best], np.int64))
