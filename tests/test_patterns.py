@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import small_table
-from trafficlens.functions.patterns import found, required_substrings, with_boundary
+from trafficlens.functions.patterns import found, found_by_re2, required_substrings, with_boundary
 
 TEXTS = ["".join(letters) for length in range(5) for letters in product("ab.é\n", repeat=length)]
 
@@ -62,9 +62,10 @@ def test_every_match_holds_a_required_substring(seed):
 def test_spark_agrees_with_python_on_random_patterns(spark):
     patterns = [random_pattern(Random(seed)) for seed in range(150)]
     texts = small_table(spark, zip(TEXTS), "text string")
-    for text, verdicts in texts.select("text", F.array(*(found("text", p) for p in patterns))).collect():
-        for pattern, verdict in zip(patterns, verdicts):
-            assert verdict == bool(python_regex(pattern).search(text)), (pattern, text)
+    by_java, by_re2 = F.array(*(found("text", p) for p in patterns)), found_by_re2("text", dict(enumerate(patterns)))
+    for text, verdicts, numbers in texts.select("text", by_java, by_re2).collect():
+        for number, (pattern, verdict) in enumerate(zip(patterns, verdicts)):
+            assert verdict == (number in numbers) == bool(python_regex(pattern).search(text)), (pattern, text)
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,19 @@ Patterns mean the same here as in a SQL warehouse or at the edge: ``\b`` and ``\
 
 Most traffic matches no rule, and a failing regex search is slow. Each pattern is therefore put
 behind a substring test for text that every match must hold.
+
+Java's engine backtracks, and recurses for each repeat of a group. On a long header, an open-ended repeat
+can therefore take hours or overflow the stack. Such patterns are matched by RE2 instead, in linear time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +45,8 @@ _LITERAL = re.compile(r"\\(\W)|([^\\.^$|()\[\]{}?*+])")
 _PLAIN_CHOICES = re.compile(rf"(?:{_LITERAL.pattern}|\|)+")
 # Flags, look-arounds and coded characters change what the text after them means.
 _OPAQUE_SYNTAX = re.compile(r"\(\?(?!:)|\\(?![bBdDsSwWtnfr])\w")
+# Each optional part and each group can double the ways in which Java tries a pattern at one place.
+_MAX_BRANCHINGS = 8
 
 
 def with_boundary(pattern: str, mode: str) -> str:
@@ -109,3 +117,39 @@ def found_sql(column: str, pattern: str) -> str:
 def found(column: str, *patterns: str) -> Column:
     """True where any of the patterns is found in the named column."""
     return F.expr(" OR ".join(found_sql(column, pattern) for pattern in patterns))
+
+
+def is_re2(pattern: str) -> bool:
+    """Whether RE2 can read a pattern. It has no look-arounds and no back-references."""
+    try:
+        pc.match_substring_regex(pa.array([""]), pattern)
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def needs_re2(pattern: str) -> bool:
+    """Whether Java would misread a pattern, or could spend more than a fixed time on each place of a text."""
+    tokens = _TOKEN.findall(pattern)
+    is_open_ended = any(repeat[:1] in ("*", "+", "{") for _, repeat in tokens)
+    branchings = sum(bool(repeat) or atom == ")" for atom, repeat in tokens)
+    is_foreign = "[:" in pattern or _OPAQUE_SYNTAX.search(pattern) is not None
+    return (is_open_ended or branchings > _MAX_BRANCHINGS or is_foreign) and is_re2(pattern)
+
+
+def found_by_re2(column: str, patterns: Mapping[int, str]) -> Column:
+    """The ascending numbers of the patterns that are found in the named column.
+
+    Each distinct text of a batch is searched once.
+    """
+    numbers = np.array(sorted(patterns), np.int32)
+
+    @F.arrow_udf("array<int>")
+    def re2_matches(texts: pa.Array) -> pa.Array:
+        coded = texts.fill_null("").dictionary_encode()
+        hits = (pc.match_substring_regex(coded.dictionary, patterns[number]) for number in numbers)
+        text, place = np.nonzero(np.stack([hit.to_numpy(zero_copy_only=False) for hit in hits], axis=1))
+        bounds = np.searchsorted(text, np.arange(len(coded.dictionary) + 1))
+        return pa.ListArray.from_arrays(bounds, numbers[place]).take(coded.indices)
+
+    return re2_matches(column)

@@ -1,12 +1,13 @@
 """Ordered bot rules and the two built-in lists.
 
 A rule list becomes a ``CASE`` expression over the lowercased headers ``ua`` and ``ref``, so
-labelling needs no shuffle and no Python.
+labelling needs no shuffle. Only patterns that are unsafe in Java leave it for RE2; no built-in one does.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import sql_text
-from trafficlens.functions.patterns import found_sql, with_boundary
+from trafficlens.functions.patterns import found_by_re2, found_sql, is_re2, needs_re2, with_boundary
 
 # The headers that a rule can test, and the columns that hold them lowercased.
 HEADER_COLUMNS = {"user_agent": "ua", "referer": "ref"}
@@ -41,7 +42,8 @@ class Rule:
         if self.field not in HEADER_COLUMNS:
             raise ValueError(f"Rule {self.rule_id} tests the unknown field {self.field!r}")
         try:
-            re.compile(self.pattern)
+            if not is_re2(self.pattern):
+                re.compile(self.pattern)
         except (re.error, TypeError) as error:
             raise ValueError(f"Rule {self.rule_id} has an invalid pattern: {error}") from error
 
@@ -97,12 +99,16 @@ class RuleSet:
     def first_rank(self, field: str | None = None) -> Column:
         """The rank of the first rule that matches, or null. ``field`` tries only its own rules."""
         branches = " ".join(f"WHEN {condition} THEN {rank}" for rank, condition in self._tests(field))
-        return self._expression(f"CASE {branches} END" if branches else "int(NULL)")
+        first = self._expression(f"CASE {branches} END" if branches else "int(NULL)")
+        by_re2 = self._re2_ranks(field)
+        return F.least(first, *map(F.array_min, by_re2)) if by_re2 else first
 
     def matching_ranks(self, field: str | None = None) -> Column:
         """The ascending ranks of all rules that match. ``field`` tries only its own rules."""
         ranks = ", ".join(f"if({condition}, {rank}, -1)" for rank, condition in self._tests(field))
-        return self._expression(f"array_remove(array({ranks or -1}), -1)")
+        matching = self._expression(f"array_remove(array({ranks or -1}), -1)")
+        by_re2 = self._re2_ranks(field)
+        return F.sort_array(F.concat(matching, *by_re2)) if by_re2 else matching
 
     def family_at(self, rank: Column | str) -> Column:
         """The family of the rule of a rank; null for a null rank."""
@@ -123,7 +129,16 @@ class RuleSet:
         return F.expr(sql if len(self) <= MAX_COMPILED_RULES else f"transform(array(0), _ -> {sql})[0]")
 
     def _tests(self, field: str | None) -> list[tuple[int, str]]:
-        return [(rank, rule.condition) for rank, rule in enumerate(self) if field in (None, rule.field)]
+        tried = ((rank, rule) for rank, rule in enumerate(self) if field in (None, rule.field))
+        return [(rank, rule.condition) for rank, rule in tried if not needs_re2(rule.pattern)]
+
+    def _re2_ranks(self, field: str | None) -> list[Column]:
+        """For each header with rules that need RE2, the ranks of those that match."""
+        by_header = defaultdict(dict)
+        for rank, rule in enumerate(self):
+            if field in (None, rule.field) and needs_re2(rule.pattern):
+                by_header[HEADER_COLUMNS[rule.field]][rank] = rule.pattern
+        return [found_by_re2(column, patterns) for column, patterns in by_header.items()]
 
 
 # Referers of services that fetch a page in order to translate or cache it.

@@ -16,7 +16,6 @@ from trafficlens.functions.columns import computed_once, is_filled, lowercased
 from trafficlens.functions.dates import DateWindow, utc_day, utc_month
 from trafficlens.functions.rules import HEADER_COLUMNS, RuleSet
 from trafficlens.functions.verdicts import likely_bot
-from trafficlens.operators.frequent_agents import with_agent_columns
 
 SOURCES = ("decisions", "events")
 
@@ -95,11 +94,9 @@ def require_user_agent(traffic: DataFrame) -> DataFrame:
 
 def with_winning_ranks(traffic: DataFrame, **rule_sets: RuleSet) -> DataFrame:
     """Add the rank of each list's first matching rule, or null, under the list's keyword."""
-    by_referer = {f"_{name}_by_referer": rules.first_rank("referer") for name, rules in rule_sets.items()}
-    by_agent = {name: rules.first_rank("user_agent") for name, rules in rule_sets.items()}
-    winners = {name: F.least(name, rival) for name, rival in zip(by_agent, by_referer)}
-    ranked = with_agent_columns(traffic.withColumns(by_referer), **by_agent)
-    return ranked.withColumns(winners).drop(*by_referer)
+    ranks = F.struct(*(rules.first_rank().alias(name) for name, rules in rule_sets.items()))
+    # Through a generator, so that a filter on a rank does not run the rules again.
+    return traffic.select("*", F.inline(F.array(ranks)))
 
 
 def classify_by_each(traffic: DataFrame, **rule_sets: RuleSet) -> DataFrame:
@@ -120,10 +117,8 @@ def with_winning_rule(traffic: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def with_matching_ranks(traffic: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add ``ranks``: the ranks of all rules that match, whether they win or not, in any order."""
-    by_referer = traffic.withColumn("_by_referer", rules.matching_ranks("referer"))
-    ranked = with_agent_columns(by_referer, ranks=rules.matching_ranks("user_agent"))
-    return ranked.withColumn("ranks", F.concat("ranks", "_by_referer")).drop("_by_referer")
+    """Add ``ranks``: the ranks of all rules that match, whether they win or not."""
+    return traffic.withColumn("ranks", computed_once(rules.matching_ranks()))
 
 
 def only_bots(traffic: DataFrame, rules: RuleSet) -> DataFrame:
