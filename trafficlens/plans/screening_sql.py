@@ -1,6 +1,5 @@
 """What the request screening jobs return, in DuckDB SQL. Pages need a tokenizer and have none."""
 
-from trafficlens.functions.verdicts import FIREWALL_AGENTS, FIREWALL_REFERERS
 from trafficlens.plans.shared_sql import (
     AGENT_BOT,
     ASSET,
@@ -20,10 +19,10 @@ ASSETS_STOPPED_BY_SCORE = f"""
     SELECT request_id, ts, client_addr, bot_score, url_path, url_query
     FROM {REQUESTS} WHERE {ASSET} AND {SCORE_BOT}"""
 
-_LISTED = " OR ".join(
-    [f"ua LIKE '%{text}%'" for text in FIREWALL_AGENTS]
-    + [f"ref LIKE '%{text}%'" for text in FIREWALL_REFERERS]
-)
+_LISTED = r"""
+    regexp_matches(ua, 'petalbot|headlesschrome|google-read-aloud')
+    OR regexp_matches(ref, 'translate\.google|googleweblight|webcache\.googleusercontent')
+    OR regexp_matches(ref, 'translatetheweb\.com|translate\.bing\.com')"""
 
 ASSETS_STOPPED_BY_HEADERS = f"""
     SELECT request_id, ts, user_agent, referer, url_path, url_query

@@ -1,11 +1,11 @@
-"""DuckDB SQL fragments that the statements of several jobs share."""
+"""DuckDB SQL fragments that the statements of several jobs share.
 
-from __future__ import annotations
+Dates and patterns are spelled out again here, so that a slip in the library's own shows as a difference.
+"""
 
-from trafficlens.functions import rules, verdicts
-from trafficlens.functions.dates import REPORTING_YEAR
+from __future__ import annotations
 
-START, END = f"DATE '{REPORTING_YEAR.start}'", f"DATE '{REPORTING_YEAR.end}'"
+START, END = "DATE '2024-10-30'", "DATE '2025-10-29'"
 IN_YEAR = f"ts::DATE BETWEEN {START} AND {END}"
 CALENDAR = f"(SELECT {START} + n::INT AS event_date FROM range({END} - {START} + 1) AS days(n))"
 
@@ -21,15 +21,6 @@ def matches(column: str, *patterns: str) -> str:
     return f"regexp_matches({column}, '{'|'.join(patterns)}')"
 
 
-def family_of(rule_set: rules.RuleSet) -> str:
-    """The family of the first rule that matches."""
-    branches = (
-        f"WHEN {matches(rules.HEADER_COLUMNS[rule.field], rule.pattern)} THEN '{rule.family}'"
-        for rule in rule_set
-    )
-    return f"CASE {' '.join(branches)} END"
-
-
 _HEADERS = "lower(coalesce(user_agent, '')) AS ua, lower(coalesce(referer, '')) AS ref"
 
 DECISIONS = f"(SELECT *, {_HEADERS} FROM {in_utc('decision_log', 'ts', 'received_at')})"
@@ -48,8 +39,59 @@ TRAFFIC = f"""(
            visitor_id || '|' || strftime(ts, '%Y-%m-01') AS visitor_month
     FROM {BOTH_LOGS} WHERE {IN_YEAR})"""
 
-EXTENDED_FAMILY = family_of(rules.EXTENDED_RULES)
-COMPACT_FAMILY = family_of(rules.COMPACT_RULES)
+PROXY_PATTERNS = (
+    r"translate\.goog|googleweblight|webcache\.googleusercontent",
+    r"translatetheweb\.com|translate\.bing\.com",
+)
+_GENERIC_WORD = r"\b(bot|crawl|crawler|spider|slurp|scrape|scraper|fetch)\b"
+
+# The families of the two built-in lists, in the order in which they are tried.
+EXTENDED_FAMILY = rf"""CASE
+    WHEN regexp_matches(ua, 'google-read[- ]?aloud') THEN 'google-read-aloud'
+    WHEN regexp_matches(ua, 'read[- ]?aloud|speechify') THEN 'tts-reader'
+    WHEN regexp_matches(ref, '{PROXY_PATTERNS[0]}') THEN 'google-translation/proxy'
+    WHEN regexp_matches(ref, '{PROXY_PATTERNS[1]}') THEN 'microsoft-translation/proxy'
+    WHEN regexp_matches(ua, '\bgooglebot\b') THEN 'googlebot'
+    WHEN regexp_matches(ua, '\bbingbot\b') THEN 'bingbot'
+    WHEN regexp_matches(ua, '\bbingpreview\b') THEN 'bingpreview'
+    WHEN regexp_matches(ua, '\bduckduckbot\b') THEN 'duckduckbot'
+    WHEN regexp_matches(ua, '\byandex(bot)?\b') THEN 'yandexbot'
+    WHEN regexp_matches(ua, '\bahrefs\b') THEN 'ahrefs'
+    WHEN regexp_matches(ua, '\bsemrush\b') THEN 'semrush'
+    WHEN regexp_matches(ua, '\bmj12\b') THEN 'mj12bot'
+    WHEN regexp_matches(ua, '\bpetalbot\b') THEN 'petalbot'
+    WHEN regexp_matches(ua, 'screaming\s?frog') THEN 'screaming-frog'
+    WHEN regexp_matches(ua, '\bapplebot\b') THEN 'applebot'
+    WHEN regexp_matches(ua, '\bphantomjs\b') THEN 'phantomjs'
+    WHEN regexp_matches(ua, '\bheadlesschrome\b') THEN 'headlesschrome'
+    WHEN regexp_matches(ua, '\bpuppeteer|playwright\b') THEN 'headless-automation'
+    WHEN regexp_matches(ua, '\bpython-requests|aiohttp|urllib\b') THEN 'python-http'
+    WHEN regexp_matches(ua, '\bokhttp\b') THEN 'okhttp'
+    WHEN regexp_matches(ua, '\bnode\.js|axios\b') THEN 'node-http'
+    WHEN regexp_matches(ua, '\bhttpclient|libwww\b') THEN 'httpclient'
+    WHEN regexp_matches(ua, '\bcurl\b') THEN 'curl'
+    WHEN regexp_matches(ua, '\bwget\b') THEN 'wget'
+    WHEN regexp_matches(ua, '\bgo-http-client\b') THEN 'go-http-client'
+    WHEN regexp_matches(ua, '{_GENERIC_WORD}') THEN 'other-bot-generic' END"""
+COMPACT_FAMILY = rf"""CASE
+    WHEN regexp_matches(ua, 'google-read[- ]?aloud') THEN 'google-read-aloud'
+    WHEN regexp_matches(ref, '{PROXY_PATTERNS[0]}') THEN 'google-translation/proxy'
+    WHEN contains(ua, 'googlebot') THEN 'googlebot'
+    WHEN contains(ua, 'bingbot') THEN 'bingbot'
+    WHEN contains(ua, 'bingpreview') THEN 'bingpreview'
+    WHEN contains(ua, 'duckduckbot') THEN 'duckduckbot'
+    WHEN contains(ua, 'yandexbot') THEN 'yandexbot'
+    WHEN contains(ua, 'ahrefs') THEN 'ahrefs'
+    WHEN contains(ua, 'semrush') THEN 'semrush'
+    WHEN contains(ua, 'mj12') THEN 'mj12bot'
+    WHEN contains(ua, 'petalbot') THEN 'petalbot'
+    WHEN regexp_matches(ua, 'screaming\s?frog') THEN 'screaming-frog'
+    WHEN contains(ua, 'python-requests') THEN 'python-requests'
+    WHEN contains(ua, 'curl') THEN 'curl'
+    WHEN contains(ua, 'httpclient') THEN 'httpclient'
+    WHEN contains(ua, 'phantomjs') THEN 'phantomjs'
+    WHEN contains(ua, 'headlesschrome') THEN 'headlesschrome'
+    WHEN regexp_matches(ua, '\b(bot|crawl|crawler|spider|slurp)\b') THEN 'other-bot-generic' END"""
 
 EXTENDED_BOTS = f"""(
     SELECT *, {EXTENDED_FAMILY} AS bot_family FROM {TRAFFIC}
@@ -59,9 +101,9 @@ COMPACT_BOTS = f"""(
     SELECT *, {COMPACT_FAMILY} AS bot_family FROM {TRAFFIC}
     WHERE bot_family IS NOT NULL AND visitor_id IS NOT NULL)"""
 
-LIKELY_BOT = matches("ua", *verdicts.LIKELY_BOT_PATTERNS)
-AGENT_BOT = matches("ua", *verdicts.EDGE_AGENT_PATTERNS)
-PROXY_PATTERNS = (rules.GOOGLE_PROXIES, rules.MICROSOFT_PROXIES)
+_BOT_NAMES = "headlesschrome|google-read[- ]?aloud|phantomjs|ahrefs|semrush|mj12"
+LIKELY_BOT = matches("ua", "bot|crawl|spider|slurp|scrape|fetch", _BOT_NAMES)
+AGENT_BOT = matches("ua", "(^|[^a-z])petalbot([^a-z]|$)", _BOT_NAMES, _GENERIC_WORD)
 PROXY_REFERER = matches("ref", *PROXY_PATTERNS)
 HEADER_BOT = f"({AGENT_BOT} OR {PROXY_REFERER})"
 SCORE_BOT = "((bot_score < 30) IS TRUE AND verified_bot IS NOT TRUE)"
