@@ -15,6 +15,9 @@ ROWS = 180_000
 SHUFFLED_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
 }
 
 
@@ -38,8 +41,10 @@ def test_a_lookup_join_equals_a_plain_join(skewed, lookup, how):
 
 def test_no_task_gets_most_of_a_hot_key(spark, skewed, lookup):
     with scoped_settings(spark, SHUFFLED_JOINS):
-        joined = skew.lookup_join(skewed, lookup, "key", "left").withColumn("task", F.spark_partition_id())
-        largest = joined.groupBy("task", "key").count().agg(F.max("count")).first()[0]
+        rows, aggregated = skewed.withColumn("load", F.rand(0)), lookup.groupBy("key").agg(F.max("id").alias("id"))
+        joined = skew.lookup_join(rows, aggregated, "key", "left").withColumn("task", F.spark_partition_id())
+        sizes = joined.groupBy("task", "key").agg(F.count("*").alias("count"), F.max("load"), F.max("id"))
+        largest = max(size["count"] for size in sizes.collect())
     assert largest <= ROWS / 3 / 2
 
 
@@ -47,8 +52,9 @@ def test_even_keys_are_not_hot(spark):
     assert skew.hot_key_test(spark.range(ROWS), "id") is None
 
 
-def test_a_broadcast_lookup_needs_no_search_for_hot_keys(spark, skewed, lookup, monkeypatch, capsys):
-    monkeypatch.delattr(skew, "hot_key_test")
+def test_a_lookup_join_runs_nothing_ahead_and_broadcasts_what_is_small(spark, skewed, lookup, capsys):
+    unreadable = skewed.where(F.raise_error("made-up failure").isNull())
+    skew.lookup_join(unreadable, lookup, "key")
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         skew.lookup_join(skewed, lookup, "key").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
@@ -77,4 +83,5 @@ def test_jobs_are_right_when_some_of_their_keys_are_hot(spark, awkward_dir, monk
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 12)
-    assert_equals_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+    with scoped_settings(spark, {name: value.replace("16k", "100b") for name, value in SHUFFLED_JOINS.items()}):
+        assert_equals_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])

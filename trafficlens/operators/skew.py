@@ -1,15 +1,10 @@
-"""Joins that stay even when one key holds a large share of the rows.
-
-Spark's own skew handling passes over a join whose other side was just aggregated by the join key,
-which is exactly how lookups are built. So hot keys are found first and spread by hand.
-"""
+"""Staying even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.session import shuffle_partitions
 from trafficlens.sizes import is_small
 
 # A key is hot from about this many rows on, as estimated from this share of the rows.
@@ -36,22 +31,16 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key.
 
-    Rows of a hot key, null included, are salted with the number of their input partition, and the
-    lookup's rows of that key are repeated for every salt. Unlike a hash, this salt also spreads
-    exact copies; unlike a random number, it is the same when a task is run again.
+    Adaptive execution splits a join's oversized partitions by their measured size, so no pass over the
+    rows is needed to find hot keys. But it passes over a join that reuses the partitioning of an
+    aggregation below it or lends its own to one above, which is how lookups are built and used. The
+    join is therefore made on an expression that equals the key, and that nothing else is partitioned by.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
-    if rows.schema[key].dataType != lookup.schema[key].dataType:
+    if rows.schema[key].dataType.simpleString() != lookup.schema[key].dataType.simpleString():
         raise ValueError(f"Column {key!r} has different types on the two sides")
-    # Spark broadcasts a small lookup, and then the rows are not shuffled at all.
-    is_hot = None if is_small(lookup) else hot_key_test(rows, key)
-    if is_hot is None:
-        joined = rows.join(lookup, key, how)
-    else:
-        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(repeated, [key, "_salt"], how).drop("_salt")
-    own = rows.columns
-    return joined.select(*own, *(name for name in joined.columns if name not in own))
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.col(key).isNotNull())
+    own, theirs = (F.array_max(F.array(name)) for name in (key, "_looked_up"))
+    return rows.join(lookup.withColumnRenamed(key, "_looked_up"), own == theirs, how).drop("_looked_up")
