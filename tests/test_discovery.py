@@ -4,6 +4,8 @@ import re
 from collections import defaultdict
 from datetime import date
 from random import Random
+from statistics import fmean
+from zlib import crc32
 
 import pytest
 
@@ -75,13 +77,26 @@ def test_one_pattern_is_proposed_for_each_missed_bot(spark, planted):
     assert propose_bot_patterns(spark, data_dir, count=1).count() == 1
 
 
+def test_a_rejected_word_takes_neither_a_place_nor_traffic(spark, tmp_path):
+    """The word "glimm" names only bots, but as a pattern it is found in people's "glimmering" too."""
+    kinds = {"glimm quartz": (True, 30), "glimm": (True, 40), "glimmering": (False, 90), "quartz": (True, 20)}
+    agents = [(f"{name}/{n}", is_bot) for name, (is_bot, count) in kinds.items() for n in range(count)]
+    hits = [{"ts": at("2025-01-01"), "user_agent": agent} for agent, _ in agents]
+    reviews = [{"user_agent": agent, "is_bot": is_bot} for agent, is_bot in agents]
+    proposals = propose_bot_patterns(spark, write_tables(tmp_path, event_log=hits, agent_reviews=reviews), count=1)
+    (rule,) = proposals.collect()
+    assert (rule.rule_id, rule.rule_pattern, rule.new_hits, rule.held_out_precision) == (1, "quartz", 50, 1)
+
+
 def test_proposals_report_their_true_record_on_the_reviews(spark, data_dir):
     statement = """SELECT lower(user_agent), last(is_bot ORDER BY reviewed_at, review_id)
                    FROM agent_reviews WHERE is_bot IS NOT NULL GROUP BY 1"""
     verdicts = sql_rows(data_dir, statement)
     for row in propose_bot_patterns(spark, data_dir).collect():
         pattern = re.compile(row.rule_pattern, re.ASCII)
-        matched = [is_bot for agent, is_bot in verdicts if pattern.search(agent)]
+        found = [(crc32(agent.encode()) % 4 == 0, is_bot) for agent, is_bot in verdicts if pattern.search(agent)]
+        matched, unseen = ([is_bot for held_out, is_bot in found if held_out == side] for side in (False, True))
+        assert (row.held_out_agents, row.held_out_precision) == (len(unseen), fmean(unseen) if unseen else None)
         assert (row.true_positives, row.false_positives) == (matched.count(True), matched.count(False))
         assert row.rule_precision >= 0.8
         assert pattern.search(row.example)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import small_table
-from trafficlens.functions.rules import Rule, RuleSet
+from trafficlens.functions.rules import MAX_COMPILED_RULES, Rule, RuleSet
 from trafficlens.functions.words import name_words
 from trafficlens.operators.components import connected_components
 from trafficlens.operators.ranking import first_per_group
@@ -21,6 +23,9 @@ MINOR_WORD_SHARE = 1 / 3
 # A shorter word is proposed between boundaries, since it would turn up inside other words.
 STANDALONE_LENGTH = 5
 
+# The verdicts on one user agent in this many are kept out of the choice of patterns.
+HELD_OUT_ONE_IN = 4
+
 
 def cluster_agents(traffic: DataFrame) -> DataFrame:
     """Put every user agent of the traffic into a cluster of similar ones.
@@ -121,27 +126,28 @@ def propose_patterns(
     """Up to ``count`` new user-agent rules for confirmed bots that ``rules`` miss.
 
     Each missed bot votes for the word of its user agent that is shared by the most other missed
-    bots and by hardly any person. The elected words that reach the most unlabelled traffic become
-    patterns, which are then measured as rules: on all verdicts, and on the traffic they would add.
+    bots and by hardly any person. The elected words are tried as rules, those that reach the most
+    unlabelled traffic first, until ``count`` of them are precise enough and add traffic of their own.
+    Held-out agents have no part in this, so their verdicts show how a rule does on agents not seen.
     The rows can be appended to the rule table; their ids rank them below the present rules.
     """
     unlabelled = F.col("bot_family").isNull()
-    agents = materialize(
-        classify(traffic, rules).where(unlabelled).groupBy("ua").agg(F.count("*").alias("hits"))
-    )
-    missed = classify(verdicts, rules.on_field("user_agent")).where(unlabelled)
-    reach = agents.select(F.explode(name_words("ua")).alias("word"), "hits").groupBy("word")
-    leaders = (
-        reach.agg(F.sum("hits").alias("hits"))
-        .join(_elected_words(missed, min_precision, min_agents), "word", "left_semi")
-        .orderBy(F.desc("hits"), "word")
-        .take(count)
-    )
-    first_id = max((rule.rule_id for rule in rules), default=0) + 1
-    proposals = RuleSet(
-        Rule(rule_id, word, "user_agent", word if len(word) >= STANDALONE_LENGTH else rf"\b{word}\b")
-        for rule_id, (word, _) in enumerate(leaders, start=first_id)
-    )
+    agents = materialize(classify(traffic, rules).where(unlabelled).groupBy("ua").agg(F.count("*").alias("hits")))
+    verdicts = materialize(verdicts)
+    is_held_out = F.crc32(F.col("ua").cast("binary")) % HELD_OUT_ONE_IN == 0
+    choosing, held_out = verdicts.where(~is_held_out), verdicts.where(is_held_out)
+    missed = classify(choosing, rules.on_field("user_agent")).where(unlabelled)
+    reach = agents.select(F.explode(name_words("ua")).alias("word"), "hits").groupBy("word").sum("hits")
+    elected = reach.join(_elected_words(missed, min_precision, min_agents), "word", "left_semi")
+    candidates = (row.word for row in elected.orderBy(F.desc("sum(hits)"), "word").toLocalIterator())
+
+    accepted = []
+    while len(accepted) < count and (words := list(islice(candidates, MAX_COMPILED_RULES))):
+        precise = rule_precision(choosing, _as_rules(words)).where(F.col("rule_precision") >= min_precision)
+        words = accepted + _words_of(precise, words)
+        accepted = _words_of(with_winning_rule(agents, _as_rules(words)), words)[:count]
+
+    proposals = _as_rules(accepted, max((rule.rule_id for rule in rules), default=0) + 1)
     added_traffic = (
         with_winning_rule(agents, proposals)
         .groupBy("rule_id")
@@ -151,17 +157,32 @@ def propose_patterns(
             F.max_by("ua", F.struct("hits", "ua")).alias("example"),
         )
     )
+    unseen = rule_precision(held_out, proposals).selectExpr(
+        "rule_id", "true_positives + false_positives AS held_out_agents", "rule_precision AS held_out_precision"
+    )
     rows = [(rule.rule_id, rule.field, rule.pattern, rule.family) for rule in proposals]
     schema = "rule_id bigint, rule_field string, rule_pattern string, bot_family string"
     return (
         small_table(traffic.sparkSession, rows, schema)
-        .join(rule_precision(verdicts, proposals).drop("rule_recall"), "rule_id")
+        .join(rule_precision(choosing, proposals).drop("rule_recall"), "rule_id")
+        .join(unseen, "rule_id")
         .join(added_traffic, "rule_id")
-        .where(F.col("rule_precision") >= min_precision)
         .orderBy("rule_id")
     )
 
 
+def _as_rules(words: list[str], first_id: int = 0) -> RuleSet:
+    return RuleSet(
+        Rule(rule_id, word, "user_agent", word if len(word) >= STANDALONE_LENGTH else rf"\b{word}\b")
+        for rule_id, word in enumerate(words, start=first_id)
+    )
+
+
+def _words_of(rows: DataFrame, words: list[str]) -> list[str]:
+    """Those of ``words``, in their order, whose rule's id is in some row."""
+    return [words[rule_id] for (rule_id,) in sorted(rows.select("rule_id").dropna().distinct().collect())]
+
+
 def _elected_words(missed: DataFrame, min_precision: float, min_agents: int) -> DataFrame:
     words = materialize(missed.select("ua", "is_bot", F.posexplode(name_words("ua")).alias("place", "word")))
     telling = (
