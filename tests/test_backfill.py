@@ -60,3 +60,16 @@ def test_later_runs_pick_up_the_days_that_were_finished_since(spark, tmp_path):
     assert start(spark, tmp_path).run(control).uncovered_days.count() == 1
     stored = start(spark, tmp_path).canonical.read().select("event_uuid", "export_date")
     assert bag(stored) == bag([("a", DAYS[0]), (None, DAYS[0]), ("b", DAYS[1])])
+
+
+def test_files_may_gain_a_column_and_the_table_may_be_consolidated_between_runs(spark, tmp_path):
+    control = frame(spark, "control_counts", [])
+    deliver(tmp_path, DAYS[0], ["a", None])
+    start(spark, tmp_path).run(control)
+    start(spark, tmp_path).canonical.consolidate()
+    deliver(tmp_path, DAYS[1], ["b"])
+    drifted = {"event_uuid": ["c"], "timestamp": [at("2025-01-02")], "note": ["new"]}
+    write_file(tmp_path / f"export/{EXPORT.prefix}date={DAYS[1]}/_more.parquet", drifted)
+    reports = start(spark, tmp_path).run(control)
+    assert values(start(spark, tmp_path).canonical.read(), "note") == {None: 3, "new": 1}
+    assert values(reports.daily_counts, "inserted_rows") == {2: 2, 0: 1}

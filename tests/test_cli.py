@@ -1,5 +1,8 @@
 """The runbook, step by step, from the command line."""
 
+import json
+from datetime import date
+
 import pytest
 
 from tests.support import arrow_table, at, bag, touch, values, write_file, write_tables
@@ -82,3 +85,13 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listed = capsys.readouterr().out
     assert all(name in listed for name in jobs())
     assert "family_report_extended" in jobs() and "extended_bots" not in jobs()
+
+
+def test_json_is_loaded_merged_and_counted_by_day(spark, run, tmp_path):
+    lines = [json.dumps({"event_uuid": f"id-{day}", "event_timestamp": day * 86_400_000_000}) for day in (1, 1, 2)]
+    touch(tmp_path / "feed/a.jsonl", "\n".join(lines))
+    places = [f"{tmp_path}/{name}" for name in ("feed", "raw", "quarantine")]
+    assert main(["load-json", *places, "--schema", "event_uuid string, event_timestamp bigint"]) == 0
+    assert run("merge @raw @canonical --dedupe") == 0
+    assert run("run daily_counts @ --table decision_canon=@canonical --output @counts") == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == bag([(date(1970, 1, 2), 1), (date(1970, 1, 3), 1)])

@@ -5,8 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, files_under, rows_of
+from tests.support import bag, files_under, rows_of, write_file
+from trafficlens.functions.dates import REPORTING_YEAR
+from trafficlens.functions.keys import Export
 from trafficlens.sinks.compaction import compact_days
+from trafficlens.sources.exports import read_export
 
 MIN_BYTES, MAX_BYTES = 20_000, 100_000
 
@@ -39,3 +42,25 @@ def test_an_empty_folder_compacts_to_an_empty_folder(spark, tmp_path):
     (tmp_path / "source").mkdir()
     assert compact_days(spark, str(tmp_path / "source"), str(tmp_path / "target")).isEmpty()
     assert (tmp_path / "target").is_dir()
+
+
+def test_a_landing_of_mixed_depth_is_compacted_in_groups_and_keeps_its_event_names(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    events, decisions = Export("1", "events"), Export("1", "decisions")
+    for day in ("2025-01-01", "2025-01-02", "2025-01-03"):
+        write_file(tmp_path / f"source/{decisions.prefix}date={day}/a.parquet", {"variation": [day]})
+        for key in ("a.parquet", "event=click/a.parquet", "event=click/_b.parquet", "event=a%2Fb ä/x/a.parquet"):
+            write_file(tmp_path / f"source/{events.prefix}date={day}/{key}", {"origin": [key]})
+
+    report = compact_days(spark, source, target, "date", batch_files=8)
+
+    assert bag(report.drop("date")) == {(5, 2): 3}
+    for export in (events, decisions):
+        old, new = (read_export(spark, root, export, REPORTING_YEAR, require_marker=False) for root in (source, target))
+        assert bag(new.select(old.columns)) == bag(old) and old.count() == (12 if export == events else 3)
+
+
+def test_a_file_outside_the_day_folders_is_named(spark, tmp_path):
+    write_file(tmp_path / "source/stray.parquet", {"n": [1]})
+    with pytest.raises(ValueError, match="stray.parquet"):
+        compact_days(spark, str(tmp_path / "source"), str(tmp_path / "target"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from trafficlens.functions.columns import small_table
-from trafficlens.functions.dates import REPORTING_YEAR, DateWindow, day_of_micros
+from trafficlens.functions.dates import REPORTING_YEAR, DateWindow, time_of_micros, utc_day
 from trafficlens.operators.traffic import normalize
 from trafficlens.plans.families import family_report_extended, normalize_traffic
 
@@ -51,7 +51,7 @@ def test_days_of_epoch_microseconds(spark):
         (None, None),
     ]
     rows = small_table(spark, cases, "micros bigint, day string")
-    assert rows_of(rows.select("micros", day_of_micros(F.col("micros")).cast("string"))) == cases
+    assert rows_of(rows.select("micros", utc_day(time_of_micros(F.col("micros"))).cast("string"))) == cases
 
 
 def test_logs_may_name_their_time_column_differently(spark):

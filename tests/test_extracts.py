@@ -4,16 +4,20 @@ import os
 from datetime import date
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, files_under, rows_of, touch, write_file
+from trafficlens.functions.columns import small_table
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import Export
 from trafficlens.sizes import estimated_bytes
+from trafficlens.sources import listing
 from trafficlens.sources.exports import read_dated, read_export
 from trafficlens.sources.extract import extract_dated, extract_export
 from trafficlens.sources.listing import FAN_OUT, list_data_files, list_files
-from trafficlens.sources.transfer import TransferError
+from trafficlens.sources.transfer import TASK_BYTES, TransferError, copy_tasks
 
 WINDOW = DateWindow(date(2025, 1, 1), date(2025, 1, 5))
 DECISIONS, EVENTS = Export("1", "decisions"), Export("1", "events")
@@ -76,10 +80,10 @@ def test_a_wide_and_deep_tree_is_listed_whole(spark, root):
 def test_a_listing_is_a_snapshot_whose_size_the_optimizer_knows(spark, root):
     for number in range(1_000):
         touch(root / sha256(bytes(number)).hexdigest())
-    listing = list_files(spark, str(root))
+    files = list_files(spark, str(root))
     touch(root / "too late")
-    assert listing.count() == 1_000
-    assert estimated_bytes(listing) >= 1_000 * sha256().digest_size
+    assert files.count() == 1_000
+    assert estimated_bytes(files) >= 1_000 * sha256().digest_size
 
 
 def test_only_finished_days_of_the_export_are_landed(spark, export, root, landing):
@@ -94,6 +98,7 @@ def test_the_days_that_were_left_out_are_logged(spark, export, landing, caplog):
     with caplog.at_level("INFO", "trafficlens"):
         extract_export(spark, export, str(landing), DECISIONS, WINDOW, dry_run=True)
     assert "not marked as finished: 2025-01-02, 2025-01-04" in caplog.text
+    assert "no Parquet files: date=2025-01-03" in caplog.text
 
 
 def test_a_second_run_copies_only_what_is_new_or_has_changed_size(spark, export, landing):
@@ -175,3 +180,26 @@ def test_a_dated_extract_copies_files_of_any_type_unchanged(spark, root, landing
     assert counts(extract_dated(spark, str(root), str(landing), WINDOW)) == (1, 0, 0)
     assert counts(extract_dated(spark, str(root), str(landing), WINDOW)) == (0, 1, 0)
     assert (landing / "2025/01/01/lines.jsonl.gz").read_text() == "made up, and not really compressed"
+
+
+def test_a_scan_by_dates_opens_no_file_out_of_range(spark, root):
+    put(root, "_dump/2025-01-02.parquet", "_20250103.parquet")
+    touch(root / "dump/2025-02-01.parquet", "made up, and no Parquet")
+    assert bag(read_dated(spark, str(root), WINDOW).select(F.day("export_date"))) == bag([(2,), (3,)])
+
+
+def test_a_large_folder_is_passed_on_in_chunks(root, monkeypatch):
+    monkeypatch.setattr(listing, "CHUNK_ENTRIES", 10)
+    for number in range(25):
+        touch(root / str(number))
+    top = pa.record_batch({"object_key": [""], "size_bytes": pa.array([None], pa.int64())})
+    assert [chunk.num_rows for chunk in listing._descend(f"file:{root}", [top])] == [10, 10, 5]
+
+
+def test_copy_tasks_are_sized_by_bytes(spark):
+    sizes = [3 * TASK_BYTES if number % 100 == 0 else TASK_BYTES // 50 for number in range(1_000)]
+    files = small_table(spark, zip(map(str, range(1_000)), sizes), listing.MANIFEST_SCHEMA)
+    tasks = copy_tasks(files).withColumn("task", F.spark_partition_id()).groupBy("task")
+    shares = tasks.agg(F.sum("size_bytes").alias("total"), F.max("size_bytes").alias("largest")).collect()
+    assert sum(share.total for share in shares) == sum(sizes)
+    assert all(share.total - share.largest <= TASK_BYTES for share in shares)

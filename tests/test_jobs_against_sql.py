@@ -52,7 +52,7 @@ STATEMENTS = {
     families.family_report_compact: families_sql.COMPACT_FAMILY_IMPACT,
     families.flat_bot_user_agents: families_sql.TOP_LIKELY_BOT_AGENTS,
     families.family_monthly_trend: families_sql.FAMILY_MONTHS,
-    families.normalize_traffic: families_sql.TRAFFIC_UP_TO_MID_JUNE,
+    families.traffic_up_to_mid_june: families_sql.TRAFFIC_UP_TO_MID_JUNE,
     families.label_traffic_extended: families_sql.EXTENDED_LABELS,
     families.classify_custom_rules: families_sql.CUSTOM_LABELS,
     families.rebuild_agent_list: families_sql.FINAL_AGENT_LIST,

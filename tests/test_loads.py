@@ -1,6 +1,7 @@
 """Loading Parquet and JSON files into tables. The broken JSON lines are made up."""
 
 import gzip
+import threading
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, files_under, touch, values, write_file
 from trafficlens.functions.columns import small_table
 from trafficlens.session import scoped_settings
+from trafficlens.sinks import tables
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.loads import (
     FeedReport,
@@ -20,8 +22,9 @@ from trafficlens.sinks.loads import (
 )
 from trafficlens.sinks.resumable import ResumableLoad
 from trafficlens.sinks.tables import load_table, read_stored, replace_partitions
-from trafficlens.sources import jsonl
+from trafficlens.sources import jsonl, storage
 from trafficlens.sources.site import read_table
+from trafficlens.sources.trees import read_parquet_tree
 
 GOOD_LINES = {
     r'{"event_uuid": " é\t\"", "event_timestamp": 86400000000}': (' é\t"', date(1970, 1, 2)),
@@ -188,3 +191,68 @@ def test_a_load_that_fails_while_writing_goes_on_without_the_recorded_files(spar
     restarted = resumable(spark, source, tmp_path)
     assert (restarted.run(), restarted.run()) == (1, 0)
     assert values(restarted.table.read(), "n") == dict.fromkeys(range(5), 1)
+
+
+@pytest.mark.parametrize("batch_files", [1, 9_000])
+def test_drifting_files_load_alike_at_any_batch_size_and_over_several_runs(spark, tmp_path, batch_files):
+    load = ResumableLoad(f"{tmp_path}/source", BatchTable(spark, f"{tmp_path}/raw"), f"{tmp_path}/ledger", batch_files)
+    write_file(tmp_path / "source/1.parquet", {"a": [1]})
+    write_file(tmp_path / "source/2.parquet", {"a": [2], "s": [{"p": 2}]})
+    load.run()
+    write_file(tmp_path / "source/3.parquet", {"b": ["three"], "s": [{"q": 3}]})
+    load.run()
+    expected = [(1, None, None, None), (2, 2, None, None), (None, None, 3, "three")]
+    assert bag(load.table.read().select("a", "s.*", "b")) == bag(expected)
+
+
+def test_files_of_any_name_are_loaded_and_unfinished_ones_are_named(spark, table, tmp_path, caplog):
+    keys = ["a.parquet", "_c.parquet", "_late/b.parquet", ".d/.e.parquet", "_k=v/_f.parquet"]
+    for key in (*keys, "_temporary/0/g.parquet", "x/.spark-staging-1/h.parquet"):
+        write_file(tmp_path / "source" / key, {"origin": [key]})
+    assert stage_and_load(spark, f"{tmp_path}/source", f"{tmp_path}/staging", table).files == len(keys)
+    assert "Left out 2 files" in caplog.text
+    for rows in (read_stored(spark, table), read_parquet_tree(spark, f"{tmp_path}/source")):
+        assert values(rows, "origin") == dict.fromkeys(keys, 1)
+
+
+def test_batches_are_written_at_the_same_time(spark, source, table, monkeypatch):
+    all_started, write_table = threading.Barrier(3, timeout=60), tables.write_table
+    monkeypatch.setattr(tables, "write_table", lambda *args, **more: (all_started.wait(), write_table(*args, **more)))
+    settings = spark.conf.getAll
+    assert load_parquet_files(spark, source, table, batch_files=2) == LoadReport(files=5, batches=3, table_rows=5)
+    assert spark.conf.getAll == settings
+
+
+def test_an_event_date_that_the_files_have_is_derived_anew(spark, table, tmp_path):
+    write_file(tmp_path / "source/1.parquet", {"event_date": ["stale"], "micros": [0]})
+    load_parquet_files(spark, f"{tmp_path}/source", table, partition_by=["event_date"], event_time="micros")
+    assert bag(read_stored(spark, table)) == bag([(0, date(1970, 1, 1))])
+
+
+@pytest.mark.parametrize("partition_by", [(), ("day",)])
+def test_a_catalog_table_gains_columns_and_survives_a_failed_overwrite(spark, tmp_path, partition_by):
+    name, source = f"raw_test.drifting_{len(partition_by)}", f"{tmp_path}/source"
+    load_table(small_table(spark, [(1, 1)], "n long, day long"), name, partition_by=partition_by)
+    write_file(tmp_path / "source/a.parquet", {"day": [1, 2], "note": ["new"] * 2})
+    load_parquet_files(spark, source, name, partition_by=partition_by)
+    touch(tmp_path / "source/z.parquet", "made up, and no Parquet")
+    with pytest.raises(Exception, match="z.parquet"):
+        options = {"partition_by": partition_by, "batch_files": 1, "schema": "day long, note string"}
+        load_parquet_files(spark, source, name, "overwrite", **options)
+    assert bag(spark.table(name).select("n", "day", "note")) == bag([(1, 1, None), (None, 1, "new"), (None, 2, "new")])
+    load_table(small_table(spark, [(7, 7)], "n long, day long"), name, "overwrite", partition_by)
+    assert bag(spark.table(name)) == bag([(7, 7)])
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 1])
+def test_a_json_load_that_is_stopped_and_repeated_doubles_nothing(spark, table, tmp_path, moves_before_stop):
+    touch(tmp_path / "feed/_a.jsonl", '{"n": 1}\n{"n": "x"}')
+    arguments = (spark, f"{tmp_path}/feed", table, f"{tmp_path}/quarantine", "n int")
+    moves = iter([storage.move_data] * moves_before_stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(storage, "move_data", lambda *places: next(moves, None)(*places))
+        load_json_files(*arguments)
+    for _ in range(2):
+        assert load_json_files(*arguments) == FeedReport(loaded=1, quarantined=1)
+    assert bag(read_stored(spark, table)) == {(1,): 1}
+    assert values(read_stored(spark, f"{tmp_path}/quarantine"), "line_text") == {'{"n": "x"}': 1}

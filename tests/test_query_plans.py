@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import at, frame
+from trafficlens.operators.times import with_event_date
 from trafficlens.plans import canonical, families, impact, quality, rule_reviews, screening
-from trafficlens.sinks.loads import with_event_date
+from trafficlens.sinks.canonical import apply_rerun, canonical_table
 from trafficlens.sinks.tables import load_table, read_stored
 from trafficlens.sources.site import read_table
 
@@ -28,7 +30,6 @@ def nodes(plan, name):
     ("job", "shuffles"),
     [
         (families.normalize_traffic, 0),
-        (families.classify_custom_rules, 0),
         (families.flat_bot_user_agents, 2),
         (impact.monthly_bot_share, 2),
         (impact.visitor_session_profile, 2),
@@ -74,3 +75,28 @@ def test_a_report_opens_only_the_stored_days_of_its_window(spark, awkward_dir, t
     report = families.flat_bot_user_agents(spark, str(tmp_path))
     assert len(re.findall(r"PartitionFilters: .*>= 2024-10-30.*<= 2025-10-29", plan_of(report))) == 2
     assert report.collect() == families.flat_bot_user_agents(spark, awkward_dir).collect()
+
+
+def test_custom_rules_need_no_shuffle_and_one_arrow_step(spark, site_dir, plan_of):
+    plan = plan_of(families.classify_custom_rules(spark, site_dir))
+    assert [nodes(plan, name) for name in ("Exchange", "ArrowEvalPython", "BatchEvalPython")] == [0, 1, 0]
+
+
+def test_labelling_scans_each_log_once_at_any_size(spark, site_dir, tmp_path, plan_of, as_if_large):
+    for name in ("decision_log", "event_log"):
+        many = read_table(spark, site_dir, name).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+        agent = F.concat("user_agent", F.sha2(F.concat("event_uuid", "copy"), 256))
+        many.withColumn("user_agent", agent).write.parquet(f"{tmp_path}/{name}.parquet")
+    for data_dir in (site_dir, str(tmp_path)):
+        assert nodes(plan_of(families.family_exemplars(spark, data_dir)), "Scan parquet") == 2
+
+
+def test_a_day_of_an_upserted_table_is_pruned_despite_a_hot_key(spark, tmp_path, plan_of, as_if_large):
+    days = frame(spark, "decision_log", [{"ts": at(day)} for day in ("2025-01-01", "2025-01-02")])
+    without_ids = days.withColumn("batch_id", F.explode(F.sequence(F.lit(1), F.lit(50_000).cast("long"))))
+    table = canonical_table(spark, str(tmp_path), with_event_date(without_ids))
+    rerun = {"event_uuid": "a", "ts": at("2025-01-02"), "export_kind": "decisions-rerun"}
+    apply_rerun(table, frame(spark, "decision_log", [rerun]))
+    one_day = read_stored(spark, str(tmp_path)).where(F.col("event_date") == "2025-01-02")
+    assert re.search(r"PartitionFilters: .*event_date#\d+ = 2025-01-02", plan_of(one_day))
+    assert one_day.count() == 50_001

@@ -1,17 +1,22 @@
 """Tables that change in batches: the canonical table, the family summary and the agent list."""
 
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, files_under, frame, touch, values
+from tests.support import arrow_table, at, bag, files_under, frame, touch, values, write_file
 from trafficlens.functions.columns import small_table
-from trafficlens.functions.dates import REPORTING_YEAR
+from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
+from trafficlens.operators.times import with_event_date
+from trafficlens.plans.families import rebuild_agent_list
+from trafficlens.plans.quality import daily_counts, validate_completeness
+from trafficlens.plans.views import create_views
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import apply_rerun, canonical_table, merge_into
-from trafficlens.sinks.loads import with_event_date
 from trafficlens.sinks.summaries import add_delivery, apply_month, summarized_report
+from trafficlens.sinks.tables import read_stored
 
 SCHEMA = "key string, value int"
 
@@ -34,7 +39,7 @@ def test_appends_upserts_and_replacements_in_any_order(spark, tmp_path, partitio
     expected = bag([("a", 2), ("a", 3), ("b", 1), ("c", 4), (None, 1)])
     assert bag(table().read()) == expected
     table().consolidate()
-    assert bag(table().read()) == expected and len(table().live_batches()) == 1
+    assert bag(table().read()) == expected and len(table().batches()) == 1
 
 
 def test_a_named_batch_is_applied_once_and_read_by_plain_readers(spark, tmp_path):
@@ -120,3 +125,68 @@ def test_the_agent_list_prunes_after_three_idle_months(spark, tmp_path):
     assert bag(listed) == bag([("back in time", 2), ("back too late", 1)])
     with pytest.raises(ValueError, match="cannot go back"):
         apply(2)
+
+
+@pytest.mark.parametrize("stops", [["09-10"], ["08-31", "10-01", "10-02"]])
+def test_runs_that_end_inside_a_month_give_the_list_of_one_run(spark, site_dir, tmp_path, stops):
+    start = date(2025, 6, 1)
+    for end in (*stops, "10-29", "10-29"):
+        rebuild_agent_list(spark, site_dir, DateWindow(start, date.fromisoformat(f"2025-{end}")), str(tmp_path))
+    at_once = rebuild_agent_list(spark, site_dir, DateWindow(start, date(2025, 10, 29)))
+    assert bag(read_stored(spark, str(tmp_path))) == bag(at_once)
+    assert spark.read.parquet(str(tmp_path)).count() == at_once.count()
+
+
+def test_jobs_count_the_true_rows_after_an_upsert_a_repeat_and_a_consolidation(spark, tmp_path):
+    noon = at("2025-01-01 12:00")
+    table = canonical_table(spark, f"{tmp_path}/decision_canon.parquet", decisions(spark, "a", "a", "b", None, ts=noon))
+    write_file(tmp_path / "control_counts.parquet", arrow_table("control_counts", []))
+    rerun = decisions(spark, "a", "c", "d", ts=noon, export_kind="decisions-rerun")
+    for change in (lambda: apply_rerun(table, rerun), lambda: apply_rerun(table, rerun), table.consolidate):
+        change()
+        create_views(spark, str(tmp_path))
+        assert bag(daily_counts(spark, str(tmp_path))) == {(noon.date(), 5): 1}
+        assert max(values(validate_completeness(spark, str(tmp_path)), "actual_rows")) == 5
+        assert spark.sql("SELECT count(*) FROM decision_canon").first()[0] == 5
+    assert spark.read.parquet(table.path).count() == 5
+
+
+def test_only_corrections_that_change_something_are_written(spark, tmp_path):
+    def rerun(*ids, time="12:00:00"):
+        return decisions(spark, *ids, ts=at(f"2025-01-01 {time}"), export_kind="decisions-rerun")
+
+    table = canonical_table(spark, str(tmp_path), rerun("same", "twice", "twice", "later"))
+    corrections = rerun("same", "twice", "new").union(rerun("later", time="12:00:00.000001"))
+    assert [apply_rerun(table, corrections) for _ in range(2)] == [True, False]
+    assert set(values(table.rows_of(table.batches()[1:]), "event_uuid")) == {"twice", "later", "new"}
+
+
+def test_a_named_merge_stays_done_without_the_replaced_batches(spark, tmp_path):
+    table, staged = canonical_table(spark, f"{tmp_path}/table"), decisions(spark, "a", None)
+    merge_into(table, staged, name="once")
+    table.consolidate()
+    shutil.copytree(tmp_path / "table", tmp_path / "expired", ignore=shutil.ignore_patterns("_replaced"))
+    expired = canonical_table(spark, f"{tmp_path}/expired")
+    assert not merge_into(expired, staged, name="once") and expired.read().count() == 2
+
+
+def test_a_stop_before_replaced_batches_are_set_aside_doubles_nothing(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path))
+    table.append(small_table(spark, [("a", 1)], SCHEMA))
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_set_aside", lambda *_: None)
+        table.consolidate()
+    assert read_stored(spark, str(tmp_path)).count() == 1
+    table.append(small_table(spark, [("b", 2)], SCHEMA))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_compaction_bounds_the_folders_of_200_batches_and_rewrites_little(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    table.append(spark.range(-500_000, 0).select(F.xxhash64("id").alias("id")), "large")
+    for number in range(200):
+        table.append(spark.range(100 * number, 100 * number + 100, numPartitions=1), f"small-{number}")
+        table.compact(20)
+        assert len(list(tmp_path.glob("batch=*"))) <= 20
+    assert table.read().distinct().count() == table.read().count() == 520_000
+    assert table.batches()[0].name == "large" and table.has("small-0")

@@ -3,6 +3,7 @@
 All requests and pages are made up.
 """
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -12,7 +13,7 @@ import pytest
 from tests.support import arrow_table, at, bag, frame, values, write_file
 from trafficlens.functions.dates import REPORTING_YEAR
 from trafficlens.sinks.batch_table import BatchTable
-from trafficlens.sinks.canonical import canonical_table
+from trafficlens.sinks.canonical import canonical_table, merge_into
 from trafficlens.sources.site import SCHEMAS
 from trafficlens.streaming import edge, ingest, reports
 from trafficlens.streaming.runner import StreamRun, file_stream
@@ -60,12 +61,20 @@ def test_no_id_is_inserted_twice(spark, feed):
         return ingest.ingest_canonical(stream, canonical, quarantine, run)
 
     feed.deliver(start, decision_log=ids("old", "a", "a", "", None))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ingest, "MAX_BROADCAST_IDS", 0)
-        feed.deliver(start, decision_log=ids("a", "A", None))
+    feed.deliver(start, decision_log=ids("old", "a", "A", None))
     assert values(canonical.read(), "event_uuid") == {"old": 2, "a": 1, "A": 1, "": 1}
     assert values(quarantine.read(), "event_uuid") == {None: 2}
 
+    merge_into(canonical, frame(spark, "decision_log", ids("m1", "m2", "m3")))
+    feed.deliver(start, decision_log=ids("m1", "b"))
+    feed.deliver(start, decision_log=ids("m2", "c"))
+    with pytest.MonkeyPatch.context() as patch:
+        # By now the state knows every stored id, and no batch reads any from files.
+        patch.delattr(ingest, "read_parts")
+        feed.deliver(start, decision_log=ids("m3", "old", "b", "d"))
+    added = values(canonical.read(), "event_uuid") - Counter({"old": 2, "a": 1, "A": 1, "": 1})
+    assert added == dict.fromkeys(["m1", "m2", "m3", "b", "c", "d"], 1)
+
 
 def day_rows(*days):
     export = {"account_id": "1", "export_kind": "decisions"}
@@ -91,6 +100,19 @@ def test_rows_wait_for_their_marker(feed):
     assert gate.read().dtypes == streams[0].dtypes
 
 
+def test_a_gate_keeps_few_folders_however_many_batches_it_has_passed(spark, feed):
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(14)]
+    for day in days:
+        marker = {"marker_key": f"v1/account_id=1/type=decisions/date={day}/_SUCCESS"}
+        write_file(feed.folder / f"day_markers/{day}.parquet", arrow_table("day_markers", [marker]))
+    one_by_one = file_stream(spark, feed.path("day_markers"), SCHEMAS["day_markers"], files_per_batch=1)
+    gate = ingest.marker_gate(feed.stream("decision_log"), one_by_one, feed.path("raw"), feed.path("gate"))
+    write_file(feed.folder / "decision_log/all.parquet", arrow_table("decision_log", day_rows(*range(1, 16))))
+    gate.start(replace(feed.run, consolidate_after=4)).awaitTermination()
+    assert values(gate.read(), "export_date") == dict.fromkeys(days, 1) and gate.waiting().count() == 1
+    assert all(len(list(feed.folder.glob(f"{table}/batch=*"))) <= 4 for table in ("raw", "gate/signals", "gate/held"))
+
+
 @pytest.mark.parametrize("failing_table", ["raw", "held"])
 def test_a_gate_survives_a_crash_between_its_writes(feed, failing_table):
     streams = feed.stream("decision_log"), feed.stream("day_markers")

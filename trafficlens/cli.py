@@ -8,11 +8,13 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.functions.keys import EXPORT_KINDS, Export
 from trafficlens.operators.batching import STAGED_BATCH_FILES
+from trafficlens.operators.times import with_event_date
 from trafficlens.plans import (
     canonical,
     discovery,
@@ -30,12 +32,13 @@ from trafficlens.session import build_session
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import canonical_table, merge_into
 from trafficlens.sinks.compaction import compact_days
-from trafficlens.sinks.loads import load_json_files, load_parquet_files, stage_and_load, with_event_date
+from trafficlens.sinks.loads import load_json_files, load_parquet_files, stage_and_load
 from trafficlens.sinks.resumable import ResumableLoad
 from trafficlens.sinks.tables import LOAD_MODES, read_stored, store
 from trafficlens.sources.extract import extract_dated, extract_export
 from trafficlens.sources.listing import list_data_files
 from trafficlens.sources.schemas import column_presence, schema_versions
+from trafficlens.sources.site import FEED_RECORD_SCHEMA, Site
 from trafficlens.sources.transfer import TransferError
 
 log = logging.getLogger(__name__)
@@ -87,7 +90,7 @@ def _stage(spark: SparkSession, args: Namespace) -> object:
 
 def _load(spark: SparkSession, args: Namespace) -> object:
     """Load a folder's Parquet files into a table."""
-    names = ("partition_by", "cluster_by", "event_time", "batch_files", "schema")
+    names = ("partition_by", "cluster_by", "event_time", "batch_files", "schema", "name")
     options = {name: getattr(args, name) for name in names}
     return load_parquet_files(spark, args.source, args.table, args.mode, **options)
 
@@ -100,7 +103,7 @@ def _load_new(spark: SparkSession, args: Namespace) -> object:
 
 def _load_json(spark: SparkSession, args: Namespace) -> object:
     """Append newline-delimited JSON decisions to a table, setting bad lines aside."""
-    return load_json_files(spark, args.source, args.table, args.quarantine)
+    return load_json_files(spark, args.source, args.table, args.quarantine, args.schema, args.event_time, args.name)
 
 
 def _schemas(spark: SparkSession, args: Namespace) -> object:
@@ -110,7 +113,7 @@ def _schemas(spark: SparkSession, args: Namespace) -> object:
 
 def _merge(spark: SparkSession, args: Namespace) -> object:
     """Insert the staged rows with new ids into the canonical table."""
-    staged = read_stored(spark, args.staged).drop("batch", "ingest_date")
+    staged = read_stored(spark, args.staged).drop("ingest_date")
     if args.event_time is not None:
         staged = with_event_date(staged, args.event_time)
     merged = merge_into(canonical_table(spark, args.canonical), staged, args.dedupe, args.name)
@@ -125,9 +128,8 @@ def _compact(spark: SparkSession, args: Namespace) -> object:
 def _backfill(spark: SparkSession, args: Namespace) -> object:
     """Extract, stage, merge and validate a date range, continuing after any stop."""
     export = Export(args.account, args.type)
-    backfill = Backfill(
-        spark, args.root, args.work, args.canonical, export, args.window, batch_files=args.batch_files
-    )
+    options = {"batch_files": args.batch_files, "time_column": args.time_column}
+    backfill = Backfill(spark, args.root, args.work, args.canonical, export, args.window, **options)
     return backfill.run(read_stored(spark, args.control)).daily_counts.orderBy("event_date")
 
 
@@ -146,13 +148,24 @@ def _run_job(spark: SparkSession, args: Namespace) -> object:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
-    window, export, dry_run, batched = (ArgumentParser(add_help=False) for _ in range(4))
+    window, export, dry_run, batched, timed, site, named = (ArgumentParser(add_help=False) for _ in range(7))
     window.add_argument("--start", type=date.fromisoformat, default=REPORTING_YEAR.start, help="first day")
     window.add_argument("--end", type=date.fromisoformat, default=REPORTING_YEAR.end, help="last day")
     export.add_argument("--account", required=True, help="the account id at the vendor")
     export.add_argument("--type", choices=EXPORT_KINDS, default=EXPORT_KINDS[0], help="the kind of export")
     dry_run.add_argument("--dry-run", action="store_true", help="only count what would be copied")
     batched.add_argument("--batch-files", type=int, default=STAGED_BATCH_FILES, help="files per load job")
+    timed.add_argument("--time-column", help="the logs' event time, if not ts, timestamp or event_timestamp")
+    site.add_argument(
+        "--table",
+        dest="tables",
+        action="append",
+        default=[],
+        metavar="NAME=TABLE",
+        help="read one of the site's tables from the catalog or from another path",
+    )
+    named.add_argument("--event-time", help="the column to derive event_date from")
+    named.add_argument("--name", help="a name under which this is applied at most once")
 
     parser = ArgumentParser(prog="trafficlens")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -169,29 +182,27 @@ def build_parser() -> ArgumentParser:
     extract.add_argument("--markers", action=BooleanOptionalAction, default=True, help="wait for _SUCCESS")
     command(_extract_dated, "root landing", window, dry_run).add_argument("--force-scan", action="store_true")
     command(_stage, "source staging table", batched).add_argument("--ingest-date", type=date.fromisoformat)
-    load = command(_load, "source table", batched)
+    load = command(_load, "source table", batched, named)
     load.add_argument("--mode", choices=LOAD_MODES, default="append")
     load.add_argument("--partition-by", nargs="+", default=(), help="the columns to make folders of")
     load.add_argument("--cluster-by", nargs="+", default=(), help="the columns to order the rows by")
-    load.add_argument("--event-time", help="the column to derive event_date from")
     load.add_argument("--schema", help="the columns as DDL, in place of those of the files")
     command(_load_new, "source table ledger", batched)
-    command(_load_json, "source table quarantine")
+    load_json = command(_load_json, "source table quarantine", named)
+    load_json.add_argument("--schema", default=FEED_RECORD_SCHEMA, help="the fields of a line, as DDL")
     command(_schemas, "source")
-    merge = command(_merge, "staged canonical")
+    merge = command(_merge, "staged canonical", named)
     merge.add_argument("--dedupe", action="store_true", help="insert each new id only once")
-    merge.add_argument("--event-time", help="the column to derive event_date from and partition by")
-    merge.add_argument("--name", help="a name under which the merge is applied at most once")
     command(_compact, "source target").add_argument("--day-column", default="export_date")
-    command(_backfill, "root work canonical control", window, export, batched)
-    command(_sql, "data_dir statement", window).add_argument("--output", help="where to store the result")
+    command(_backfill, "root work canonical control", window, export, batched, timed)
+    command(_sql, "data_dir statement", window, site, timed).add_argument("--output", help="where to store the result")
 
     run = commands.add_parser("run", help="Run a job on the site's tables.")
     job_parsers = run.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         options = dict(list(inspect.signature(job).parameters.items())[2:])
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        parents = [window] if options.pop("window", None) else []
+        parents = [site, timed, window] if options.pop("window", None) else [site, timed]
         description = job.__doc__.replace("``", "")
         job_parser = job_parsers.add_parser(name, parents=parents, help=summary, description=description)
         job_parser.add_argument("data_dir")
@@ -212,8 +223,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if "start" in args:
             args.window = DateWindow(args.start, args.end)
+        if "tables" in args:
+            tables = dict(option.partition("=")[::2] for option in args.tables)
+            args.data_dir = Site(args.data_dir, tables, args.time_column)
         result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (TransferError, ValueError, FileNotFoundError, FileExistsError) as error:
+    except (TransferError, ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         log.error("%s", error)
         return 2 if isinstance(error, TransferError) else 1
     if isinstance(result, DataFrame):

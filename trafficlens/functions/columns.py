@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 
 def lowercased(column: Column | str) -> Column:
@@ -48,3 +48,20 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in struct)
     return spark.range(0).select(*columns).limit(0)
+
+
+def widened(stored: DataType, added: DataType, column: str = "") -> DataType:
+    """The type with the fields of both, matched by name at any depth and all nullable. Other differences raise."""
+    if isinstance(stored, StructType) and isinstance(added, StructType):
+        fields: dict[str, StructField] = {}
+        for field in (*stored, *added):
+            first = fields.get(field.name.lower(), field)
+            fields[field.name.lower()] = StructField(first.name, widened(first.dataType, field.dataType, first.name))
+        return StructType(list(fields.values()))
+    if isinstance(stored, ArrayType) and isinstance(added, ArrayType):
+        return ArrayType(widened(stored.elementType, added.elementType, column))
+    if isinstance(stored, MapType) and isinstance(added, MapType) and stored.keyType == added.keyType:
+        return MapType(stored.keyType, widened(stored.valueType, added.valueType, column))
+    if stored != added:
+        raise ValueError(f"The rows and the table differ in {column}: {added.simpleString()}, {stored.simpleString()}")
+    return stored

@@ -32,10 +32,10 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_day(ts), "month")
 
 
-def day_of_micros(micros: Column) -> Column:
-    """The UTC day of epoch microseconds, or null outside the years 1 to 9999."""
+def time_of_micros(micros: Column) -> Column:
+    """The instant of epoch microseconds, or null outside the years 1 to 9999."""
     in_calendar = micros.between(_midnight(date.min), _midnight(date.max) + MICROS_PER_DAY - 1)
-    return F.when(in_calendar, utc_day(F.timestamp_micros(micros)))
+    return F.when(in_calendar, F.timestamp_micros(micros))
 
 
 def start_of(day: date) -> Column:

@@ -23,6 +23,9 @@ FLAT_EVENT_LENGTH = 50
 # A year, month and day with optional separators and no digit on either side.
 DATE_IN_KEY = r"(?<![0-9])(20[0-9]{2})[-/_]?([01][0-9])[-/_]?([0-3][0-9])(?![0-9])"
 
+# The work folders of Hadoop's, Spark's and Hive's writers, and of this library's.
+WORK_FOLDERS = ("_temporary", "__magic[^/]*", r"\.spark-staging[^/]*", r"\.hive-staging[^/]*", "_drafts", "_replaced")
+
 # The day folder of the export layout.
 EXPORT_KEY = r"\Av1/account_id=([^/]*)/type=([^/]*)/date=([^/]*)/"
 _EXPORT_KEY_GROUPS = {"account_id": 1, "export_kind": 2, "date_text": 3}
@@ -82,6 +85,11 @@ def is_parquet(key: Column) -> Column:
     return key.endswith(".parquet")
 
 
+def is_unfinished(key: Column) -> Column:
+    """True inside the folders in which writers keep what is not, or is no longer, part of a table."""
+    return key.rlike(rf"(?:\A|/)(?:{'|'.join(WORK_FOLDERS)})/")
+
+
 def is_hidden(key: Column) -> Column:
     """True for what Spark's readers pass over: names that start with ``.`` or ``_``."""
     return key.rlike(r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.operators.ranking import first_per_group
 from trafficlens.operators.skew import lookup_join
+from trafficlens.operators.times import TIME_COLUMNS
 
 EVENT_ID = "event_uuid"
 RERUN_KIND = "decisions-rerun"
@@ -14,11 +17,15 @@ RERUN_KIND = "decisions-rerun"
 # What a decision says. Two rows of one id that agree in these are the same decision.
 DECISION_FIELDS = ("ts", "visitor_id", "experiment_key", "variation_key")
 
+# By default, JSON cuts times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
-def _one_per_id(rows: DataFrame, key: str, arrival: Column) -> DataFrame:
+def _one_per_id(rows: DataFrame, key: str, by_arrival: Callable[[str], Column]) -> DataFrame:
     present = rows.columns
-    ties = [F.asc_nulls_last(name) for name in DECISION_FIELDS if name in present]
-    return first_per_group(rows.where(F.col(key).isNotNull()), [key], [arrival, *ties])
+    arrival = [by_arrival("received_at")] if "received_at" in present else []
+    ties = [F.asc_nulls_last(name) for name in (*TIME_COLUMNS, *DECISION_FIELDS[1:], key) if name in present]
+    return first_per_group(rows.where(F.col(key).isNotNull()), [key], [*arrival, *ties])
 
 
 def new_rows(
@@ -33,7 +40,7 @@ def new_rows(
     has_key = F.col(key).isNotNull()
     known = target.select(key).where(has_key).distinct()
     if dedupe_source:
-        keyed = _one_per_id(source, key, F.asc_nulls_last("received_at")).join(known, key, "left_anti")
+        keyed = _one_per_id(source, key, F.asc_nulls_last).join(known, key, "left_anti")
     else:
         keyed = lookup_join(source.where(has_key), known, key, "left_anti")
     return source.where(~has_key).unionByName(keyed)
@@ -42,7 +49,19 @@ def new_rows(
 def rerun_corrections(staged: DataFrame) -> DataFrame:
     """For each id in the rerun export, the row that was received last."""
     reruns = staged.where(F.col("export_kind") == RERUN_KIND)
-    return _one_per_id(reruns, EVENT_ID, F.desc("received_at"))
+    return _one_per_id(reruns, EVENT_ID, F.desc)
+
+
+def changing_rows(target: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections, one per id, whose id does not have exactly that one row in the target already."""
+    stored = lookup_join(target, corrections.select(EVENT_ID), EVENT_ID, "left_semi")
+    both = corrections.withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True
+    )
+    row = F.to_json(F.struct(*both.drop("_stored").columns), _EXACT_TIMES)
+    versions = both.groupBy(EVENT_ID, F.sha2(row, 256)).agg(F.count_if("_stored").alias("copies"))
+    settled = versions.groupBy(EVENT_ID).agg(((F.count("*") == 1) & (F.sum("copies") == 1)).alias("is_settled"))
+    return corrections.join(settled.where("is_settled"), EVENT_ID, "left_anti").select(*corrections.columns)
 
 
 def duplicate_ids(staged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import Export
 from trafficlens.operators import quality
 from trafficlens.operators.batching import STAGED_BATCH_FILES
+from trafficlens.operators.times import event_time
 from trafficlens.operators.traffic import in_window
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import canonical_table, merge_into
@@ -38,7 +40,8 @@ class Backfill:
 
     ``work_dir`` holds the landed files, the staging table, its ledger and the reports. Every stage
     sees from these what is done already, so after a stop at any point, or when more days have been
-    finished, :meth:`run` is simply called again. ``schema`` is that of the export's files.
+    finished, :meth:`run` is simply called again. ``schema`` is that of the export's files, and
+    ``time_column`` their event time if it has none of the usual names.
     """
 
     spark: SparkSession
@@ -49,6 +52,7 @@ class Backfill:
     window: DateWindow
     schema: Schema = None
     batch_files: int = STAGED_BATCH_FILES
+    time_column: str | None = None
 
     @cached_property
     def staging(self) -> BatchTable:
@@ -86,22 +90,18 @@ class Backfill:
 
         A merge is named after the last staging batch in it, which tells the next where to go on.
         """
-        merged = {batch.name for batch in self.canonical.batches()}
-        staged = self.staging.batches()
-        done = max((batch.number for batch in staged if batch.name in merged), default=0)
-        fresh = [batch for batch in staged if batch.number > done]
-        return bool(fresh) and merge_into(self.canonical, self.staging.rows_of(fresh), name=fresh[-1].name)
+        fresh = list(takewhile(lambda batch: not self.canonical.has(batch.name), reversed(self.staging.batches())))
+        merged = bool(fresh) and merge_into(self.canonical, self.staging.rows_of(fresh), name=fresh[0].name)
+        self._count_inserted()
+        return merged
 
     def validate(self, control: DataFrame) -> BackfillReports:
         """Store the daily counts, the rows per experiment and the days that have no rows."""
-        staged_names = {batch.name for batch in self.staging.batches()}
-        merges = [batch for batch in self.canonical.batches() if batch.name in staged_names]
-        canonical = self._reported(self.canonical.read() if self.canonical.batches() else None)
-        counts = quality.rows_per_day_of(
-            self.window,
-            staged_rows=self._reported(self.staging.read() if staged_names else None),
-            inserted_rows=self._reported(self.canonical.rows_of(merges) if merges else None),
-            canonical_rows=canonical,
+        canonical = self._reported(self.canonical)
+        counts = (
+            quality.rows_per_day_of(self.window, staged_rows=self._reported(self.staging), canonical_rows=canonical)
+            .join(self._inserted.read().groupBy("event_date").agg(F.sum("rows").alias("rows")), "event_date", "left")
+            .select("event_date", "staged_rows", F.zeroifnull("rows").alias("inserted_rows"), "canonical_rows")
         )
         days = self._publish("daily_counts", quality.reconcile_days(counts, control, "canonical_rows"))
         coverage = quality.rows_per_experiment(in_window(canonical, self.window))
@@ -110,10 +110,25 @@ class Backfill:
             days, self._publish("experiment_coverage", coverage), self._publish("uncovered_days", uncovered)
         )
 
-    def _reported(self, rows: DataFrame | None) -> DataFrame:
+    @cached_property
+    def _inserted(self) -> BatchTable:
+        """The rows per day that each merge inserted. A consolidated canonical table could no longer tell."""
+        return BatchTable(self.spark, f"{self.work_dir}/inserted", schema="event_date date, rows bigint")
+
+    def _count_inserted(self) -> None:
+        staged_names = {batch.name for batch in self.staging.batches()}
+        for batch in self.canonical.batches():
+            if batch.name in staged_names and not self._inserted.has(batch.name):
+                rows = self._timed(self.canonical.rows_of([batch]))
+                self._inserted.append(quality.rows_per_day(rows, "rows"), batch.name)
+
+    def _reported(self, table: BatchTable) -> DataFrame:
         """Rows with the columns that reports need, though a table be absent or have no experiments."""
         needed = no_rows(self.spark, "ts timestamp, experiment_key string")
-        return needed if rows is None else rows.unionByName(needed, allowMissingColumns=True)
+        return self._timed(table.read()).unionByName(needed, allowMissingColumns=True) if table.batches() else needed
+
+    def _timed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("ts", event_time(rows, self.time_column))
 
     @property
     def _landing(self) -> str:

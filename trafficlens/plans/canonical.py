@@ -14,18 +14,18 @@ from trafficlens.operators.quality import event_date, row_and_id_counts
 from trafficlens.sinks.batch_table import BatchTable
 from trafficlens.sinks.canonical import apply_rerun, canonical_table, merge_into
 from trafficlens.sinks.tables import load_table, read_stored, replace_partitions
-from trafficlens.sources.site import read_table
+from trafficlens.sources.site import Tables, read_table
 from trafficlens.workspace import new_folder
 
 _SHOWN = (EVENT_ID, "ts", "received_at", *DECISION_FIELDS[1:])
 
 
-def _canonical(spark: SparkSession, data_dir: str, output: str | None) -> BatchTable:
+def _canonical(spark: SparkSession, data_dir: Tables, output: str | None) -> BatchTable:
     initial = read_table(spark, data_dir, "decision_canon")
     return canonical_table(spark, output or new_folder(spark, "canonical"), initial)
 
 
-def merge_new_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_new_decisions(spark: SparkSession, data_dir: Tables, output: str | None = None) -> DataFrame:
     """Insert every staged row whose id is new, repeats and null ids too, and change no old row.
 
     Staged rows are compared with the canonical table as it was before, not with each other. Merging
@@ -36,7 +36,7 @@ def merge_new_decisions(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().select(*_SHOWN, "export_kind")
 
 
-def merge_deduplicated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_deduplicated(spark: SparkSession, data_dir: Tables, output: str | None = None) -> DataFrame:
     """Insert only the first received row of each new id, and all rows without an id.
 
     This keeps retries and files that were loaded twice out of the canonical table. Among rows that
@@ -48,7 +48,7 @@ def merge_deduplicated(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().select(*_SHOWN)
 
 
-def upsert_rerun_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_rerun_corrections(spark: SparkSession, data_dir: Tables, output: str | None = None) -> DataFrame:
     """Correct known decisions, and add missing ones, with the latest row of the rerun export.
 
     A correction takes the place of all rows of its id. The change takes effect all at once or not
@@ -59,7 +59,7 @@ def upsert_rerun_corrections(spark: SparkSession, data_dir: str, output: str | N
     return table.read().select(*_SHOWN, "export_kind")
 
 
-def replace_rerun_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replace_rerun_days(spark: SparkSession, data_dir: Tables, output: str | None = None) -> DataFrame:
     """Load the regular export by account and day, then overwrite just the days that were rerun.
 
     A rerun is the vendor's complete new version of a day. Other days' files are not touched. The
@@ -73,7 +73,7 @@ def replace_rerun_days(spark: SparkSession, data_dir: str, output: str | None =
     return row_and_id_counts(read_stored(spark, table, staged.schema), *partitions, "export_kind")
 
 
-def load_by_event_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_by_event_day(spark: SparkSession, data_dir: Tables, output: str | None = None) -> DataFrame:
     """Store the decisions partitioned by event day and clustered by experiment; sum up each day.
 
     Reports on such a table open only the days of their window. A late row goes to the day on which

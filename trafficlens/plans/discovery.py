@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,14 @@ from trafficlens.learning import models
 from trafficlens.operators import discovery, traffic
 from trafficlens.operators.farms import bot_farms
 from trafficlens.operators.rule_audits import latest_verdicts
-from trafficlens.sources.site import read_rules, read_table, read_traffic
+from trafficlens.sinks.tables import store_report
+from trafficlens.sources.site import Tables, read_rules, read_table, read_traffic
 from trafficlens.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
 HELD_OUT_FROM = date(2025, 8, 1)
 
 
-def bot_farm_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_farm_components(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Bot-scored visitor ids grouped into farms by the addresses that they hand on to each other.
 
     Two visitors are in one farm if any chain of shared addresses connects them. Only requests that
@@ -34,7 +33,7 @@ def bot_farm_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_unlabelled_agents(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """The generic-bot and unlabelled user agents in clusters of similar text, with a keyword each.
 
@@ -49,13 +48,15 @@ def cluster_unlabelled_agents(
 
 
 def propose_bot_patterns(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, count: int = 25
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, count: int = 25
 ) -> DataFrame:
     """A short list of new rules for confirmed bots that the site's rules miss, with the evidence.
 
     One row per rule, in the columns of the rule table and with the most traffic first. Analysts'
-    verdicts give its ``rule_precision``. ``new_agents`` and ``new_hits`` are the unlabelled traffic
-    that it would add, and ``example`` is the most frequent of those agents.
+    verdicts on three quarters of the agents chose it, and give its ``rule_precision``. Those on the
+    others give its ``held_out_precision``, which is null if it matches none of them. ``new_agents`` and
+    ``new_hits`` are the unlabelled traffic that it would add, and ``example`` is the most frequent of
+    those agents.
     """
     verdicts = latest_verdicts(read_table(spark, data_dir, "agent_reviews"))
     rows = read_traffic(spark, data_dir, window)
@@ -63,14 +64,18 @@ def propose_bot_patterns(
 
 
 def learn_agent_classifier(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM, output: str | None = None
+    spark: SparkSession,
+    data_dir: Tables,
+    held_out_from: date = HELD_OUT_FROM,
+    output: str | None = None,
+    report_output: str | None = None,
 ) -> DataFrame:
     """Train and save a user-agent classifier on earlier reviews, and score the later ones with it.
 
     The model is a logistic regression on the agent's words, and sees no review from
     ``held_out_from`` on. There is one row for each of those, with the analyst's ``is_bot`` beside
     the saved model's ``bot_probability``. Its accuracy and area under the ROC curve on them are
-    logged.
+    stored as JSON, in ``report_output`` or else in the shared folder.
     """
     reviews = read_table(spark, data_dir, "agent_reviews")
     is_earlier = F.col("reviewed_at") < start_of(held_out_from)
@@ -78,19 +83,24 @@ def learn_agent_classifier(
     models.train_agent_classifier(reviews.where(is_earlier), model_path)
     scored = models.with_bot_probability(reviews.where(~is_earlier), model_path)
     held_out = materialize(scored.select("review_id", "is_bot", "bot_probability"))
-    log.info("Saved the classifier to %s: %s", model_path, models.classifier_quality(held_out))
+    quality = asdict(models.classifier_quality(held_out))
+    store_report(spark, {"model": model_path, **quality}, "agent-classifier", report_output)
     return held_out
 
 
 def learn_missing_bot_scores(
-    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM, output: str | None = None
+    spark: SparkSession,
+    data_dir: Tables,
+    held_out_from: date = HELD_OUT_FROM,
+    output: str | None = None,
+    report_output: str | None = None,
 ) -> DataFrame:
     """Train and save a bot-score model on earlier scores, and predict those of all other requests.
 
     The model is a linear regression on the words of the headers and URL, and sees no score from
     ``held_out_from`` on. There is one row per request that is unscored or that late, with a
-    ``predicted_score`` from 1 to 99. The error on the held-out scores is logged beside that of
-    guessing the median.
+    ``predicted_score`` from 1 to 99. The error on the held-out scores and that of guessing the
+    median are stored as JSON, in ``report_output`` or else in the shared folder.
     """
     requests = read_table(spark, data_dir, "edge_requests")
     is_example = F.col("bot_score").isNotNull() & (F.col("ts") < start_of(held_out_from))
@@ -101,5 +111,5 @@ def learn_missing_bot_scores(
     scored = models.with_predicted_score(others.distinct(), model_path)
     predicted = materialize(scored.select("request_id", "bot_score", "predicted_score"))
     error = models.score_error(predicted, examples.select("request_id", "bot_score").distinct())
-    log.info("Saved the score model to %s: %s", model_path, error)
+    store_report(spark, {"model": model_path, **asdict(error)}, "score-model", report_output)
     return predicted

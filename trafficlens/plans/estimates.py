@@ -8,11 +8,11 @@ from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.operators import sketches
 from trafficlens.plans.families import extended_bots
 from trafficlens.sinks.tables import store
-from trafficlens.sources.site import read_logs, read_traffic
+from trafficlens.sources.site import Tables, read_logs, read_traffic
 
 
 def approx_family_report(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Each extended family's rows, with its visitors and visitor-months to within about 1%.
 
@@ -24,7 +24,7 @@ def approx_family_report(
 
 def approx_rolling_bot_visitors(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     days: int = 30,
     output: str | None = None,
@@ -41,7 +41,7 @@ def approx_rolling_bot_visitors(
 
 
 def approx_heavy_user_agents(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, share: float = 0.005
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, share: float = 0.005
 ) -> DataFrame:
     """The user agents that dominate traffic, found without keeping a count for every agent.
 
@@ -52,7 +52,7 @@ def approx_heavy_user_agents(
     return sketches.heavy_agents(read_traffic(spark, data_dir, window), share)
 
 
-def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Typical and worst delivery delays per log and month, to judge when a day can be trusted.
 
     One row per log and export month. ``p50``, ``p90`` and ``p99`` are seconds from an event to its

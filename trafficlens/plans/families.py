@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +11,28 @@ from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.functions.rules import COMPACT_RULES, EXTENDED_RULES
 from trafficlens.operators import families, traffic
 from trafficlens.sinks.batch_table import BatchTable
-from trafficlens.sinks.summaries import apply_month
+from trafficlens.sinks.summaries import apply_month, covered_through
 from trafficlens.sinks.tables import store
-from trafficlens.sources.site import read_rules, read_traffic
+from trafficlens.sources.site import Tables, read_rules, read_traffic
 from trafficlens.workspace import new_folder
 
 
 def extended_bots(
-    spark: SparkSession, data_dir: str, window: DateWindow, boundary: str = "word"
+    spark: SparkSession, data_dir: Tables, window: DateWindow, boundary: str = "word"
 ) -> DataFrame:
     """The traffic that has a user agent and that an extended rule labels."""
     rows = traffic.require_user_agent(read_traffic(spark, data_dir, window))
     return traffic.only_bots(rows, EXTENDED_RULES.with_boundary(boundary))
 
 
-def compact_bots(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
+def compact_bots(spark: SparkSession, data_dir: Tables, window: DateWindow) -> DataFrame:
     """The traffic that has a visitor and that a compact rule labels."""
     return traffic.only_bots(traffic.require_visitor(read_traffic(spark, data_dir, window)), COMPACT_RULES)
 
 
 def extended_reports(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     cap_at_today: bool = True,
     boundary: str = "word",
@@ -43,7 +43,7 @@ def extended_reports(
 
 def family_report_extended(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     cap_at_today: bool = True,
     boundary: str = "word",
@@ -67,7 +67,7 @@ def family_report_extended(
 
 def family_exemplars(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     cap_at_today: bool = True,
     boundary: str = "word",
@@ -83,7 +83,7 @@ def family_exemplars(
 
 
 def family_report_compact(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, cap_at_today: bool = True
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, cap_at_today: bool = True
 ) -> DataFrame:
     """Each of the 18 compact families' impact on identified visitors, worst first.
 
@@ -94,7 +94,7 @@ def family_report_compact(
 
 
 def flat_bot_user_agents(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """The 2,000 likely bot user agents that touch the most visitor-months.
 
@@ -106,7 +106,7 @@ def flat_bot_user_agents(
 
 
 def family_monthly_trend(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Each compact family month by month: rows, visitors, first-time visitors and growth.
 
@@ -119,12 +119,12 @@ def family_monthly_trend(
 
 def normalize_traffic(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     cap_at_today: bool = True,
-    today: date | None = date(2025, 6, 15),
+    today: date | None = None,
 ) -> DataFrame:
-    """Both logs in one shape, as they stood on a given day; None stands for the current day.
+    """Both logs in one shape, up to ``today``, which by default is the current UTC day.
 
     This is what every bot report starts from. There is one row per log row of the window, repeats
     included, with its ``source``, its ``month_start`` and the lowercased headers ``ua`` and
@@ -134,9 +134,14 @@ def normalize_traffic(
     return rows.drop("user_agent").withColumn("visitor_month", traffic.visitor_month_key())
 
 
+def traffic_up_to_mid_june(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The reporting year's traffic as it stood on 2025-06-15: a fixed snapshot of :func:`normalize_traffic`."""
+    return normalize_traffic(spark, data_dir, today=date(2025, 6, 15))
+
+
 def label_traffic_extended(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     boundary: str = "word",
     output: str | None = None,
@@ -154,7 +159,7 @@ def label_traffic_extended(
 
 
 def classify_custom_rules(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Every traffic row with the rule of the site's own list that wins it, if any does.
 
@@ -167,7 +172,7 @@ def classify_custom_rules(
 
 
 def rebuild_agent_list(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, output: str | None = None
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, output: str | None = None
 ) -> DataFrame:
     """Bring the stored list of likely bot user agents through each month, pruning idle ones.
 
@@ -175,14 +180,19 @@ def rebuild_agent_list(
     three months. An agent that comes back later is counted from zero. The result is the list after
     the last month: one row per lowercased ``user_agent``.
 
-    The logs are read once. Months that the list in ``output`` has already been through are skipped.
+    The logs are read once. Days that the list in ``output`` has already been through are skipped, so
+    several runs give the same list as one. Today is left for a later run, since it is not over yet.
     """
     bots = traffic.likely_bots(read_traffic(spark, data_dir, window))
-    monthly = families.agent_sightings(bots, "month_start")
-    sightings = store(monthly, "agent-sightings", partition_by=["month_start"])
-    agent_list = BatchTable(
-        spark, output or new_folder(spark, "agent-list"), schema=sightings.drop("month_start").schema
-    )
-    for month in window.months():
-        apply_month(agent_list, sightings.where(F.col("month_start") == month).drop("month_start"), month)
+    schema = families.agent_sightings(bots).schema
+    agent_list = BatchTable(spark, output or new_folder(spark, "agent-list"), schema=schema)
+    covered = covered_through(agent_list)
+    first = covered + timedelta(1) if covered else window.start
+    last = min(window.last, datetime.now(timezone.utc).date() - timedelta(1))
+    if first <= last:
+        days = DateWindow(first, last)
+        monthly = families.agent_sightings(traffic.in_window(bots, days), "month_start")
+        sightings = store(monthly, "agent-sightings", partition_by=["month_start"])
+        for month, through in {day.replace(day=1): day for day in days.days()}.items():
+            apply_month(agent_list, sightings.where(F.col("month_start") == month).drop("month_start"), through)
     return agent_list.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,11 @@ from trafficlens.functions.rules import EXTENDED_RULES
 from trafficlens.operators import impact
 from trafficlens.operators.sessions import session_profiles
 from trafficlens.operators.traffic import classify, flag_likely_bots, in_window, with_headers
-from trafficlens.sinks.tables import store
-from trafficlens.sources.site import read_logs, read_table, read_traffic
-
-log = logging.getLogger(__name__)
+from trafficlens.sinks.tables import store, store_report
+from trafficlens.sources.site import Tables, read_logs, read_table, read_traffic
 
 
-def monthly_bot_share(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+def monthly_bot_share(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """How many of each month's rows and visitors are bots' by the extended rules.
 
     One row per month with traffic. ``bot_visitors`` had at least one bot row in the month, and
@@ -32,7 +28,7 @@ def monthly_bot_share(spark: SparkSession, data_dir: str, window: DateWindow = R
 
 
 def experiment_bot_contamination(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """How many of each variation's decisions and visitors are likely bots'.
 
@@ -44,7 +40,7 @@ def experiment_bot_contamination(
 
 
 def conversion_without_bots(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, goal: str = "purchase"
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, goal: str = "purchase"
 ) -> DataFrame:
     """Each variation's conversion rate with and without the visitors that act as bots.
 
@@ -57,7 +53,7 @@ def conversion_without_bots(
     return impact.conversion_rates(decisions, events, goal)
 
 
-def proxy_referer_hosts(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+def proxy_referer_hosts(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The hosts behind proxy referers, exposing those that match only in their path or query.
 
     One row per ``referer_host``, which is null where the referer is no URL. Where ``host_matches``
@@ -67,7 +63,7 @@ def proxy_referer_hosts(spark: SparkSession, data_dir: str, window: DateWindow =
 
 
 def visitor_session_profile(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Every session with its span, hits and user agents, to compare bots' pace with people's.
 
@@ -78,15 +74,17 @@ def visitor_session_profile(
     return session_profiles(read_traffic(spark, data_dir, window))
 
 
-def write_human_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def write_human_decisions(
+    spark: SparkSession, data_dir: Tables, output: str | None = None, report_output: str | None = None
+) -> DataFrame:
     """Publish the decision log without likely bots and without the visitors that ever were one.
 
     One likely-bot row in either log, at any time, removes all of a visitor's decisions. A decision
     without a visitor stands or falls by its own user agent. The stored table has every column; the
-    numbers of kept and removed rows are logged.
+    numbers of ``kept`` and ``removed`` rows are stored as JSON, in ``report_output`` or the shared folder.
     """
     decisions, events = read_logs(spark, data_dir)
     published = store(impact.human_decisions(decisions, events), "human-decisions", output)
     kept = published.count()
-    log.info("Kept %d decisions and removed %d", kept, decisions.count() - kept)
+    store_report(spark, {"kept": kept, "removed": decisions.count() - kept}, "human-decisions", report_output)
     return published.select("event_uuid", "ts", "visitor_id", *impact.ARM)

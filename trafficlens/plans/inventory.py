@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,44 +10,47 @@ from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.functions.keys import Export
 from trafficlens.operators import batching, manifests
 from trafficlens.operators.manifests import KEY, SIZE
-from trafficlens.sources.site import read_table
+from trafficlens.sinks.tables import store_report
+from trafficlens.sources.site import Tables, read_table
 from trafficlens.sources.transfer import report_on
 from trafficlens.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 SITE_ACCOUNT = "7001"
 DATED_PREFIXES = ("decision_events/", "legacy_dump/")
 
 
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def _listing(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return read_table(spark, data_dir, "export_objects").select(KEY, SIZE)
 
 
 def extract_plan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     account_id: str = SITE_ACCOUNT,
     kind: str = "decisions",
+    report_output: str | None = None,
 ) -> DataFrame:
     """A dry run: whether each file of the finished days would be fetched, refetched or skipped.
 
     One row per Parquet file in the marked day folders of one account and export kind. ``planned``
     compares its size with that of its last successful load in the ledger: ``skip`` if they are
-    equal, ``refetch`` if not, and ``fetch`` if there was none. The totals are logged.
+    equal, ``refetch`` if not, and ``fetch`` if there was none. The total files and bytes are
+    stored as JSON, in ``report_output`` or else in the shared folder.
     """
     markers = read_table(spark, data_dir, "day_markers")
     wanted = manifests.export_files(_listing(spark, data_dir), Export(account_id, kind), window, markers)
     held = manifests.held_files(read_table(spark, data_dir, "load_ledger"))
     plan = materialize(manifests.plan_fetch(wanted, held))
-    log.info("Dry run: %s", report_on(plan))
+    report = report_on(plan)
+    figures = {name: getattr(report, name) for name in ("total_files", "total_bytes", "fetched", "skipped")}
+    store_report(spark, figures, "extract-plan", report_output)
     return plan
 
 
 def export_day_status(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     account_id: str = SITE_ACCOUNT,
 ) -> DataFrame:
@@ -63,7 +65,7 @@ def export_day_status(
 
 def dated_listing_plan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     prefixes: Sequence[str] = DATED_PREFIXES,
     force_scan: bool = False,
@@ -78,7 +80,7 @@ def dated_listing_plan(
     return chosen.select(KEY, "key_prefix", "layout", SIZE)
 
 
-def keys_in_date_range(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+def keys_in_date_range(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """All objects whose key holds a date of the window in any common spelling, in key order.
 
     A date is a year, month and day with ``-``, ``/``, ``_`` or nothing between them. Dates that do
@@ -87,7 +89,7 @@ def keys_in_date_range(spark: SparkSession, data_dir: str, window: DateWindow =
     return manifests.keys_in_window(_listing(spark, data_dir), window).orderBy(KEY)
 
 
-def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_lineage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each data file's date, event, name and flat label, as its path gives them.
 
     One row per Parquet file of any layout. ``date_text`` and ``event_text`` are taken as they are
@@ -96,7 +98,7 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.with_lineage(manifests.parquet_only(_listing(spark, data_dir))).drop(SIZE)
 
 
-def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_name_collisions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The files that would overwrite or hide each other if they were landed under flat names.
 
     A flat name leaves out the account and export kind and shortens the event. There is one row per
@@ -107,7 +109,7 @@ def flat_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.name_collisions(_listing(spark, data_dir))
 
 
-def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_summary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The export's data files and bytes per day, per account and kind, and in total.
 
     ``grain`` is ``day``, ``kind`` or ``total``, and the columns that a grain sums over are null.
@@ -116,7 +118,7 @@ def manifest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.export_totals(_listing(spark, data_dir))
 
 
-def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_run_summary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each past run's loaded, skipped and failed files, and the failures that are still open.
 
     One row per ``run_id``, counting every attempt. ``open_failures`` are the files that failed in
@@ -125,7 +127,7 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.run_summaries(read_table(spark, data_dir, "load_ledger"))
 
 
-def load_batches_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_batches_by_count(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The sorted data files cut into load jobs of 9,000 staged, or 500 direct, files.
 
     One row per ``load_path`` and ``batch_no``, with the batch's files, bytes and range of keys, so
@@ -138,7 +140,7 @@ def load_batches_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_batches_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_batches_by_size(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every data file with its place in a load job of 100 to 500 MB.
 
     No batch has over 9,000 files, and only a single file can exceed 500 MB. At most one batch is

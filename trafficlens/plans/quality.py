@@ -13,12 +13,12 @@ from trafficlens.operators import merge, quality
 from trafficlens.operators.manifests import complete_days_only
 from trafficlens.operators.traffic import in_bounds, in_window
 from trafficlens.sinks.tables import store
-from trafficlens.sources.site import read_logs, read_table
+from trafficlens.sources.site import Tables, read_logs, read_table
 
 log = logging.getLogger(__name__)
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The canonical table's rows per event day, in order, including days from wrong clocks.
 
     No window applies, and rows without a time come first under a null ``event_date``, so the counts
@@ -27,7 +27,7 @@ def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rows_per_day(read_table(spark, data_dir, "decision_canon")).orderBy("event_date")
 
 
-def experiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_coverage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The canonical table's rows per experiment, to see that every experiment arrived.
 
     One row per ``experiment_key``, largest first. Keys are compared exactly, so a misspelt, an
@@ -38,7 +38,7 @@ def experiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_completeness(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     output: str | None = None,
     require_coverage: bool = False,
@@ -64,7 +64,7 @@ def validate_completeness(
     return report
 
 
-def finished_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def finished_day_totals(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The staged rows and ids of each finished export folder: totals that will no longer change.
 
     One row per account, export kind and export day that has both rows and a marker.
@@ -73,7 +73,7 @@ def finished_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_and_id_counts(complete_days_only(staged, markers), *EXPORT_DAY)
 
 
-def unmerged_decisions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmerged_decisions_by_day(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Per day of the support file's period, the staged ids that a merge has yet to bring in.
 
     A day that validation calls short or empty needs a merge if it is listed here, and a new
@@ -86,7 +86,7 @@ def unmerged_decisions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.merge_backlog(read_table(spark, data_dir, "decision_canon"), staged)
 
 
-def missing_day_ranges(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+def missing_day_ranges(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """The stretches of days without staged, or without canonical, decisions.
 
     One row per table and run of days, with both ends included. A gap in ``decision_log`` is a range
@@ -99,7 +99,7 @@ def missing_day_ranges(spark: SparkSession, data_dir: str, window: DateWindow =
     return quality.day_ranges(staged.unionByName(canonical), "table_name")
 
 
-def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_batches(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The sender's batches that were lost, are short or over, or are not in the support file.
 
     A batch's ``delivered_rows`` count each id once, and every row that has none. Batches that agree
@@ -110,7 +110,7 @@ def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_differences(staged, read_table(spark, data_dir, "control_counts"))
 
 
-def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_id_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The decision ids that were staged more than once, and whether their copies agree.
 
     One row per repeated id. Several ``copies`` of one delivery point to a file that was loaded
@@ -120,7 +120,7 @@ def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.duplicate_ids(read_table(spark, data_dir, "decision_log"))
 
 
-def merge_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_conflict_audit(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The staged corrections that an insert-only merge would silently discard.
 
     One row per version of a known id that differs from all its canonical rows in time, visitor,
@@ -130,7 +130,7 @@ def merge_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_conflicts(canonical, read_table(spark, data_dir, "decision_log"))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many days late rows reach the export, to choose how far back to extract again.
 
     One row per log and ``days_late``, which is negative for clocks that run ahead and null for rows
@@ -140,7 +140,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_anomalies(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Each day's volume against the two weeks before: drops hint at lost files, spikes at bots.
 
@@ -152,7 +152,7 @@ def daily_volume_anomalies(
 
 
 def events_without_decision(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Per day, the events whose visitor has no earlier decision, as a check of the two exports.
 

@@ -11,10 +11,10 @@ from trafficlens.functions.rules import COMPACT_RULES, EXTENDED_RULES
 from trafficlens.operators import rule_audits, traffic
 from trafficlens.operators.cover import greedy_cover
 from trafficlens.plans.families import extended_bots
-from trafficlens.sources.site import read_rules, read_table, read_traffic
+from trafficlens.sources.site import Tables, read_rules, read_table, read_traffic
 
 
-def boundary_mode_audit(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> DataFrame:
+def boundary_mode_audit(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> DataFrame:
     """What the extended rules find with boundaries as whole words, as backspaces, or left out.
 
     One row per ``boundary`` mode and family, over the traffic that has a user agent. ``literal``
@@ -26,7 +26,7 @@ def boundary_mode_audit(spark: SparkSession, data_dir: str, window: DateWindow =
 
 
 def rule_set_disagreement(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Extended against compact family for all traffic, to explain why the two reports differ.
 
@@ -42,7 +42,7 @@ def rule_set_disagreement(
 
 def rule_hit_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     stale_before: date = date(2025, 8, 1),
 ) -> DataFrame:
@@ -56,7 +56,7 @@ def rule_hit_audit(
     return rule_audits.rule_hits(read_traffic(spark, data_dir, window), rules, stale_before)
 
 
-def rule_precision_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_precision_review(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Precision and recall of each of the site's user-agent rules against analysts' verdicts.
 
     One row per rule, tried on its own. Each lowercased agent counts once, with the last verdict
@@ -68,7 +68,7 @@ def rule_precision_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_change_impact(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     added_from: date = date(2025, 7, 1),
 ) -> DataFrame:
@@ -85,7 +85,7 @@ def rule_change_impact(
 
 
 def edge_rule_gap_report(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR
 ) -> DataFrame:
     """Per extended family, what the edge's header rules would screen and what they would miss.
 
@@ -97,7 +97,7 @@ def edge_rule_gap_report(
 
 def family_review_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     window: DateWindow = REPORTING_YEAR,
     per_family: int = 20,
     seed: int = 0,
@@ -113,7 +113,7 @@ def family_review_sample(
 
 
 def tight_rule_cover(
-    spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR, share: float = 0.95
+    spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR, share: float = 0.95
 ) -> DataFrame:
     """A short list of the site's rules that still reaches most of the full list's visitor-months.
 

@@ -8,10 +8,10 @@ from trafficlens.functions.rules import EXTENDED_RULES
 from trafficlens.functions.verdicts import DEFAULT_MARKER
 from trafficlens.operators import screening
 from trafficlens.sinks.tables import store
-from trafficlens.sources.site import read_table
+from trafficlens.sources.site import Tables, read_table
 
 
-def flag_requests(spark: SparkSession, data_dir: str, boundary: str = "word") -> DataFrame:
+def flag_requests(spark: SparkSession, data_dir: Tables, boundary: str = "word") -> DataFrame:
     """Each request's bot verdict, with and without its score, and the reasons for it.
 
     One row per request, however often it was logged. ``header_bot`` is the verdict of an edge
@@ -23,7 +23,7 @@ def flag_requests(spark: SparkSession, data_dir: str, boundary: str = "word") ->
     return flagged.select("request_id", *reasons, "header_bot", "is_bot").distinct()
 
 
-def firewall_assets_scored(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
+def firewall_assets_scored(spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The requests for experiment assets that the firewall would stop for their bot score.
 
     An asset has ``marker`` at the start of a path segment or anywhere in its query. The rule stops
@@ -34,7 +34,7 @@ def firewall_assets_scored(spark: SparkSession, data_dir: str, marker: str = DEF
     return stopped.select(*columns).distinct()
 
 
-def firewall_assets_headers(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
+def firewall_assets_headers(spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The requests for experiment assets that the firewall would stop for their headers.
 
     This is the rule for a site without bot scores. It tests a few plain substrings of the user
@@ -47,7 +47,7 @@ def firewall_assets_headers(spark: SparkSession, data_dir: str, marker: str = DE
 
 
 def firewall_collateral_report(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, goal: str = "purchase"
+    spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER, goal: str = "purchase"
 ) -> DataFrame:
     """How many customers each firewall rule would stop, to judge whether it may block outright.
 
@@ -60,7 +60,7 @@ def firewall_collateral_report(
     return screening.firewall_collateral(requests, read_table(spark, data_dir, "event_log"), marker, goal)
 
 
-def family_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_verification_report(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Whether the edge's own signals back up each extended family's name, to expose impostors.
 
     One row per family in the request log. Its ``requests`` divide into ``verified`` ones,
@@ -71,7 +71,7 @@ def family_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_pages_scored(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, output: str | None = None
+    spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER, output: str | None = None
 ) -> DataFrame:
     """Store every response, without experiment scripts where score or headers show a bot.
 
@@ -83,7 +83,7 @@ def screen_pages_scored(
 
 
 def screen_pages_headers_only(
-    spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER, output: str | None = None
+    spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER, output: str | None = None
 ) -> DataFrame:
     """Store every response, without experiment scripts where the headers alone show a bot.
 
@@ -94,7 +94,7 @@ def screen_pages_headers_only(
 
 
 def _screened_pages(
-    spark: SparkSession, data_dir: str, marker: str, output: str | None, use_score: bool
+    spark: SparkSession, data_dir: Tables, marker: str, output: str | None, use_score: bool
 ) -> DataFrame:
     responses = read_table(spark, data_dir, "edge_responses")
     requests = read_table(spark, data_dir, "edge_requests")
@@ -103,7 +103,7 @@ def _screened_pages(
     return store(pages.select(*columns), "screened-pages", output)
 
 
-def script_source_inventory(spark: SparkSession, data_dir: str, marker: str = DEFAULT_MARKER) -> DataFrame:
+def script_source_inventory(spark: SparkSession, data_dir: Tables, marker: str = DEFAULT_MARKER) -> DataFrame:
     """The script sources in served pages and which would be removed, to spot missed copies.
 
     One row per ``script_src`` as it is written, with inline scripts under the empty one. Of its
@@ -113,7 +113,7 @@ def script_source_inventory(spark: SparkSession, data_dir: str, marker: str = DE
     return screening.script_sources(read_table(spark, data_dir, "edge_responses"), marker)
 
 
-def unlisted_bot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_bot_candidates(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """User agents that mostly score as bots but pass the header rules: material for new rules.
 
     One row per lowercased ``user_agent`` of which at least half of the ``scored_requests``, and at
@@ -123,7 +123,7 @@ def unlisted_bot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.unlisted_bots(read_table(spark, data_dir, "edge_requests"))
 
 
-def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_threshold_sweep(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """What each bot-score cut-off from 1 to 100 would flag, beside what the header rules flag.
 
     One row per ``threshold``. The unverified requests that score below it are ``flagged``, and

@@ -8,18 +8,19 @@ from trafficlens.functions.dates import REPORTING_YEAR, DateWindow
 from trafficlens.functions.rules import COMPACT_RULES, EXTENDED_RULES
 from trafficlens.operators.traffic import classify
 from trafficlens.sources import storage
-from trafficlens.sources.site import SCHEMAS, read_table, read_traffic
+from trafficlens.sources.site import SCHEMAS, Site, Tables, read_table, read_traffic
 
 
-def create_views(spark: SparkSession, data_dir: str, window: DateWindow = REPORTING_YEAR) -> list[str]:
-    """Create a temporary view for each table in the folder, and return the names of all views.
+def create_views(spark: SparkSession, data_dir: Tables, window: DateWindow = REPORTING_YEAR) -> list[str]:
+    """Create a temporary view for each table that is there, and return the names of all views.
 
     If both logs are there, ``traffic`` has their rows of the window in one shape.
     ``extended_traffic`` and ``compact_traffic`` add the ``bot_family`` that each built-in list gives.
     """
-    storage.require_folder(spark, data_dir)
-    present = storage.matching_paths(spark, data_dir, "*.parquet")
-    views = {name: read_table(spark, data_dir, name) for name in SCHEMAS if f"{name}.parquet" in present}
+    site = Site.of(data_dir)
+    storage.require_folder(spark, site.folder)
+    present = (name for name in SCHEMAS if name in site.tables or storage.exists(spark, site.location(name)))
+    views = {name: read_table(spark, site, name) for name in present}
     if {"decision_log", "event_log"} <= views.keys():
         traffic = read_traffic(spark, data_dir, window)
         views["traffic"] = traffic

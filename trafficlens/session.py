@@ -1,12 +1,18 @@
-"""Spark sessions and temporary changes to their settings."""
+"""Spark sessions, temporary changes to their settings, and jobs that run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from threading import Lock
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,20 +35,53 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+# For each setting that some block holds, by session: its value from before, then those of the blocks.
+_held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
+_changing_settings = Lock()
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the caller's own back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings inside a ``with`` block and put the caller's own back afterwards.
+
+    Blocks of several threads may overlap. A setting is then put back when the last of them ends.
+    """
+    with _changing_settings:
+        for name, value in settings.items():
+            _held_settings.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _changing_settings:
+            for name, value in settings.items():
+                values = _held_settings[spark, name]
+                del values[~values[::-1].index(value)]
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
+                if len(values) == 1:
+                    del _held_settings[spark, name]
+
+
+def overlapped(spark: SparkSession, job: Callable[[Item], object], items: Iterable[Item], at_once: int) -> int:
+    """Run a Spark job for each item, ``at_once`` at a time, and return their number.
+
+    Items are drawn only as there is room. After a failure, no further job starts, and the failure is
+    raised once the running ones have ended.
+    """
+    count, running = 0, set()
+    with ThreadPoolExecutor(at_once) as pool:
+        for count, item in enumerate(items, start=1):
+            running.add(pool.submit(inheritable_thread_target(spark)(job), item))
+            if len(running) == at_once:
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                for future in done:
+                    future.result()
+        for future in running:
+            future.result()
+    return count
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

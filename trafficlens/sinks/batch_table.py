@@ -2,10 +2,12 @@
 
 A plain Parquet append can stop halfway and cannot be repeated safely. Here a batch is written to a
 hidden folder and then renamed to ``batch=<number>.<kind>.<name>``. A job that is restarted finds
-its name there and does nothing. No stored file is ever changed or removed.
+its name there and does nothing. No stored file is ever changed or removed: a batch that was replaced
+is kept in ``_replaced``, and its name, which must outlast it, in ``_applied``.
 
-A table that is only appended to is an ordinary partitioned folder that any engine can read. One
-writer at a time is assumed, on a file system with atomic renames, as for a stream's checkpoint.
+A table without upserts, or with none since it was consolidated, is an ordinary partitioned folder that
+any engine can read. One writing application at a time is assumed, on a file system with atomic renames,
+as for a stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -13,38 +15,32 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.operators.skew import lookup_join
-from trafficlens.sinks.tables import drafting, load_table
+from trafficlens.functions.columns import no_rows, widened
+from trafficlens.sinks.tables import arranged, write_table
 from trafficlens.sources import storage
-from trafficlens.sources.parquet import Schema, read_parquet
-
-_NAME = r"[\w-]+"
-_FOLDER = re.compile(rf"batch=(\d+)\.(append|upsert|replace)\.({_NAME})")
-
-
-class Batch(NamedTuple):
-    """One change to a table."""
-
-    number: int
-    kind: str
-    name: str
-
-    @property
-    def folder(self) -> str:
-        """The batch's folder in the table. Folders sort as their batches were applied."""
-        return f"batch={self.number:09d}.{self.kind}.{self.name}"
+from trafficlens.sources.batches import (
+    BATCH_NAME,
+    Batch,
+    Shape,
+    not_replaced,
+    read_batch_table,
+    scan_batches,
+    stored_batches,
+)
+from trafficlens.sources.parquet import Schema
 
 
 class BatchTable:
     """The table in the folder ``path``, which need not exist yet.
 
-    ``key`` is needed for upserts. ``schema`` is needed to read the table before its first batch.
+    ``key`` is needed for upserts. ``schema`` is needed to read the table before its first batch. A batch
+    may bring new columns or lack some, which are then null in the other rows. Several threads may append
+    through one object at once.
     """
 
     def __init__(
@@ -61,27 +57,17 @@ class BatchTable:
         self.key = key
         self.partition_by = partition_by
         self.cluster_by = cluster_by
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._first_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._committing = Lock()
 
     def batches(self) -> list[Batch]:
-        """Every batch that was ever applied, oldest first."""
-        batches = []
-        for entry in storage.matching_paths(self.spark, self.path, "[!_.]*"):
-            match = _FOLDER.fullmatch(entry)
-            if match is None:
-                raise ValueError(f"{self.path} is not a table of batches: it holds {entry}")
-            batches.append(Batch(int(match[1]), match[2], match[3]))
-        return batches
-
-    def live_batches(self) -> list[Batch]:
-        """The batches that make up the present contents: those from the last replacement on."""
-        batches = self.batches()
-        start = max((place for place, batch in enumerate(batches) if batch.kind == "replace"), default=0)
-        return batches[start:]
+        """The batches that make up the present contents, oldest first."""
+        return not_replaced(stored_batches(self.spark, self.path))
 
     def has(self, name: str) -> bool:
-        """Whether a batch of this name was applied."""
-        return bool(storage.matching_paths(self.spark, self.path, f"batch=*.{name}"))
+        """Whether a batch of this name was ever applied."""
+        is_stored = storage.matching_paths(self.spark, self.path, f"batch=*.{name}")
+        return bool(is_stored) or storage.exists(self.spark, f"{self.path}/_applied/{name}")
 
     def append(self, rows: DataFrame, name: str | None = None) -> bool:
         """Add rows. Like the other changes, returns False if the name was applied before."""
@@ -90,81 +76,80 @@ class BatchTable:
     def upsert(self, rows: DataFrame, name: str | None = None) -> bool:
         """Add rows that take the place of all earlier rows of their keys.
 
-        Only the new rows are written. :meth:`read` leaves out those that they displace.
+        Only the new rows are written. The library's readers leave out those that they displace.
         """
-        self._require_key()
+        if not self.key:
+            raise ValueError(f"Upserts need the key of the table {self.path}")
         return self._apply("upsert", rows, name)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> bool:
         """Make ``rows`` the table's whole contents."""
-        return self._apply("replace", rows, name)
+        return self._apply("replace", rows, name, since=1)
 
     def consolidate(self) -> None:
         """Rewrite the contents as one batch, so that reads need no join and list one folder."""
         self.replace(self.read())
 
+    def compact(self, from_batches: int, name: str | None = None, cluster_by: Sequence[str] = ()) -> None:
+        """Once there are ``from_batches`` batches, rewrite the newest as one, back to the last upsert.
+
+        An older batch joins only if it is at most twice as large as all after it. The number of batches
+        thus stays bounded, while a row is rewritten only logarithmically often.
+        """
+        batches, newest, size = self.batches(), [], 0
+        if len(batches) < from_batches:
+            return
+        for batch in reversed(batches):
+            own_size = storage.folder_bytes(self.spark, f"{self.path}/{batch.folder}")
+            if batch.kind == "upsert" or (newest and own_size > 2 * size):
+                break
+            newest, size = [batch, *newest], size + own_size
+        if len(newest) > 1:
+            self._apply("replace", arranged(self.rows_of(newest), (), cluster_by), name, newest[0].number)
+
     def read(self) -> DataFrame:
-        """The present contents. Later batches do not change the DataFrame that is returned."""
-        live = self.live_batches()
-        upserts = [batch for batch in live[1:] if batch.kind == "upsert"]
-        if not upserts:
-            return self.rows_of(live)
-        self._require_key()
-        key = F.struct(*self.key).alias("_key")
-        latest = self._scan(upserts).groupBy(key).agg(F.max("batch").alias("_since"))
-        return (
-            lookup_join(self._scan(live).select("*", key), latest, "_key", "left")
-            .where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since")))
-            .drop("batch", "_key", "_since")
-        )
+        """The present contents. The DataFrame does not show later batches, and lasts until one replaces its own."""
+        return read_batch_table(self.spark, self.path) if self.batches() else self.rows_of([])
 
     def rows_of(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows that the given batches brought."""
-        return self._scan(batches).drop("batch")
+        schema = self._shape(self.batches()).schema
+        if not schema:
+            raise FileNotFoundError(f"{self.path} has no rows yet, and no schema was given")
+        if not batches:
+            return no_rows(self.spark, schema)
+        return scan_batches(self.spark, self.path, batches, schema).drop("batch")
 
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"Upserts need the key of the table {self.path}")
+    def _shape(self, batches: Sequence[Batch]) -> Shape:
+        if batches:
+            return Shape.load(self.spark, f"{self.path}/{batches[-1].folder}")
+        return Shape(self._first_schema or StructType(), self.key)
 
-    def _stored_schema(self) -> StructType | None:
-        if self._schema is None:
-            # All batches are looked at, since the folders of one may not show a partition's type.
-            folders = [f"{self.path}/{batch.folder}" for batch in self.live_batches()]
-            if any(storage.holds_file(self.spark, folder, ".parquet") for folder in folders):
-                self._schema = read_parquet(self.spark, folders, basePath=self.path).drop("batch").schema
-        return self._schema
-
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        schema = self._stored_schema()
-        if schema is None:
-            raise FileNotFoundError(f"{self.path} has no rows yet, and no schema was given")
-        folders = [f"{self.path}/{batch.folder}" for batch in batches]
-        options = {"basePath": self.path} if folders else {}
-        rows = read_parquet(self.spark, folders, StructType(list(schema)).add("batch", "string"), **options)
-        return rows.select(*schema.names, "batch")
-
-    def _apply(self, kind: str, rows: DataFrame, name: str | None) -> bool:
-        name = name or uuid.uuid4().hex
-        if not re.fullmatch(_NAME, name):
+    def _apply(self, kind: str, rows: DataFrame, name: str | None, since: int | None = None) -> bool:
+        if name is not None and not re.fullmatch(BATCH_NAME, name):
             raise ValueError(f"A batch name has only letters, digits, '_' and '-', unlike {name!r}")
-        earlier = self.batches()
-        if any(batch.name == name for batch in earlier):
+        if "batch" in map(str.lower, rows.columns):
+            raise ValueError("The column name 'batch' is taken by the table's folders")
+        if name is not None and self.has(name):
             return False
-        self._check_columns(rows)
-        batch = Batch(earlier[-1].number + 1 if earlier else 1, kind, name)
-        with drafting(self.spark, f"{self.path}/{batch.folder}") as draft:
-            load_table(rows, draft, "create", *self._layout(rows))
-        self._schema = self._schema or rows.schema
+        schema = widened(self._shape(self.batches()).schema, rows.schema)
+        partition_by, cluster_by = self._layout(rows)
+        with storage.own_folder(self.spark, f"{self.path}/_drafts") as draft:
+            write_table(arranged(rows, partition_by, cluster_by), draft, partition_by=partition_by)
+            with self._committing:
+                earlier = stored_batches(self.spark, self.path)
+                batch = Batch(earlier[-1].number + 1 if earlier else 1, kind, name or uuid.uuid4().hex, since)
+                before = self._shape(earlier)
+                Shape(widened(before.schema, schema), before.key or self.key).save(self.spark, draft)
+                storage.rename(self.spark, draft, f"{self.path}/{batch.folder}")
+                self._set_aside(set(earlier) - set(not_replaced([*earlier, batch])))
         return True
 
+    def _set_aside(self, replaced: set[Batch]) -> None:
+        for batch in sorted(replaced):
+            storage.make_folder(self.spark, f"{self.path}/_applied/{batch.name}")
+            storage.rename(self.spark, f"{self.path}/{batch.folder}", f"{self.path}/_replaced/{batch.folder}")
+
     def _layout(self, rows: DataFrame) -> tuple[Sequence[str], Sequence[str]]:
         """The columns to partition a batch by, and those to cluster it by."""
         return self.partition_by, self.cluster_by
-
-    def _check_columns(self, rows: DataFrame) -> None:
-        if "batch" in map(str.lower, rows.columns):
-            raise ValueError("The column name 'batch' is taken by the table's folders")
-        stored = self._stored_schema() or rows.schema
-        differing = set(rows.dtypes) ^ {(field.name, field.dataType.simpleString()) for field in stored}
-        if differing:
-            raise ValueError(f"The rows and the table {self.path} differ in {sorted(differing)}")

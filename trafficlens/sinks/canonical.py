@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trafficlens.operators.merge import EVENT_ID, new_rows, rerun_corrections
+from trafficlens.operators.merge import EVENT_ID, changing_rows, new_rows, rerun_corrections
+from trafficlens.operators.times import time_columns, with_event_date
 from trafficlens.sinks.batch_table import BatchTable
+from trafficlens.workspace import scratch_tables
 
 
 class _CanonicalTable(BatchTable):
@@ -21,7 +24,7 @@ class _CanonicalTable(BatchTable):
 def canonical_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> BatchTable:
     """Open the canonical table, first filling it with ``initial`` if it does not exist yet.
 
-    If its rows have an ``event_date``, they are partitioned by it and clustered by experiment.
+    If its first rows have an ``event_date``, it is partitioned by that and clustered by experiment.
     """
     table = _CanonicalTable(spark, path, key=[EVENT_ID])
     if initial is not None and not table.batches():
@@ -29,9 +32,18 @@ def canonical_table(spark: SparkSession, path: str, initial: DataFrame | None =
     return table
 
 
-def merge_into(
-    table: BatchTable, staged: DataFrame, dedupe_source: bool = False, name: str | None = None
-) -> bool:
+def dated_like(table: BatchTable, rows: DataFrame) -> DataFrame:
+    """``rows`` with an ``event_date`` exactly if the table is stored by it, so that all batches are alike."""
+    if not table.batches():
+        return rows
+    if "event_date" not in table.rows_of([]).columns:
+        return rows.drop("event_date")
+    if "event_date" in rows.columns:
+        return rows
+    return with_event_date(rows) if time_columns(rows) else rows.withColumn("event_date", F.lit(None).cast("date"))
+
+
+def merge_into(table: BatchTable, staged: DataFrame, dedupe_source: bool = False, name: str | None = None) -> bool:
     """Insert the staged rows whose id the table lacks, all at once, and rewrite nothing.
 
     Rows without an id would go in again on every merge. Give the merge a ``name`` to make it safe
@@ -39,15 +51,17 @@ def merge_into(
     """
     if name is not None and table.has(name):
         return False
-    return table.append(new_rows(stored_ids(table, staged), staged, dedupe_source=dedupe_source), name)
+    # Corrections remove no id, so they need no resolving here.
+    stored = table.rows_of(batches) if (batches := table.batches()) else staged.limit(0)
+    return table.append(new_rows(stored, dated_like(table, staged), dedupe_source=dedupe_source), name)
 
 
-def stored_ids(table: BatchTable, like: DataFrame) -> DataFrame:
-    """The ids in the table, with repeats. Corrections remove no id, so they need no resolving."""
-    live = table.live_batches()
-    return (table.rows_of(live) if live else like.limit(0)).select(EVENT_ID)
+def apply_rerun(table: BatchTable, staged: DataFrame) -> bool:
+    """Let the latest rerun row of each id take the place of that id's rows, or join the table.
 
-
-def apply_rerun(table: BatchTable, staged: DataFrame) -> None:
-    """Let the latest rerun row of each id take the place of that id's rows, or join the table."""
-    table.upsert(rerun_corrections(staged))
+    Only corrections that change the table are written. Returns False if there were none.
+    """
+    corrections = rerun_corrections(dated_like(table, staged))
+    with scratch_tables(table.spark, "corrections") as store:
+        changes = store(changing_rows(table.read(), store(corrections)) if table.batches() else corrections)
+        return not changes.isEmpty() and table.upsert(changes)

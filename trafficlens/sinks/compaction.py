@@ -1,27 +1,38 @@
-"""Rewriting a folder of days with many small files into one with few large files."""
+"""Rewriting a tree of days with many small files into one with few large files."""
 
 from __future__ import annotations
 
 import logging
 import math
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import small_table
-from trafficlens.functions.keys import segment_value
-from trafficlens.operators.batching import MAX_LOAD_BYTES, MIN_LOAD_BYTES
+from trafficlens.functions.keys import is_hidden, percent_decoded
+from trafficlens.operators.batching import MAX_LOAD_BYTES, MIN_LOAD_BYTES, STAGED_BATCH_FILES
 from trafficlens.operators.manifests import KEY, SIZE, file_totals
-from trafficlens.sinks.tables import drafting, write_table
+from trafficlens.session import overlapped
+from trafficlens.sinks.tables import BATCHES_AT_ONCE, drafting, write_table
 from trafficlens.sources import storage
 from trafficlens.sources.listing import list_data_files
-from trafficlens.sources.parquet import Schema, read_parquet
+from trafficlens.sources.parquet import Schema, object_key
+from trafficlens.sources.trees import read_parts
 
 log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 4
 
+# Folders of the export layout whose values have another name as a column.
+COLUMN_NAMES = {"event": "event_name"}
+# How partition folders spell null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def compact_days(
     spark: SparkSession,
@@ -31,69 +42,122 @@ def compact_days(
     min_bytes: int = MIN_LOAD_BYTES,
     max_bytes: int = MAX_LOAD_BYTES,
     schema: Schema = None,
+    batch_files: int = STAGED_BATCH_FILES,
 ) -> DataFrame:
-    """Rewrite the ``<day_column>=<date>/`` folders of ``source`` into the new folder ``target``.
+    """Rewrite the ``<day_column>=<date>/`` folders, at any depth of ``source``, into the new tree ``target``.
+
+    Folders above the days stay as they are. Those below them that read ``<name>=<value>`` become text
+    columns, so a landed event export keeps its ``event_name``. Days are read in groups of about
+    ``batch_files`` files, several groups at a time.
 
-    No new file is over ``max_bytes``, and at most one per day is under ``min_bytes``. Small files
+    No new file is over ``max_bytes``, and at most one per day folder is under ``min_bytes``. Small files
     shrink unpredictably when they are merged, so the result is measured, and days that miss the
     limits are written again with the size now known. Returns each day's ``files_before`` and
-    ``files_after``. Only one row of totals per day is ever collected.
+    ``files_after``. Only one row of totals per day folder is ever collected.
     """
     if max_bytes < 4 * min_bytes:
         raise ValueError("max_bytes must be at least four times min_bytes")
     storage.require_apart(spark, source, target)
-    aim = (min_bytes + max_bytes) / 2
-    before = _measure(spark, source, day_column, min_bytes, max_bytes)
-    after, pending = {}, before
     with drafting(spark, target) as draft:
         storage.make_folder(spark, draft)
-        if pending:
-            rows = read_parquet(spark, [source], schema, pathGlobFilter="*.parquet", mergeSchema=True)
+        job = _Compaction(spark, source, draft, day_column, min_bytes, max_bytes, schema)
+        before = job.measure(source)
+        after, pending = {}, before
         for _ in range(MAX_ATTEMPTS):
             if not pending:
                 break
-            counts = {day: max(1, math.ceil(size.total_bytes / aim)) for day, size in pending.items()}
-            _rewrite(rows, draft, day_column, counts)
-            after = _measure(spark, draft, day_column, min_bytes, max_bytes)
-            pending = {day: size for day, size in after.items() if not size.in_limits}
+            days = [(before[place], size.total_bytes) for place, size in pending.items()]
+            overlapped(spark, job.rewrite, _groups(days, batch_files), BATCHES_AT_ONCE)
+            after = job.measure(draft)
+            pending = {place: size for place, size in after.items() if not size.in_limits}
         if pending:
             raise RuntimeError(f"The rows of {list(pending)} are too uneven for the size limits")
-    log.info("Compacted %d days of %s into %s", len(after), source, target)
-    return small_table(
-        spark,
-        ((day, before[day].file_count, size.file_count) for day, size in after.items()),
-        f"{day_column} date, files_before bigint, files_after bigint",
-    )
+    log.info("Compacted %d day folders of %s into %s", len(after), source, target)
 
+    files_before, files_after = Counter(), Counter()
+    for place, size in after.items():
+        files_before[size.day] += before[place].file_count
+        files_after[size.day] += size.file_count
+    rows = ((day, files_before[day], count) for day, count in files_after.items())
+    return small_table(spark, rows, f"`{day_column}` date, files_before bigint, files_after bigint")
 
-def _measure(spark: SparkSession, folder: str, day_column: str, min_bytes: int, max_bytes: int) -> dict:
-    """Each day's ``file_count``, ``total_bytes`` and whether its files are ``in_limits``."""
-    day = segment_value(F.col(KEY), day_column).try_cast("date").alias("day")
-    in_limits = (F.max(SIZE) <= max_bytes) & (F.count_if(F.col(SIZE) < min_bytes) <= 1)
-    sizes = list_data_files(spark, folder).groupBy(day).agg(*file_totals(), in_limits.alias("in_limits"))
-    return {size.day: size for size in sizes.collect()}
 
+def _groups(days: Sequence[tuple[Row, int]], batch_files: int) -> Iterator[list[tuple[Row, int]]]:
+    """Runs of days under one parent folder that have at most ``batch_files`` files, or are one day."""
+    group, files = [], 0
+    for day, size in days:
+        if group and (day.parent != group[0][0].parent or files + day.file_count > batch_files):
+            yield group
+            group, files = [], 0
+        group.append((day, size))
+        files += day.file_count
+    yield group
 
-def _rewrite(rows: DataFrame, draft: str, day_column: str, file_counts: dict[date | None, int]) -> None:
-    """Write the given days, each as exactly its number of evenly filled files.
 
-    A day's files go to consecutive tasks, so no two of them meet in one task and become one file.
-    Rows are dealt out by their place in the source, which also spreads exact copies.
-    """
-    spark = rows.sparkSession
-    plan, total = [], 0
-    for day, count in file_counts.items():
-        plan.append((day, total, count))
-        total += count
-    days = small_table(spark, plan, "_day date, _first_file int, _files int")
-    large_days_files = sum(count for count in file_counts.values() if count > 1)
-    tasks = min(total, max(large_days_files, spark.sparkContext.defaultParallelism))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_no = (F.col("_first_file") + F.pmod("_place", "_files")).cast("int")
-    dealt = (
-        rows.withColumn("_place", place)
-        .join(F.broadcast(days), F.col(day_column).eqNullSafe(F.col("_day")))
-        .repartitionById(tasks, file_no)
-        .select(*rows.columns)
-    )
-    write_table(dealt, draft, "overwrite", [day_column], partitionOverwriteMode="dynamic")
+@dataclass(frozen=True)
+class _Compaction:
+    spark: SparkSession
+    source: str
+    draft: str
+    day_column: str
+    min_bytes: int
+    max_bytes: int
+    schema: Schema
+
+    def measure(self, root: str) -> dict[tuple[str, date | None], Row]:
+        """By ``parent`` folder and ``day``: the totals, whether they are ``in_limits``, and what to read."""
+        key, inside = F.col(KEY), self._key_part(F.col(KEY), 3)
+        folder = F.substr(key, F.lit(1), F.length(key) - F.length(inside))
+        inner_names = F.regexp_extract_all(inside, F.lit(r"(?<![^/])([^/=]+)=[^/]*/"))
+        in_limits = (F.max(SIZE) <= self.max_bytes) & (F.count_if(F.col(SIZE) < self.min_bytes) <= 1)
+        days = list_data_files(self.spark, root).groupBy(self._key_part(key, 1).alias("parent"), self._day(key))
+        sizes = days.agg(
+            *file_totals(),
+            in_limits.alias("in_limits"),
+            F.collect_set(F.when(is_hidden(inside), key).otherwise(folder)).alias("parts"),
+            F.flatten(F.collect_set(inner_names)).alias("inner_names"),
+            F.min(F.when(inside == "", key)).alias("stray"),
+        ).collect()
+        if strays := [size.stray for size in sizes if size.stray]:
+            raise ValueError(f"{strays[0]} is in no folder {self.day_column}=<date> of {root}")
+        return {(size.parent, size.day): size for size in sorted(sizes, key=lambda size: min(size.parts))}
+
+    def rewrite(self, days: Sequence[tuple[Row, int]]) -> None:
+        """Write some days of one parent, each as the number of evenly filled files that its size calls for.
+
+        A day's files go to consecutive tasks, so no two of them meet in one task and become one file.
+        Rows are dealt out by their place in the source, which also spreads exact copies.
+        """
+        plan, total = [], 0
+        for day, size in days:
+            plan.append((day.day, total, max(1, math.ceil(2 * size / (self.min_bytes + self.max_bytes)))))
+            total += plan[-1][2]
+        large_days_files = sum(count for _, _, count in plan if count > 1)
+        tasks = min(total, max(large_days_files, self.spark.sparkContext.defaultParallelism))
+
+        rows = read_parts(self.spark, self.source, [part for day, _ in days for part in day.parts], self.schema)
+        key = object_key(self.spark, self.source)
+        from_path = {self.day_column: self._day(key)}
+        for name in sorted({name for day, _ in days for name in day.inner_names}):
+            column = COLUMN_NAMES.get(name, name)
+            values = F.regexp_extract_all(self._key_part(key, 3), F.lit(rf"(?<![^/]){re.escape(name)}=([^/]+)/"))
+            value = F.nullif(percent_decoded(F.get(values, 0)), F.lit(NULL_FOLDER))
+            from_path[column] = F.coalesce(value, column) if column in rows.columns else value
+        placed = rows.withColumns({**from_path, "_place": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+        files = small_table(self.spark, plan, "_day date, _first_file int, _files int")
+        dealt = (
+            placed.join(F.broadcast(files), F.col(self.day_column).eqNullSafe(F.col("_day")))
+            .repartitionById(tasks, (F.col("_first_file") + F.pmod("_place", "_files")).cast("int"))
+            .drop("_place", *files.columns)
+        )
+        folder = f"{self.draft}/{days[0][0].parent}"
+        write_table(dealt, folder, "overwrite", [self.day_column], partitionOverwriteMode="dynamic")
+
+    def _key_part(self, key: Column, number: int) -> Column:
+        """What a key has before its day folder (1), as that folder's value (2), and after it (3)."""
+        return F.regexp_extract(key, rf"(?s)\A(.*?)(?<![^/]){re.escape(self.day_column)}=([^/]*)/(.*)", number)
+
+    def _day(self, key: Column) -> Column:
+        marker = f"/{self.day_column}="
+        rest = F.substr(key, F.instr(F.concat(F.lit("/"), key), marker) + len(marker) - 1)
+        return F.substring_index(rest, "/", 1).try_cast("date").alias("day")

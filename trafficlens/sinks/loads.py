@@ -8,28 +8,29 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from trafficlens.functions.dates import day_of_micros, utc_day
 from trafficlens.operators.batching import STAGED_BATCH_FILES
-from trafficlens.operators.manifests import KEY
-from trafficlens.sinks.tables import is_folder, load_table, loading, read_stored
+from trafficlens.operators.manifests import KEY, SIZE
+from trafficlens.operators.times import time_columns, with_event_date
+from trafficlens.sinks.tables import BATCHES_AT_ONCE, is_folder, load_table, read_stored
 from trafficlens.sources import storage
-from trafficlens.sources.jsonl import read_jsonl
+from trafficlens.sources.jsonl import list_jsonl, read_jsonl
 from trafficlens.sources.listing import list_data_files
-from trafficlens.sources.parquet import Schema, read_parquet_tree
+from trafficlens.sources.parquet import Schema
 from trafficlens.sources.schemas import merged_schema
 from trafficlens.sources.site import FEED_RECORD_SCHEMA
 from trafficlens.sources.transfer import mirror_files
+from trafficlens.sources.trees import read_parts
+from trafficlens.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The files and batches of a load, and the table's rows after it (None if nothing was found)."""
+    """The files and batches of a load, and the table's rows after it (None if they were not counted)."""
 
     files: int
     batches: int
@@ -57,16 +58,20 @@ def load_parquet_files(
     batch_files: int = STAGED_BATCH_FILES,
     schema: Schema = None,
     files: DataFrame | None = None,
+    name: str | None = None,
+    batches_at_once: int = BATCHES_AT_ONCE,
+    count_table: bool = True,
 ) -> LoadReport:
     """Load a tree's Parquet files, or those in the manifest ``files``, ``batch_files`` at a time.
 
-    Spark plans a scan in one process, so batches bound the file names held there at once. In
-    ``overwrite`` mode the old contents are replaced once, by all batches together. If there are no
-    files, the table is left alone.
+    Spark plans a scan in one process, so batches bound the file names held there at once. They are
+    written side by side and take effect together, as ``load_table`` describes, so their size does not
+    affect the result. If there are no files, the table is left alone.
 
     Without a ``schema``, the table gets the columns of all files, matched by name. ``event_time``
-    names a column to derive ``event_date`` from. For an append that must survive a stop, see
-    ``ResumableLoad``.
+    names a column to derive ``event_date`` from. An append with a ``name`` is safe to repeat; one that
+    is too long to start over is better done by ``ResumableLoad``. Turning ``count_table`` off spares a
+    listing of the whole table.
     """
     if batch_files < 1:
         raise ValueError("A batch must have room for at least one file")
@@ -78,20 +83,12 @@ def load_parquet_files(
     if not file_count:
         log.warning("There are no Parquet files under %s", source)
         return LoadReport(files=0, batches=0, table_rows=None)
-    if schema is None and file_count > batch_files:
-        schema = merged_schema(files, source)
-    batches = 0
-    with loading(spark, table, mode) as (target, first_mode):
-        for keys in _key_batches(files, file_count, batch_files):
-            rows = read_parquet_tree(spark, source, schema, keys)
-            schema = rows.schema
-            if event_time is not None:
-                rows = with_event_date(rows, event_time)
-            batch_mode = "append" if batches else first_mode
-            load_table(rows, target, batch_mode, partition_by, cluster_by, ingest_date)
-            batches += 1
-            log.info("Loaded batch %d, of %d files, for %s", batches, len(keys), table)
-    report = LoadReport(file_count, batches, read_stored(spark, table, schema).count())
+    schema = schema or merged_schema(files, source)
+    batches = (read_parts(spark, source, keys, schema) for keys in _key_batches(files, file_count, batch_files))
+    if event_time is not None:
+        batches = (with_event_date(rows, event_time) for rows in batches)
+    written = load_table(batches, table, mode, partition_by, cluster_by, ingest_date, name, batches_at_once)
+    report = LoadReport(file_count, written, read_stored(spark, table, schema).count() if count_table else None)
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
 
@@ -128,30 +125,39 @@ def stage_and_load(
     )
 
 
-def with_event_date(rows: DataFrame, time_column: str = "event_timestamp") -> DataFrame:
-    """Add ``event_date``, the UTC day of a timestamp or of epoch microseconds, after that column."""
-    columns, time = rows.columns, F.col(time_column)
-    is_micros = isinstance(rows.schema[time_column].dataType, LongType)
-    day = day_of_micros(time) if is_micros else utc_day(time.cast("timestamp"))
-    place = columns.index(time_column) + 1
-    return rows.select(*columns[:place], day.alias("event_date"), *columns[place:])
-
-
 def load_json_files(
-    spark: SparkSession, source: str, table: str, quarantine: str, schema: str = FEED_RECORD_SCHEMA
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    schema: str = FEED_RECORD_SCHEMA,
+    event_time: str | None = None,
+    name: str | None = None,
 ) -> FeedReport:
     """Append a JSON feed's good lines to ``table``, and its bad ones to ``quarantine``.
 
-    Good rows get their ``event_date``. Bad lines keep their text and the name of their file.
+    Good rows get the ``event_date`` of their field ``event_time``, or of a time field of a usual name if
+    the ``schema`` has one. Bad lines keep their text and the name of their file.
+
+    Both appends go by one ``name``, which by default stands for the source and its files' keys and
+    sizes. Loading the same files again, after a stop or not, therefore doubles nothing.
     """
-    is_bad = F.col("record").isNull()
+    files = list_jsonl(spark, source)
+    name = name or _fingerprint(files, storage.qualified(spark, source))
+    is_bad, counts = F.col("record").isNull(), Observation()
     rejected = F.when(is_bad, F.struct("file_name", "line_text")).alias("rejected")
-    lines = read_jsonl(spark, source, schema).select("record", rejected).persist()
-    try:
-        load_table(with_event_date(lines.where(~is_bad).select("record.*")), table)
-        load_table(lines.where(is_bad).select("rejected.*").hint("rebalance"), quarantine)
-        report = FeedReport(*lines.agg(F.count("record"), F.count("rejected")).first())
-    finally:
-        lines.unpersist()
+    lines = read_jsonl(spark, source, schema, files).select("record", rejected)
+    lines = lines.observe(counts, F.count("record").alias("loaded"), F.count("rejected").alias("quarantined"))
+    with scratch_tables(spark, "json-feed") as store:
+        parsed = store(lines)
+        good = parsed.where(~is_bad).select("record.*")
+        load_table(with_event_date(good, event_time) if event_time or time_columns(good) else good, table, name=name)
+        load_table(parsed.dropna(subset="rejected").select("rejected.*").hint("rebalance"), quarantine, name=name)
+    report = FeedReport(**counts.get)
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
+
+
+def _fingerprint(files: DataFrame, root: str) -> str:
+    halves = (F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(F.lit(f"{half}{root}"), KEY, SIZE)))) for half in range(2))
+    return "-".join(["files", *files.agg(*halves).first()])

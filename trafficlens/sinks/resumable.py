@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.batching import STAGED_BATCH_FILES, number_by_count
 from trafficlens.operators.manifests import KEY, SIZE
+from trafficlens.session import overlapped
 from trafficlens.sinks.batch_table import BatchTable
-from trafficlens.sinks.tables import drafting, write_table
+from trafficlens.sinks.tables import BATCHES_AT_ONCE, drafting, write_table
 from trafficlens.sources import storage
 from trafficlens.sources.listing import MANIFEST_SCHEMA, list_data_files
-from trafficlens.sources.parquet import Schema, read_parquet_tree
+from trafficlens.sources.parquet import Schema
+from trafficlens.sources.schemas import merged_schema
+from trafficlens.sources.trees import read_parts
 from trafficlens.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +34,9 @@ class ResumableLoad:
     sizes moves to ``loaded/``. After a stop between the two, the table already has the name, so
     only the move is left to do. A file whose size has changed since counts as a new file.
 
-    ``prepare`` may reshape each batch's rows before they are written.
+    ``batches_at_once`` batches are written side by side. Without a ``schema``, they all get the columns
+    of all their files, and the table gains those that are new, so the size of a batch does not affect
+    the result. ``prepare`` may reshape each batch's rows before they are written.
     """
 
     source: str
@@ -40,16 +45,22 @@ class ResumableLoad:
     batch_files: int = STAGED_BATCH_FILES
     schema: Schema = None
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    batches_at_once: int = BATCHES_AT_ONCE
 
     def run(self, files: DataFrame | None = None) -> int:
         """Finish an earlier run's batches, load the new files, and return the number of batches.
 
         ``files`` is a manifest to use in place of a listing of the source.
         """
-        batches = self.plan(files)
-        for batch in batches:
-            self.write(batch)
+        spark, batches, schema = self.table.spark, self.plan(files), self.schema
+        if batches and schema is None:
+            schema = merged_schema(read_parts(spark, self.ledger, ["planned"], MANIFEST_SCHEMA), self.source)
+
+        def load(batch: str) -> None:
+            self.write(batch, schema)
             self.record(batch)
+
+        overlapped(spark, load, batches, self.batches_at_once)
         log.info("Loaded %d batches from %s into %s", len(batches), self.source, self.table.path)
         return len(batches)
 
@@ -58,7 +69,7 @@ class ResumableLoad:
         spark = self.table.spark
         storage.make_folder(spark, self.ledger)
         listed = list_data_files(spark, self.source) if files is None else files.select(KEY, SIZE)
-        known = read_parquet_tree(spark, self.ledger, MANIFEST_SCHEMA)
+        known = read_parts(spark, self.ledger, [""], MANIFEST_SCHEMA)
         new = materialize(listed.join(known, [KEY, SIZE], "left_anti"))
         if not new.isEmpty():
             plan_id = uuid.uuid4().hex
@@ -68,13 +79,13 @@ class ResumableLoad:
                 write_table(batches, draft, partition_by=["name"])
         return storage.matching_paths(spark, self.ledger, "planned/[!_]*/name=*")
 
-    def write(self, batch: str) -> None:
+    def write(self, batch: str, schema: Schema = None) -> None:
         """Append an open batch's rows to the table, unless they are there already."""
         spark, name = self.table.spark, _name_of(batch)
         if self.table.has(name):
             return
-        listed = read_parquet_tree(spark, self.ledger, MANIFEST_SCHEMA, [batch]).collect()
-        rows = read_parquet_tree(spark, self.source, self.schema, [file[KEY] for file in listed])
+        listed = read_parts(spark, self.ledger, [batch], MANIFEST_SCHEMA).collect()
+        rows = read_parts(spark, self.source, [file[KEY] for file in listed], schema or self.schema)
         self.table.append(self.prepare(rows) if self.prepare else rows, name)
 
     def record(self, batch: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from trafficlens.functions.rules import COMPACT_RULES, RuleSet
 from trafficlens.operators import traffic
 from trafficlens.operators.families import advance_agent_list, bot_activity, family_totals
 from trafficlens.sinks.batch_table import BatchTable
+from trafficlens.sinks.tables import load_table, read_stored
 
 # An agent leaves the list once it has not been seen in this many months, the current one included.
 IDLE_MONTHS = 3
@@ -40,18 +41,29 @@ def summarized_report(summary: BatchTable) -> DataFrame:
     return family_totals(summary.read())
 
 
-def apply_month(
-    agent_list: BatchTable, sightings: DataFrame, month: date, idle_months: int = IDLE_MONTHS
-) -> bool:
-    """Insert and update a month's agents and prune idle ones; False if it was applied before.
+def covered_through(agent_list: BatchTable) -> date | None:
+    """The last day whose traffic is in the list."""
+    batches = agent_list.batches()
+    return date.fromisoformat(batches[-1].name) if batches else None
+
+
+def apply_month(agent_list: BatchTable, sightings: DataFrame, through: date, idle_months: int = IDLE_MONTHS) -> bool:
+    """Insert and update a month's agents up to a day, and prune idle ones; False if that was done before.
 
-    Months must be applied in order.
+    ``sightings`` are those of the month's days after :func:`covered_through`. Days must be applied in
+    order. Pruning before a month's end is provisional: the agents that it takes are set aside, and keep
+    their counts if the rest of the month shows them after all.
     """
-    name = f"{month:%Y-%m}"
-    applied = [batch.name for batch in agent_list.batches()]
-    if name in applied:
+    name, covered = through.isoformat(), covered_through(agent_list)
+    if agent_list.has(name):
         return False
-    if applied and name < applied[-1]:
-        raise ValueError(f"The list has reached {applied[-1]} and cannot go back to {name}")
-    listed = agent_list.read() if applied else sightings.limit(0)
-    return agent_list.replace(advance_agent_list(listed, sightings, month.replace(day=1), idle_months), name)
+    if covered is not None and through < covered:
+        raise ValueError(f"The list has reached {covered} and cannot go back to {through}")
+    spark, month = agent_list.spark, through.replace(day=1)
+    listed = agent_list.read() if covered else sightings.limit(0)
+    if covered is not None and covered >= month:
+        listed = listed.unionByName(read_stored(spark, f"{agent_list.path}/_idle/{covered}", listed.schema))
+    advanced = advance_agent_list(listed, sightings, month, idle_months)
+    if (through + timedelta(1)).month == through.month:
+        load_table(listed.join(advanced, "user_agent", "left_anti"), f"{agent_list.path}/_idle/{name}", "overwrite")
+    return agent_list.replace(advanced, name)

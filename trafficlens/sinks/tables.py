@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.session import scoped_settings
+from trafficlens.functions.columns import no_rows
+from trafficlens.session import overlapped, scoped_settings
+from trafficlens.sinks import catalog
 from trafficlens.sources import storage
+from trafficlens.sources.batches import BATCH_NAME, is_batch_table, read_batch_table
 from trafficlens.sources.parquet import Schema, read_parquet
 from trafficlens.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The ways to load a table, and Spark's names for them.
-LOAD_MODES = {"create": "errorifexists", "append": "append", "overwrite": "overwrite"}
+LOAD_MODES = ("create", "append", "overwrite")
+
+# This many batches of a load are written at a time, so that no core waits for a batch's last task.
+BATCHES_AT_ONCE = 8
 
 # Spark's default encoding of timestamps has no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -38,13 +46,17 @@ def is_folder(table: str) -> bool:
     return "/" in table
 
 
-def read_stored(spark: SparkSession, table: str, schema: Schema = None) -> DataFrame:
-    """Read a folder or catalog table.
+def read_stored(spark: SparkSession, table: str, schema: Schema = None, merge_columns: bool = True) -> DataFrame:
+    """Read a catalog table, a table of batches with its upserts resolved, or a plain file or folder.
 
-    A ``schema`` keeps a folder's partition values exact. Without one, the columns of all its files
-    are merged, since a later load may have brought new ones.
+    A ``schema`` keeps a plain folder's partition values exact. Without one, the columns of all its files
+    are merged, since a later load may have brought new ones, unless ``merge_columns`` is off.
     """
-    return read_parquet(spark, [table], schema, mergeSchema=True) if is_folder(table) else spark.table(table)
+    if not is_folder(table):
+        return spark.table(table)
+    if is_batch_table(spark, table):
+        return read_batch_table(spark, table)
+    return read_parquet(spark, [table], schema, mergeSchema=merge_columns)
 
 
 def arranged(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -84,24 +96,50 @@ def write_table(
 
 
 def load_table(
-    rows: DataFrame,
+    rows: DataFrame | Iterable[DataFrame],
     table: str,
     mode: str = "append",
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     ingest_date: date | None = None,
-) -> None:
-    """Load a table, creating it if it is absent. In ``create`` mode it must be absent.
+    name: str | None = None,
+    batches_at_once: int = BATCHES_AT_ONCE,
+) -> int:
+    """Load rows, or several batches of rows with equal columns, and return how many batches were written.
+
+    The table is created if it is absent, which in ``create`` mode it must be, and gains any new columns.
+    Batches are written side by side into drafts, and moved into the table once all have succeeded, so a
+    load that fails before that leaves the old rows as they were. An append with a ``name`` is safe to
+    repeat after a stop at any point: it only finishes moving what it wrote before.
 
     ``cluster_by`` orders the rows in and across each partition's files, so that a filter on it can
     skip most of them. ``ingest_date`` adds the day of loading as the outermost partition.
     """
-    rows = arranged(rows, partition_by, cluster_by)
+    if mode not in LOAD_MODES:
+        raise ValueError(f"Unknown load mode {mode!r}; use one of {list(LOAD_MODES)}")
+    if name is not None and not re.fullmatch(BATCH_NAME, name):
+        raise ValueError(f"A load's name has only letters, digits, '_' and '-', unlike {name!r}")
+    batches = (arranged(batch, partition_by, cluster_by) for batch in ([rows] if isinstance(rows, DataFrame) else rows))
+    folders = list(partition_by)
     if ingest_date is not None:
-        rows = rows.withColumn("ingest_date", F.lit(ingest_date))
-        partition_by = ["ingest_date", *partition_by]
-    with loading(rows.sparkSession, table, mode) as (target, first_mode):
-        write_table(rows, target, LOAD_MODES[first_mode], partition_by)
+        batches = (batch.withColumn("ingest_date", F.lit(ingest_date)) for batch in batches)
+        folders.insert(0, "ingest_date")
+    first = next(batches)
+    spark, numbered = first.sparkSession, enumerate(chain([first], batches))
+
+    with _table_folder(first, table, mode, folders) as folder, storage.own_folder(spark, f"{folder}/_drafts") as own:
+
+        def write(job: tuple[int, DataFrame]) -> None:
+            write_table(job[1], f"{own}/{job[0]}", partition_by=folders)
+
+        drafts, count = own if name is None else f"{folder}/_drafts/named/{name}", 0
+        if not storage.exists(spark, drafts):
+            count = overlapped(spark, write, numbered, batches_at_once)
+            if drafts != own:
+                storage.rename(spark, own, drafts)
+        for draft in storage.matching_paths(spark, drafts):
+            storage.move_data(spark, f"{drafts}/{draft}", folder)
+    return count
 
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
@@ -126,6 +164,13 @@ def store(
     return read_stored(rows.sparkSession, table, rows.schema).select(*rows.columns)
 
 
+def store_report(spark: SparkSession, figures: Mapping[str, object], label: str, output: str | None = None) -> None:
+    """Write a job's figures as a new JSON file, by default one in the shared folder, and log them."""
+    path = output or f"{new_folder(spark, label)}.json"
+    storage.write_text(spark, path, json.dumps(figures) + "\n")
+    log.info("Wrote the report %s to %s", figures, path)
+
+
 @contextmanager
 def drafting(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``folder`` once the block has succeeded.
@@ -136,24 +181,39 @@ def drafting(spark: SparkSession, folder: str, replace: bool = False) -> Iterato
     if not replace and storage.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
     parent, _, name = storage.qualified(spark, folder).rpartition("/")
-    version = uuid.uuid4().hex
-    draft = f"{parent}/_drafts/{version}"
-    yield draft
-    if replace and storage.exists(spark, folder):
-        storage.rename(spark, folder, f"{parent}/_replaced/{name}-{version}")
-    storage.rename(spark, draft, folder)
+    with storage.own_folder(spark, f"{parent}/_drafts") as draft:
+        yield draft
+        if replace and storage.exists(spark, folder):
+            storage.rename(spark, folder, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+        storage.rename(spark, draft, folder)
+
+
+def _table_folder(like: DataFrame, table: str, mode: str, partition_by: Sequence[str]) -> AbstractContextManager[str]:
+    """A block with the folder that a load moves its files into."""
+    spark = like.sparkSession
+    if not is_folder(table):
+        return _catalog_folder(no_rows(spark, like.schema), table, mode, partition_by)
+    if mode == "append" and is_batch_table(spark, table):
+        raise ValueError(f"{table} is a table of batches, which takes no plain appends")
+    return nullcontext(table) if mode == "append" else drafting(spark, table, replace=mode == "overwrite")
 
 
 @contextmanager
-def loading(spark: SparkSession, table: str, mode: str) -> Iterator[tuple[str, str]]:
-    """Yield where to write a load, and in which mode to begin it.
+def _catalog_folder(empty: DataFrame, table: str, mode: str, partition_by: Sequence[str]) -> Iterator[str]:
+    """The location of a catalog table that is ready for rows like ``empty``.
 
-    A folder is overwritten by way of a draft, so a load that fails leaves the old contents in place.
+    An overwrite fills a draft table, and swaps names afterwards. The old table is kept under a longer name.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"Unknown load mode {mode!r}; use one of {list(LOAD_MODES)}")
-    if mode == "overwrite" and is_folder(table):
-        with drafting(spark, table, replace=True) as draft:
-            yield draft, "create"
+    spark, version = empty.sparkSession, uuid.uuid4().hex[:12]
+    exists = spark.catalog.tableExists(table)
+    target = f"{table}_draft_{version}" if exists and mode == "overwrite" else table
+    if exists and mode == "append":
+        empty = no_rows(spark, catalog.add_columns(spark, table, empty.schema))
+    # Writing no rows creates the table, or checks that it is Parquet and partitioned alike.
+    write_table(empty, target, "append" if mode == "append" else "errorifexists", partition_by)
+    yield catalog.location(spark, target)
+    if target != table:
+        catalog.rename(spark, table, f"{table}_replaced_{version}")
+        catalog.rename(spark, target, table)
     else:
-        yield table, mode
+        catalog.take_in_files(spark, table)

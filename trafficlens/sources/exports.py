@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from trafficlens.functions import keys
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.keys import MARKER_NAME, UNKNOWN, Export, ymd_folder
+from trafficlens.operators.manifests import KEY, keys_in_window
 from trafficlens.sources import storage
-from trafficlens.sources.parquet import Schema, object_key, read_parquet_tree
+from trafficlens.sources.listing import list_data_files
+from trafficlens.sources.parquet import Schema, object_key
+from trafficlens.sources.trees import read_parquet_tree, read_parts
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +29,13 @@ def with_export_columns(rows: DataFrame, root: str, export: Export) -> DataFrame
     """Add what only the paths of an export's files say.
 
     That is ``account_id`` and ``export_date``, and then ``export_kind`` for decisions or
-    ``event_name`` for events, which is ``unknown`` outside an event folder.
+    ``event_name`` for events, which outside an event folder is the file's own, or else ``unknown``.
     """
     # What follows "date=" in a key: the day, perhaps an event folder, and the file's name.
     rest = F.col("_rest")
     if export.kind == "events":
-        own = {"event_name": _event_name(rest)}
+        stored = ["event_name"] if "event_name" in rows.columns else []
+        own = {"event_name": F.coalesce(_event_name(rest), *stored, F.lit(UNKNOWN))}
     else:
         own = {"export_kind": F.lit(export.kind)}
     day = F.substring_index(rest, "/", 1).try_cast("date")
@@ -48,7 +52,7 @@ def _event_name(rest: Column) -> Column:
     folder = F.substring_index(day_and_next, "/", -1)
     names_event = folder.startswith(EVENT_FOLDER) & (folder != EVENT_FOLDER) & (day_and_next != rest)
     name = keys.percent_decoded(F.substr(folder, F.lit(len(EVENT_FOLDER) + 1)))
-    return F.when(names_event, name).otherwise(UNKNOWN)
+    return F.when(names_event, name)
 
 
 def ready_folders(
@@ -107,10 +111,11 @@ def read_dated(
     """The rows that an export of unknown layout has for the window, with their ``export_date``.
 
     Day folders are used if the start day has one. Otherwise a file is read if its key holds a date
-    of the window, and the leftmost such date is its day.
+    of the window, and the leftmost such date is its day. Executors list the tree and choose these
+    files, so no other is opened or becomes known to the application.
     """
     if not force_scan and has_day_folders(spark, root, window):
         return read_ymd(spark, root, window, schema)
+    chosen = keys_in_window(list_data_files(spark, root), window).select(KEY).collect()
     day = F.get(keys.dates_in_window(object_key(spark, root), window), 0)
-    rows = read_parquet_tree(spark, root, schema).withColumn("export_date", day)
-    return rows.where(F.col("export_date").isNotNull())
+    return read_parts(spark, root, sorted(file[KEY] for file in chosen), schema).withColumn("export_date", day)

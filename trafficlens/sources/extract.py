@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from trafficlens.functions.dates import DateWindow
-from trafficlens.functions.keys import Export, ymd_folder
-from trafficlens.operators.manifests import keys_in_window, parquet_only
+from trafficlens.functions.keys import Export, export_folder_of, ymd_folder
+from trafficlens.operators.manifests import KEY, keys_in_window
 from trafficlens.sources import storage
 from trafficlens.sources.exports import has_day_folders, ready_folders
-from trafficlens.sources.listing import list_files
+from trafficlens.sources.listing import list_data_files, list_files
 from trafficlens.sources.transfer import TransferReport, mirror_files
 
 log = logging.getLogger(__name__)
@@ -33,11 +34,15 @@ def extract_export(
     """Land the Parquet files of an export's days in the window.
 
     A day without a ``_SUCCESS`` marker is still being written and is left for a later run, unless
-    ``require_marker`` is off. Days that are empty or absent are no error.
+    ``require_marker`` is off. Days that are empty or absent are logged, and no error.
     """
     # Markers are looked for first, so a day that is finished meanwhile is not landed in part.
     folders = ready_folders(spark, root, export, window, require_marker)
-    return mirror_files(parquet_only(list_files(spark, root, folders)), root, landing, folders, dry_run)
+    files = list_data_files(spark, root, folders)
+    filled = {folder for (folder,) in files.select(export_folder_of(F.col(KEY))).distinct().collect()}
+    if empty := [folder.removeprefix(export.prefix).rstrip("/") for folder in folders if folder not in filled]:
+        log.warning("%d days of %s have no Parquet files: %s", len(empty), export.prefix, ", ".join(empty))
+    return mirror_files(files, root, landing, folders, dry_run)
 
 
 def extract_dated(

@@ -5,8 +5,13 @@ Spark's own file index gathers every entry in one process, and hides markers and
 
 from __future__ import annotations
 
+import logging
+import os
 from collections.abc import Iterator, Sequence
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
+from itertools import islice
+from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import no_rows, small_table
-from trafficlens.functions.keys import is_hidden
-from trafficlens.operators.manifests import KEY, SIZE, parquet_only
+from trafficlens.functions.keys import is_unfinished
+from trafficlens.operators.manifests import KEY, SIZE
 from trafficlens.sources import storage
 from trafficlens.workspace import materialize_as_table
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = f"{KEY} string, {SIZE} bigint"
 
 # A task that comes upon this many folders on one level hands them out to other tasks.
 FAN_OUT = 64
+# A task passes entries on as soon as it has this many.
+CHUNK_ENTRIES = 10_000
 
 # Hadoop's names for the stores that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -67,31 +76,60 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
         pending = spread(entries.where(is_folder))
 
 
-def list_data_files(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of a tree's Parquet files, without the hidden ones of unfinished writes."""
+def list_data_files(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("",), endings: Sequence[str] = (".parquet",)
+) -> DataFrame:
+    """The manifest of a tree's files with one of the ``endings``, whatever their names start with.
+
+    Only those in a writer's work folder are left out, with a warning.
+    """
     storage.require_folder(spark, root)
-    return parquet_only(list_files(spark, root)).where(~is_hidden(F.col(KEY)))
+    key = F.col(KEY)
+    files = list_files(spark, root, folders).where(reduce(or_, map(key.endswith, endings)))
+    if (example := files.where(is_unfinished(key)).first()) is not None:
+        count = files.where(is_unfinished(key)).count()
+        log.warning("Left out %d files in work folders under %s, such as %s", count, root, example[KEY])
+    return files.where(~is_unfinished(key))
 
 
 def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder by the files below it, and by the folders (without a size) left to list."""
     store, base = open_store(uri)
     for batch in batches:
-        for folder in batch[KEY].to_pylist():
-            for sizes in _walk(store, base, folder):
-                yield pa.record_batch([list(sizes), list(sizes.values())], batch.schema)
+        entries = (entry for folder in batch[KEY].to_pylist() for entry in _walk(store, base, folder))
+        while chunk := list(islice(entries, CHUNK_ENTRIES)):
+            yield pa.record_batch(list(zip(*chunk)), batch.schema)
 
 
-def _walk(store: fs.FileSystem, base: str, top: str) -> Iterator[dict[str, int | None]]:
-    """Sizes by key, level by level, until a level is wide enough to be handed out."""
+def _walk(store: fs.FileSystem, base: str, top: str) -> Iterator[tuple[str, int | None]]:
+    """Keys and sizes, level by level, until a level is wide enough to be handed out."""
     level = [top]
     while 0 < len(level) < FAN_OUT:
         deeper = []
         for folder in level:
-            found = store.get_file_info(fs.FileSelector(base + folder, allow_not_found=True))
-            deeper += [f"{folder}{info.base_name}/" for info in found if info.type == fs.FileType.Directory]
-            if files := {folder + info.base_name: info.size for info in found if info.is_file}:
-                yield files
+            for name, size in _entries(store, base + folder):
+                if size is None and len(deeper) < FAN_OUT:
+                    deeper.append(f"{folder}{name}/")
+                else:
+                    yield f"{folder}{name}{'/' if size is None else ''}", size
         level = deeper
-    if level:
-        yield dict.fromkeys(level)
+    yield from ((folder, None) for folder in level)
+
+
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names in one folder, each with its size, or None for a folder.
+
+    A mounted folder is read as a stream. Arrow's clients of other stores can only list a folder at once.
+    """
+    if not isinstance(store, fs.LocalFileSystem):
+        found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((info.base_name, info.size if info.is_file else None) for info in found)
+        return
+    try:
+        entries = os.scandir(folder)
+    except (FileNotFoundError, NotADirectoryError):
+        return
+    with entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                yield entry.name, None if entry.is_dir() else entry.stat().st_size

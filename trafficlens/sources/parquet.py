@@ -1,8 +1,9 @@
-"""Reading Parquet files and trees."""
+"""Reading Parquet files by their paths."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +23,17 @@ def read_parquet(
     reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    # Left alone, Spark starts one task for every folder that it has to list.
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with few_listing_tasks(spark):
         return reader.parquet(*map(storage.literal_path, paths))
 
 
-def read_parquet_tree(
-    spark: SparkSession, root: str, schema: Schema = None, parts: Sequence[str] = ("",)
-) -> DataFrame:
-    """Read every ``.parquet`` file at any depth of ``root``, or of some relative ``parts`` of it.
-
-    Without a ``schema``, the columns of all files are merged by name, and a column is null in the
-    rows of a file that lacks it. Reading no file at all needs a schema.
-    """
-    return read_parquet(
-        spark,
-        [f"{root.rstrip('/')}/{part}" for part in parts],
-        schema,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.parquet",
-        mergeSchema=True,
-    )
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers do not start one task for every path that they have to list."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def object_key(spark: SparkSession, root: str) -> Column:
-    """For rows read from files under ``root``: the root-relative key of each row's file."""
+    """For rows read from files under ``root``, or from copies of them: the root-relative key of each file."""
     url, folder = F.col("_metadata.file_path"), storage.url_form(spark, root)
     return percent_decoded(F.substr(url, F.instr(url, folder) + len(folder)))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from trafficlens.operators.manifests import KEY
 from trafficlens.sources import storage
 from trafficlens.sources.listing import open_store, spread
-from trafficlens.sources.parquet import read_parquet_tree
+from trafficlens.sources.trees import read_parts
 
 # A tree with more schemas than this is refused as a mixture of unrelated tables.
 MAX_SCHEMAS = 10_000
@@ -51,7 +51,7 @@ def merged_schema(files: DataFrame, root: str) -> StructType | None:
     if len(versions) > MAX_SCHEMAS:
         raise ValueError(f"The files under {root} have over {MAX_SCHEMAS} different schemas")
     examples = sorted(version.first_key for version in versions)
-    return read_parquet_tree(files.sparkSession, root, None, examples).schema if examples else None
+    return read_parts(files.sparkSession, root, examples).schema if examples else None
 
 
 def column_presence(versions: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
-"""The site's tables: their schemas, and how to read them from a folder of ``<name>.parquet``."""
+"""The site's tables: their schemas, where they are, and how to read them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficlens.functions.dates import DateWindow
 from trafficlens.functions.rules import RuleSet
+from trafficlens.operators.times import event_time, instant, time_columns
 from trafficlens.operators.traffic import normalize
+from trafficlens.session import scoped_settings
+from trafficlens.sinks.tables import read_stored
 
 DECISION_SCHEMA = """
     event_uuid string, ts timestamp, received_at timestamp, visitor_id string,
@@ -46,24 +52,78 @@ SCHEMAS = {
         rule_id bigint, rule_field string, rule_pattern string, bot_family string, added_on date""",
 }
 
+# A folder's partition values stay text until they get their declared types, and its times are UTC.
+_READ_SETTINGS = {
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.parquet.inferTimestampNTZ.enabled": "false",
+}
+
+
+@dataclass(frozen=True)
+class Site:
+    """Where the site's tables are. Jobs take one wherever they take a folder.
+
+    ``tables`` gives some of them a catalog name or a path of their own. The others are ``<name>.parquet``
+    in ``folder``. ``time_column`` is the event time of the logs that have such a column.
+    """
+
+    folder: str = "."
+    tables: Mapping[str, str] = field(default_factory=dict)
+    time_column: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.tables) - set(SCHEMAS):
+            raise ValueError(f"Unknown tables {sorted(unknown)}; the site has {list(SCHEMAS)}")
+
+    @classmethod
+    def of(cls, data_dir: Tables) -> Site:
+        """A site, or the one that is just a folder."""
+        return data_dir if isinstance(data_dir, Site) else cls(str(data_dir))
+
+    def location(self, name: str) -> str:
+        """A table's path or catalog name."""
+        return self.tables.get(name, f"{self.folder}/{name}.parquet")
+
+
+Tables = str | Site
+
+
+def read_table(spark: SparkSession, data_dir: Tables, name: str) -> DataFrame:
+    """One of the site's tables: a file, a folder, a table of batches or a table in the catalog.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the site's tables, which may be a single file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    It has the columns that are stored, the known ones in their declared types. A job that needs an absent
+    column fails. A log's ``ts`` may be stored as ``timestamp`` or ``event_timestamp``, also in microseconds.
+    """
+    site, declared = Site.of(data_dir), StructType.fromDDL(SCHEMAS[name])
+    with scoped_settings(spark, _READ_SETTINGS):
+        rows = read_stored(spark, site.location(name), merge_columns=False)
+        if not set(declared.names) <= set(rows.columns):
+            rows = read_stored(spark, site.location(name))
+    stored = dict(rows.dtypes)
+    types = {column.name: column.dataType.simpleString() for column in declared} | {"event_date": "date"}
+    changes = {
+        column: instant(rows, column) if kind == "timestamp" else F.col(column).cast(kind)
+        for column, kind in types.items()
+        if stored.get(column, kind) != kind and "struct" not in kind
+    }
+    time_column = site.time_column if site.time_column in stored else None
+    if "ts" in types and (time_column or set(time_columns(rows)) - {"ts"}):
+        changes["ts"] = event_time(rows, time_column)
+    return rows.withColumns(changes) if changes else rows
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_logs(spark: SparkSession, data_dir: Tables) -> tuple[DataFrame, DataFrame]:
     """The decision log and the event log."""
     return read_table(spark, data_dir, "decision_log"), read_table(spark, data_dir, "event_log")
 
 
 def read_traffic(
-    spark: SparkSession, data_dir: str, window: DateWindow, keep: Sequence[str] = ()
+    spark: SparkSession, data_dir: Tables, window: DateWindow, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The normalized traffic of both logs in the window."""
     return normalize(*read_logs(spark, data_dir), window, keep)
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> RuleSet:
+def read_rules(spark: SparkSession, data_dir: Tables) -> RuleSet:
     """The site team's own rule list, validated."""
     return RuleSet.from_table(read_table(spark, data_dir, "bot_rules"))

@@ -7,6 +7,9 @@ a calendar or by a count of batches; :mod:`trafficlens.sources.listing` lists th
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -70,8 +73,45 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str = "*") -> list
     """The sorted paths, relative to a folder, that match a wildcard pattern."""
     base = qualified(spark, folder) + "/"
     file_system, location = locate(spark, literal_path(base) + pattern)
-    statuses = file_system.globStatus(location) or ()
-    return sorted(status.getPath().toString().removeprefix(base) for status in statuses)
+    if not (statuses := file_system.globStatus(location)):
+        return []
+    # The paths are fetched as one text, since each call into the JVM takes longer than listing an entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(listed.removeprefix("{" + base).removesuffix("}").split("," + base))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, creating its folders."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new path in ``parent``, and remove whatever the ``with`` block has left at that path."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -89,3 +129,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"Could not rename {source} to {target}")
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files and partitions that Spark wrote to ``source`` in among those of ``target``."""
+    for entry in matching_paths(spark, source):
+        if "=" in entry and exists(spark, f"{target}/{entry}"):
+            move_data(spark, f"{source}/{entry}", f"{target}/{entry}")
+        elif "=" in entry or entry.endswith(".parquet"):
+            rename(spark, f"{source}/{entry}", f"{target}/{entry}")

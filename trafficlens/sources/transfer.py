@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trafficlens.operators.manifests import KEY, file_totals, plan_fetch
+from trafficlens.functions.columns import small_table
+from trafficlens.operators.manifests import KEY, SIZE, file_totals, plan_fetch
+from trafficlens.operators.ranking import with_running_totals
 from trafficlens.sources import storage
-from trafficlens.sources.listing import MANIFEST_SCHEMA, list_files, open_store, spread
+from trafficlens.sources.listing import list_files, open_store, spread
 from trafficlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# A task copies about this many bytes at most. Opening a file costs as much time as copying this many.
+TASK_BYTES = 1 << 30
+FILE_COST_BYTES = 4 << 20
+
 _BUFFER_BYTES = 1 << 20
 
 
@@ -66,31 +74,59 @@ def mirror_files(
     """
     spark = files.sparkSession
     storage.require_apart(spark, source, target)
-    plan = plan_fetch(files, list_files(spark, target, folders))
+    plan = materialize(plan_fetch(files, list_files(spark, target, folders)))
     if not dry_run:
         storage.make_folder(spark, target)
-        copy = partial(_copy_files, storage.qualified(spark, source), storage.qualified(spark, target))
-        plan = spread(plan).mapInArrow(copy, f"{MANIFEST_SCHEMA}, planned string, error string")
-    report = report_on(materialize(plan))
+        is_skipped = F.col("planned") == "skip"
+        tasks = copy_tasks(plan.where(~is_skipped)).withColumn("new_key", F.col(KEY))
+        copied = materialize(_copied(tasks, source, target).drop("new_key"))
+        plan = copied.unionByName(plan.where(is_skipped), allowMissingColumns=True)
+    report = report_on(plan)
     log.info("%s from %s to %s: %s", "Dry run" if dry_run else "Copied", source, target, report)
     if report.failed:
         raise TransferError(report)
     return report
 
 
+def copy_tasks(files: DataFrame) -> DataFrame:
+    """A manifest in partitions of even cost: at most ``TASK_BYTES`` and one file, and less if cores would idle.
+
+    A task that is lost thus has little to copy again, however large the transfer.
+    """
+    costed = files.withColumn("cost", F.col(SIZE) + FILE_COST_BYTES)
+    total = costed.agg(F.sum("cost")).first()[0]
+    if total is None:
+        return files
+    count = max(math.ceil(total / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    task = (F.col("amount_before") / math.ceil(total / count)).cast("int")
+    return with_running_totals(costed, [KEY], "cost").repartitionById(count, task).select(*files.columns)
+
+
+def copy_as(spark: SparkSession, source: str, target: str, new_keys: Mapping[str, str]) -> None:
+    """Copy some files of ``source`` to other keys under ``target``."""
+    files = spread(small_table(spark, new_keys.items(), f"{KEY} string, new_key string"))
+    if failures := _copied(files, source, target).where(F.col("error").isNotNull()).collect():
+        raise OSError(f"Could not copy {failures[0][KEY]}: {failures[0]['error']}")
+
+
+def _copied(files: DataFrame, source: str, target: str) -> DataFrame:
+    """``files``, each with the ``error`` of copying it to its ``new_key``, or null."""
+    copy = partial(_copy_files, *(storage.qualified(files.sparkSession, root) for root in (source, target)))
+    return files.mapInArrow(copy, StructType(list(files.schema)).add("error", "string"))
+
+
 def _copy_files(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (source_store, source_base), (target_store, target_base) = open_store(source), open_store(target)
 
-    def attempt(key: str, planned: str) -> str | None:
+    def attempt(key: str, new_key: str) -> str | None:
         try:
-            if planned != "skip":
-                _copy(source_store, source_base + key, target_store, target_base + key)
+            _copy(source_store, source_base + key, target_store, target_base + new_key)
         except OSError as error:
             return str(error)
         return None
 
     for batch in batches:
-        errors = map(attempt, batch[KEY].to_pylist(), batch["planned"].to_pylist())
+        errors = map(attempt, batch[KEY].to_pylist(), batch["new_key"].to_pylist())
         yield batch.append_column("error", pa.array(list(errors), pa.string()))
 
 

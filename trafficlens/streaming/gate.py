@@ -1,14 +1,15 @@
 """Holding the rows of one stream back until a second stream signals their key.
 
 Without a watermark, Spark's stream-to-stream join would keep every row in its state for good. Here
-only rows that really have to wait are stored, and only until their signal has come.
+only rows that really have to wait are stored, and only until their signal has come. The signals are
+compacted in key order, so a batch lists a bounded number of folders and reads only its range of keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -55,8 +56,10 @@ class Gate:
                     self._pass(batch.persist(), name)
                 finally:
                     batch.unpersist()
-            if len(self._held.live_batches()) >= run.consolidate_after:
+            if len(self._held.batches()) >= run.consolidate_after:
                 self._held.replace(self.waiting())
+            self._signals.compact(run.consolidate_after, cluster_by=[self._key])
+            self.table.compact(run.consolidate_after)
 
         return run.for_each_batch(self._stream, handle)
 
@@ -66,20 +69,23 @@ class Gate:
 
     def waiting(self) -> DataFrame:
         """The rows whose signal has not come yet."""
-        return lookup_join(self._held.read(), self._signals.read(), self._key, "left_anti")
+        held = self._held.read()
+        return lookup_join(held, self._signals.read().where(self._range_of(held)), self._key, "left_anti")
+
+    def _range_of(self, rows: DataFrame) -> Column:
+        """The span of some rows' keys. Stored files outside it are skipped by their statistics."""
+        return F.col(self._key).between(*rows.agg(F.min(self._key), F.max(self._key)).first())
 
     def _pass(self, batch: DataFrame, name: str) -> None:
         """Store new signals, release, then hold. A replay skips the steps that were done."""
-        key = self._key
-        # Stored files outside the batch's range of keys are skipped by their statistics.
-        in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+        key, in_range = self._key, self._range_of(batch)
         rows = batch.where(F.col("row").isNotNull()).select("row.*")
         offered = batch.where(F.col("signal").isNotNull()).select("signal.*")
 
-        earlier = self._signals.read().where(in_range)
+        earlier = self._signals.rows_of([old for old in self._signals.batches() if old.name != name]).where(in_range)
         self._signals.append(offered.dropDuplicates([key]).join(earlier, key, "left_anti"), name)
-        signals = self._signals.read().where(in_range)
         fresh = self._signals.rows_of(self._signals.batches()[-1:])
+        signals = earlier.unionByName(fresh)
 
         late = lookup_join(self._held.read().where(in_range), fresh, key)
         self.table.append(self._finish(lookup_join(rows, signals, key).unionByName(late)), name)

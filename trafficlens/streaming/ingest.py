@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.functions.columns import small_table
 from trafficlens.functions.keys import EXPORT_DAY, MARKER_NAME, export_folder
-from trafficlens.operators.merge import EVENT_ID, new_rows
+from trafficlens.operators.merge import EVENT_ID
 from trafficlens.sinks.batch_table import BatchTable
-from trafficlens.sinks.canonical import stored_ids
+from trafficlens.sinks.canonical import dated_like
+from trafficlens.sinks.tables import drafting, write_table
+from trafficlens.sources import storage
+from trafficlens.sources.trees import read_parts
 from trafficlens.streaming.gate import Gate
-from trafficlens.streaming.runner import StreamRun
-
-# Up to this many ids, a batch's 8-byte id hashes are broadcast.
-MAX_BROADCAST_IDS = 2_000_000
+from trafficlens.streaming.runner import StreamRun, file_stream
 
 
 def ingest_canonical(
@@ -22,33 +27,73 @@ def ingest_canonical(
 ) -> StreamingQuery:
     """Insert one row for each id that the canonical table lacks, and set rows without an id aside.
 
-    The table itself is the record of the ids seen, so rows that batch merges added count too.
+    The ids seen are kept in Spark's keyed state, so a batch's work does not grow with the table. Ids that
+    the table had before, or gets from a batch merge, are sent into that state once, as seeds.
     """
+    seeds = _Seeds(decisions.sparkSession, f"{run.checkpoint}/seeds")
+    has_id, row = F.col(EVENT_ID).isNotNull(), F.struct("*").alias("row")
+    identified = decisions.where(has_id).mapInArrow(_first_of_each_id, decisions.schema).select(EVENT_ID, row)
+    unseen = identified.unionByName(seeds.stream(), allowMissingColumns=True).dropDuplicates([EVENT_ID, "seed"])
 
     def insert(batch: DataFrame, name: str) -> None:
-        if canonical.has(name):
-            return
-        has_id = F.col(EVENT_ID).isNotNull()
         try:
-            identified = batch.persist().where(has_id)
-            known = _possible_matches(stored_ids(canonical, batch), identified)
-            quarantine.append(batch.where(~has_id), name)
-            canonical.append(new_rows(known, identified, dedupe_source=True), name)
+            # This also reads the whole batch, without which Spark would not commit its state.
+            (arrived_seeds,) = batch.persist().agg(F.collect_list("seed")).first()
+            rows = batch.where(F.col("row").isNotNull()).select("row.*")
+            seeds.sow(canonical, own_prefix=name.rpartition("-")[0])
+            quarantine.append(rows.where(~has_id), name)
+            canonical.append(dated_like(canonical, seeds.without_pending(rows.where(has_id))), name)
         finally:
             batch.unpersist()
+        seeds.mark_arrived(arrived_seeds)
+        canonical.compact(run.consolidate_after, f"{name}-compacted")
+        quarantine.compact(run.consolidate_after)
+
+    return run.for_each_batch(unseen.unionByName(decisions.where(~has_id).select(row), True), insert)
 
-    return run.for_each_batch(decisions, insert)
 
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies where they are read, so that those of a hot id do not all go to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[EVENT_ID].dictionary_encode().indices, return_index=True)[1])
 
-def _possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored ids that a small batch might repeat, found without shuffling the table.
 
-    For a large batch all of them are returned, and the merge's own shuffle does the work.
+class _Seeds:
+    """Files of the ids that others stored in the canonical table, on their way into the stream's state.
+
+    A seed is named after the last batch of the table that it covers. One of its rows holds that name in
+    place of an id, and shows when the seed has arrived in the state. Until then it is joined as a table.
     """
-    if batch.count() > MAX_BROADCAST_IDS:
-        return stored
-    hashes = batch.select(F.xxhash64(EVENT_ID).alias("id_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(EVENT_ID) == F.col("id_hash"), "left_semi")
+
+    SCHEMA = f"{EVENT_ID} string, seed string"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._sown, self._arrived = spark, f"{folder}/sown", f"{folder}/arrived"
+        storage.make_folder(spark, self._sown)
+
+    def stream(self) -> DataFrame:
+        return file_stream(self._spark, self._sown, self.SCHEMA)
+
+    def sow(self, canonical: BatchTable, own_prefix: str) -> None:
+        covered = max(map(int, self._names(self._sown)), default=0)
+        newer = (batch for batch in canonical.batches() if batch.number > covered)
+        if foreign := [batch for batch in newer if not batch.name.startswith(own_prefix)]:
+            name = str(foreign[-1].number)
+            ids = canonical.rows_of(foreign).select(EVENT_ID).dropna().distinct()
+            with drafting(self._spark, f"{self._sown}/{name}") as draft:
+                write_table(small_table(self._spark, [(None, name)], self.SCHEMA).unionByName(ids, True), draft)
+
+    def without_pending(self, rows: DataFrame) -> DataFrame:
+        if not (pending := sorted(self._names(self._sown) - self._names(self._arrived))):
+            return rows
+        return rows.join(read_parts(self._spark, self._sown, pending, self.SCHEMA), EVENT_ID, "left_anti")
+
+    def mark_arrived(self, names: list[str]) -> None:
+        for name in names:
+            storage.make_folder(self._spark, f"{self._arrived}/{name}")
+
+    def _names(self, folder: str) -> set[str]:
+        return set(storage.matching_paths(self._spark, folder, "[0-9]*"))
 
 
 def copies_per_id(earlier: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class LiveTable:
                 self.table.upsert(self._finish(changed), name)
             finally:
                 changed.unpersist()
-            if len(self.table.live_batches()) >= run.consolidate_after:
+            if len(self.table.batches()) >= run.consolidate_after:
                 self.table.consolidate()
 
         return run.for_each_batch(self._totals, upsert, "update")

@@ -36,7 +36,7 @@ class StreamRun:
 
     Without an ``interval`` such as ``"5 minutes"``, it works off what has arrived and stops.
     ``state_partitions`` is fixed by the first start and defaults to the session's shuffle
-    partitions. A table of changes is consolidated once it has ``consolidate_after`` batches.
+    partitions. Batches of a stream's tables are merged once there are ``consolidate_after`` of them.
     """
 
     checkpoint: str

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.session import scoped_settings
-from trafficlens.sources.storage import literal_path, locate
+from trafficlens.sources.storage import literal_path, own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -65,12 +65,8 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
 
     They lie in a folder that is made for this block, and that alone is removed.
     """
-    folder = new_folder(spark, label)
-    try:
+    with own_folder(spark, f"{shared_folder(spark)}/trafficlens/{label}") as folder:
         yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
