@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "<s> </s> <unk> <|endoftext|> a<|startoftext|>b <0x41>",
     "naïve café ﬁn ΟΔΟΣ İstanbul e\u0301 \u0301x 日本語のテキスト 👩\u200d👩\u200d👧 \u00a0nbsp\u2003em \x85 \x1c",
     "mark▁ here ▁▁ there ▁",
-    "nul\x00byte \ufffd \U00011de0\u088f new\u088fletters",
+    "nul\x00byte \x01 x\x01 \ufffd \U00011de0\u088f new\u088fletters",
     "a" * 3_000,
     "ab" * 700 + " " * 70 + "!" * 300,
 ]

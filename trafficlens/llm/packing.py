@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -33,7 +33,9 @@ SEQUENCE_LENGTH = 4_096
 ID_BYTES = 4
 # Larger blocks than usual, since each costs one pass over the worker's cache.
 TOKENIZE_BLOCK_BYTES = 8 << 20
-STRINGS_AT_ONCE = 2_048
+STRINGS_AT_ONCE = 256
+# A word that texts hardly ever have.
+SEPARATOR = b" \x01 "
 # A tokenizer that gives this text the ids of its words, one after the other, drops white space.
 WHITE_SPACE_PROBE = " One,  two\tthree's\n\n4 5\x0b.\x0c!\r\u0301é "
 
@@ -133,24 +135,39 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode_each(pa.array([WHITE_SPACE_PROBE, *WHITE_SPACE_PROBE.split()], pa.binary()))
-        by_word = whole.as_py() == b"".join(word.as_py() for word in words)
-        self._cache = WordCache(self._encode_each) if by_word else None
+        whole, *words = self._ids([WHITE_SPACE_PROBE.encode(), *WHITE_SPACE_PROBE.encode().split()])
+        self._separator_ids = self._ids([SEPARATOR])[0]
+        self._cache = WordCache(self._encode_words) if whole == list(chain.from_iterable(words)) else None
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         if self._cache is None:
-            return self._encode_each(texts)
+            return _in_portions(self._encode_each, texts)
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
         return concatenate_runs(self._cache(words.values.view(pa.binary())), words.offsets.to_numpy())
 
-    def _encode_each(self, strings: pa.BinaryArray) -> pa.BinaryArray:
-        parts = [pa.array([], pa.binary())]
-        for first in range(0, len(strings), STRINGS_AT_ONCE):
-            some = [raw.decode(errors="replace") for raw in strings.slice(first, STRINGS_AT_ONCE).to_pylist()]
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(ids), "<u4")
-            parts.append(cut(data, ID_BYTES * offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+    def _ids(self, strings: list[bytes]) -> list[list[int]]:
+        decoded = [raw.decode(errors="replace") for raw in strings]
+        return [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+
+    def _encode_each(self, strings: list[bytes]) -> pa.BinaryArray:
+        ids = self._ids(strings)
+        return cut(np.fromiter(chain.from_iterable(ids), "<u4"), ID_BYTES * offsets_of(list(map(len, ids))))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        return _in_portions(self._encode_joined if len(self._separator_ids) == 1 else self._encode_each, words)
+
+    def _encode_joined(self, words: list[bytes]) -> pa.BinaryArray:
+        """Encode words as one text, which halves the cost, unless some word has the separator's id itself."""
+        ids = np.array(self._ids([SEPARATOR.join([b"", *words, b""])])[0], "<u4")
+        separators = np.flatnonzero(ids == self._separator_ids[0])
+        if len(separators) != len(words) + 1:
+            return self._encode_each(words)
+        return cut(np.delete(ids, separators), ID_BYTES * (separators - np.arange(len(separators))))
+
+
+def _in_portions(encode: Callable[[list[bytes]], pa.BinaryArray], strings: pa.BinaryArray) -> pa.BinaryArray:
+    portions = (strings.slice(first, STRINGS_AT_ONCE) for first in range(0, len(strings), STRINGS_AT_ONCE))
+    return pa.concat_arrays([strings[:0], *(encode(portion.to_pylist()) for portion in portions)])
 
 
 def _split_ids(
