@@ -62,6 +62,7 @@ def test_blocks_salts_and_further_pivot_rounds_change_nothing(spark, rows, monke
     monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 10_000)
     monkeypatch.setattr(jaccard, "FREQUENT_EXCESS", 5)
     monkeypatch.setattr(jaccard, "PAIRS_PER_POSTING", 0)
+    monkeypatch.setattr(jaccard, "BITMAP_WORDS", 2)
     assert bag(jaccard.similarity_groups(documents(spark, rows))) == bag(groups_by_comparing(rows))
 
 

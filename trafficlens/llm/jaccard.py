@@ -32,6 +32,7 @@ from trafficlens.llm.blocks import BLOCK_BYTES, map_blocks, named, summarize_tex
 from trafficlens.llm.buffers import offsets_of
 from trafficlens.llm.shingles import count_common, shingle_sets
 from trafficlens.operators.components import connected_components
+from trafficlens.operators.skew import lookup_join
 from trafficlens.workspace import Store, materialize_as_table, scratch_tables
 
 # Shingles are counted in a table of this many cells, whose counts are kept as 16-bit logarithms.
@@ -42,8 +43,13 @@ FREQUENT_EXCESS = 1_000
 # A block of a token's holders has about this weight. Each weighs its shingles and a fixed amount more.
 BLOCK_WEIGHT = 500_000
 HOLDER_WEIGHT = 1_000
-# Rounds with pivots go on while they find links and all candidates would be this many per posting.
+# Pivots are used if all candidates would be this many per posting: at first, and while rounds find links.
+FIRST_PAIRS_PER_POSTING = 4
 PAIRS_PER_POSTING = 1_000
+# The broadcast bitmap of the documents to verify has at most this many 64-bit words.
+BITMAP_WORDS = 1 << 20
+
+POSTING = ("token", "doc", "size", "reach", "previous")
 
 
 @dataclass(frozen=True)
@@ -75,11 +81,7 @@ def similarity_groups(
     id, whose component is null. Rows that share an id keep their own sizes and are one node, which has
     the links of all its texts. Other columns are ignored.
     """
-    texts = _texts(docs, id_column, text_column)
-    sizes = map_blocks(texts, F.col("text"), ["doc"], partial(_set_sizes, similarity.width), "n_shingles long")
-    return sizes.join(_least_linked_ids(texts, similarity), "doc", "left").select(
-        F.col("doc").alias(id_column), "n_shingles", F.coalesce("least", "doc").alias("component_id")
-    )
+    return _groups(_texts(docs, id_column, text_column), similarity).withColumnRenamed("doc", id_column)
 
 
 def drop_near_duplicates(
@@ -89,8 +91,7 @@ def drop_near_duplicates(
 
     Of the rows that agree in both id and text, one stays. Columns are unchanged.
     """
-    texts = _texts(docs, id_column, text_column)
-    followers = _least_linked_ids(texts, similarity).where("doc != least")
+    followers = _groups(_texts(docs, id_column, text_column), similarity).where("doc != component_id")
     rows = docs.select(named(id_column).cast("long").alias("doc"), F.struct("*").alias("row"))
     text = F.col("row")[text_column]
     # Rows without an id are spread by their text, and one shuffle serves both the join and the window.
@@ -113,8 +114,7 @@ def similar_pairs(
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         texts = _texts(docs, id_column, text_column).groupBy("text").agg(F.min("doc").alias("doc"))
         texts = store(texts.where(F.col("doc").isNotNull()))
-        postings = store(_shared_postings(texts, similarity))
-        contested = _contested(postings.withColumn("label", F.col("doc")), store)
+        contested = _contested(_postings(store(_index(texts, similarity))), store)
         candidates = _candidates(contested.where("label != leader"), contested)
         links = _verify(store(_tiles(candidates)), texts, similarity, spanning=False)
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -125,18 +125,13 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(text_or_empty(text_column).alias("text"), named(id_column).cast("long").alias("doc"))
 
 
-def _set_sizes(width: int, texts: pa.BinaryArray) -> list[np.ndarray]:
-    return [np.array([len(shingles) for shingles in shingle_sets(texts, width)], np.int64)]
-
-
-def _least_linked_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc`` that has a link, with the ``least`` id of its group."""
-    texts = texts.where(F.col("doc").isNotNull())
+def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``doc``, ``n_shingles`` and ``component_id``, as a table in the shared folder."""
     groups = no_rows(texts.sparkSession, "doc long, group long")
     with scratch_tables(texts.sparkSession, "jaccard") as store:
-        postings = store(_shared_postings(texts, similarity))
-        contested = _contested(postings.withColumn("label", F.col("doc")), store)
-        by_pivot = _has_too_many_pairs(contested, limit=4)
+        index = store(_index(texts, similarity))
+        contested = _contested(_postings(index), store)
+        by_pivot = _has_too_many_pairs(contested, FIRST_PAIRS_PER_POSTING)
         while not contested.isEmpty():
             outsiders = contested.where("label != leader")
             candidates = _candidates(_pivots(outsiders) if by_pivot else outsiders, contested)
@@ -146,37 +141,43 @@ def _least_linked_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 groups = connected_components(links.select("a", "b").union(groups)).toDF("doc", "group")
             if not by_pivot:
                 break
-            labelled = contested.select(*postings.columns).join(groups, "doc", "left")
-            labelled = labelled.select(*postings.columns, F.coalesce("group", "doc").alias("label"))
-            contested = _contested(store(labelled), store)
+            labelled = _postings(contested).join(groups, "doc", "left")
+            contested = _contested(store(labelled.select(*POSTING, F.coalesce("group", "doc").alias("label"))), store)
             by_pivot = found_links and _has_too_many_pairs(contested, PAIRS_PER_POSTING)
 
-        least = store(groups.groupBy("group").agg(F.min("doc").alias("least")))
-        return materialize_as_table(groups.join(least, "group").select("doc", "least"), "groups")
+        least = lookup_join(groups, groups.groupBy("group").agg(F.min("doc").alias("least")), "group")
+        rows = index.where("is_first").join(least, "doc", "left")
+        rows = rows.selectExpr("doc", "bigint(size) AS n_shingles", "coalesce(least, doc) AS component_id")
+        return materialize_as_table(rows, "groups")
 
 
-def _shared_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _index(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted index of the rare-first prefixes, without the tokens that only one of them holds.
 
     ``reach`` is the largest set that could link if ``token`` were the first that both have, and
-    ``previous`` the document's token before it in the index.
+    ``previous`` the document's token before it in the index. Each text keeps one row that ``is_first``,
+    if need be without a token, so that its size is on record.
     """
     counts = summarize_texts(texts, F.col("text"), partial(_count_shingles, similarity.width), np.add)
     counts -= counts.min()
     levels = texts.sparkSession.sparkContext.broadcast(_level(counts))
     prefixes = partial(_rare_first_prefixes, similarity, levels, _level(np.median(counts) + FREQUENT_EXCESS))
     listed = map_blocks(texts, F.col("text"), ["doc"], prefixes, "size int, n_rare int, prefix array<long>")
-    postings = listed.select("doc", "size", "n_rare", F.posexplode("prefix").alias("place", "token"))
+    postings = listed.select("doc", "size", "n_rare", F.posexplode_outer("prefix").alias("place", "token"))
 
     # A frequent token is taken to be shared, and its rows are spread by document.
-    salt = F.when(F.col("place") >= F.col("n_rare"), F.col("doc")).alias("salt")
-    postings = postings.select("token", "doc", "size", "place", salt)
+    salt = F.when(F.zeroifnull("place") >= F.col("n_rare"), F.col("doc")).alias("salt")
+    postings = postings.select("token", "doc", "size", F.zeroifnull("place").alias("place"), salt)
     holders = F.count("*").over(Window.partitionBy("token", "salt"))
-    shared = postings.withColumn("holders", holders).where("holders > 1 OR salt IS NOT NULL")
+    shared = postings.withColumn("holders", holders).where("holders > 1 OR salt IS NOT NULL OR place = 0")
     percent = similarity.percent
-    reach = F.expr(f"(bigint(size - place) * {100 + percent}) div {percent} - size")
-    previous = F.lag("token").over(Window.partitionBy("doc", "size").orderBy("place", "token"))
-    return shared.select("token", "doc", "size", reach.alias("reach"), previous.alias("previous"))
+    reach = F.expr(f"(bigint(size - place) * {100 + percent}) div {percent} - size").alias("reach")
+    previous = F.lag("token").over(Window.partitionBy("doc", "size").orderBy("place", "token")).alias("previous")
+    return shared.select("token", "doc", "size", reach, previous, (F.col("place") == 0).alias("is_first"))
+
+
+def _postings(rows: DataFrame) -> DataFrame:
+    return rows.select(*POSTING).dropna(subset=["token", "doc"])
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -207,27 +208,38 @@ def _rare_first_prefixes(
 
 
 def _contested(postings: DataFrame, store: Store) -> DataFrame:
-    """The labelled postings that could still link with another label at their token.
+    """The postings whose token could be the first that they share with one of another ``label``.
 
-    Each gains the token's most common label as ``leader``, the number of its ``outsiders``, who have
-    other labels, and the number of ``blocks`` that its holders are cut into.
+    Postings without labels are labelled by their document. Each gains the token's most common label as
+    ``leader``, the number of its ``outsiders``, who have other labels, and the number of ``blocks`` that
+    its holders are cut into.
     """
-    per_label = postings.groupBy("token", "label").agg(
-        F.count("*").alias("holders"),
-        F.sum(F.col("size") + HOLDER_WEIGHT).alias("weight"),
-        F.min("size").alias("size"),
-        F.max("reach").alias("reach"),
-    )
+    # If all holders have the same token before this one, they have all met there already.
+    before = F.coalesce("previous", "doc")
+    totals = {
+        "holders": (F.sum, F.lit(1)),
+        "weight": (F.sum, F.col("size") + HOLDER_WEIGHT),
+        "least_size": (F.min, F.col("size")),
+        "most_reach": (F.max, F.col("reach")),
+        "least_before": (F.min, before),
+        "most_before": (F.max, before),
+    }
+    if "label" in postings.columns:
+        per_label = postings.groupBy("token", "label").agg(*(how(what).alias(n) for n, (how, what) in totals.items()))
+    else:
+        postings = postings.withColumn("label", F.col("doc"))
+        per_label = postings.select("token", "label", *(what.alias(name) for name, (_, what) in totals.items()))
     # Among equally common labels the poorest pivot leads, since pivots are chosen from the others.
-    standing = F.struct("holders", (F.col("size") / F.col("reach")).alias("lateness"), "label")
+    standing = F.col("holders") + F.col("least_size") / (F.col("least_size") + F.col("most_reach"))
     tokens = per_label.groupBy("token").agg(
-        F.max(standing)["label"].alias("leader"),
+        F.max_by("label", standing).alias("leader"),
         (F.sum("holders") - F.max("holders")).alias("outsiders"),
-        F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
+        *(how(name).alias(name) for name, (how, _) in totals.items()),
     )
-    joined = postings.join(store(tokens.where("outsiders > 0")), "token")
+    blocks = F.ceil(F.col("weight") / BLOCK_WEIGHT).alias("blocks")
+    open_tokens = tokens.where("outsiders > 0 AND least_before != most_before AND most_reach >= least_size")
+    open_tokens = store(open_tokens.select("token", "leader", "outsiders", blocks, "least_size", "most_reach"))
+    joined = postings.join(open_tokens.hint("shuffle_hash"), "token")
     return store(joined.where("reach >= least_size AND size <= most_reach").drop("least_size", "most_reach"))
 
 
@@ -269,11 +281,20 @@ def _tiles(candidates: DataFrame) -> DataFrame:
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The candidates that link. If ``spanning``, a tile passes over pairs that its links connect."""
-    members = tiles.join(texts, "doc").select("text", "tile", "doc", "label", "partners")
+    wanted = _perhaps_among(texts, tiles)
+    members = wanted.join(tiles.hint("shuffle_hash"), "doc").select("text", "tile", "doc", "label", "partners")
     grouped = members.repartition("tile").sortWithinPartitions("tile")
     return grouped.mapInArrow(partial(_verify_tiles, similarity, spanning), "a long, b long, jaccard double")
 
 
+def _perhaps_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is in a bitmap of the others', which spares most texts a join's shuffle."""
+    word = F.pmod(F.xxhash64(F.shiftright("doc", 6)), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(doc & 63))")
+    bitmap = others.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 class _Member(NamedTuple):
     tile: int
     doc: int
