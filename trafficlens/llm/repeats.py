@@ -16,7 +16,7 @@ Bytes decide what is equal. Hashes only route rows and name them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import isqrt
 
 import numpy as np
@@ -71,7 +71,7 @@ def find_repeats(
 
     rows = docs.select(F.struct(*map(named, carried(docs.columns, ["repeats"]))).alias("doc"), *key)
     repeats = F.coalesce("repeats", F.array()).alias("repeats")
-    return rows.join(spans, list(ROW_KEY), "left").select("doc.*", repeats)
+    return rows.join(spans.hint("shuffle_hash"), list(ROW_KEY), "left").select("doc.*", repeats)
 
 
 def remaining_bytes(text_column: str = "text", whole_characters: bool = False) -> Column:
@@ -141,7 +141,7 @@ def _list_anchors(window: int, texts: pa.BinaryArray) -> list[pa.Array]:
 def _shared_stretches(texts: DataFrame, lone: DataFrame, window: int) -> DataFrame:
     """One row for each stretch that is not lone: its place, ``text``, ``group`` and ``digest``."""
     schema = "id_hash long, text_hash long, start int, anchor_offset int, group long, text binary"
-    stretches = texts.join(lone, list(ROW_KEY), "left").select("text", *ROW_KEY, "lone")
+    stretches = texts.join(lone.hint("shuffle_hash"), list(ROW_KEY), "left").select("text", *ROW_KEY, "lone")
     return _with_digest(stretches.mapInArrow(partial(_cut_stretches, window), schema))
 
 
@@ -172,14 +172,15 @@ def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _split_crowded_groups(stretches: DataFrame, window: int, limit: int, store: Store) -> DataFrame:
     """Split groups of over ``limit`` different stretches: into bands, and at worst into single windows."""
+    settled = []
     for band_width in (isqrt(window), 1):
         sizes = stretches.select("group", "digest").distinct().groupBy("group").count()
         crowded = store(sizes.where(F.col("count") > limit).select("group"))
         if crowded.isEmpty():
             break
-        bands = _into_bands(stretches.join(crowded, "group", "left_semi"), window, band_width)
-        stretches = store(stretches.join(crowded, "group", "left_anti").unionByName(bands))
-    return stretches
+        settled.append(stretches.join(crowded, "group", "left_anti"))
+        stretches = store(_into_bands(stretches.join(crowded, "group", "left_semi"), window, band_width))
+    return reduce(DataFrame.unionByName, settled, stretches)
 
 
 def _into_bands(stretches: DataFrame, window: int, band_width: int) -> DataFrame:
@@ -240,7 +241,8 @@ def _merge_spans(stretches: DataFrame, covered: DataFrame) -> DataFrame:
     """Per row with any, its ``repeats``: the covered spans, with those that touch or overlap made one."""
     start = F.col("start")
     span = F.struct((start + F.col("covered_from")).alias("start"), (start + F.col("covered_to")).alias("end"))
-    listed = stretches.join(covered, "digest").groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
+    placed = stretches.join(covered.hint("shuffle_hash"), "digest")
+    listed = placed.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
 
     def merged(spans: Column) -> Column:
         def apart(before: Column, after: Column) -> Column:
