@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from typing import TypeVar
@@ -11,6 +10,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ Summary = TypeVar("Summary")
 # A block holds this many bytes of text, or one text that is longer.
 BLOCK_BYTES = 4 << 20
 # Each level of a tree reduction has this many times fewer tasks than the one before.
-FAN_IN = 64
+FAN_IN = 8
 
 
 def named(name: str) -> Column:
@@ -126,9 +126,9 @@ def summarize_texts(
 def _fold(read: Callable, merge: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     summaries = read(batches)
     if (first := next(summaries, None)) is not None:
-        packed = zlib.compress(pickle.dumps(reduce(merge, summaries, first)), 1)
+        packed = zstandard.compress(pickle.dumps(reduce(merge, summaries, first)), 1)
         yield pa.record_batch({"summary": [packed]})
 
 
 def _unpack(packed: bytes) -> Summary:
-    return pickle.loads(zlib.decompress(packed))
+    return pickle.loads(zstandard.decompress(packed))
