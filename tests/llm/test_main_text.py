@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm.corpora import plan_of, stored_rows, with_clashing_columns
 from tests.support import bag
 from trafficlens.functions.columns import small_table
-from trafficlens.llm import main_text
+from trafficlens.llm import block_classifier, main_text
+from trafficlens.llm.block_classifier import BlockClassifier
 from trafficlens.llm.html_blocks import split_blocks
 from trafficlens.llm.min_cut import source_side
 from trafficlens.llm.queries import page_main_texts
@@ -40,9 +41,9 @@ LAYOUTS = {
 }
 
 
-def extracted(spark, pages):
+def extracted(spark, pages, **options):
     table = small_table(spark, enumerate(pages), "page_id long, html string")
-    return [row.text for row in main_text.extract_main_text(table, ["page_id"]).orderBy("page_id").collect()]
+    return [row.text for row in main_text.extract_main_text(table, ["page_id"], **options).orderBy("page_id").collect()]
 
 
 @settings(deadline=None, max_examples=300)
@@ -63,11 +64,21 @@ def test_the_article_is_found(spark, layout):
     assert extracted(spark, [LAYOUTS[layout]]) == [STORY_TEXT]
 
 
-def test_smoothness_keeps_a_block_that_the_classifier_alone_would_drop():
+def test_smoothness_keeps_a_block_that_the_classifier_alone_would_drop(spark):
     blocks = split_blocks(LAYOUTS["bare divisions"])
-    gains = main_text._gains(blocks, main_text.WEIGHTS)
-    short = [block.text for block in blocks].index("Yes")
-    assert gains[short] < 0 and source_side(gains, main_text._edges(blocks))[short]
+    log_odds = dict(zip((block.text for block in blocks), BlockClassifier().log_odds(blocks)))
+    assert log_odds["Yes"] < 0 and "Yes" in extracted(spark, [LAYOUTS["bare divisions"]])[0]
+
+
+def test_pages_with_markup_teach_the_classifier_about_those_without(spark):
+    """On this site the content is short lines of verse, and the long sentences are adverts."""
+    verses = [f"<p>line {n} of a poem<p>and one more" for n in range(300)]
+    marked = [(f"<article>{verse}</article><aside><p>{OTHER}</aside>",) for verse in verses]
+    classifier = block_classifier.train(small_table(spark, [*marked, (None,)], "html string"))
+    bare = [f"<div>{verses[0]}</div><div><p>{OTHER}</div>"]
+    assert extracted(spark, bare) == [OTHER]
+    assert extracted(spark, bare, classifier=classifier) == ["line 0 of a poem\nand one more"]
+    assert block_classifier.train(small_table(spark, [], "html string")) == BlockClassifier()
 
 
 def test_text_is_decoded_and_spaced_as_a_reader_sees_it(spark):

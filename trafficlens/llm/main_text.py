@@ -1,68 +1,48 @@
 """The main text of web pages, by a minimum cut through the graph of each page's blocks.
 
-A linear classifier gives every block its odds of being content, which become its capacity to the source
-or the sink. Blocks that follow each other, and blocks under one parent, are tied by edges. The maximum
+A classifier gives every block its log-odds of being content, which become its capacity from the source
+or to the sink. Blocks that follow each other, and blocks under one parent, are tied by edges. The maximum
 flow then finds the cheapest labelling of the whole page, so that a short line inside an article stays and
 a stray sentence among menus goes. Pages are independent, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.llm.block_classifier import BlockClassifier
 from trafficlens.llm.blocks import carried, map_blocks, named, text_or_empty
 from trafficlens.llm.html_blocks import Block, split_blocks
 from trafficlens.llm.min_cut import source_side
 
-# The classifier, in tenths of a log-odd for each unit of the features of ``_features``.
-WEIGHTS = {
-    "bias": -4,
-    "doublings_of_length": 8,
-    "ends_sentence": 10,
-    "heading": 10,
-    "link_share": -45,
-    "in_article": 45,
-    "named_article": 15,
-    "beside_article": -70,
-    "in_furniture": -200,
-    "named_furniture": -160,
-    "in_header": -160,
-    "in_form": -160,
-}
+# Capacities are whole numbers, this many to a unit of log-odds.
+CAPACITY_PER_LOG_ODD = 10
 # What it costs to label differently two blocks that follow each other, or two nearest siblings.
 ADJACENT_COST = 5
 SIBLING_COST = 12
-# Length counts from this many characters, for at most this many doublings and one halving.
-NEUTRAL_LENGTH = 40
-MAX_DOUBLINGS = 3
-# Markup that calls a smaller share of the running text an article is not held against the rest.
-ARTICLE_SHARE = 0.1
-SENTENCE_ENDS = tuple(".!?:\"”…。")
 
 
 def label_blocks(
     pages: DataFrame,
     keep: Sequence[str] = ("page_id", "url"),
     html_column: str = "html",
-    weights: Mapping[str, int] = WEIGHTS,
+    classifier: BlockClassifier = BlockClassifier(),
 ) -> DataFrame:
     """Per row the columns ``keep`` and ``blocks``: the page's blocks ``(text, is_content)`` in order."""
     schema = "blocks array<struct<text: string, is_content: boolean>>"
-    return map_blocks(pages, text_or_empty(html_column), keep, partial(_label_pages, dict(weights)), schema)
+    return map_blocks(pages, text_or_empty(html_column), keep, partial(_label_pages, classifier), schema)
 
 
 def extract_main_text(
     pages: DataFrame,
     keep: Sequence[str] = ("page_id", "url"),
     html_column: str = "html",
-    weights: Mapping[str, int] = WEIGHTS,
+    classifier: BlockClassifier = BlockClassifier(),
 ) -> DataFrame:
     """Per row the columns ``keep`` and ``text``, which replaces one of that name.
 
@@ -74,56 +54,20 @@ def extract_main_text(
     keep = carried(keep, ["text"])
     rows = pages.select(text_or_empty(html_column), *map(named, keep))
     aliases = [f"kept_{n}" for n in range(len(keep))]
-    labelled = label_blocks(rows.toDF("html", *aliases), aliases, weights=weights)
+    labelled = label_blocks(rows.toDF("html", *aliases), aliases, classifier=classifier)
     content = F.filter("blocks", lambda block: block["is_content"])["text"]
     return labelled.select(*aliases, F.array_join(content, "\n")).toDF(*keep, "text")
 
 
-def _label_pages(weights: Mapping[str, int], pages: pa.BinaryArray) -> list[pa.Array]:
+def _label_pages(classifier: BlockClassifier, pages: pa.BinaryArray) -> list[pa.Array]:
     labelled = []
     for html in pages.to_pylist():
         blocks = split_blocks(html.decode(errors="replace"))
-        labels = source_side(_gains(blocks, weights), _edges(blocks))
-        labelled.append([(block.text, label) for block, label in zip(blocks, labels)])
+        gains = [round(CAPACITY_PER_LOG_ODD * log_odds) for log_odds in classifier.log_odds(blocks)]
+        labelled.append([(block.text, label) for block, label in zip(blocks, source_side(gains, _edges(blocks)))])
     return [pa.array(labelled, pa.list_(pa.struct({"text": pa.string(), "is_content": pa.bool_()})))]
 
 
-def _gains(blocks: list[Block], weights: Mapping[str, int]) -> list[int]:
-    return [round(sum(weights[name] * value for name, value in row.items())) for row in _features(blocks)]
-
-
-def _features(blocks: list[Block]) -> Iterator[dict[str, float]]:
-    """Each block's features. A form around the whole page is its frame, and not a form within it."""
-    best_marks = _marks_of_the_article(blocks)
-    is_framed = len(blocks) > 3 and all(block.place.in_form for block in blocks)
-    for text, link_share, place in blocks:
-        in_article = place.article_marks > 0
-        is_headline = place.in_heading and (in_article or place.named_article) and link_share < 0.5
-        yield {
-            "bias": 1,
-            "doublings_of_length": min(max(log2(len(text) / NEUTRAL_LENGTH), -1), MAX_DOUBLINGS),
-            "ends_sentence": text.endswith(SENTENCE_ENDS),
-            "heading": place.in_heading,
-            "link_share": link_share,
-            "in_article": in_article or len(blocks) == 1,
-            "named_article": place.named_article,
-            "beside_article": place.article_marks < best_marks,
-            "in_furniture": place.in_furniture,
-            "named_furniture": place.named_furniture,
-            "in_header": place.in_header and not is_headline,
-            "in_form": place.in_form and not is_framed,
-        }
-
-
-def _marks_of_the_article(blocks: list[Block]) -> int:
-    """The strongest marks that a fair share of the running text has. A marked teaser alone is not it."""
-    sizes = Counter()
-    for text, link_share, place in blocks:
-        if not (place.in_furniture or place.named_furniture or place.in_header):
-            sizes[place.article_marks] += len(text) * (1 - link_share)
-    return max((marks for marks, size in sizes.items() if size > ARTICLE_SHARE * sizes.total()), default=0)
-
-
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     last_child: dict[int, int] = {}
     for number, block in enumerate(blocks):
