@@ -29,6 +29,7 @@ OFFENDERS = {
     "few_letters": " ".join(map(str, range(1_000, 1_100))),
     "shouting": CLEAN.upper(),
     "poor_vocabulary": " ".join(Random(12).choices(CLEAN.split()[:12], k=100)),
+    "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
 }
 
 

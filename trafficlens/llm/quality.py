@@ -30,6 +30,7 @@ MEASUREMENTS = (
     "n_distinct_words",
     "n_non_letters",
     "n_capitals",
+    "n_stutters",
 )
 
 # When each rule fails. Its place here is its bit in stored ledgers, so new rules go at the end.
@@ -39,11 +40,12 @@ RULES = {
     "many_symbols": "n_symbols > 3 AND 100 * n_symbols > 10 * n_words",
     "duplicate_lines": "100 * n_dup_lines > 40 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
-    "few_letters": "100 * n_non_letters > 50 * word_chars",
+    "few_letters": "n_non_letters > 100 AND 100 * n_non_letters > 50 * word_chars",
     "shouting": "100 * n_capitals > 40 * (word_chars - n_non_letters)",
     "poor_vocabulary": "n_distinct_words * n_distinct_words < 2 * n_words",
     "short_text": "n_words < 50",
     "short_lines": "n_words < 5 * n_lines",
+    "stuttering": "100 * n_stutters > 30 * n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -69,10 +71,9 @@ class Policy:
 
 
 BASE = Policy(1, ("too_few_words", "repeated_phrases"))
-STANDARD = Policy(
-    2,
-    (*BASE.rules, "many_symbols", "duplicate_lines", "odd_word_length", "few_letters", "shouting", "poor_vocabulary"),
-)
+_REPETITION = ("duplicate_lines", "poor_vocabulary", "stuttering")
+_ODD_CHARACTERS = ("many_symbols", "odd_word_length", "few_letters", "shouting")
+STANDARD = Policy(2, (*BASE.rules, *_REPETITION, *_ODD_CHARACTERS))
 LONG_FORM = Policy(3, (*STANDARD.rules, "short_text", "short_lines"))
 
 
@@ -81,8 +82,9 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_column
 
     Words are parted by ASCII white space, lines by line feeds; only lines with a word count.
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in a phrase of five words that the text
-    has twice or more. Characters are code points. A null text is empty: it measures 0 throughout and
-    has too few words. Every row is judged on its own, whatever its id. Nothing is shuffled.
+    has twice or more, and ``n_stutters`` equal the word before. Characters are code points. A null text
+    is empty: it measures 0 throughout and has too few words. Every row is judged on its own, whatever
+    its id. Nothing is shuffled.
     """
     keep = carried(keep, [*MEASUREMENTS, "failed_rules"])
     text = text_or_empty(text_column)
@@ -144,6 +146,7 @@ def _measure(text: Column) -> Callable[[Column], Column]:
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_stutters": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
 

@@ -22,19 +22,21 @@ WITH split AS (
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
            len(lines) AS n_lines, len(list_distinct(words)) AS n_distinct,
            length(regexp_replace(body, '[^\p{L}\p{M}]', '', 'g')) AS n_letters,
-           len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals
+           len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+           len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_stutters
     FROM split LEFT JOIN covered USING (doc)
 ), judged AS (
     SELECT *, (n_words < 10)::INT + 2 * (5 * n_repeat_words > n_words)::INT
               + 4 * (n_symbols > 3 AND 10 * n_symbols > n_words)::INT + 8 * (5 * n_dup_lines > 2 * n_lines)::INT
               + 16 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::INT
-              + 32 * (2 * n_letters < word_chars)::INT + 64 * (5 * n_capitals > 2 * n_letters)::INT
+              + 32 * (word_chars - n_letters > greatest(n_letters, 100))::INT
+              + 64 * (5 * n_capitals > 2 * n_letters)::INT
               + 128 * (n_distinct * n_distinct < 2 * n_words)::INT + 256 * (n_words < 50)::INT
-              + 512 * (n_words < 5 * n_lines)::INT AS bits
+              + 512 * (n_words < 5 * n_lines)::INT + 1024 * (10 * n_stutters > 3 * n_words)::INT AS bits
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, bits % 4 > 0 AS base_failed,
-       bits % 256 = 0 AS kept, bits::BIGINT AS failed_rules, 2 AS policy_version
+       bits IN (0, 256, 512, 768) AS kept, bits::BIGINT AS failed_rules, 2 AS policy_version
 FROM judged"""
 
 NEAREST_VECTORS = """
