@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     """
     spark = pieces.sparkSession
     row = F.struct(*map(named, carried(pieces.columns, ["sequence_id", "offset"])))
-    stored = materialize_as_table(pieces.select("length", row.alias("row")), "pieces")
+    stored = materialize_as_table(pieces.select("length", F.xxhash64(row).alias("hash"), row.alias("row")), "pieces")
 
     fitting = F.when(F.col("length").between(1, sequence_length), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
@@ -104,8 +104,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _ranked_within_length(stored: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. A hash deals them out, so a common length is no burden."""
-    hashed = stored.withColumn("hash", F.xxhash64("row"))
-    dealt = hashed.withColumn("salt", F.pmod("hash", F.lit(shuffle_partitions(stored.sparkSession))))
+    dealt = stored.withColumn("salt", F.pmod("hash", F.lit(shuffle_partitions(stored.sparkSession))))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     shares = dealt.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("hash", "row")) - 1

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm import (
+    block_classifier,
     byte_bpe,
     chat,
     jaccard,
@@ -48,10 +49,10 @@ def train_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     return toxicity.train(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of ``docs`` in sequences of 4,096 tokens, with the CRC-32 of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` for sequences of 4,096 tokens, each with the CRC-32 of its ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a tight packing into sequences of 4,096 tokens."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+    return packing.pack(training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its article as plain text, and that text's length in code points."""
-    extracted = main_text.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, classifier=block_classifier.train(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
