@@ -7,10 +7,13 @@ extra ones included. No rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import jaccard, quality, queries, repeats, toxicity
+from trafficlens.llm import jaccard, packing, quality, queries, repeats, toxicity
+from trafficlens.session import build_session
 from trafficlens.workspace import materialize_as_table, scratch_tables
 
 
@@ -41,8 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in sequences of 4,096 tokens. A null text is an empty one."""
-    return queries.packing_layout(docs)
+    """Each row's pieces, with their places in sequences of 4,096 tokens and their ``ids``. Null text is empty."""
+    packed = packing.pack(queries.training_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -62,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize_as_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline and write one row of token ids for each training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the new folder for the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session()
+    packing.assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
