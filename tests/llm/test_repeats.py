@@ -46,6 +46,7 @@ def rows():
         *(prose(random, 30) + passage + prose(random, random.randrange(30)) for _ in range(40)),
         *(edited(random, original, edits) for edits in (0, 0, 1, 3, 9)),
         *(f"{digit}{original[:size]}{digit}" for digit, size in enumerate(range(170, 205, 4))),
+        prose(random, 40) + "xyz" * 9_000 + passage + "-" * 230 + prose(random, 40) + "-" * 200,
         twice + prose(random, 20) + twice,
         prose(random, 20_000) + passage,
         "é" + "ü" * 99 + "ß日",

@@ -139,8 +139,12 @@ def _list_anchors(window: int, texts: pa.BinaryArray) -> list[pa.Array]:
 
 
 def _shared_stretches(texts: DataFrame, lone: DataFrame, window: int) -> DataFrame:
-    """One row for each stretch that is not lone: its place, ``text``, ``group`` and ``digest``."""
-    schema = "id_hash long, text_hash long, start int, anchor_offset int, group long, text binary"
+    """One row for each stretch that is not lone: its place, ``text``, ``group`` and ``digest``.
+
+    Periodic text has the same stretch many times in a row. The first stands for all, with the further
+    bytes that they cover as its ``echo``.
+    """
+    schema = "id_hash long, text_hash long, start int, echo int, anchor_offset int, group long, text binary"
     stretches = texts.join(lone.hint("shuffle_hash"), list(ROW_KEY), "left").select("text", *ROW_KEY, "lone")
     return _with_digest(stretches.mapInArrow(partial(_cut_stretches, window), schema))
 
@@ -159,13 +163,17 @@ def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             chosen = shared[first : first + STRETCHES_AT_ONCE]
             row, start, n_windows, anchor_start, anchor_hash = (column[chosen] for column in found)
             lengths = n_windows + window - 1
+            text = cut(data[ranges(start, lengths)], offsets_of(lengths))
+            is_echo = np.asarray(pc.equal(text[1:], text[:-1])) & (np.diff(start) == n_windows[:-1])
+            firsts, lasts = np.flatnonzero(np.append(True, ~is_echo)), np.flatnonzero(np.append(~is_echo, True))
             yield pa.record_batch(
                 {
-                    **{name: rows[name].take(row) for name in ROW_KEY},
-                    "start": (start - offsets[row]).astype(np.int32),
-                    "anchor_offset": (anchor_start - start).astype(np.int32),
-                    "group": anchor_hash,
-                    "text": cut(data[ranges(start, lengths)], offsets_of(lengths)),
+                    **{name: rows[name].take(row[firsts]) for name in ROW_KEY},
+                    "start": (start - offsets[row])[firsts].astype(np.int32),
+                    "echo": (start[lasts] - start[firsts]).astype(np.int32),
+                    "anchor_offset": (anchor_start - start)[firsts].astype(np.int32),
+                    "group": anchor_hash[firsts],
+                    "text": text.take(firsts),
                 }
             )
 
@@ -199,6 +207,7 @@ def _into_bands(stretches: DataFrame, window: int, band_width: int) -> DataFrame
     split = stretches.withColumn("band", F.explode(bands)).select(
         *ROW_KEY,
         (F.col("start") + first).alias("start"),
+        "echo",
         (anchor - first).alias("anchor_offset"),
         F.xxhash64("band", common).alias("group"),
         F.substring("text", first + 1, last - first + window).alias("text"),
@@ -208,7 +217,8 @@ def _into_bands(stretches: DataFrame, window: int, band_width: int) -> DataFrame
 
 def _covered_bytes(stretches: DataFrame, window: int) -> DataFrame:
     """Per ``digest``, the bytes that repeated windows cover. A stretch's windows overlap: it is one span."""
-    distinct = stretches.groupBy("text", "group", "digest").agg(F.count("*").alias("copies"))
+    copies = F.count("*") + F.count_if(F.col("echo") > 0)
+    distinct = stretches.groupBy("text", "group", "digest").agg(copies.alias("copies"))
     grouped = distinct.repartition("group").sortWithinPartitions("group")
     schema = "digest binary, covered_from int, covered_to int"
     return grouped.mapInArrow(partial(_judge_stretches, window), schema)
@@ -239,8 +249,7 @@ def _judge_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _merge_spans(stretches: DataFrame, covered: DataFrame) -> DataFrame:
     """Per row with any, its ``repeats``: the covered spans, with those that touch or overlap made one."""
-    start = F.col("start")
-    span = F.struct((start + F.col("covered_from")).alias("start"), (start + F.col("covered_to")).alias("end"))
+    span = F.expr("struct(start + covered_from AS start, start + covered_to + echo AS end)")
     placed = stretches.join(covered.hint("shuffle_hash"), "digest")
     listed = placed.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
 
