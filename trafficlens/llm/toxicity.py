@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import log
 
@@ -30,6 +31,7 @@ from trafficlens.llm.buffers import (
     sorted_distinct,
 )
 from trafficlens.llm.pu_learning import fit_non_negative_pu, sigmoid
+from trafficlens.llm.sampling import least_hashes
 from trafficlens.llm.shingles import shingle_sets
 from trafficlens.operators.ranking import first_per_group
 from trafficlens.workspace import Store, scratch_tables
@@ -107,16 +109,16 @@ def train(
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
         prior = prior or n_toxic / (n_toxic + n_clean + 1)
 
-        examples = examples.where("label IS DISTINCT FROM 0").withColumn("positive", F.col("label").isNotNull())
+        examples = examples.where("label IS DISTINCT FROM 0").selectExpr("text", "id", "label IS NOT NULL AS positive")
         features = _telling_features(examples, n_toxic, n_unlabelled, prior)
-        present = F.array_intersect("features", F.lit(features)) if len(features) else F.slice("features", 1, 0)
-        sample = examples.select("positive", "id", present.alias("features")).toArrow()
+        present = partial(_present_features, features)
+        sample = map_blocks(examples, F.col("text"), ["positive", "id"], present, "features array<int>").toArrow()
 
     sample = sample.sort_by([("positive", "ascending"), ("id", "ascending")])
     listed = sample["features"].combine_chunks()
     weights, bias = fit_non_negative_pu(
         pc.list_parent_indices(listed).to_numpy(),
-        np.searchsorted(features, listed.flatten().to_numpy()),
+        listed.flatten().to_numpy(),
         sample["positive"].to_numpy(),
         len(features),
         prior,
@@ -137,16 +139,11 @@ def _valid_text(text_column: str) -> Column:
 
 def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
     """One row for each id of each sample, with the ``label`` null in the unlabelled one."""
-
-    def sample(ids: DataFrame) -> DataFrame:
-        return ids.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-
     ids = texts.select("id").dropna()
-    labelled = sample(verdicts.groupBy("id").agg(F.max("label").alias("label")).join(ids, "id", "left_semi"))
-    chosen = labelled.unionByName(sample(ids).distinct(), allowMissingColumns=True)
-    schema = "min_hashes array<long>, features array<long>"
-    described = map_blocks(texts.join(F.broadcast(chosen), "id"), F.col("text"), ["id", "label"], _describe, schema)
-    return first_per_group(described, ["label", "id"], [F.xxhash64("features")])
+    labelled = verdicts.groupBy("id").agg(F.max("label").alias("label")).join(ids, "id", "left_semi")
+    labelled, unlabelled = (least_hashes(rows, "id", max_examples) for rows in (labelled, ids))
+    chosen = labelled.unionByName(unlabelled.distinct(), allowMissingColumns=True)
+    return first_per_group(texts.join(F.broadcast(chosen), "id"), ["id", "label"], [F.xxhash64("text")])
 
 
 def _without_near_copies(examples: DataFrame, store: Store) -> DataFrame:
@@ -154,19 +151,37 @@ def _without_near_copies(examples: DataFrame, store: Store) -> DataFrame:
 
     A much-copied toxic text would else pass all of its words off as toxic.
     """
-    hashed = examples.select("label", "id", F.posexplode("min_hashes").alias("number", "hash"))
+    listed = map_blocks(examples, F.col("text"), ["label", "id"], _min_hashes, "hashes array<long>")
+    hashed = listed.select("label", "id", F.posexplode("hashes").alias("number", "hash"))
     firsts = hashed.groupBy("label", "number", "hash").agg(F.min(F.struct("label", "id")).alias("example"))
     originals = store(firsts.groupBy("example").count().where(F.col("count") == MIN_HASHES))
     return examples.join(F.broadcast(originals), F.struct("label", "id") == F.col("example"), "left_semi")
 
 
-def _describe(texts: pa.BinaryArray) -> list[pa.Array]:
-    """Each text's min-hashes, and its distinct features."""
+def _min_hashes(texts: pa.BinaryArray) -> list[pa.Array]:
     seeds = np.arange(MIN_HASHES, dtype=np.uint64)[:, None]
     hashed = (mix(shingles + seeds).view(np.int64) for shingles in shingle_sets(texts, 5))
-    min_hashes = [hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in hashed]
-    features = [sorted_distinct(np.concatenate(passages)) for passages in _passage_features(texts)]
-    return [pa.array(min_hashes), pa.array(features)]
+    return [pa.array([hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in hashed])]
+
+
+def _text_features(texts: pa.BinaryArray) -> pa.ListArray:
+    return pa.array([sorted_distinct(np.concatenate(passages)) for passages in _passage_features(texts)])
+
+
+def _present_features(chosen: np.ndarray, texts: pa.BinaryArray) -> list[pa.Array]:
+    """For each text, the places in ``chosen`` of the features that it has."""
+    features = _text_features(texts)
+    places = pc.index_in(features.values, pa.array(chosen))
+    bounds = offsets_of(places.is_valid().to_numpy(zero_copy_only=False))[features.offsets]
+    return [pa.ListArray.from_arrays(bounds, places.drop_null())]
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, rows in text_blocks(batches):
+        listed = _text_features(texts)
+        for positive in (True, False):
+            features, counts = np.unique_counts(listed.filter(pc.equal(rows["positive"], positive)).flatten())
+            yield pa.record_batch({"feature": features, "toxic": counts * positive, "all": counts})
 
 
 def _passage_features(texts: pa.BinaryArray) -> list[list[np.ndarray]]:
@@ -202,13 +217,12 @@ def _is_part_of_word(data: np.ndarray) -> np.ndarray:
 
 def _telling_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
     """The sorted features that most significantly set the toxic sample apart from the unlabelled one."""
-    occurrences = examples.select("positive", F.explode("features").alias("feature"))
-    counts = occurrences.groupBy("feature").agg(
-        F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("unlabelled")
-    )
+    texts = examples.select(F.col("text").cast("binary"), "positive")
+    per_block = texts.mapInArrow(_count_features, "feature long, toxic long, all long")
+    counts = per_block.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     # A mark of toxic documents is 1 / prior times as common among them as among all.
     cost = log((n_toxic / prior + n_unlabelled) / (n_toxic + n_unlabelled))
-    evidence = -log(prior) * F.col("toxic") - cost * (F.col("toxic") + F.col("unlabelled"))
+    evidence = -log(prior) * F.col("toxic") - cost * F.col("all")
     telling = counts.where(evidence >= MIN_LOG_LIKELIHOOD_RATIO)
     best = telling.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES).collect()
     return np.sort(np.array([row.feature for row in best], np.int64))
