@@ -44,6 +44,15 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(spark, model):
     assert 0 < scores[clean.index(None)] == scores[clean.index("")] == min(scores.values())
 
 
+def test_small_samples_keep_the_few_toxic_labels_and_their_true_share(spark):
+    random = Random(17)
+    docs = documents(spark, [(n, insulting(random) if n % 25 == 0 else prose(random, 60)) for n in range(2_500)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 25 = 0) AS toxic")
+    model = toxicity.train(docs, labels, max_examples=500)
+    assert toxicity.drop_toxic(docs, model).where("doc_id % 25 = 0").count() == 0
+    assert toxicity.drop_toxic(docs, model).count() >= 0.99 * 2_400 and model.bias < -3
+
+
 def test_the_prior_corrects_for_positives_among_the_unlabelled():
     """The feature marks 20 positives and 300 of 1,000 unlabelled examples, which is what a prior of 0.3 says."""
     marked = np.arange(320)

@@ -1,12 +1,13 @@
 """A toxicity classifier learned from confirmed toxic documents and unlabelled text.
 
-Spark draws two bounded samples, thins out their near copies, and keeps the words and word stems that
+Spark draws bounded samples, thins out their near copies, and keeps the words and word stems that
 are significantly more common in the toxic one. A numpy model is fitted on those with the non-negative
 positive-unlabelled risk (:mod:`~trafficlens.llm.pu_learning`). Scoring is map-side, over whole texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +37,7 @@ from trafficlens.llm.shingles import shingle_sets
 from trafficlens.operators.ranking import first_per_group
 from trafficlens.workspace import Store, scratch_tables
 
-# Training uses at most this many labelled and this many unlabelled documents, and this many features.
+# Training samples at most this many documents of each label and without one, and uses this many features.
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1_024
 # A feature is kept if its counts are this much likelier, as a logarithm, for a mark of toxic documents
@@ -94,20 +95,25 @@ def train(
     ``prior`` is the share of toxic documents. By default it is the share of 1 among the labels, which
     then have to be a fair sample; labels of 0 serve nothing else. Each sample has the ``max_examples``
     ids of least hash. Null labels and ids, and labels of absent documents, are ignored; an id with both
-    labels is toxic. Without any toxic example, the model scores every text 0.
+    labels is toxic. Without examples, the model scores every text 0.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The prior must lie between 0 and 1")
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         texts = docs.select(named(id_column).alias("id"), _valid_text(text_column).alias("text"))
         verdicts = labels.select(named(id_column).alias("id"), named(label_column).cast("int").alias("label"))
-        verdicts = verdicts.where("label = 1" if prior else "label IN (0, 1)")
+        verdicts = verdicts.where("label = 1" if prior else "label IN (0, 1)").groupBy("id").max("label")
+        verdicts = store(verdicts.toDF("id", "label").join(texts, "id", "left_semi"))
         examples = _without_near_copies(store(_examples(texts, verdicts, max_examples)), store)
-        sizes = dict(examples.groupBy("label").count().collect())
-        n_toxic, n_clean, n_unlabelled = (sizes.get(label, 0) for label in (1, 0, None))
-        if n_toxic == 0:
+        sizes = Counter(dict(examples.groupBy("label").count().collect()))
+        n_toxic, n_unlabelled = sizes[1], sizes[None]
+        if not (n_toxic and n_unlabelled):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        prior = prior or n_toxic / (n_toxic + n_clean + 1)
+        if prior is None:
+            # All labels count, each class less its sample's share of near copies.
+            totals = dict(verdicts.groupBy("label").count().collect())
+            toxic, clean = (sizes[label] * max(totals.get(label, 0) / max_examples, 1) for label in (1, 0))
+            prior = toxic / (toxic + clean + 1)
 
         examples = examples.where("label IS DISTINCT FROM 0").selectExpr("text", "id", "label IS NOT NULL AS positive")
         features = _telling_features(examples, n_toxic, n_unlabelled, prior)
@@ -139,10 +145,9 @@ def _valid_text(text_column: str) -> Column:
 
 def _examples(texts: DataFrame, verdicts: DataFrame, max_examples: int) -> DataFrame:
     """One row for each id of each sample, with the ``label`` null in the unlabelled one."""
-    ids = texts.select("id").dropna()
-    labelled = verdicts.groupBy("id").agg(F.max("label").alias("label")).join(ids, "id", "left_semi")
-    labelled, unlabelled = (least_hashes(rows, "id", max_examples) for rows in (labelled, ids))
-    chosen = labelled.unionByName(unlabelled.distinct(), allowMissingColumns=True)
+    toxic, clean = (least_hashes(verdicts.where(F.col("label") == label), "id", max_examples) for label in (1, 0))
+    unlabelled = least_hashes(texts.select("id").dropna(), "id", max_examples).distinct()
+    chosen = toxic.union(clean).unionByName(unlabelled, allowMissingColumns=True)
     return first_per_group(texts.join(F.broadcast(chosen), "id"), ["id", "label"], [F.xxhash64("text")])
 
 
