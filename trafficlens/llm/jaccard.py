@@ -168,6 +168,7 @@ def _index(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # A frequent token is taken to be shared, and its rows are spread by document.
     salt = F.when(F.zeroifnull("place") >= F.col("n_rare"), F.col("doc")).alias("salt")
     postings = postings.select("token", "doc", "size", F.zeroifnull("place").alias("place"), salt)
+    postings = postings.where("doc IS NOT NULL OR place = 0")
     holders = F.count("*").over(Window.partitionBy("token", "salt"))
     shared = postings.withColumn("holders", holders).where("holders > 1 OR salt IS NOT NULL OR place = 0")
     percent = similarity.percent
@@ -283,7 +284,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity, spanning
     """The candidates that link. If ``spanning``, a tile passes over pairs that its links connect."""
     wanted = _perhaps_among(texts, tiles)
     members = wanted.join(tiles.hint("shuffle_hash"), "doc").select("text", "tile", "doc", "label", "partners")
-    grouped = members.repartition("tile").sortWithinPartitions("tile")
+    grouped = members.repartition("tile").distinct().sortWithinPartitions("tile")
     return grouped.mapInArrow(partial(_verify_tiles, similarity, spanning), "a long, b long, jaccard double")
 
 

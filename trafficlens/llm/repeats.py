@@ -165,6 +165,7 @@ def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             lengths = n_windows + window - 1
             text = cut(data[ranges(start, lengths)], offsets_of(lengths))
             is_echo = np.asarray(pc.equal(text[1:], text[:-1])) & (np.diff(start) == n_windows[:-1])
+            is_echo &= np.diff(row) == 0
             firsts, lasts = np.flatnonzero(np.append(True, ~is_echo)), np.flatnonzero(np.append(~is_echo, True))
             yield pa.record_batch(
                 {

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.llm.blocks import named
+from trafficlens.operators.ranking import first_per_group
 from trafficlens.workspace import materialize_as_table
 
 SHARD_VECTORS = 8_192
@@ -70,7 +71,9 @@ def search(
     if min(k, slices, shard_vectors, block_queries) < 1:
         raise ValueError("k, slices, shard_vectors and block_queries must be at least 1")
     columns = F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector")
-    vectors = vectors.select(*columns).dropna()
+    # No result has room for more than k copies of a row, and all would fall into one shard.
+    vectors = first_per_group(vectors.select(*columns).dropna(), ["id", "vector"], ["id"], k)
+    vectors = materialize_as_table(vectors, "vectors")
     queries = queries.select(*columns).dropna().groupBy("id").agg(F.min("vector").alias("vector"))
     queries = materialize_as_table(queries, "queries")
     n_blocks, n_shards = queries.count() // block_queries + 1, vectors.count() // shard_vectors + 1
