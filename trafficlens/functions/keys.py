@@ -24,7 +24,7 @@ FLAT_EVENT_LENGTH = 50
 DATE_IN_KEY = r"(?<![0-9])(20[0-9]{2})[-/_]?([01][0-9])[-/_]?([0-3][0-9])(?![0-9])"
 
 # The work folders of Hadoop's, Spark's and Hive's writers, and of this library's.
-WORK_FOLDERS = ("_temporary", "__magic[^/]*", r"\.spark-staging[^/]*", r"\.hive-staging[^/]*", "_drafts", "_replaced")
+WORK_FOLDERS = ("_temporary", "__magic[^/]*", r"\.(?:spark|hive)-staging[^/]*", "_drafts", "_replaced", "_idle")
 
 # The day folder of the export layout.
 EXPORT_KEY = r"\Av1/account_id=([^/]*)/type=([^/]*)/date=([^/]*)/"
