@@ -1,6 +1,7 @@
 """The Jaccard join against comparing every pair of shingle sets."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -89,7 +90,10 @@ def test_pairs_are_all_links_between_different_texts(spark, rows):
     numbered = rows[:-5]
     representatives = {text or "": doc_id for doc_id, text in reversed(numbered)}
     expected = links_by_comparing(sorted((doc, text) for text, doc in representatives.items()), Similarity())
-    assert bag(jaccard.similar_pairs(documents(spark, numbered))) == bag(list(expected))
+    pairs, members = jaccard.all_links(documents(spark, [*numbered, (None, "a")]))
+    assert bag(pairs) == bag(list(expected))
+    n_links = Counter(doc for link in links_by_comparing(numbered, Similarity()) for doc in link[:2])
+    assert bag(members) == bag([(doc, representatives[text or ""], n_links[doc]) for doc, text in numbered])
 
 
 def test_one_document_of_each_group_stays(spark, rows):

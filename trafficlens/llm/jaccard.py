@@ -103,22 +103,40 @@ def drop_near_duplicates(
     return leaders.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def similar_pairs(
+class Links(NamedTuple):
+    """All links of a corpus, with the copies of a text folded into their least id.
+
+    ``pairs`` has the ids ``a < b`` of two such representatives and their ``jaccard`` similarity.
+    ``members`` has each row's id, its ``representative`` and ``n_links``, the other rows that it links to.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def all_links(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Every link between different texts, as ids ``a < b`` with their ``jaccard`` similarity.
+) -> Links:
+    """The whole join. It grows with the square of a group of near copies, unlike :func:`similarity_groups`.
 
-    The least id of a text stands for its copies. The result grows with the square of a group of near
-    copies, which :func:`similarity_groups` does not. Odd rows are treated as they are there.
+    Rows without an id take no part, and texts without words have no links.
     """
+    texts = _texts(docs, id_column, text_column).dropna().withColumn("digest", F.unhex(F.sha2("text", 256)))
     with scratch_tables(docs.sparkSession, "jaccard") as store:
-        texts = _texts(docs, id_column, text_column).groupBy("text").agg(F.min("doc").alias("doc"))
-        texts = store(texts.where(F.col("doc").isNotNull()))
-        contested = _contested(_postings(store(_index(texts, similarity))), store)
+        rows = store(texts.select("doc", "digest", F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("has_words")))
+        classes = store(rows.groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
+        distinct = store(texts.join(classes, ["doc", "digest"], "left_semi").drop("digest"))
+        contested = _contested(_postings(store(_index(distinct, similarity))), store)
         candidates = _candidates(contested.where("label != leader"), contested)
-        links = _verify(store(_tiles(candidates)), texts, similarity, spanning=False)
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return materialize_as_table(links.select(*ends, "jaccard"), "links")
+        links = _verify(store(_tiles(candidates)), distinct, similarity, spanning=False)
+        pairs = materialize_as_table(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard"), "links")
+
+        both_ways = pairs.selectExpr("inline(array((a AS own, b AS doc), (b AS own, a AS doc)))")
+        linked = lookup_join(both_ways, classes, "doc").groupBy("own").sum("copies").toDF("doc", "linked")
+        classes = classes.join(linked, "doc", "left").withColumnRenamed("doc", "representative")
+        n_links = F.expr("if(has_words, copies - 1, 0) + coalesce(linked, 0)").alias("n_links")
+        members = lookup_join(rows, classes, "digest").select(F.col("doc").alias(id_column), "representative", n_links)
+        return Links(pairs, materialize_as_table(members, "members"))
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
