@@ -199,7 +199,7 @@ def test_a_large_folder_is_passed_on_in_chunks(root, monkeypatch):
 def test_copy_tasks_are_sized_by_bytes(spark):
     sizes = [3 * TASK_BYTES if number % 100 == 0 else TASK_BYTES // 50 for number in range(1_000)]
     files = small_table(spark, zip(map(str, range(1_000)), sizes), listing.MANIFEST_SCHEMA)
-    tasks = copy_tasks(files).withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = copy_tasks(files, len(sizes), sum(sizes)).withColumn("task", F.spark_partition_id()).groupBy("task")
     shares = tasks.agg(F.sum("size_bytes").alias("total"), F.max("size_bytes").alias("largest")).collect()
     assert sum(share.total for share in shares) == sum(sizes)
     assert all(share.total - share.largest <= TASK_BYTES for share in shares)

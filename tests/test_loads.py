@@ -255,4 +255,4 @@ def test_a_json_load_that_is_stopped_and_repeated_doubles_nothing(spark, table,
     for _ in range(2):
         assert load_json_files(*arguments) == FeedReport(loaded=1, quarantined=1)
     assert bag(read_stored(spark, table)) == {(1,): 1}
-    assert values(read_stored(spark, f"{tmp_path}/quarantine"), "line_text") == {'{"n": "x"}': 1}
+    assert bag(read_stored(spark, f"{tmp_path}/quarantine")) == {("_a.jsonl", '{"n": "x"}'): 1}

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
+from hashlib import sha256
 from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.operators.batching import STAGED_BATCH_FILES
-from trafficlens.operators.manifests import KEY, SIZE
+from trafficlens.operators.manifests import KEY
 from trafficlens.operators.times import time_columns, with_event_date
 from trafficlens.sinks.tables import BATCHES_AT_ONCE, is_folder, load_table, read_stored
 from trafficlens.sources import storage
@@ -83,12 +85,14 @@ def load_parquet_files(
     if not file_count:
         log.warning("There are no Parquet files under %s", source)
         return LoadReport(files=0, batches=0, table_rows=None)
-    schema = schema or merged_schema(files, source)
+    if schema is None and file_count > batch_files:
+        schema = merged_schema(files, source)
     batches = (read_parts(spark, source, keys, schema) for keys in _key_batches(files, file_count, batch_files))
     if event_time is not None:
         batches = (with_event_date(rows, event_time) for rows in batches)
     written = load_table(batches, table, mode, partition_by, cluster_by, ingest_date, name, batches_at_once)
-    report = LoadReport(file_count, written, read_stored(spark, table, schema).count() if count_table else None)
+    table_rows = read_stored(spark, table, merge_columns=False).count() if count_table else None
+    report = LoadReport(file_count, written, table_rows)
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
 
@@ -143,7 +147,7 @@ def load_json_files(
     sizes. Loading the same files again, after a stop or not, therefore doubles nothing.
     """
     files = list_jsonl(spark, source)
-    name = name or _fingerprint(files, storage.qualified(spark, source))
+    name = name or sha256(json.dumps([storage.qualified(spark, source), files]).encode()).hexdigest()
     is_bad, counts = F.col("record").isNull(), Observation()
     rejected = F.when(is_bad, F.struct("file_name", "line_text")).alias("rejected")
     lines = read_jsonl(spark, source, schema, files).select("record", rejected)
@@ -156,8 +160,3 @@ def load_json_files(
     report = FeedReport(**counts.get)
     log.info("Loaded %s into %s: %s", source, table, report)
     return report
-
-
-def _fingerprint(files: DataFrame, root: str) -> str:
-    halves = (F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(F.lit(f"{half}{root}"), KEY, SIZE)))) for half in range(2))
-    return "-".join(["files", *files.agg(*halves).first()])

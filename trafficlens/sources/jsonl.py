@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import computed_once
-from trafficlens.operators.manifests import KEY
 from trafficlens.sources import storage
 from trafficlens.sources.listing import list_data_files
-from trafficlens.sources.parquet import few_listing_tasks, object_key
-from trafficlens.sources.trees import readable_paths
+from trafficlens.sources.parquet import few_listing_tasks
+from trafficlens.sources.trees import original_key, readable_paths
 
 # One task must unpack a whole gzip file. Beyond this size its lines are dealt out to be parsed.
 LARGE_GZIP_BYTES = 8 << 20
@@ -46,21 +47,20 @@ def _is_one_value(line: Column) -> Column:
     return F.get_json_object(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")), "$[1]") == seal
 
 
-def list_jsonl(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of a tree's plain and gzipped JSON-lines files."""
-    return list_data_files(spark, root, endings=(".jsonl", ".jsonl.gz"))
+def list_jsonl(spark: SparkSession, root: str) -> dict[str, int]:
+    """The size of each plain or gzipped JSON-lines file of a tree, in the order of their keys."""
+    return dict(sorted(list_data_files(spark, root, endings=(".jsonl", ".jsonl.gz")).collect()))
 
 
-def read_jsonl(spark: SparkSession, root: str, schema: str, files: DataFrame | None = None) -> DataFrame:
-    """The lines of a tree's files, or of those in the manifest ``files``, leaving out blank ones.
+def read_jsonl(spark: SparkSession, root: str, schema: str, keys: Iterable[str] | None = None) -> DataFrame:
+    """The lines of a tree's files, or of those with the given ``keys``, leaving out blank ones.
 
     Each row has the root-relative ``file_name``, the ``line_text`` and its parsed ``record``.
     """
-    keys = (list_jsonl(spark, root) if files is None else files).select(KEY).collect()
-    paths = readable_paths(spark, root, [file[KEY] for file in keys])
+    paths = readable_paths(spark, root, list(list_jsonl(spark, root) if keys is None else keys))
     with few_listing_tasks(spark):
         text = spark.read.text(list(map(storage.literal_path, paths)), recursiveFileLookup=True)
-    columns = object_key(spark, root).alias("file_name"), F.col("value").alias("line_text")
+    columns = original_key(spark, root).alias("file_name"), F.col("value").alias("line_text")
     file = F.col("_metadata")
     is_large_gzip = file["file_name"].endswith(".gz") & (file["file_size"] > LARGE_GZIP_BYTES)
     dealt_out = text.where(is_large_gzip).select(*columns).hint("rebalance")

@@ -15,7 +15,7 @@ from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.columns import no_rows, small_table
@@ -62,18 +62,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     The tree is listed at once and the result kept in the shared folder, so that later changes to
     the tree cannot show in it, not even when a task is run again.
     """
-    files = no_rows(spark, MANIFEST_SCHEMA)
-    if not storage.exists(spark, root):
-        return files
-    descend = partial(_descend, storage.qualified(spark, root))
-    pending = small_table(spark, ((folder, None) for folder in folders), MANIFEST_SCHEMA)
-    is_folder = F.col(SIZE).isNull()
-    while True:
-        entries = materialize_as_table(pending.mapInArrow(descend, MANIFEST_SCHEMA), "listing")
-        files = files.union(entries.where(~is_folder))
-        if entries.where(is_folder).isEmpty():
-            return files.where(~F.col(KEY).rlike(_CHECKSUM_FILE))
-        pending = spread(entries.where(is_folder))
+    return _list(spark, root, folders, F.lit(False))
 
 
 def list_data_files(
@@ -84,12 +73,31 @@ def list_data_files(
     Only those in a writer's work folder are left out, with a warning.
     """
     storage.require_folder(spark, root)
-    key = F.col(KEY)
-    files = list_files(spark, root, folders).where(reduce(or_, map(key.endswith, endings)))
-    if (example := files.where(is_unfinished(key)).first()) is not None:
-        count = files.where(is_unfinished(key)).count()
-        log.warning("Left out %d files in work folders under %s, such as %s", count, root, example[KEY])
-    return files.where(~is_unfinished(key))
+    is_data = reduce(or_, map(F.col(KEY).endswith, endings))
+    return _list(spark, root, folders, is_data & is_unfinished(F.col(KEY))).where(is_data)
+
+
+def _list(spark: SparkSession, root: str, folders: Sequence[str], unfinished: Column) -> DataFrame:
+    files = no_rows(spark, MANIFEST_SCHEMA)
+    if not (folders and storage.exists(spark, root)):
+        return files
+    descend = partial(_descend, storage.qualified(spark, root))
+    pending = small_table(spark, ((folder, None) for folder in folders), MANIFEST_SCHEMA)
+    is_folder = F.col(SIZE).isNull()
+    metrics = (
+        F.count_if(is_folder).alias("folders"),
+        F.count_if(unfinished).alias("unfinished"),
+        F.min(F.when(unfinished, F.col(KEY))).alias("example"),
+    )
+    while True:
+        level = Observation()
+        entries = materialize_as_table(pending.mapInArrow(descend, MANIFEST_SCHEMA).observe(level, *metrics), "listing")
+        files, seen = files.union(entries.where(~is_folder)), level.get
+        if count := seen["unfinished"]:
+            log.warning("Left out %d files in work folders under %s, such as %s", count, root, seen["example"])
+        if not seen["folders"]:
+            return files.where(~F.col(KEY).rlike(_CHECKSUM_FILE) & ~unfinished)
+        pending = spread(entries.where(is_folder))
 
 
 def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from trafficlens.functions.columns import small_table
 from trafficlens.operators.manifests import KEY, SIZE, file_totals, plan_fetch
-from trafficlens.operators.ranking import with_running_totals
 from trafficlens.sources import storage
 from trafficlens.sources.listing import list_files, open_store, spread
 from trafficlens.workspace import materialize
@@ -40,6 +39,7 @@ class TransferReport:
     failed: int
     total_files: int
     total_bytes: int
+    fetched_bytes: int
     files: DataFrame = field(repr=False, compare=False)
 
 
@@ -57,7 +57,8 @@ def report_on(files: DataFrame) -> TransferReport:
     skipped = F.col("planned") == "skip"
     failed = F.col("error").isNotNull() if "error" in files.columns else F.lit(False)
     counts = map(F.count_if, (~skipped & ~failed, skipped, failed))
-    return TransferReport(*files.agg(*counts, *file_totals()).first(), files)
+    fetched_bytes = F.zeroifnull(F.sum(F.when(~skipped & ~failed, F.col(SIZE))))
+    return TransferReport(*files.agg(*counts, *file_totals(), fetched_bytes).first(), files)
 
 
 def mirror_files(
@@ -75,31 +76,30 @@ def mirror_files(
     spark = files.sparkSession
     storage.require_apart(spark, source, target)
     plan = materialize(plan_fetch(files, list_files(spark, target, folders)))
+    is_skipped = F.col("planned") == "skip"
+    report = report_on(plan)
     if not dry_run:
         storage.make_folder(spark, target)
-        is_skipped = F.col("planned") == "skip"
-        tasks = copy_tasks(plan.where(~is_skipped)).withColumn("new_key", F.col(KEY))
-        copied = materialize(_copied(tasks, source, target).drop("new_key"))
-        plan = copied.unionByName(plan.where(is_skipped), allowMissingColumns=True)
-    report = report_on(plan)
+    if report.fetched and not dry_run:
+        tasks = copy_tasks(plan.where(~is_skipped), report.fetched, report.fetched_bytes)
+        copied = materialize(_copied(tasks.withColumn("new_key", F.col(KEY)), source, target).drop("new_key"))
+        report = report_on(copied.unionByName(plan.where(is_skipped), allowMissingColumns=True))
     log.info("%s from %s to %s: %s", "Dry run" if dry_run else "Copied", source, target, report)
     if report.failed:
         raise TransferError(report)
     return report
 
 
-def copy_tasks(files: DataFrame) -> DataFrame:
-    """A manifest in partitions of even cost: at most ``TASK_BYTES`` and one file, and less if cores would idle.
+def copy_tasks(files: DataFrame, file_count: int, total_bytes: int) -> DataFrame:
+    """A manifest in partitions of about ``TASK_BYTES`` beyond their largest file, or less if cores would idle.
 
-    A task that is lost thus has little to copy again, however large the transfer.
+    Files are dealt out like cards, largest first. A task that is lost has little to copy again.
     """
-    costed = files.withColumn("cost", F.col(SIZE) + FILE_COST_BYTES)
-    total = costed.agg(F.sum("cost")).first()[0]
-    if total is None:
-        return files
-    count = max(math.ceil(total / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
-    task = (F.col("amount_before") / math.ceil(total / count)).cast("int")
-    return with_running_totals(costed, [KEY], "cost").repartitionById(count, task).select(*files.columns)
+    cost = total_bytes + file_count * FILE_COST_BYTES
+    count = max(math.ceil(cost / TASK_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    dealt = files.orderBy(F.desc(SIZE), KEY).withColumn("_task", F.pmod(turn, F.lit(count)).cast("int"))
+    return dealt.repartitionById(count, "_task").drop("_task")
 
 
 def copy_as(spark: SparkSession, source: str, target: str, new_keys: Mapping[str, str]) -> None:

@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.keys import is_hidden
 from trafficlens.operators.manifests import KEY
 from trafficlens.sources import storage
 from trafficlens.sources.listing import list_data_files
-from trafficlens.sources.parquet import Schema, read_parquet
+from trafficlens.sources.parquet import Schema, object_key, read_parquet
 from trafficlens.sources.transfer import copy_as
 from trafficlens.workspace import new_folder
 
 # What the name of a copy starts with.
-VISIBLE_PREFIX = "copy-of-"
+VISIBLE_PREFIX = "visible-copy-of-"
 
 
 def read_parquet_tree(
@@ -40,6 +40,11 @@ def read_parts(spark: SparkSession, root: str, parts: Sequence[str], schema: Sch
     return read_parquet(spark, paths, schema, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
 
 
+def original_key(spark: SparkSession, root: str) -> Column:
+    """The key of each row's file under ``root``, with its own name even if a copy was read."""
+    return F.replace(object_key(spark, root), F.lit(VISIBLE_PREFIX), F.lit(""))
+
+
 def hidden_keys(files: DataFrame) -> list[str]:
     """The keys of a manifest that Spark would not find from their tree's root."""
     return [file[KEY] for file in files.where(is_hidden(F.col(KEY))).select(KEY).collect()]
