@@ -5,13 +5,14 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +20,11 @@ from trafficlens.session import shuffle_partitions
 
 Summary = TypeVar("Summary")
 
-# A block holds this many bytes of text, or one text that is longer.
+# A block holds about this many bytes of text, and at most one text beyond that.
 BLOCK_BYTES = 4 << 20
+# Spark and the worker each hold a batch several times over, and Spark's default size is 64 MB.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Each level of a tree reduction has this many times fewer tasks than the one before.
 FAN_IN = 8
 
@@ -41,19 +45,23 @@ def carried(keep: Iterable[str], added: Iterable[str]) -> list[str]:
     return [name for name in keep if name.lower() not in taken]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches, unless it was set. Plans read it only when they run."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.BinaryArray, pa.RecordBatch]]:
     """Batches whose first column holds texts, as blocks of these texts and of the other columns."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(), dtype=np.int64)
-        first = 0
-        while first < batch.num_rows:
-            limit = block_bytes + (ends[first - 1] if first else 0)
-            last = max(first + 1, int(np.searchsorted(ends, limit, "right")))
+        count = max(round(ends.max(initial=0) / block_bytes), 1)
+        cuts = np.searchsorted(ends, np.arange(1, count) * ends.max(initial=0) // count) + 1
+        for first, last in pairwise(sorted({0, *cuts.tolist(), batch.num_rows})):
             block = batch.slice(first, last - first)
             yield block.column(0).cast(pa.binary()), block.remove_column(0)
-            first = last
 
 
 def map_blocks(
@@ -68,6 +76,7 @@ def map_blocks(
 
     ``compute`` gets the bytes of ``text``, which must not be null, and returns one array per column.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     keep = carried(keep, added.names)
     source = rows.select(
@@ -114,6 +123,7 @@ def summarize_texts(
     def of_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
         return (_unpack(packed.as_py()) for batch in batches for packed in batch.column(0))
 
+    use_small_batches(rows.sparkSession)
     level = rows.select(text.cast("binary")).mapInArrow(partial(_fold, of_texts, merge), "summary binary")
     tasks = max(shuffle_partitions(rows.sparkSession), 2)
     while tasks > 1:

@@ -30,7 +30,7 @@ from trafficlens.llm.vocabulary import PerWorker, WordCache, cut_into_words
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
 # Larger blocks than usual, since each costs one pass over the ranks and one over the worker's cache.
-REPLAY_BLOCK_BYTES = 6 << 20
+REPLAY_BLOCK_BYTES = 8 << 20
 CACHED_PHRASES = 500_000
 
 
