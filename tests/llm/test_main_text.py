@@ -37,6 +37,9 @@ LAYOUTS = {
     "a table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/x>Contact</a> | <a href=/y>Jobs</a></table>",
     "a form around all": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
     "a misleading wrapper": f"<div class='page-with-sidebar'><article>{STORY}</article><div>{MENU}</div></div>",
+    "a wrapper named like furniture": f"""<div class="sidebar-right"><article>{STORY}</article>
+        <div class="comments"><article><p>{OTHER}</article></div></div><div>Imprint</div>""",
+    "comments marked as articles": f"<div>{STORY}</div><div id='comments'><article>{OTHER * 30}</article></div>",
     "strays beside the article": f"<main><article>{STORY}</article><div><p>{OTHER}</p></div></main>",
 }
 

@@ -6,7 +6,7 @@ furniture are the examples, and teach the classifier about the pages that declar
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log2
@@ -45,6 +45,8 @@ NEUTRAL_LENGTH = 40
 MAX_DOUBLINGS = 3
 # Markup that calls a smaller share of the running text an article is not held against the rest.
 ARTICLE_SHARE = 0.1
+# This much running text is taken for an article even without such markup.
+ARTICLE_CHARS = 150
 SENTENCE_ENDS = tuple('.!?:"”…。')
 
 
@@ -105,7 +107,7 @@ def _shape(block: Block) -> tuple[float, ...]:
 
 def _markup_findings(blocks: list[Block]) -> Iterator[dict[str, bool]]:
     """What the markup says of each block. A form around the whole page is its frame, and no furniture."""
-    best_marks = _marks_of_the_article(blocks)
+    wrappers, best_marks = _place_of_the_article(blocks)
     is_framed = len(blocks) > 3 and all(block.place.in_form for block in blocks)
     for _, link_share, place in blocks:
         in_article, mostly_links = place.article_marks > 0, link_share > 0.7
@@ -116,14 +118,16 @@ def _markup_findings(blocks: list[Block]) -> Iterator[dict[str, bool]]:
             "named_article": place.named_article,
             "mostly_links": mostly_links,
             "beside_article": place.article_marks < best_marks,
-            "in_furniture": place.in_furniture or place.named_furniture or is_fixture,
+            "in_furniture": place.in_furniture or place.named_furniture or is_fixture or place.wrappers > wrappers,
         }
 
 
-def _marks_of_the_article(blocks: list[Block]) -> int:
-    """The strongest marks that a fair share of the running text has. A marked teaser alone is not it."""
-    sizes = Counter()
+def _place_of_the_article(blocks: list[Block]) -> tuple[int, int]:
+    """The fewest wrappers around any article, and the strongest marks of a fair share of the text there."""
+    sizes = defaultdict(Counter)
     for text, link_share, place in blocks:
         if not (place.in_furniture or place.named_furniture or place.in_header):
-            sizes[place.article_marks] += len(text) * (1 - link_share)
-    return max((marks for marks, size in sizes.items() if size > ARTICLE_SHARE * sizes.total()), default=0)
+            sizes[place.wrappers][place.article_marks] += len(text) * (1 - link_share)
+    wrappers = min((n for n, by_marks in sizes.items() if any(by_marks) or by_marks[0] >= ARTICLE_CHARS), default=0)
+    fair_share = ARTICLE_SHARE * sizes[wrappers].total()
+    return wrappers, max((marks for marks, size in sizes[wrappers].items() if size > fair_share), default=0)

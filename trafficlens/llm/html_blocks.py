@@ -47,7 +47,12 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Place(NamedTuple):
-    """An element, with what it inherits. ``box`` numbers its nearest block element, ``parent`` that one's."""
+    """An element, with what it inherits.
+
+    ``box`` numbers its nearest block element, and ``parent`` that one's. ``named_furniture`` counts the
+    enclosing elements with such names up to the nearest article, and ``wrappers`` those around that
+    article, which make it a reader's comment or are just the page's layout.
+    """
 
     tag: str = ""
     box: int = 0
@@ -60,7 +65,8 @@ class Place(NamedTuple):
     in_header: bool = False
     in_form: bool = False
     named_article: bool = False
-    named_furniture: bool = False
+    named_furniture: int = 0
+    wrappers: int = 0
 
 
 class Block(NamedTuple):
@@ -94,6 +100,7 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
         style = value["style"].lower().replace(" ", "")
         hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
     strength, is_main = max(ARTICLE_MARKS.get(mark, 0) for mark in marks), "main" in marks
+    is_named_furniture = not (is_main or words.isdisjoint(FURNITURE_WORDS))
     return Place(
         tag=tag,
         box=number if tag in BLOCK_TAGS else outer.box,
@@ -106,7 +113,8 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
         in_header=not strength and (outer.in_header or tag == "header" or "header" in words),
         in_form=not strength and (outer.in_form or tag == "form"),
         named_article=outer.named_article or not words.isdisjoint(ARTICLE_WORDS),
-        named_furniture=not is_main and (outer.named_furniture or not words.isdisjoint(FURNITURE_WORDS)),
+        named_furniture=(0 if strength else outer.named_furniture) + is_named_furniture,
+        wrappers=0 if is_main else outer.wrappers + (outer.named_furniture if strength else 0),
     )
 
 
