@@ -58,7 +58,7 @@ def test_sums_leave_the_index_with_their_last_piece():
     stock = Stock(counts)
     stock.take(3, 2)
     counts[3] = 0
-    assert vars(stock).keys() and all(np.array_equal(vars(Stock(counts))[k], v) for k, v in vars(stock).items())
+    np.testing.assert_equal(vars(stock), vars(Stock(counts)))
     assert sorted(stock.complement(20, counts)) == [2, 7, 11] and stock.complement(14, counts) is None
 
 

@@ -44,6 +44,13 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(spark, model):
     assert 0 < scores[clean.index(None)] == scores[clean.index("")] == min(scores.values())
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.json")
+    saved = toxicity.ToxicityModel.load(spark, f"{tmp_path}/model.json")
+    docs = documents(spark, enumerate([*INSULTS, *ODD_TEXTS]))
+    assert bag(docs.select("doc_id", saved.score())) == bag(docs.select("doc_id", model.score()))
+
+
 def test_small_samples_keep_the_few_toxic_labels_and_their_true_share(spark):
     random = Random(17)
     docs = documents(spark, [(n, insulting(random) if n % 25 == 0 else prose(random, 60)) for n in range(2_500)])

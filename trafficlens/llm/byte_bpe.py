@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from trafficlens.llm.blocks import map_blocks, named, text_or_empty
 from trafficlens.llm.buffers import SPACE, concatenate_runs, cut, flatten, offsets_of
 from trafficlens.llm.merge_replay import merge_table, replay_merges
-from trafficlens.llm.vocabulary import PerWorker, WordCache, cut_into_words
+from trafficlens.llm.vocabulary import ID_BYTES, PerWorker, WordCache, cut_into_words
 
 # The split pattern of GPT-2's family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ID_BYTES = 4
 # Larger blocks than usual, since each costs one pass over the ranks and one over the worker's cache.
 REPLAY_BLOCK_BYTES = 8 << 20
 CACHED_PHRASES = 500_000

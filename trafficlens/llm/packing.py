@@ -25,12 +25,11 @@ from trafficlens.functions.columns import small_table
 from trafficlens.llm.blocks import carried, map_blocks, named, text_or_empty
 from trafficlens.llm.buffers import concatenate_runs, cut, flatten, offsets_of, ranges
 from trafficlens.llm.packing_plan import Pattern, plan_sequences
-from trafficlens.llm.vocabulary import PerWorker, WordCache
+from trafficlens.llm.vocabulary import ID_BYTES, PerWorker, WordCache
 from trafficlens.session import shuffle_partitions
 from trafficlens.workspace import materialize_as_table
 
 SEQUENCE_LENGTH = 4_096
-ID_BYTES = 4
 # Larger blocks than usual, since each costs one pass over the worker's cache.
 TOKENIZE_BLOCK_BYTES = 8 << 20
 STRINGS_AT_ONCE = 256

@@ -7,6 +7,7 @@ positive-unlabelled risk (:mod:`~trafficlens.llm.pu_learning`). Scoring is map-s
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.blocks import map_blocks, named, text_blocks, text_or_empty
@@ -35,6 +36,7 @@ from trafficlens.llm.pu_learning import fit_non_negative_pu, sigmoid
 from trafficlens.llm.sampling import least_hashes
 from trafficlens.llm.shingles import shingle_sets
 from trafficlens.operators.ranking import first_per_group
+from trafficlens.sources import storage
 from trafficlens.workspace import Store, scratch_tables
 
 # Training samples at most this many documents of each label and without one, and uses this many features.
@@ -61,6 +63,17 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        fields = {"features": self.features.tolist(), "weights": self.weights.tolist(), "bias": self.bias}
+        storage.write_text(spark, path, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read a saved model."""
+        fields = json.loads(storage.read_text(spark, path))
+        return cls(np.array(fields["features"], np.int64), np.array(fields["weights"]), fields["bias"])
+
     def score(self, text_column: str = "text") -> Column:
         """The highest probability of any passage of the text. Null and empty texts get the lowest there is."""
 

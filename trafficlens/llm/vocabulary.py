@@ -15,6 +15,9 @@ from trafficlens.llm.buffers import cut, flatten
 
 State = TypeVar("State")
 
+# Token ids are stored as little-endian unsigned integers of this many bytes.
+ID_BYTES = 4
+
 # A worker's cache is halved when it holds more words, or more bytes, than this.
 CACHE_WORDS = 1_000_000
 CACHE_BYTES = 64 << 20
