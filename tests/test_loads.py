@@ -84,6 +84,12 @@ def test_a_catalog_table_and_its_database_are_created_and_appended_to(spark, sou
     assert load_parquet_files(spark, source, "raw_test.numbers", "overwrite", batch_files=3).table_rows == 5
 
 
+def test_an_append_takes_the_catalog_tables_types(spark):
+    for kind in ("double", "int"):
+        load_table(small_table(spark, [(1, [{"p": 1}])], f"n {kind}, s array<struct<p: int>>"), "raw_test.typed")
+    assert values(spark.table("raw_test.typed"), "n") == {1.0: 2}
+
+
 def test_a_load_never_overwrites_its_own_source_or_loads_from_nowhere(spark, source, table, tmp_path):
     with pytest.raises(ValueError, match="overlap"):
         load_parquet_files(spark, source, str(tmp_path), "overwrite")

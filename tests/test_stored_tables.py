@@ -85,6 +85,8 @@ def test_a_canonical_table_with_event_dates_is_stored_by_day(spark, tmp_path):
     stored = canonical_table(spark, str(tmp_path)).read().select("event_uuid", "event_date")
     assert bag(stored) == bag([("a", date(2025, 1, 1)), ("b", date(2025, 1, 2)), ("c", None)])
     assert len(list(tmp_path.glob("batch=*/event_date=*"))) == 3
+    BatchTable(spark, str(tmp_path)).consolidate()
+    assert len(list(tmp_path.glob("batch=*/event_date=*"))) == 3
 
 
 def test_corrections_survive_a_stop_and_can_be_applied_again(spark, tmp_path):

@@ -38,9 +38,9 @@ from trafficlens.sources.parquet import Schema
 class BatchTable:
     """The table in the folder ``path``, which need not exist yet.
 
-    ``key`` is needed for upserts. ``schema`` is needed to read the table before its first batch. A batch
-    may bring new columns or lack some, which are then null in the other rows. Several threads may append
-    through one object at once.
+    ``key`` is needed for upserts. ``schema`` is needed to read the table before its first batch. That
+    batch fixes ``partition_by``. A later one may bring new columns or lack some, which are then null in the
+    other rows. Several threads may append through one object at once.
     """
 
     def __init__(
@@ -123,7 +123,7 @@ class BatchTable:
     def _shape(self, batches: Sequence[Batch]) -> Shape:
         if batches:
             return Shape.load(self.spark, f"{self.path}/{batches[-1].folder}")
-        return Shape(self._first_schema or StructType(), self.key)
+        return Shape(self._first_schema or StructType(), self.key, self.partition_by)
 
     def _apply(self, kind: str, rows: DataFrame, name: str | None, since: int | None = None) -> bool:
         if name is not None and not re.fullmatch(BATCH_NAME, name):
@@ -132,15 +132,17 @@ class BatchTable:
             raise ValueError("The column name 'batch' is taken by the table's folders")
         if name is not None and self.has(name):
             return False
-        schema = widened(self._shape(self.batches()).schema, rows.schema)
-        partition_by, cluster_by = self._layout(rows)
+        shape = self._shape(batches := self.batches())
+        schema, (partition_by, cluster_by) = widened(shape.schema, rows.schema), self._layout(rows)
+        if batches:
+            partition_by = shape.partition_by
         with storage.own_folder(self.spark, f"{self.path}/_drafts") as draft:
             write_table(arranged(rows, partition_by, cluster_by), draft, partition_by=partition_by)
             with self._committing:
                 earlier = stored_batches(self.spark, self.path)
                 batch = Batch(earlier[-1].number + 1 if earlier else 1, kind, name or uuid.uuid4().hex, since)
                 before = self._shape(earlier)
-                Shape(widened(before.schema, schema), before.key or self.key).save(self.spark, draft)
+                Shape(widened(before.schema, schema), before.key or self.key, partition_by).save(self.spark, draft)
                 storage.rename(self.spark, draft, f"{self.path}/{batch.folder}")
                 self._set_aside(set(earlier) - set(not_replaced([*earlier, batch])))
         return True
@@ -151,5 +153,5 @@ class BatchTable:
             storage.rename(self.spark, f"{self.path}/{batch.folder}", f"{self.path}/_replaced/{batch.folder}")
 
     def _layout(self, rows: DataFrame) -> tuple[Sequence[str], Sequence[str]]:
-        """The columns to partition a batch by, and those to cluster it by."""
+        """The columns to partition a new table by, and those to cluster a batch by."""
         return self.partition_by, self.cluster_by

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from trafficlens.functions.columns import widened
 
@@ -14,6 +14,15 @@ def location(spark: SparkSession, table: str) -> str:
     return [row.data_type for row in described if row.col_name == "Location"][-1]
 
 
+def with_stored_types(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with their plain columns cast as an insert into the table would, so that their files fit it."""
+    if not rows.sparkSession.catalog.tableExists(table):
+        return rows
+    stored = {field.name.lower(): field.dataType for field in rows.sparkSession.table(table).schema}
+    plain = {name: kind for name, kind in stored.items() if isinstance(kind, AtomicType)}
+    return rows.to(StructType([StructField(f.name, plain.get(f.name.lower(), f.dataType)) for f in rows.schema]))
+
+
 def add_columns(spark: SparkSession, table: str, schema: StructType) -> StructType:
     """Give a table those columns of ``schema`` that it lacks, and return all that it then has."""
     stored = widened(spark.table(table).schema, StructType())

@@ -119,7 +119,10 @@ def load_table(
         raise ValueError(f"Unknown load mode {mode!r}; use one of {list(LOAD_MODES)}")
     if name is not None and not re.fullmatch(BATCH_NAME, name):
         raise ValueError(f"A load's name has only letters, digits, '_' and '-', unlike {name!r}")
-    batches = (arranged(batch, partition_by, cluster_by) for batch in ([rows] if isinstance(rows, DataFrame) else rows))
+    batches = [rows] if isinstance(rows, DataFrame) else rows
+    if mode == "append" and not is_folder(table):
+        batches = (catalog.with_stored_types(batch, table) for batch in batches)
+    batches = (arranged(batch, partition_by, cluster_by) for batch in batches)
     folders = list(partition_by)
     if ingest_date is not None:
         batches = (batch.withColumn("ingest_date", F.lit(ingest_date)) for batch in batches)

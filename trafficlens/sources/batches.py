@@ -37,21 +37,22 @@ class Batch(NamedTuple):
 
 
 class Shape(NamedTuple):
-    """The columns of a table, and those that its upserts go by."""
+    """The columns of a table, those that its upserts go by, and those that all its batches have as folders."""
 
     schema: StructType
     key: Sequence[str]
+    partition_by: Sequence[str]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write this into a batch's folder."""
-        described = {"schema": self.schema.jsonValue(), "key": list(self.key)}
+        described = self._asdict() | {"schema": self.schema.jsonValue()}
         storage.write_text(spark, f"{folder}/{SHAPE_FILE}", json.dumps(described))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Shape:
         """Read this from a batch's folder."""
         described = json.loads(storage.read_text(spark, f"{folder}/{SHAPE_FILE}"))
-        return cls(StructType.fromJson(described["schema"]), described["key"])
+        return cls(**described | {"schema": StructType.fromJson(described["schema"])})
 
 
 def is_batch_table(spark: SparkSession, path: str) -> bool:
@@ -94,7 +95,7 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
     Filters reach the scan below the join, and Spark splits the join's hot keys by itself.
     """
     live = not_replaced(stored_batches(spark, path))
-    schema, key = Shape.load(spark, f"{path}/{live[-1].folder}")
+    schema, key, _ = Shape.load(spark, f"{path}/{live[-1].folder}")
     rows = scan_batches(spark, path, live, schema)
     if upserts := [batch for batch in live[1:] if batch.kind == "upsert"]:
         later = scan_batches(spark, path, upserts, schema).select(F.struct(*key), "batch").toDF("_key", "_batch")
