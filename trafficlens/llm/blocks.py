@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from typing import TypeVar
 
@@ -62,6 +63,9 @@ def text_blocks(
         for first, last in pairwise(sorted({0, *cuts.tolist(), batch.num_rows})):
             block = batch.slice(first, last - first)
             yield block.column(0).cast(pa.binary()), block.remove_column(0)
+        # Arrow's and numpy's allocators would each keep their peak, also while the worker is idle.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def map_blocks(
@@ -114,7 +118,8 @@ def summarize_texts(
 ) -> Summary:
     """One summary of all texts, merged within tasks and then along a tree of tasks.
 
-    A summary must have a bounded size. Only summaries are shuffled, and only the last is collected.
+    A summary must have a bounded size, and ``merge`` may reuse its first. Only summaries are shuffled,
+    and only the last is collected.
     """
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
@@ -134,11 +139,16 @@ def summarize_texts(
 
 
 def _fold(read: Callable, merge: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    summaries = read(batches)
-    if (first := next(summaries, None)) is not None:
-        packed = zstandard.compress(pickle.dumps(reduce(merge, summaries, first)), 1)
-        yield pa.record_batch({"summary": [packed]})
+    total = None
+    for summary in read(batches):
+        total = summary if total is None else merge(total, summary)
+    if total is not None:
+        packed = io.BytesIO()
+        with zstandard.open(packed, "wb", zstandard.ZstdCompressor(1), closefd=False) as stream:
+            pickle.dump(total, stream, pickle.HIGHEST_PROTOCOL)
+        yield pa.record_batch({"summary": [packed.getvalue()]})
 
 
 def _unpack(packed: bytes) -> Summary:
-    return pickle.loads(zstandard.decompress(packed))
+    with zstandard.open(io.BytesIO(packed)) as stream:
+        return pickle.load(stream)

@@ -30,7 +30,6 @@ from trafficlens.llm.vocabulary import ID_BYTES, PerWorker, WordCache, cut_into_
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Larger blocks than usual, since each costs one pass over the ranks and one over the worker's cache.
 REPLAY_BLOCK_BYTES = 8 << 20
-CACHED_PHRASES = 500_000
 
 
 def encode(
@@ -107,7 +106,7 @@ class _Codec:
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._unknown = frozenset(unknown)
         self._as_punctuation = dict.fromkeys(map(ord, unknown), "?")
-        self._phrases = WordCache(self._encode_phrases, CACHED_PHRASES)
+        self._phrases = WordCache(self._encode_phrases)
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         phrases, bounds = cut_into_words(texts, _spaces_after_visible_ascii)

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,8 @@ from trafficlens.operators.components import connected_components
 from trafficlens.operators.skew import lookup_join
 from trafficlens.workspace import Store, materialize_as_table, scratch_tables
 
-# Shingles are counted in a table of this many cells, whose counts are kept as 16-bit logarithms.
+# Shingles are counted in a table of this many cells, and the counts broadcast as 16-bit logarithms. They
+# only order the tokens, so neither collisions nor rounding can cost a link.
 SKETCH_CELLS = 1 << 22
 LEVELS_PER_LOG = 2_048
 # A shingle whose cell exceeds the median by this many documents is not gathered in one task.
@@ -176,7 +178,7 @@ def _index(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ``previous`` the document's token before it in the index. Each text keeps one row that ``is_first``,
     if need be without a token, so that its size is on record.
     """
-    counts = summarize_texts(texts, F.col("text"), partial(_count_shingles, similarity.width), np.add)
+    counts = summarize_texts(texts, F.col("text"), partial(_count_shingles, similarity.width), iadd)
     counts -= counts.min()
     levels = texts.sparkSession.sparkContext.broadcast(_level(counts))
     prefixes = partial(_rare_first_prefixes, similarity, levels, _level(np.median(counts) + FREQUENT_EXCESS))
@@ -208,7 +210,9 @@ def _level(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_shingles(width: int, texts: pa.BinaryArray) -> np.ndarray:
-    return np.bincount(_cells(np.concatenate(shingle_sets(texts, width))), minlength=SKETCH_CELLS)
+    counts = np.zeros(SKETCH_CELLS, np.float32)
+    np.add.at(counts, _cells(np.concatenate(shingle_sets(texts, width))), np.float32(1))
+    return counts
 
 
 def _rare_first_prefixes(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable
 from pathlib import Path
@@ -19,8 +20,8 @@ State = TypeVar("State")
 ID_BYTES = 4
 
 # A worker's cache is halved when it holds more words, or more bytes, than this.
-CACHE_WORDS = 1_000_000
-CACHE_BYTES = 64 << 20
+CACHE_WORDS = 500_000
+CACHE_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,6 +43,8 @@ class PerWorker(Generic[State]):
         """This worker's object. It is kept in the worker's copy of the broadcast, and goes with it."""
         local = self._shared.value
         if "state" not in local:
+            # An earlier job's object has lost its broadcast by now, but may be held by reference cycles.
+            gc.collect()
             local["state"] = self._build(*local["arguments"])
         return local["state"]
 
